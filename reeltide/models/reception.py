@@ -1,5 +1,7 @@
 """Sorting films into types of reception by their eight release features."""
 
+from collections.abc import Callable
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -16,29 +18,24 @@ def cluster_reception(features: DataFrame, clusters: int = 5, attempts: int = 2)
     ``distance`` is that to the cluster's mean. The tightest of several seeded attempts is kept.
     """
     films = materialize(features.select("movie_title", *FEATURES).dropna())
-    if films.isEmpty():
-        return films.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES]
-    scales = dict(zip(FEATURES, films.select(*moments).first(), strict=True))
+    scales = films.select(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
 
-    def standardised(values: dict[str, Column]) -> list[Column]:
+    def standardised(value: Callable[[str], Column]) -> list[Column]:
         return [
-            (values[name] - mean) / deviation if deviation else F.lit(0.0)
-            for name, (mean, deviation) in scales.items()
+            (value(name) - mean) / deviation if deviation else F.lit(0.0)
+            for name, (mean, deviation) in zip(FEATURES, scales, strict=True)
         ]
 
-    point = standardised({name: F.col(name) for name in FEATURES})
-    points = films.withColumn("features", array_to_vector(F.array(*point)))
-    models = [KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(points) for seed in range(attempts)]
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-
+    point = standardised(F.col)
+    assigned = _assign(films.withColumn("point", F.array(*point)), clusters, attempts)
     centres = assigned.groupBy("prediction").agg(*_averages()).collect()
     centres.sort(key=lambda centre: (centre["rating_total"], centre["prediction"]))
-    numbering = F.lit([centre["prediction"] for centre in centres])
-    cluster_id = (F.array_position(numbering, F.col("prediction")) - 1).cast("int")
-    own_centre = standardised(
-        {name: F.get(F.lit([centre[name] for centre in centres]), "cluster_id") for name in FEATURES}
-    )
+
+    def of_centres(name: str) -> Column:
+        return F.lit([centre[name] for centre in centres])
+
+    cluster_id = F.array_position(of_centres("prediction"), F.col("prediction")).cast("int") - 1
+    own_centre = standardised(lambda name: F.get(of_centres(name), "cluster_id"))
     distance = F.sqrt(sum(F.pow(a - b, 2) for a, b in zip(point, own_centre, strict=True)))
     return assigned.withColumn("cluster_id", cluster_id).select(
         *films.columns, "cluster_id", distance.alias("distance")
@@ -50,5 +47,17 @@ def describe_clusters(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("cluster_id").agg(F.count("*").alias("films"), *_averages())
 
 
+def _assign(films: DataFrame, clusters: int, attempts: int) -> DataFrame:
+    """Add each film's cluster as ``prediction``. Spark fails on fewer points than clusters."""
+    clusters = len(films.select("point").distinct().take(clusters))
+    if clusters < 2:
+        return films.withColumn("prediction", F.lit(0))
+    points = films.withColumn("features", array_to_vector(F.col("point")))
+    means = KMeans(k=clusters, initSteps=clusters - 1, maxIter=100, tol=0.01)
+    models = [means.setSeed(seed).fit(points) for seed in range(attempts)]
+    best = min(models, key=lambda m: (m.summary.clusterSizes.count(0), m.summary.trainingCost))
+    return best.transform(points)
+
+
 def _averages() -> list[Column]:
     return [F.avg(name).alias(name) for name in FEATURES]

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from reeltide.operators.sizing import ROWS_PER_TASK_SETTING
 from reeltide.plain_sql import plain_sql
-from reeltide.schemas import SCRAPED_FIELDS, TABLES
+from reeltide.schemas import SCRAPED_FIELDS, TABLES, ddl
 from reeltide.sources.tables import table_path
 
 # With these, nothing counts as small enough to broadcast and a key of three rows counts as hot.
@@ -48,8 +48,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
-    return spark.createDataFrame(_arrow(to_arrow_schema(StructType.fromDDL(ddl)), rows), ddl)
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """The rows under the given column definitions, or under those of the table of that name."""
+    schema = StructType.fromDDL(ddl(TABLES[columns]) if columns in TABLES else columns)
+    return spark.createDataFrame(_arrow(to_arrow_schema(schema), rows), schema)
 
 
 def evaluate(spark: SparkSession, column: Column, inputs: Iterable, kind: str = "string") -> list:

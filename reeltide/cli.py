@@ -100,4 +100,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--interval", help="keep watching at this pace, e.g. '5 minutes'")
     else:
         required = parameter.default is parameter.empty
-        command.add_argument(flag, required=required, default=parameter.default)
+        kind = parameter.annotation if parameter.annotation in (int, float) else str
+        command.add_argument(flag, type=kind, required=required, default=parameter.default)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltide.crawl.collection import candidate_links, choose_links, linked_pages
 from reeltide.crawl.site import PLACEHOLDERS, film_details, read_films
-from reeltide.crawl.snapshots import current_pages, failed_fetches, film_pages, usable
+from reeltide.crawl.snapshots import FetchIndex, film_pages, usable
 from reeltide.markers import KOREA
 from reeltide.operators.joins import lookup_join
 from reeltide.sources.scratch import materialize
@@ -13,17 +13,17 @@ from reeltide.sources.scratch import materialize
 
 def title_outcomes(titles: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per wanted title: how far collection got, with its reviews and its failed fetches."""
-    pages = current_pages(snapshots)
-    links = materialize(choose_links(candidate_links(titles, pages)).drop("candidates"))
-    failures = failed_fetches(snapshots).groupBy("search_query", F.col("url").alias("link")).count()
+    index = FetchIndex(snapshots)
+    links = materialize(choose_links(candidate_links(titles, index)).drop("candidates"))
+    failures = index.failures.groupBy("search_query", F.col("url").alias("link")).count()
     query = F.col("search_query")
     # A failure that is both the title's search and its link counts once, as a search.
     link_failures = lookup_join(failures, links, ["link"]).where(
         ~query.eqNullSafe(F.col("movie_title"))
     )
     findings = [
-        pages.select(query.alias("movie_title"), F.lit(True).alias("searched")),
-        _with_details(links, pages),
+        index.current.select(query.alias("movie_title"), F.lit(True).alias("searched")),
+        _with_details(links, index),
         failures.select(query.alias("movie_title"), "count"),
         link_failures.select("movie_title", "count"),
     ]
@@ -64,8 +64,8 @@ def pages_to_refetch(outcomes: DataFrame) -> DataFrame:
 
 def displaced_films(titles: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Korean films that go uncollected because a namesake's link was chosen instead of theirs."""
-    pages = current_pages(snapshots)
-    candidates = materialize(_with_details(materialize(candidate_links(titles, pages)), pages))
+    index = FetchIndex(snapshots)
+    candidates = materialize(_with_details(materialize(candidate_links(titles, index)), index))
     chosen = candidates.groupBy("movie_title").agg(
         F.min("link").alias("chosen_link"), F.min_by("country", "link").alias("chosen_country")
     )
@@ -107,6 +107,6 @@ def extraction_health(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _with_details(links: DataFrame, pages: DataFrame) -> DataFrame:
-    details = film_details(linked_pages(links, pages)).select("link", "country", "review_items")
+def _with_details(links: DataFrame, index: FetchIndex) -> DataFrame:
+    details = film_details(linked_pages(links, index)).select("link", "country", "review_items")
     return lookup_join(links, details, ["link"], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.crawl.site import from_country, read_films, review_items, search_hits
-from reeltide.crawl.snapshots import film_pages
+from reeltide.crawl.snapshots import FetchIndex
 from reeltide.functions.links import review_page_url
 from reeltide.markers import KOREA
 from reeltide.operators.joins import lookup_join
@@ -23,15 +23,16 @@ def distinct_links(hits: DataFrame) -> DataFrame:
     return pairs.where(F.col("link").isNotNull()).distinct()
 
 
-def candidate_links(titles: DataFrame, pages: DataFrame) -> DataFrame:
+def candidate_links(titles: DataFrame, index: FetchIndex) -> DataFrame:
     """The review pages that searches offer for each of the distinct wanted ``titles``.
 
-    ``pages`` are the current ones. A hit counts under its own title, whichever wanted title was
-    searched for.
+    Only current search pages are read. A hit counts under its own title, whichever wanted title
+    was searched for.
     """
     queries = titles.withColumnRenamed("movie_title", "search_query")
-    searches = lookup_join(pages, queries, ["search_query"]).select("html")
-    return lookup_join(distinct_links(search_hits(searches)), titles, ["movie_title"])
+    searches = index.with_search_html(lookup_join(index.current, queries, ["search_query"]))
+    hits = distinct_links(search_hits(searches.select("html")))
+    return lookup_join(hits, titles, ["movie_title"])
 
 
 def choose_links(candidates: DataFrame) -> DataFrame:
@@ -41,16 +42,17 @@ def choose_links(candidates: DataFrame) -> DataFrame:
     )
 
 
-def linked_pages(links: DataFrame, pages: DataFrame) -> DataFrame:
+def linked_pages(links: DataFrame, index: FetchIndex) -> DataFrame:
     """The current film pages that the links point to, each once however many links there are."""
-    stored = film_pages(pages).select(F.col("url").alias("link"), "fetched_at", "html")
-    return stored.join(links.select("link").distinct(), "link", "left_semi")
+    current = index.current.withColumnRenamed("url", "link")
+    linked = current.join(links.select("link").distinct(), "link", "left_semi")
+    return index.with_film_html(linked).select("link", "fetched_at", "html")
 
 
-def visit_links(links: DataFrame, pages: DataFrame) -> DataFrame:
+def visit_links(links: DataFrame, index: FetchIndex) -> DataFrame:
     """Each ``wanted_title`` and link beside what its film page shows; nulls without such a page."""
     wanted = links.select(F.col("movie_title").alias("wanted_title"), "link")
-    return lookup_join(wanted, read_films(linked_pages(links, pages)), ["link"], "left")
+    return lookup_join(wanted, read_films(linked_pages(links, index)), ["link"], "left")
 
 
 def collected_reviews(visits: DataFrame, country: str = KOREA) -> DataFrame:

@@ -1,6 +1,8 @@
 """How long after a search found a link its page was fetched."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.crawl.site import SEARCH_PAGE
@@ -19,7 +21,7 @@ def link_events(pages: DataFrame) -> DataFrame:
     return found.union(fetched).toDF(*FETCH_ORDER, "link", "is_fetch")
 
 
-def match_fetches(events: DataFrame, patience: Column) -> DataFrame:
+def match_fetches(events: DataFrame, patience: timedelta) -> DataFrame:
     """Each found link with the first fetch at or after the search, if that came within ``patience``.
 
     Finds and fetches of a link are put on one timeline, so they are never joined in pairs.
@@ -27,7 +29,7 @@ def match_fetches(events: DataFrame, patience: Column) -> DataFrame:
     time = F.col("fetched_at")
     next_fetch = {"next_fetch": min_after(F.when(F.col("is_fetch"), time))}
     timeline = with_running(events, ["link"], ["fetched_at", "is_fetch", "snapshot_id"], next_fetch)
-    in_time = F.when(F.col("next_fetch") <= time + patience, F.col("next_fetch"))
+    in_time = F.when(F.col("next_fetch") <= time + F.lit(patience), F.col("next_fetch"))
     return timeline.where(~F.col("is_fetch")).select(
         "snapshot_id", "link", time.alias("searched_at"), in_time.alias("film_fetched_at")
     )

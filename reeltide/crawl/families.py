@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.crawl.site import SEARCH_PAGE
-from reeltide.crawl.snapshots import current_pages, search_pages
+from reeltide.crawl.snapshots import FetchIndex
 from reeltide.operators.components import connected_components
 from reeltide.operators.extraction import extract
 from reeltide.operators.joins import lookup_join
@@ -12,7 +12,8 @@ from reeltide.operators.joins import lookup_join
 
 def title_families(snapshots: DataFrame) -> DataFrame:
     """Every searched or found title with the least title of its family and the family's size."""
-    searches = search_pages(current_pages(snapshots)).select("search_query", "html")
+    index = FetchIndex(snapshots)
+    searches = index.with_search_html(index.current).select("search_query", "html")
     found = F.filter("items", lambda hit: hit["href"].isNotNull())["title"]
     ties = extract(searches, SEARCH_PAGE).select(
         "search_query", F.explode(F.array_append(found, F.col("search_query"))).alias("title")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.crawl import audits, batches, changes, collection, families, site
-from reeltide.crawl.snapshots import USABLE, current_pages, film_pages, search_pages, triage, usable
+from reeltide.crawl.snapshots import USABLE, FetchIndex, film_pages, search_pages, triage, usable
 from reeltide.films.catalog import listed_titles
 from reeltide.markers import KOREA
 from reeltide.operators.extraction import Layout, extract, item_rows
@@ -55,8 +55,8 @@ def extract_site_links(
 
 def resolve_film_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """One review page per catalog title, chosen among those that the searches offer."""
-    pages = current_pages(_snapshots(spark, data_dir))
-    return collection.choose_links(collection.candidate_links(_titles(spark, data_dir), pages))
+    index = FetchIndex(_snapshots(spark, data_dir))
+    return collection.choose_links(collection.candidate_links(_titles(spark, data_dir), index))
 
 
 def title_crawl_outcomes(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltide.markers import FILM_LINK
 from reeltide.operators.picking import latest_per_key
+from reeltide.sources.scratch import materialize
 
 USABLE = "usable"
 FAILURES = ("no_response", "http_error", "no_results")
@@ -13,6 +14,28 @@ FAILURES = ("no_response", "http_error", "no_results")
 FETCH_ORDER = ("fetched_at", "snapshot_id")
 
 
+class FetchIndex:
+    """All fetches without their html, judged in one scan.
+
+    Choosing pages works on these narrow rows. Only the html of the chosen ones is then moved.
+    """
+
+    def __init__(self, snapshots: DataFrame) -> None:
+        fetches = materialize(triage(snapshots).drop("html"))
+        is_usable = F.col("outcome") == USABLE
+        self._snapshots = snapshots
+        self.failures = fetches.where(~is_usable)
+        self.current = newest_per_url(fetches.where(is_usable))
+
+    def with_search_html(self, chosen: DataFrame) -> DataFrame:
+        """Those of the chosen fetches that are searches, with their ``html``."""
+        return chosen.join(search_pages(self._snapshots)["snapshot_id", "html"], "snapshot_id")
+
+    def with_film_html(self, chosen: DataFrame) -> DataFrame:
+        """Those of the chosen fetches that are film pages, with their ``html``."""
+        return chosen.join(film_pages(self._snapshots)["snapshot_id", "html"], "snapshot_id")
+
+
 def triage(snapshots: DataFrame) -> DataFrame:
     """Add ``page_kind``, search or film, and ``outcome``: usable, or the reason why not."""
     page_kind = F.when(_is_search(), "search").otherwise("film")
@@ -39,11 +62,6 @@ def film_pages(pages: DataFrame) -> DataFrame:
     return pages.where(~_is_search())
 
 
-def current_pages(snapshots: DataFrame) -> DataFrame:
-    """Each url's newest usable fetch. A failure never replaces a good page."""
-    return newest_per_url(usable(snapshots))
-
-
 def newest_per_url(pages: DataFrame) -> DataFrame:
     """Each url's newest fetch among the given ones."""
     return latest_per_key(pages, ["url"], FETCH_ORDER)

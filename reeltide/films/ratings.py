@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.films.catalog import lead_entries
+from reeltide.functions.numbers import clamp
 from reeltide.functions.tallies import add_up, mean_rating, tally
 from reeltide.operators.picking import top_per_key
 from reeltide.operators.running import sum_after, sum_before, with_running
@@ -120,7 +121,7 @@ def rating_intervals(
         .where(F.col("rated") >= min_ratings)
     )
     bounds = interval(F.crc32("movie_title"), "bars.rating", "bars.votes")
-    low, high = (F.least(F.greatest(F.col("bounds")[end], "least"), "greatest") for end in (0, 1))
+    low, high = (clamp(F.col("bounds")[end], F.col("least"), F.col("greatest")) for end in (0, 1))
     return (
         spread(histograms)
         .withColumn("bounds", bounds)

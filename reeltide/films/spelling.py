@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reeltide.films.catalog import listed_titles
 from reeltide.functions.text import SPACE
 from reeltide.operators.joins import lookup_join
+from reeltide.operators.sizing import spread
 from reeltide.reviews.typed import titled
 
 # Marks within patterns. Folded titles hold no white space, so neither can occur in one.
@@ -62,7 +63,7 @@ def _folded(titles: DataFrame) -> DataFrame:
         return pa.array([unicodedata.normalize("NFC", t) for t in texts.to_pylist()], pa.string())
 
     folded = F.regexp_replace(F.lower(compose("movie_title")), SPACE, "")
-    return titles.withColumn("folded", folded)
+    return spread(titles).withColumn("folded", folded)
 
 
 def _patterns_offered(title: Column) -> Column:
@@ -87,5 +88,5 @@ def _variants(title: Column, replacement: str) -> Column:
 
 
 def _digest(pattern: Column) -> Column:
-    """Patterns are shuffled as digests, which keeps those of a very long title small."""
-    return F.unhex(F.md5(pattern))
+    """A long pattern's digest in its place, so a very long title doesn't fill the shuffle."""
+    return F.when(F.octet_length(pattern) < 64, pattern).otherwise(F.sha2(pattern, 256))

@@ -24,7 +24,16 @@ def finite_or_zero(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value).otherwise(0.0)
 
 
+def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
+    """The value kept within the range; null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
+def deviation(value: Column) -> Column:
+    """Aggregate: the population standard deviation; null, not rounding noise, for a constant."""
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value))
+
+
 def correlation(x: Column, y: Column) -> Column:
     """Aggregate: the Pearson correlation of two non-null columns; null if either is constant."""
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    return F.try_divide(F.covar_pop(x, y), deviation(x) * deviation(y))

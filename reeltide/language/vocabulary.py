@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.films.catalog import first_releases
+from reeltide.functions.columns import once
+from reeltide.functions.numbers import deviation
 from reeltide.functions.text import distinct_words, words
 from reeltide.functions.times import before_release
 from reeltide.language.scoring import TEXT
@@ -14,19 +16,13 @@ from reeltide.operators.sizing import spread
 
 def vocabulary(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every word with its uses, the rows and films that use it, and its kind in the lexicon."""
-    # Sorted, a review's uses of a word lie side by side, and the first of them stands for the row.
-    previous = F.get("words", F.col("place") - 1)
+    # Sorted, a review's uses of a word lie side by side, and the last of them stands for the row.
+    is_last = ~F.col("following").eqNullSafe(F.col("word"))
     kinds = lexicon.select(F.col("token").alias("word"), F.col("kind").alias("lexicon_kind"))
     return (
-        spread(reviews)
-        .select("movie_title", F.sort_array(words(F.col(TEXT))).alias("words"))
-        .select("*", F.posexplode_outer("words").alias("place", "word"))
-        .where(F.col("word").isNotNull())
+        _successive(reviews, F.sort_array(words(F.col(TEXT))))
         .groupBy("word", "movie_title")
-        .agg(
-            F.count("*").alias("uses"),
-            F.count_if(~previous.eqNullSafe(F.col("word"))).alias("rows"),
-        )
+        .agg(F.count("*").alias("uses"), F.count_if(is_last).alias("rows"))
         .groupBy("word")
         .agg(
             F.sum("uses").alias("occurrences"),
@@ -45,7 +41,7 @@ def lexicon_candidates(
     ``z`` is the distance of those reviews' mean rating from the overall mean, in standard errors.
     """
     overall = reviews.select(
-        F.struct(F.avg("rating").alias("mean"), F.stddev_pop("rating").alias("deviation"))
+        F.struct(F.avg("rating").alias("mean"), deviation(F.col("rating")).alias("deviation"))
     ).scalar()
     distance = (F.col("mean_rating") - overall["mean"]) * F.sqrt("reviews")
     return (
@@ -94,11 +90,12 @@ def frequent_phrases(reviews: DataFrame, share: float = 0.0002) -> DataFrame:
 
     Phrases down to three quarters of that share may be listed too; see ``frequent_values``.
     """
-    following = F.get("words", F.col("place") + 1)
-    phrases = (
-        spread(reviews)
-        .select(words(F.col(TEXT)).alias("words"))
-        .select("*", F.posexplode_outer("words").alias("place", "word"))
-        .select(F.concat("word", F.lit(" "), following).alias("phrase"))
-    )
+    phrase = F.concat("word", F.lit(" "), "following").alias("phrase")
+    phrases = _successive(reviews, words(F.col(TEXT))).select(phrase)
     return frequent_values(phrases, share, error=share / 4)
+
+
+def _successive(reviews: DataFrame, word_list: Column) -> DataFrame:
+    """One row per ``word`` of each review's list, with the ``following`` one or null."""
+    pairs = once(word_list, lambda held: F.arrays_zip(held, F.slice(held, 2, F.size(held))))
+    return spread(reviews).select("*", F.inline(pairs).alias("word", "following"))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from reeltide.films.catalog import lead_entries, released, with_release_dates
 from reeltide.films.features import slot_tallies
+from reeltide.functions.numbers import clamp
 from reeltide.functions.tallies import TALLIES, added_where, mean_rating
 from reeltide.functions.times import ONE_WEEK, TWO_WEEKS, before_release, through_day
-from reeltide.models.supervised import Task, clamp, fit_ridge, regression_error, split_by_time
+from reeltide.models.supervised import Task, fit_ridge, regression_error, split_by_time
 from reeltide.operators.joins import lookup_join
 from reeltide.reviews.typed import type_reviews
 from reeltide.reviews.validation import HIGHEST_RATING, LOWEST_RATING

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.films.features import FEATURES
+from reeltide.functions.numbers import deviation
 from reeltide.sources.scratch import materialize
 
 
@@ -18,12 +19,13 @@ def cluster_reception(features: DataFrame, clusters: int = 5, attempts: int = 2)
     ``distance`` is that to the cluster's mean. The tightest of several seeded attempts is kept.
     """
     films = materialize(features.select("movie_title", *FEATURES).dropna())
-    scales = films.select(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES]).first()
+    moments = [F.struct(F.avg(name), deviation(F.col(name))) for name in FEATURES]
+    scales = films.select(*moments).first()
 
     def standardised(value: Callable[[str], Column]) -> list[Column]:
         return [
-            (value(name) - mean) / deviation if deviation else F.lit(0.0)
-            for name, (mean, deviation) in zip(FEATURES, scales, strict=True)
+            (value(name) - mean) / scale if scale else F.lit(0.0)
+            for name, (mean, scale) in zip(FEATURES, scales, strict=True)
         ]
 
     point = standardised(F.col)

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.functions.numbers import parse_rating
+from reeltide.functions.numbers import clamp, parse_rating
 from reeltide.functions.text import SYLLABLE, text_or_empty, tokens
 from reeltide.language.scoring import TEXT
 from reeltide.markers import LABELS
@@ -17,7 +17,6 @@ from reeltide.models.supervised import (
     TEST,
     Task,
     blank_examples,
-    clamp,
     fit_ridge,
     regression_error,
     split_by_time,

@@ -77,8 +77,3 @@ def regression_error(predicted: DataFrame) -> dict:
     )
     roots = [F.sqrt(F.avg(F.pow(name, 2))).alias(name) for name in errors.columns]
     return errors.select(F.count("*").alias("test_rows"), *roots).first().asDict()
-
-
-def clamp(value: Column, lowest: float, highest: float) -> Column:
-    """The value, kept within the range."""
-    return F.greatest(F.least(value, F.lit(highest)), F.lit(lowest))

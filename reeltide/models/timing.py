@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from reeltide.films.catalog import first_releases
 from reeltide.films.features import slot_tallies
-from reeltide.functions.tallies import add_up, mean_rating
+from reeltide.functions.numbers import clamp
+from reeltide.functions.tallies import added_where, mean_rating
 from reeltide.functions.times import ONE_WEEK, days_since
 from reeltide.sources.scratch import materialize
 
@@ -23,18 +24,23 @@ def timing_adjusted_ratings(
     equations, which one aggregate over the titles sets up, so the exact optimum needs no iteration.
     """
     week = F.floor(days_since(F.col("review_time"), F.col("release_date")) / ONE_WEEK)
-    week = F.greatest(F.least(week, F.lit(_WEEKS[-1])), F.lit(_WEEKS[0]))
+    week = clamp(week, _WEEKS[0], _WEEKS[-1])
 
     def per_week(name: str) -> Column:
         return F.array(*[F.sum(F.when(F.col("week") == w, F.col(name)).otherwise(0)) for w in _WEEKS])
 
     titles = materialize(
         slot_tallies(reviews)
-        .where(F.col("review_time").isNotNull() & (F.col("rated") > 0))
         .join(first_releases(catalog), "movie_title")
         .withColumn("week", week)
         .groupBy("movie_title")
-        .agg(*add_up(), per_week("rated").alias("votes"), per_week("rating_sum").alias("sums"))
+        .agg(
+            added_where(F.col("week").isNotNull()).alias("dated"),
+            per_week("rated").alias("votes"),
+            per_week("rating_sum").alias("sums"),
+        )
+        .select("movie_title", "dated.rated", "dated.rating_sum", "votes", "sums")
+        .where(F.col("rated") > 0)
     )
     mean, effects = _week_effects(titles, penalty)
     timing = sum(F.col("votes")[place] * effect for place, effect in enumerate(effects))

@@ -3,23 +3,30 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltide.functions.text import distinct_words
+from reeltide.language.scoring import TEXT
 from reeltide.operators.joins import lookup_join
 
 
 @contextmanager
 def word_matrix(reviews: DataFrame) -> Iterator[DataFrame]:
-    """From ``line_id`` and distinct ``words``: one row per review and ``word``, with ``length``.
+    """One row per review and distinct ``word``, with the review's number of them in ``length``.
 
     It is cached grouped by review, so no iteration shuffles it while word tables can be broadcast.
+    A lost executor's part is rebuilt from the reviews.
     """
+    tasks = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     matrix = (
-        reviews.select("line_id", "words")
-        .repartition("line_id")
+        reviews.repartition(tasks, "line_id")
+        .withColumn("words", distinct_words(F.col(TEXT)))
+        .withColumn("length", F.size("words"))
+        .withColumn("word", F.explode_outer("words"))
+        .where(F.col("word").isNotNull())
+        .drop(TEXT, "words")
         .sortWithinPartitions("line_id")
-        .select("line_id", F.size("words").alias("length"), F.explode("words").alias("word"))
         .persist()
     )
     try:
@@ -28,7 +35,11 @@ def word_matrix(reviews: DataFrame) -> Iterator[DataFrame]:
         matrix.unpersist()
 
 
-def with_review_sums(matrix: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``review_sum``: the sum, over the row's review, of a ``(word, value)`` table's values."""
-    valued = lookup_join(matrix, values.toDF("word", "value"), ["word"])
-    return valued.withColumn("review_sum", F.sum("value").over(Window.partitionBy("line_id")))
+def pass_through_reviews(matrix: DataFrame, words: DataFrame, value: str, result: Column) -> DataFrame:
+    """Sum a column of the ``words`` table within each review, and hand the sums back to the words.
+
+    ``result`` aggregates the ``review_sum`` of the reviews that hold a word. It is added to the table.
+    """
+    valued = lookup_join(matrix, words.select("word", value), ["word"])
+    summed = valued.withColumn("review_sum", F.sum(value).over(Window.partitionBy("line_id")))
+    return summed.groupBy("word").agg(result).join(words, "word")

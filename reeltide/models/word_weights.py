@@ -3,15 +3,14 @@
 Both keep their word vectors in tables, so the vocabulary can be of any size.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from numpy.polynomial import Polynomial
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reeltide.functions.numbers import finite_or_zero
 from reeltide.functions.sentiment import VALENCE
-from reeltide.functions.text import distinct_words
 from reeltide.language.scoring import TEXT
-from reeltide.models.word_matrix import with_review_sums, word_matrix
-from reeltide.operators.sizing import spread
+from reeltide.models.word_matrix import pass_through_reviews, word_matrix
 from reeltide.sources.scratch import materialize
 
 _ROUNDING_NOISE = 1e-9
@@ -25,34 +24,28 @@ def propagate_weights(
     In each iteration a review takes the mean of its words, and then every word that isn't a valence
     word takes the mean of its reviews.
     """
-    texts = materialize(_with_words(reviews).select("line_id", "words"))
-    seed = F.when(F.col("kind") == VALENCE, finite_or_zero(F.col("weight")))
-    entries = lexicon.select(F.col("token").alias("word"), "kind", seed.alias("seed"))
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = materialize(counts.join(entries, "word", "left"))
-
-    values = vocabulary.select("word", F.zeroifnull("seed").alias("value"))
-    seeds = entries.select("word", "seed")
-    with word_matrix(texts) as matrix:
+    weight, is_seed = F.col("weight"), F.col("kind") == VALENCE
+    review_mean = F.avg(F.col("review_sum") / F.col("length")).alias("review_mean")
+    with word_matrix(reviews.select("line_id", TEXT)) as matrix:
+        words = materialize(
+            matrix.groupBy("word")
+            .agg(F.count("*").alias("reviews"))
+            .join(lexicon.withColumnRenamed("token", "word"), "word", "left")
+            .withColumn("weight", finite_or_zero(F.when(is_seed, weight)))
+        )
         for _ in range(iterations):
-            values = materialize(
-                with_review_sums(matrix, values)
-                .groupBy("word")
-                .agg(F.avg(F.col("review_sum") / F.col("length")).alias("value"))
-                .join(seeds, "word", "left")
-                .select("word", F.coalesce("seed", "value").alias("value"))
+            words = materialize(
+                pass_through_reviews(matrix, words, "weight", review_mean)
+                .withColumn("weight", F.when(is_seed, weight).otherwise(F.col("review_mean")))
+                .drop("review_mean")
             )
-
-    weight = F.when(F.abs("value") >= _ROUNDING_NOISE, F.col("value")).otherwise(0.0)
-    return (
-        vocabulary.where(F.col("kind").isNull() & (F.col("count") >= min_reviews))
-        .join(values, "word")
-        .select("word", F.col("count").alias("reviews"), weight.alias("weight"))
-    )
+    unlisted = words.where(F.col("kind").isNull() & (F.col("reviews") >= min_reviews))
+    reported = F.when(F.abs(weight) >= _ROUNDING_NOISE, weight).otherwise(0.0)
+    return unlisted.select("word", "reviews", reported.alias("weight"))
 
 
 def regress_weights(
-    reviews: DataFrame, min_reviews: int = 5, penalty: float = 10.0, tolerance: float = 0.004
+    reviews: DataFrame, min_reviews: int = 5, penalty: float = 10.0, tolerance: float = 0.005
 ) -> DataFrame:
     """How far each word moves a review's rating: ridge regression with a free intercept.
 
@@ -60,46 +53,40 @@ def regress_weights(
     gradients, scaled by their diagonal, at one pass over the reviews per iteration. The loss exceeds
     its minimum by at most |residual|² / penalty, which proves when it is within ``tolerance``.
     """
-    rated = _with_words(reviews.where(F.col("rating").isNotNull()))
-    texts = materialize(rated.select("line_id", "rating", "words"))
-    size, mean, variance = texts.select(F.count("*"), F.avg("rating"), F.var_pop("rating")).first()
-    held, residual, direction = F.col("reviews"), F.col("residual"), F.col("direction")
-    scaled = residual / (held * (1 - held / size) + penalty)
-    state = materialize(
-        texts.select("rating", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("reviews"), F.sum(F.col("rating") - mean).alias("residual"))
-        .where(held >= min_reviews)
-        .withColumns({"weight": F.lit(0.0), "direction": F.lit(0.0)})
-    )
-
-    loss, last_alignment = size * (variance or 0.0), float("inf")
-    with word_matrix(texts) as matrix:
-        while loss > 0:
-            norm, alignment, scaled_load, load = _sums(
-                state, residual * residual, residual * scaled, held * scaled, held * direction
-            )
-            excess = norm / penalty
-            if excess <= tolerance * (loss - excess):
-                break
+    rated = reviews.select("line_id", "rating", TEXT).where(F.col("rating").isNotNull())
+    size, mean, variance = rated.select(F.count("*"), F.avg("rating"), F.var_pop("rating")).first()
+    held, residual, direction, response = map(F.col, ["reviews", "residual", "direction", "response"])
+    diagonal = held * (1 - held / size) + penalty
+    loss, step, last_alignment = size * (variance or 0.0), 0.0, float("inf")
+
+    with word_matrix(rated) as matrix:
+        words, sums = _store_with_sums(
+            matrix.groupBy("word")
+            .agg(F.count("*").alias("reviews"), F.sum(F.col("rating") - mean).alias("residual"))
+            .where(held >= min_reviews)
+            .withColumns(dict.fromkeys(["weight", "direction", "response"], F.lit(0.0))),
+            diagonal,
+        )
+        while True:
+            weight = F.col("weight") + step * direction
+            words = words.withColumns({"weight": weight, "residual": residual - step * response})
+            excess = sums["norm"](step) / penalty
+            if not (loss > 0 and excess > tolerance * (loss - excess)):
+                return words.select("word", "reviews", "weight")
+
+            alignment = sums["alignment"](step)
             inertia = alignment / last_alignment
-            state = state.withColumn("direction", scaled + inertia * direction)
-            mean_sum = (scaled_load + inertia * load) / size
-            products = (
-                with_review_sums(matrix, state.select("word", "direction"))
-                .groupBy("word")
-                .agg(F.sum(F.col("review_sum") - mean_sum).alias("product"))
+            mean_sum = (sums["scaled_uses"](step) + inertia * sums["uses"](step)) / size
+            words = words.withColumn("direction", residual / diagonal + inertia * direction)
+            product = F.sum(F.col("review_sum") - mean_sum).alias("product")
+            words, sums = _store_with_sums(
+                pass_through_reviews(matrix, words, "direction", product)
+                .withColumn("response", F.col("product") + penalty * direction)
+                .drop("product"),
+                diagonal,
             )
-            state = materialize(state.join(products, "word"))
-            response = F.col("product") + penalty * direction
-            step = alignment / _sums(state, direction * response)[0]
-            moved = {
-                "weight": F.col("weight") + step * direction,
-                "residual": residual - step * response,
-            }
-            state = state.withColumns(moved).drop("product")
+            step = alignment / sums["curvature"](step)
             loss, last_alignment = loss - step * alignment, alignment
-    return state.select("word", "reviews", "weight")
 
 
 def as_lexicon(weights: DataFrame) -> DataFrame:
@@ -107,9 +94,25 @@ def as_lexicon(weights: DataFrame) -> DataFrame:
     return weights.select(F.col("word").alias("token"), F.lit(VALENCE).alias("kind"), "weight")
 
 
-def _with_words(reviews: DataFrame) -> DataFrame:
-    return spread(reviews).withColumn("words", distinct_words(F.col(TEXT)))
+def _store_with_sums(words: DataFrame, diagonal: Column) -> tuple[DataFrame, dict[str, Polynomial]]:
+    """Store the solver's table, taking in the same pass all sums that its next iteration needs.
 
-
-def _sums(rows: DataFrame, *terms: Column) -> Row:
-    return rows.select(*[F.zeroifnull(F.sum(term)) for term in terms]).first()
+    Some are sums over ``residual - step * response``, and the step follows only from ``curvature``.
+    So each is returned as a polynomial in the step.
+    """
+    held, r, p, q = map(F.col, ["reviews", "residual", "direction", "response"])
+    square = [r * r, -2 * r * q, q * q]
+    coefficients = {
+        "curvature": [p * q],
+        "norm": square,
+        "alignment": [term / diagonal for term in square],
+        "uses": [held * p],
+        "scaled_uses": [held * r / diagonal, -held * q / diagonal],
+    }
+    totals = [
+        F.struct(*[F.coalesce(F.sum(term), F.lit(0.0)) for term in terms]).alias(name)
+        for name, terms in coefficients.items()
+    ]
+    observed = Observation()
+    stored = materialize(words.observe(observed, *totals))
+    return stored, {name: Polynomial(list(values)) for name, values in observed.get.items()}

@@ -8,20 +8,22 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 # The HTML elements that have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Within a tag, ">" and "/" lose their meaning only inside an attribute's value.
 _VALUE = r"""=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
-_ATTRIBUTES = rf"(?:[^>=/]++|{_VALUE}|/(?!>))*+"
+_ATTRIBUTES = rf"[^>=]*+(?:{_VALUE}[^>=]*+)*+"
+_SELF_CLOSING = re.compile(rf"(?:[^=]*+{_VALUE})*+[^=]*/", re.ASCII)
+_HIDDEN = "|".join(
+    rf"{tag}(?=[\s>]){_ATTRIBUTES}>.*?(?:</{tag}\s*>|\Z)" for tag in ("script", "style")
+)
 _MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    rf"|(script|style)(?=[\s>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
-    rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})(/?)(?:>|\Z)"
-    r"|[!?/][^>]*+>?)",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
+    rf"<(?:(?i:{_HIDDEN})|(/?[A-Za-z][^\s/>]*+)({_ATTRIBUTES})>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
+    re.ASCII | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
@@ -46,21 +48,22 @@ class Page:
 
     def __init__(self, html: str) -> None:
         pieces = _MARKUP.split(html)
-        self._texts, _, names, self._sources, slashes = (pieces[i::5] for i in range(5))
+        self._texts, names, self._sources = pieces[0::3], pieces[1::3], pieces[2::3]
         self._parsed: dict[str, dict[str, str]] = {}
         self._by_tag: dict[str, list[int]] = defaultdict(list)
-        self.ends: dict[int, int] = {}
+        self.ends = ends = [len(names)] * len(names)
 
         unclosed: list[tuple[str, int]] = []
         depth: dict[str, int] = defaultdict(int)
-        for number, name in enumerate(names):
+        for number, (name, source) in enumerate(zip(names, self._sources, strict=True)):
             if name is None:
                 continue
             tag = name.lower()
             if tag[0] != "/":
                 self._by_tag[tag].append(number)
-                self.ends[number] = number
-                if tag not in VOID_TAGS and not slashes[number]:
+                if tag in VOID_TAGS or (source.endswith("/") and _SELF_CLOSING.fullmatch(source)):
+                    ends[number] = number
+                else:
                     unclosed.append((tag, number))
                     depth[tag] += 1
             elif depth[tag := tag[1:]]:
@@ -68,20 +71,21 @@ class Page:
                 while closed != tag:
                     closed, start = unclosed.pop()
                     depth[closed] -= 1
-                    self.ends[start] = number
-        self.ends.update((start, len(names)) for _, start in unclosed)
+                    ends[start] = number
 
     def find(self, element: Element) -> list[int]:
         """The matching elements in document order."""
-        found = self._by_tag[element.tag] if element.tag else list(self.ends)
-        if element.inside:
-            found = self._within(found, self.find(element.inside))
-        if element.css_class:
-            found = [n for n in found if element.css_class in self.value(n, "class", "").split()]
-        if element.attribute:
-            values = ((n, self.value(n, element.attribute)) for n in found)
-            found = [n for n, v in values if v is not None and element.equals in (None, v)]
-        return found[:1] if element.first else found
+        tag, css_class, attribute, equals, inside, first = element
+        found = self._by_tag[tag] if tag else sorted(chain(*self._by_tag.values()))
+        if inside:
+            found = self._within(found, self.find(inside))
+        if css_class:
+            likely = (n for n in found if css_class in unescape(self._sources[n]))
+            found = [n for n in likely if css_class in self.value(n, "class", "").split()]
+        if attribute:
+            values = ((n, self.value(n, attribute)) for n in found)
+            found = [n for n, value in values if value is not None and equals in (None, value)]
+        return found[:1] if first else found
 
     def text(self, number: int) -> str:
         """All the text inside an element, entities decoded."""

@@ -23,7 +23,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the input is so small that no key in it can overload a task."""
-    return input_bytes(rows) <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return _tasks_filled(rows) <= 1
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -37,6 +37,9 @@ def spread(rows: DataFrame) -> DataFrame:
 
     A small file is read by a single task. Larger inputs already fill the cores and aren't moved.
     """
-    if not fits_one_task(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _tasks_filled(rows) <= cores / 2 else rows
+
+
+def _tasks_filled(rows: DataFrame) -> float:
+    return input_bytes(rows) / (rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW)

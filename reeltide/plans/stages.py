@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.crawl import collection
-from reeltide.crawl.snapshots import current_pages, failed_fetches
+from reeltide.crawl.snapshots import FetchIndex
 from reeltide.films.catalog import listed_titles
 from reeltide.films.features import in_title_order, release_features
 from reeltide.language import scoring
@@ -67,13 +67,13 @@ def export(spark: SparkSession, *, table: str, output: str) -> JobResult:
 def gather_reviews(files: DataFrame, fetches: DataFrame, output: str, country: str) -> JobResult:
     """The work of ``collect`` short of storing the reviews. What is skipped goes to ``output``."""
     titles, rejects = set_aside_rejects(catalog_records(files), f"{output}/rejected_titles")
-    pages = current_pages(fetches)
+    index = FetchIndex(fetches)
     links = materialize(
-        collection.choose_links(collection.candidate_links(listed_titles(titles), pages))
+        collection.choose_links(collection.candidate_links(listed_titles(titles), index))
     )
-    visits = materialize(collection.visit_links(links, pages))
+    visits = materialize(collection.visit_links(links, index))
 
-    failures = failed_fetches(fetches).withColumnRenamed("outcome", "reason")
+    failures = index.failures.withColumnRenamed("outcome", "reason")
     skips = failures.unionByName(collection.skipped_visits(visits, country), allowMissingColumns=True)
     skipped = count_by(write_table(skips, f"{output}/skipped_pages").rows, "reason")
     reviews = collection.collected_reviews(visits, country)

@@ -7,6 +7,7 @@ from reeltide.functions.numbers import parse_rating
 from reeltide.functions.times import parse_review_time
 from reeltide.markers import NO_TEXT, NO_TITLE
 from reeltide.operators.joins import lookup_join
+from reeltide.operators.picking import keep_computed
 from reeltide.reviews.typed import SIGHTING
 
 LOWEST_RATING = 0.0
@@ -30,11 +31,9 @@ def defective_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
         "repeated": F.col("copies") > 1,
     }
     defects = F.array_compact(F.array(*[F.when(found, name) for name, found in checks.items()]))
-    return (
-        lookup_join(sightings, listed, ["movie_title"], "left")
-        .select(*log.columns, "copies", defects.alias("defects"))
-        .where(F.size("defects") > 0)
-    )
+    matched = lookup_join(sightings, listed, ["movie_title"], "left")
+    checked = matched.select(*log.columns, "copies", defects.alias("defects"))
+    return keep_computed(checked, F.size("defects") > 0)
 
 
 def list_defects(defective: DataFrame) -> DataFrame:

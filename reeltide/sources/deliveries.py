@@ -59,48 +59,56 @@ def decode_detected(files: DataFrame, fallback: str = "cp949") -> DataFrame:
     return decoded.select("*", "_decoded.*").drop("content", "_decoded")
 
 
-def split_records(files: DataFrame, required: Sequence[str]) -> DataFrame:
-    """One row per record of the decoded files: ``record_no``, ``record``, ``header``, ``fields``.
+def split_records(files: DataFrame, columns: Mapping[str, str], required: Sequence[str]) -> DataFrame:
+    """One row per record of the decoded files, numbered in ``record_no``, with its fields as text.
 
-    ``reason`` is null for a sound record and ``field_count`` for one that doesn't fit its header. A
-    file that can't be used gives a single row: ``undecodable``, ``empty`` or ``missing_column``.
-    A file with only a header gives a single row as well, ``no_records``.
+    ``columns`` maps headings to column names, and a file must fill the ``required`` columns.
+    ``reason`` is null for a sound record. One that doesn't fit its header has ``field_count`` and
+    keeps its raw ``record``. A file that yields nothing has a single row, with the reason
+    ``undecodable``, ``empty``, ``missing_column`` or ``no_records``.
     """
-    carried = [name for name in files.columns if name != "text"]
-    records = F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD), 1), "")
-    lacking = F.array_except(F.array(*map(F.lit, required)), "header")
+    carried = files.drop("text").columns
+    names = list(dict.fromkeys(columns.values()))
+    renaming = F.map_from_arrays(F.lit(list(columns)), F.lit(list(columns.values())))
+    header = F.transform(_fields(F.get("records", 0)), lambda text: F.try_element_at(renaming, text))
     file_reason = (
-        F.when(F.col("_records").isNull(), "undecodable")
-        .when(F.size("_records") == 0, "empty")
-        .when(F.size(lacking) > 0, "missing_column")
-        .when(F.size("_records") == 1, "no_records")
+        F.when(F.col("records").isNull(), "undecodable")
+        .when(F.size("records") == 0, "empty")
+        .when(F.size(F.array_except(F.lit(list(required)), "header")) > 0, "missing_column")
+        .when(F.size("records") == 1, "no_records")
     )
-    body = F.when(F.col("reason").isNull(), F.slice("_records", 2, F.size("_records")))
-    misfit = F.when(F.size("fields") != F.size("header"), "field_count")
+    layout = {
+        "reason": file_reason,
+        "width": F.size("header"),
+        "places": F.array(*[F.array_position("header", name).cast("int") - 1 for name in names]),
+    }
+    sound = F.col("reason").isNull()
+    body = F.when(sound, F.slice("records", 2, F.size("records")))
+    misfit = F.when(F.size("fields") != F.col("width"), "field_count")
+    values = [
+        F.when(sound, null_if_missing(F.get("fields", F.col("places")[number]))).alias(name)
+        for number, name in enumerate(names)
+    ]
     return (
-        files.withColumn("_records", records)
-        .withColumn("header", _fields(F.get("_records", 0)))
-        .withColumn("reason", file_reason)
-        .select(*carried, "header", "reason", F.posexplode_outer(body).alias("record_no", "record"))
+        files.withColumn("records", _records(F.col("text")))
+        .withColumn("header", header)
+        .withColumns(layout)
+        .select(*carried, *layout, F.posexplode_outer(body).alias("number", "record"))
         .withColumn("fields", _fields(F.col("record")))
-        .withColumns({"record_no": F.col("record_no") + 1, "reason": F.coalesce("reason", misfit)})
+        .withColumn("reason", F.coalesce("reason", misfit))
+        .select(
+            *carried,
+            (F.col("number") + 1).alias("record_no"),
+            "reason",
+            F.when(~sound, F.col("record")).alias("record"),
+            *values,
+        )
     )
 
 
-def name_fields(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Replace ``header`` and ``fields`` by text columns; ``columns`` maps header names to theirs.
-
-    The raw ``record`` is kept only where it was rejected.
-    """
-    sound = F.col("reason").isNull()
-
-    def field(heading: str) -> Column:
-        place = F.array_position("header", heading).cast("int") - 1
-        return F.when(sound, null_if_missing(F.get("fields", place)))
-
-    values = {name: field(heading) for heading, name in columns.items()}
-    kept_record = F.when(~sound, F.col("record"))
-    return records.withColumns({"record": kept_record, **values}).drop("header", "fields")
+def headings(text: Column) -> Column:
+    """The fields of a decoded file's first record."""
+    return _fields(F.get(_records(text), 0))
 
 
 def null_if_missing(field: Column) -> Column:
@@ -108,6 +116,10 @@ def null_if_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_VALUES), field)
 
 
+def _records(text: Column) -> Column:
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+
+
 def _fields(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         quoted_part = rf'\A"({_QUOTED_TEXT})"?'

@@ -15,6 +15,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def count_names(spark: SparkSession, path: str) -> int:
+    """How many names ``list_names`` would give, without fetching them one by one."""
+    filesystem, location = _locate(spark, path)
+    return len(filesystem.listStatus(location)) if filesystem.exists(location) else 0
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of some file at or below the path that is neither hidden nor a marker."""
     filesystem, location = _locate(spark, path)

@@ -1,44 +1,41 @@
 """The two kinds of delivery, catalog files and review exports, as typed records."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.numbers import parse_count
 from reeltide.operators.sizing import spread
-from reeltide.schemas import CATALOG_FIELDS, SCRAPED_FIELDS
-from reeltide.sources.deliveries import decode_detected, decode_utf8, name_fields, split_records
+from reeltide.schemas import SCRAPED_FIELDS, TABLES
+from reeltide.sources.deliveries import decode_detected, decode_utf8, split_records
 
 # The headings of catalog files and the columns that they fill.
-TITLE_HEADING = "영화명"
-RELEASE_HEADING = "개봉일"
 CATALOG_HEADINGS = {
-    TITLE_HEADING: "movie_title",
-    RELEASE_HEADING: "release_date",
+    "영화명": "movie_title",
+    "개봉일": "release_date",
     "장르": "genre",
     "배급사": "distributor",
     "스크린수": "screens",
     "관객수": "audience_3weeks",
 }
-_COUNTS = ("screens", "audience_3weeks")
 
 
-def catalog_records(files: DataFrame, other_headings: Sequence[str] = ()) -> DataFrame:
-    """Every record of catalog files in any supported encoding, sound or not, in catalog columns.
-
-    ``other_headings`` are kept too, as text columns of the same name.
-    """
-    records = split_records(decode_detected(files), required=[TITLE_HEADING])
-    columns = {**CATALOG_HEADINGS, **{heading: heading for heading in other_headings}}
-    counts = {name: parse_count(F.col(name), CATALOG_FIELDS[name]) for name in _COUNTS}
-    return name_fields(records, columns).withColumns(counts)
+def catalog_records(files: DataFrame, columns: Mapping[str, str] = CATALOG_HEADINGS) -> DataFrame:
+    """Every record of catalog files in any supported encoding, sound or not, in catalog columns."""
+    records = split_records(decode_detected(files), columns, required=["movie_title"])
+    numbers = {
+        name: parse_count(F.col(name), kind)
+        for name, kind in TABLES["film_catalog"].items()
+        if kind != "string" and name in records.columns
+    }
+    return records.withColumns(numbers)
 
 
 def review_records(files: DataFrame) -> DataFrame:
     """Every record of UTF-8 review exports, sound or not, in the four scraped columns."""
-    records = split_records(decode_utf8(spread(files)), required=SCRAPED_FIELDS)
-    return name_fields(records, {name: name for name in SCRAPED_FIELDS})
+    columns = {name: name for name in SCRAPED_FIELDS}
+    return split_records(decode_utf8(spread(files)), columns, required=SCRAPED_FIELDS)
 
 
 def accepted(records: DataFrame) -> DataFrame:

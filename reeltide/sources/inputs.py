@@ -1,23 +1,20 @@
 """Job inputs given by location, which may hold either a Parquet table or CSV files."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.functions.columns import named
-from reeltide.schemas import CATALOG_FIELDS, TABLES, Schema, SchemaError, require_columns
-from reeltide.sources.deliveries import decode_detected, null_if_missing, read_files, split_records
+from reeltide.schemas import TABLES, Schema, SchemaError, require_columns
+from reeltide.sources.deliveries import decode_detected, headings, null_if_missing, read_files
 from reeltide.sources.filesystem import first_data_file
-from reeltide.sources.ingest import (
-    CATALOG_HEADINGS,
-    RELEASE_HEADING,
-    TITLE_HEADING,
-    accepted,
-    catalog_records,
-)
+from reeltide.sources.ingest import CATALOG_HEADINGS, accepted, catalog_records, rejected
+from reeltide.sources.scratch import materialize
 from reeltide.sources.tables import read_as
 
+_LOG = logging.getLogger(__name__)
 _REVIEW_TYPES = {**TABLES["raw_reviews"], **TABLES["labelled_reviews"]}
 _MAX_HEADINGS = 1_000
 
@@ -36,10 +33,8 @@ def read_csv(spark: SparkSession, path: str, types: Schema) -> DataFrame:
         enforceSchema=False,
         mode="FAILFAST",
     )
-    return text.select(
-        *[null_if_missing(named(name)).cast(types.get(name, "string")).alias(name)
-          for name in text.columns]
-    )
+    values = {name: null_if_missing(named(name)) for name in text.columns}
+    return text.select([v.cast(types.get(name, "string")).alias(name) for name, v in values.items()])
 
 
 def read_reviews(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
@@ -50,18 +45,15 @@ def read_reviews(spark: SparkSession, path: str, required: Sequence[str]) -> Dat
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """A release catalog from a table or from CSV in any supported encoding, all columns kept."""
+    """A release catalog from a table or from CSV in any supported encoding, all columns kept.
+
+    Its columns may carry the Korean headings of deliveries or the names of the standard table.
+    """
     if _holds_table(spark, path):
         catalog = spark.read.parquet(path).withColumnsRenamed(CATALOG_HEADINGS)
-        return require_columns(catalog, ["movie_title", "release_date"], path)
-    files = read_files(spark, path)
-    headings = _headings(files, path)
-    missing = [heading for heading in (TITLE_HEADING, RELEASE_HEADING) if heading not in headings]
-    if missing:
-        raise SchemaError(f"{path} lacks the columns {missing}; it has {headings}")
-    others = [name for name in headings if name not in {"", *CATALOG_HEADINGS, *CATALOG_FIELDS}]
-    known = [name for heading, name in CATALOG_HEADINGS.items() if heading in headings]
-    return accepted(catalog_records(files, others)).select(*known, *map(named, others))
+    else:
+        catalog = _catalog_from_csv(read_files(spark, path), path)
+    return require_columns(catalog, ["movie_title", "release_date"], path)
 
 
 def read_deliveries(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -70,15 +62,32 @@ def read_deliveries(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def _holds_table(spark: SparkSession, path: str) -> bool:
-    return (first_data_file(spark, path) or "").endswith(".parquet")
-
-
-def _headings(files: DataFrame, path: str) -> list[str]:
-    """The headings that occur in the files, from left to right."""
-    headers = split_records(decode_detected(files), required=[TITLE_HEADING])
-    places = headers.select(F.posexplode("header").alias("place", "heading"))
-    leftmost = places.groupBy("heading").agg(F.min("place").alias("place"))
-    found = leftmost.orderBy("place", "heading").take(_MAX_HEADINGS + 1)
+    return path.endswith(".parquet") or (first_data_file(spark, path) or "").endswith(".parquet")
+
+
+def _catalog_from_csv(files: DataFrame, path: str) -> DataFrame:
+    columns = {text: CATALOG_HEADINGS.get(text, text) for text in _catalog_headings(files, path)}
+    records = materialize(catalog_records(files, columns))
+    if skipped := rejected(records).count():
+        _LOG.warning("%s: skipped %d records or files; ingest-catalogs lists them", path, skipped)
+    return accepted(records).select(*map(named, dict.fromkeys(columns.values())))
+
+
+def _catalog_headings(files: DataFrame, path: str) -> list[str]:
+    """The headings, from left to right, of the files that have a title column."""
+    titles = [text for text, name in CATALOG_HEADINGS.items() if name == "movie_title"]
+    found = (
+        decode_detected(files)
+        .select(headings(F.col("text")).alias("header"))
+        .where(F.arrays_overlap("header", F.lit([*titles, "movie_title"])))
+        .select(F.posexplode("header").alias("place", "heading"))
+        .groupBy("heading")
+        .agg(F.min("place").alias("place"))
+        .orderBy("place", "heading")
+        .take(_MAX_HEADINGS + 1)
+    )
+    if not found:
+        raise SchemaError(f"{path} has no readable file with the column movie_title or {titles[0]}")
     if len(found) > _MAX_HEADINGS:
         raise SchemaError(f"{path} has more than {_MAX_HEADINGS} different column names")
-    return [row["heading"] for row in found]
+    return [row["heading"] for row in found if row["heading"]]

@@ -5,7 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltide.sources.store import LoadLog, UpsertTable
+from reeltide.sources.store import UpsertTable
+
+
+def signed_table(spark: SparkSession, path: str) -> UpsertTable:
+    """A table in which a row with ``sign`` -1 cancels the same row with ``sign`` 1."""
+
+    def cancel_out(rows: DataFrame) -> DataFrame:
+        balances = rows.groupBy(*rows.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+        return balances.where(F.col("sign") != 0)
+
+    return UpsertTable(spark, path, cancel_out)
 
 
 class Ledger:
@@ -16,44 +26,43 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, order: str, latest: bool) -> None:
-        self.log = LoadLog(spark, path)
+        self._table = signed_table(spark, path)
         self._key = key
         self._order = order
         self._latest = latest
 
     def record(self, load_id: str, rows: DataFrame) -> None:
         """Store the changes that the rows cause. Rows that were seen before cause none."""
-        if not self.log.has(load_id):
-            self.log.append(load_id, self._changes(rows))
+        self._table.add_merged(load_id, self._changes(rows))
 
     def post(self, table: UpsertTable, summarise: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert a summary of each load's changes into the table, for all loads that it lacks.
+        """Add each load's summarised changes, one row per key, to a table that lacks that load.
 
         A run that stopped between recording and posting is thereby completed by the next one.
         """
         posted = {load.id for load in table.log.loads()}
-        for load in self.log.loads():
+        for load in self._table.log.loads():
             if load.id not in posted:
-                table.upsert(load.id, summarise(self.log.read([load])))
+                table.add_merged(load.id, summarise(self._table.log.read([load])))
 
     def _changes(self, rows: DataFrame) -> DataFrame:
         contenders = rows.withColumn("_is_new", F.lit(True))
-        if self.log.loads():
-            added = self.log.read().where(F.col("sign") == 1).drop("sign")
+        if self._table.log.loads():
+            added = self._table.read_unmerged().where(F.col("sign") == 1).drop("sign")
             touched = added.join(rows.select(self._key).distinct(), self._key, "left_semi")
             contenders = contenders.unionByName(touched.withColumn("_is_new", F.lit(False)))
 
-        def best(among: Column) -> Column:
+        def best(among: Column, sign: int) -> Column:
             pick = F.max_by if self._latest else F.min_by
-            return pick(F.struct(*rows.columns), F.when(among, F.col(self._order)))
+            row = F.struct(*rows.columns, F.lit(sign).cast("bigint").alias("sign"))
+            return pick(row, F.when(among, F.col(self._order)))
 
         is_new, new, held = F.col("_is_new"), F.col("new"), F.col("held")
         challenger, holder = new[self._order], held[self._order]
         wins = challenger > holder if self._latest else challenger < holder
-        changes = F.array(new.withField("sign", F.lit(1)), held.withField("sign", F.lit(-1)))
         return (
             contenders.groupBy(self._key)
-            .agg(best(is_new).alias("new"), best(~is_new).alias("held"))
+            .agg(best(is_new, 1).alias("new"), best(~is_new, -1).alias("held"))
             .where(held.isNull() | wins)
-            .select(F.inline(F.array_compact(changes)))
+            .select(F.inline(F.array_compact(F.array(new, held))))
         )

@@ -30,7 +30,7 @@ def backlog(spark: SparkSession, data_dir: str, name: str, loads: int = BACKFILL
         folder = f"{scratch_folder(spark)}/{name}"
         table.write.option("maxRecordsPerFile", ceil(table.count() / loads)).parquet(folder)
         files = spark.read.schema(table.schema).parquet(folder).inputFiles()
-    return Backlog(folder, sorted(map(unquote, files)), ceil(len(files) / loads))
+    return Backlog(folder, sorted(map(unquote, files)), max(1, round(len(files) / loads)))
 
 
 def table_loads(

@@ -11,8 +11,9 @@ from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from reeltide.sources.filesystem import create_marker, list_names
+from reeltide.sources.filesystem import count_names, create_marker, list_names
 
 
 class Load(NamedTuple):
@@ -28,15 +29,16 @@ class LoadLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
+        self._markers: list[str] = []
+        self._schema: StructType | None = None
 
     def loads(self) -> list[Load]:
         """The committed loads, oldest first."""
-        markers = [name.split("_", 2) for name in list_names(self._spark, f"{self._path}/applied")]
-        return [Load(unquote(load_id), f"{self._path}/{folder}") for _, folder, load_id in markers]
-
-    def has(self, load_id: str) -> bool:
-        """Whether the load is committed."""
-        return any(load.id == load_id for load in self.loads())
+        applied = f"{self._path}/applied"
+        if count_names(self._spark, applied) != len(self._markers):
+            self._markers = list_names(self._spark, applied)
+        parts = (marker.split("_", 2) for marker in self._markers)
+        return [Load(unquote(load_id), f"{self._path}/{folder}") for _, folder, load_id in parts]
 
     def append(self, load_id: str, rows: DataFrame) -> None:
         """Store the rows as one load, unless a load of that id is stored already."""
@@ -47,13 +49,16 @@ class LoadLog:
         rows.write.parquet(f"{self._path}/{folder}")
         marker = f"{len(applied):010d}_{folder}_{quote(load_id, safe='')}"
         create_marker(self._spark, f"{self._path}/applied/{marker}")
+        self._markers.append(marker)
+        self._schema = rows.schema
 
     def read(self, loads: Sequence[Load] | None = None) -> DataFrame:
         """The rows of the given loads, by default of all."""
         loads = self.loads() if loads is None else loads
         if not loads:
             raise FileNotFoundError(f"nothing has been loaded into {self._path} yet")
-        return self._spark.read.parquet(*[load.folder for load in loads])
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        return reader.parquet(*[load.folder for load in loads])
 
 
 class UpsertTable:
@@ -78,7 +83,11 @@ class UpsertTable:
 
     def upsert(self, load_id: str, rows: DataFrame) -> None:
         """Merge the rows into the table. Repeating a load id changes nothing."""
-        self.log.append(load_id, self._merge(rows))
+        self.add_merged(load_id, self._merge(rows))
+
+    def add_merged(self, load_id: str, rows: DataFrame) -> None:
+        """Like ``upsert``, for rows that ``merge`` would leave as they are."""
+        self.log.append(load_id, rows)
         if len(self._live_parts()) > self._snapshot_every:
             self.snapshot()
 
@@ -88,6 +97,10 @@ class UpsertTable:
         rows = self.log.read(parts)
         return rows if len(parts) == 1 else self._merge(rows)
 
+    def read_unmerged(self) -> DataFrame:
+        """Rows whose merge gives the current ones, for a reader that needs only a few keys."""
+        return self.log.read(self._live_parts())
+
     def snapshot(self) -> None:
         """Store the current rows, so that reads no longer need the loads so far."""
         loads_covered = len(self.log.loads())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.crawl import batches, collection, site
-from reeltide.crawl.snapshots import current_pages, failed_fetches, film_pages, search_pages, usable
+from reeltide.crawl.snapshots import failed_fetches, film_pages, newest_per_url, search_pages, usable
 from reeltide.films.catalog import listed_titles
 from reeltide.functions.links import absolute_url, review_page_url
 from reeltide.functions.text import strip_text
@@ -33,7 +33,7 @@ def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog title with its current search pages; null where it has none."""
     title = F.col("search_query").alias("movie_title")
-    pages = current_pages(_snapshots(spark, data_dir)).select(title, "url", "snapshot_id")
+    pages = _current_pages(spark, data_dir).select(title, "url", "snapshot_id")
     titles = _titles(spark, data_dir)
     unsearched = titles.join(pages.select("movie_title").distinct(), "movie_title", "left_anti")
     searched = lookup_join(pages, titles, ["movie_title"])
@@ -85,7 +85,7 @@ def korean_film_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_page_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews on the current page of every film, whatever its country."""
-    pages = film_pages(current_pages(_snapshots(spark, data_dir))).select("url", "html")
+    pages = film_pages(_current_pages(spark, data_dir)).select("url", "html")
     return site.review_items(site.read_films(pages)).select("url", "position", *SCRAPED_FIELDS)
 
 
@@ -114,6 +114,10 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_snapshots")
 
 
+def _current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return newest_per_url(usable(_snapshots(spark, data_dir)))
+
+
 def _search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_pages(usable(_snapshots(spark, data_dir))).select("snapshot_id", "html")
 

@@ -1,5 +1,6 @@
 """Streams of stored fetches. Each job keeps its tables in ``store`` and returns the main one."""
 
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from reeltide.operators.joins import lookup_join
 from reeltide.operators.picking import latest_per_key
 from reeltide.reviews.sightings import as_seen_once
 from reeltide.sources.store import LoadLog, UpsertTable
-from reeltide.streaming.feed import Feed, time_span
+from reeltide.sources.timed_log import Span, TimedLog
+from reeltide.streaming.feed import Feed
 
 _PAGE_REVIEW = ("url", "item_id", "movie_title", "review_contents", "review_rating", "review_time")
 
@@ -80,19 +82,17 @@ def fetch_delay_stream(spark: SparkSession, *, feed: Feed, store: str, hours: in
 
     Either may arrive first. A batch matches anew only its own links, around its own span of time.
     """
-    events = LoadLog(spark, f"{store}/events")
+    events = TimedLog(spark, f"{store}/events", "fetched_at")
     matches = UpsertTable(spark, f"{store}/matches", earliest_matches)
-    patience = F.make_dt_interval(hours=F.lit(hours))
+    patience = timedelta(hours=hours)
 
     def match(load_id: str, batch: DataFrame) -> None:
-        events.append(load_id, link_events(batch))
-        arrived = events.read(events.loads()[-1:])
-        earliest, latest = time_span(arrived, "fetched_at")
-        near = F.col("fetched_at").between(earliest - patience, latest + patience)
-        links = arrived.select("link").distinct()
-        affected = lookup_join(events.read().where(near), links, ["link"])
-        matches.upsert(load_id, match_fetches(affected, patience))
-
-    feed.run(usable(feed.read(spark, "page_snapshots")), store, match)
+        span = events.span_of(batch)
+        events.append(load_id, link_events(usable(batch)), span)
+        links = events.log.read(events.log.loads()[-1:]).select("link").distinct()
+        near = events.during(Span(span.start - patience, span.end + patience))
+        matches.upsert(load_id, match_fetches(lookup_join(near, links, ["link"]), patience))
+
+    feed.run(feed.read(spark, "page_snapshots"), store, match)
     delay = F.floor(seconds_between(F.col("searched_at"), F.col("film_fetched_at")))
     return matches.read().withColumn("delay_seconds", delay.cast("bigint"))

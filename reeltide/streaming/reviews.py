@@ -11,27 +11,26 @@ from reeltide.language.scoring import TEXT, label
 from reeltide.markers import EXPORT_CRAWL_TIME
 from reeltide.reviews.typed import SIGHTING, titled, type_reviews
 from reeltide.sources.inputs import read_catalog
-from reeltide.sources.ledger import Ledger
-from reeltide.sources.store import LoadLog, UpsertTable
-from reeltide.streaming.feed import Feed, time_span
+from reeltide.sources.ledger import Ledger, signed_table
+from reeltide.sources.store import UpsertTable
+from reeltide.sources.timed_log import TimedLog
+from reeltide.streaming.feed import Feed
 
 
 def label_stream(spark: SparkSession, *, feed: Feed, lexicon: str, store: str) -> DataFrame:
     """Label the review log as it arrives, storing each sighting once however late a copy comes."""
     known_words = Lexicon.read(spark, lexicon)
-    labelled = LoadLog(spark, f"{store}/labelled")
+    labelled = TimedLog(spark, f"{store}/labelled", "crawled_at")
 
     def append(load_id: str, batch: DataFrame) -> None:
-        unseen = batch.distinct()
-        if labelled.loads():
-            # A copy has the crawl time of its original, so only that span of the table is read.
-            earliest, latest = time_span(batch, "crawled_at")
-            stored = labelled.read().where(F.col("crawled_at").between(earliest, latest))
+        unseen, span = batch.distinct(), labelled.span_of(batch)
+        # A copy has the crawl time of its original, so only that span of the table is read.
+        if (stored := labelled.during(span)) is not None:
             unseen = unseen.join(stored, list(SIGHTING), "left_anti").select(*batch.columns)
-        labelled.append(load_id, label(unseen, known_words))
+        labelled.append(load_id, label(unseen, known_words), span)
 
     feed.run(feed.read(spark, "raw_reviews"), store, append)
-    return labelled.read()
+    return labelled.log.read()
 
 
 def feature_stream(
@@ -77,13 +76,8 @@ def daily_sentiment_stream(
 
 
 def late_reviews(spark: SparkSession, store: str) -> UpsertTable:
-    """The side table of ``daily_sentiment_stream``. A withdrawal cancels the row that it names."""
-
-    def cancel_out(rows: DataFrame) -> DataFrame:
-        balances = rows.groupBy(*rows.drop("sign").columns).agg(F.sum("sign").alias("sign"))
-        return balances.where(F.col("sign") != 0)
-
-    return UpsertTable(spark, f"{store}/late_reviews", cancel_out)
+    """The side table of ``daily_sentiment_stream``."""
+    return signed_table(spark, f"{store}/late_reviews")
 
 
 def wave_stream(

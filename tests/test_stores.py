@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reeltide.language.lexicon import Lexicon
 from reeltide.plans import upkeep
 from reeltide.plans.stores import FeatureStore
+from reeltide.sources.ledger import Ledger
 from reeltide.sources.replay import table_loads
 from reeltide.sources.scratch import scratch_folder
 from reeltide.sources.store import UpsertTable
@@ -63,7 +64,7 @@ def test_features_catch_up_after_a_stop_between_their_two_writes(
     lexicon = Lexicon(read_table(spark, built_dir, "sentiment_lexicon"))
     store = FeatureStore(spark, str(tmp_path), lexicon, read_table(spark, built_dir, "film_catalog"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(UpsertTable, "upsert", stop)
+        patch.setattr(Ledger, "post", stop)
         store.load("a", sightings((1, "옛 제목", "2", 1), (2, "가", "6", 5)))
     store.load("b", sightings((1, "가", "10", 2), (2, "가", "0", 4)))
 

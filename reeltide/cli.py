@@ -1,6 +1,6 @@
 """Command line: ``python -m reeltide JOB --option VALUE ...``.
 
-A job's options are the keyword arguments of its function, and its help is that function's docstring.
+A job's options and help are the keyword arguments and the docstring of its function.
 """
 
 import argparse

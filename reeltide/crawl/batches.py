@@ -1,4 +1,4 @@
-"""What crawl workers return per visit: a list of reviews, empty if none, null if the visit failed."""
+"""What crawl workers return per visit: a list of reviews, or null if the visit failed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -15,14 +15,15 @@ from reeltide.operators.running import min_after, with_running
 def link_events(pages: DataFrame) -> DataFrame:
     """From usable pages, a row per distinct link that a search found and per film page fetched."""
     searches = extract(search_pages(pages).select(*FETCH_ORDER, "html"), SEARCH_PAGE)
-    links = F.transform(F.array_compact("items.href"), lambda href: review_page_url(absolute_url(href)))
+    hrefs = F.array_compact("items.href")
+    links = F.transform(hrefs, lambda href: review_page_url(absolute_url(href)))
     found = searches.select(*FETCH_ORDER, F.explode(F.array_distinct(links)), F.lit(False))
     fetched = film_pages(pages).select(*FETCH_ORDER, "url", F.lit(True))
     return found.union(fetched).toDF(*FETCH_ORDER, "link", "is_fetch")
 
 
 def match_fetches(events: DataFrame, patience: timedelta) -> DataFrame:
-    """Each found link with the first fetch at or after the search, if that came within ``patience``.
+    """Each found link with the first fetch from the search on, if that came within ``patience``.
 
     Finds and fetches of a link are put on one timeline, so they are never joined in pairs.
     """

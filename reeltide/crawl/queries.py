@@ -63,7 +63,8 @@ def title_crawl_outcomes(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
     """How far collection got for every catalog title. What to fetch again is kept in ``store``."""
-    outcomes = materialize(audits.title_outcomes(_titles(spark, data_dir), _snapshots(spark, data_dir)))
+    titles, snapshots = _titles(spark, data_dir), _snapshots(spark, data_dir)
+    outcomes = materialize(audits.title_outcomes(titles, snapshots))
     keep(audits.pages_to_refetch(outcomes), store)
     return outcomes
 

@@ -19,12 +19,13 @@ def latest_deliveries(records: DataFrame) -> DataFrame:
 def apply_deliveries(catalog: DataFrame, records: DataFrame) -> DataFrame:
     """The catalog with each delivered title's rows replaced, whole, by those of its latest file.
 
-    Rows remember the ``file_id`` and ``delivered_at`` of their file, null if they never came in one.
+    Rows remember the ``file_id`` and ``delivered_at`` of their file, null if they came in none.
     A file that is older than the stored rows, or is applied a second time, changes nothing.
     """
     delivered = records.select(*CATALOG_FIELDS, *_DELIVERY_ORDER, F.lit(False).alias("_stored"))
     stored = catalog.withColumn("_stored", F.lit(True))
-    rows = stored.unionByName(titled(delivered), allowMissingColumns=True).select(*delivered.columns)
+    both = stored.unionByName(titled(delivered), allowMissingColumns=True)
+    rows = both.select(*delivered.columns)
     revised = latest_group_per_key(rows, ["movie_title"], [*_DELIVERY_ORDER, "_stored"])
     return revised.unionByName(rows.where(F.col("movie_title").isNull())).drop("_stored")
 
@@ -32,7 +33,8 @@ def apply_deliveries(catalog: DataFrame, records: DataFrame) -> DataFrame:
 def title_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each title of the revised catalog with its ``change``: added, replaced or kept."""
     was = F.col("file_id") if "file_id" in before.columns else F.lit(None).cast("bigint")
-    old = titled(before).groupBy("movie_title").agg(F.struct(F.max(was).alias("file_id")).alias("old"))
+    origin = F.struct(F.max(was).alias("file_id"))
+    old = titled(before).groupBy("movie_title").agg(origin.alias("old"))
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("old.file_id").eqNullSafe(F.col("file_id")), "kept")

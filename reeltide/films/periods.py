@@ -157,7 +157,7 @@ def namesake_figures(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
 def review_age_quantiles(
     reviews: DataFrame, catalog: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Per genre, how many hours after release reviews are written, to within 0.01% of their rank."""
+    """Per genre, how many hours after release reviews are written, to within 0.01% in rank."""
     seconds = seconds_between(cutoff(F.col("release_date")), F.col("review_time"))
     age_hours = seconds.cast("double") / 3600
     shares = [percent / 100 for percent in percents]

@@ -52,7 +52,7 @@ def match_unlisted_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def film_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each film's rating quartiles, shares of extreme votes, and agreement of labels with ratings."""
+    """Each film's rating quartiles, its extreme votes, and how its labels agree with ratings."""
     return ratings.rating_profile(read_typed_reviews(spark, data_dir))
 
 

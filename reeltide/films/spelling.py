@@ -1,4 +1,4 @@
-"""Suggesting catalog titles for review titles that miss the catalog by case, spacing or a letter."""
+"""Suggestions for review titles that miss the catalog by case, spacing or a letter."""
 
 import unicodedata
 

@@ -9,7 +9,7 @@ from reeltide.reviews.typed import titled
 
 
 def daily_trends(reviews: DataFrame) -> DataFrame:
-    """Per title and day with reviews: its volume, the trailing week's figures and the running count."""
+    """Per title and day with reviews: volume, the trailing week's figures and a running count."""
     week = F.col("week")
     return (
         _daily_tallies(reviews)
@@ -31,8 +31,8 @@ def burst_days(
 ) -> DataFrame:
     """Days with at least ``surge`` times the daily volume of the week before.
 
-    A burst is ``bombing`` or ``boosting`` if the day's rating lies ``rating_shift`` or more below or
-    above that of all earlier days, and mere ``volume`` otherwise.
+    A burst is ``bombing`` or ``boosting`` if the day's rating lies ``rating_shift`` or more below
+    or above that of all earlier days, and mere ``volume`` otherwise.
     """
     volume = F.col("reviews")
     shift = F.round(F.col("day_rating") - F.col("earlier_rating"), 6)

@@ -1,7 +1,7 @@
 """The rules that turn a review's lexicon entries into a score and a label.
 
-The five rules (capitals, degree, negation, contrast, exclamation) follow Hutto and Gilbert, "A
-Parsimonious Rule-based Model for Sentiment Analysis of Social Media Text", ICWSM 2014.
+The five rules (capitals, degree, negation, contrast, exclamation) follow Hutto and Gilbert,
+"VADER: A Parsimonious Rule-based Model for Sentiment Analysis of Social Media Text", ICWSM 2014.
 """
 
 from pyspark.sql import Column
@@ -32,16 +32,16 @@ NEUTRAL_BAND = 0.05
 _ROUNDING_NOISE = 1e-9
 
 
-def token_values(text: Column, tokens: Column, entries: Column) -> Column:
+def token_values(text: Column, tokens: Column, lowered: Column, entries: Column) -> Column:
     """Per token: its weight adjusted for context if it is a valence token, else null.
 
-    ``entries`` runs parallel to ``tokens``, holding ``(kind, weight)`` or null for each.
+    ``lowered`` holds each token in lower case, and ``entries`` its ``(kind, weight)`` or null.
     """
 
     def value(entry: Column, place: Column, review: Column) -> Column:
         token = F.get(tokens, place)
-        shouted = review["mixed_case"] & (token != F.lower(token)) & (token == F.upper(token))
-        emphasis = F.when(shouted, CAPITALS_BONUS).otherwise(0.0)
+        in_capitals = (token != F.get(lowered, place)) & (token == F.upper(token))
+        emphasis = F.when(review["mixed_case"] & in_capitals, CAPITALS_BONUS).otherwise(0.0)
         factor = (
             F.when(review["contrast_at"] < 0, 1.0)
             .when(place < review["contrast_at"], BEFORE_CONTRAST)
@@ -55,7 +55,7 @@ def token_values(text: Column, tokens: Column, entries: Column) -> Column:
         return F.when(entry["kind"] == VALENCE, (weight + F.signum(weight) * emphasis) * factor)
 
     context = F.struct(
-        text.rlike(r"\p{Ll}").alias("mixed_case"),
+        ((tokens != lowered) & text.rlike(r"\p{Ll}")).alias("mixed_case"),
         (F.array_position(entries["kind"], CONTRAST) - 1).alias("contrast_at"),
     )
     return once(

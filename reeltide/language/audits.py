@@ -68,7 +68,8 @@ def threshold_sweep(
 
     def f1(label: str) -> Column:
         agreeing = count((stored == label) & (new == label))
-        return F.zeroifnull(F.try_divide(2 * agreeing, count(stored == label) + count(new == label)))
+        either = count(stored == label) + count(new == label)
+        return F.zeroifnull(F.try_divide(2 * agreeing, either))
 
     return (
         score(labelled.where(stored.isin(*LABELS)), lexicon)

@@ -23,6 +23,6 @@ def with_verdict(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def rescore(scored: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The rows whose score differs under this lexicon, with ``old_compound`` and ``old_sentiment``."""
+    """Rows that this lexicon scores differently, with ``old_compound`` and ``old_sentiment``."""
     before = scored.withColumnsRenamed({"compound": "old_compound", "sentiment": "old_sentiment"})
     return keep_computed(with_verdict(before, lexicon), F.col("compound") != F.col("old_compound"))

@@ -34,11 +34,10 @@ class Lexicon:
         return cls(read_as(spark, path, "sentiment_lexicon"))
 
     def look_up(self, rows: DataFrame, tokens: str, into: str) -> DataFrame:
-        """Add the array ``into``: for each of ``tokens``, its ``(kind, weight)`` or null."""
+        """Add the array ``into``: ``(kind, weight)`` or null for each of the lower-case tokens."""
         if self._buckets is None:
             return self._join(rows, tokens, into)
-        lowered = F.transform(tokens, lambda token: F.lower(token))
-        return rows.withColumn(into, F.transform(lowered, self._inline_entry))
+        return rows.withColumn(into, F.transform(tokens, self._inline_entry))
 
     def _inline_entry(self, token: Column) -> Column:
         bucket = F.get(self._buckets, F.pmod(F.hash(token), F.size(self._buckets)))
@@ -51,7 +50,6 @@ class Lexicon:
             keyed.select("_digest", tokens)
             .dropDuplicates(["_digest"])
             .select("_digest", F.posexplode_outer(tokens).alias("place", "token"))
-            .withColumn("token", F.lower("token"))
         )
         in_order = F.sort_array(F.collect_list(F.struct("place", "entry")))
         found = (

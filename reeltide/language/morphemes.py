@@ -46,11 +46,6 @@ def segment_words(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def learn_particles(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The endings taken for particles, with the evidence: ``stems`` and ``precision``."""
-    return _particles(materialize(_known_words(reviews, lexicon)))
-
-
 def inflected_lexicon(lexicon: DataFrame, segments: DataFrame) -> DataFrame:
     """The lexicon, plus an entry for every inflected form of its words that the reviews use."""
     inflected = segments.where(F.col("particle").isNotNull() & F.col("kind").isNotNull())

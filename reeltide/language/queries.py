@@ -11,7 +11,8 @@ from reeltide.sources.tables import read_table
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled review's tokens, as a list and rejoined with single spaces."""
-    return scoring.tokenize(_labelled(spark, data_dir)).select("line_id", "tokens", "processed_text")
+    tokenized = scoring.tokenize(_labelled(spark, data_dir))
+    return tokenized.select("line_id", "tokens", "processed_text")
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

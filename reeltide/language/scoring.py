@@ -19,12 +19,16 @@ def tokenize(reviews: DataFrame) -> DataFrame:
 
 
 def with_token_values(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add the parallel arrays ``_tokens`` and ``_values``; only valence tokens have a value."""
+    """Add ``_tokens``, in lower case, and their ``_values``. Only valence tokens have a value."""
     require_columns(reviews, [TEXT], "the review table")
-    split = spread(reviews).withColumn("_tokens", tokens(F.col(TEXT)))
-    values = token_values(text_or_empty(F.col(TEXT)), F.col("_tokens"), F.col("_entries"))
+    split = (
+        spread(reviews)
+        .withColumn("_as_written", tokens(F.col(TEXT)))
+        .withColumn("_tokens", F.transform("_as_written", lambda token: F.lower(token)))
+    )
+    values = token_values(F.col(TEXT), F.col("_as_written"), F.col("_tokens"), F.col("_entries"))
     found = lexicon.look_up(split, "_tokens", into="_entries")
-    return found.withColumn("_values", values).drop("_entries")
+    return found.withColumn("_values", values).drop("_as_written", "_entries")
 
 
 def score(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:

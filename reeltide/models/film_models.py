@@ -101,7 +101,9 @@ def _reception(tallies: str) -> dict[str, Column]:
     }
 
 
-def _with_features(films: DataFrame, categories: list[str], numbers: dict[str, Column]) -> DataFrame:
+def _with_features(
+    films: DataFrame, categories: list[str], numbers: dict[str, Column]
+) -> DataFrame:
     screens = F.when(F.col("screens") > 0, F.log("screens"))
     numbers = {
         **numbers,

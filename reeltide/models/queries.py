@@ -14,9 +14,9 @@ from reeltide.sources.tables import read_table
 def propagate_lexicon_weights(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
-    """Weights for unlisted words from the listed words beside them, kept as entries in ``store``."""
+    """Weights for unlisted words from the words beside them, kept as entries in ``store``."""
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
-    weights = word_weights.propagate_weights(read_table(spark, data_dir, "labelled_reviews"), lexicon)
+    weights = word_weights.propagate_weights(read_typed_reviews(spark, data_dir), lexicon)
     keep(word_weights.as_lexicon(weights), store)
     return weights
 

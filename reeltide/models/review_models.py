@@ -31,10 +31,12 @@ _CLASSIFIER_PENALTY = 4.0
 
 
 def _with_text_features(reviews: DataFrame) -> DataFrame:
-    """Which terms a text holds: its tokens, and the starts of Hangul words, which skip particles."""
+    """Which terms a text holds: its tokens, and its Hangul words less a possible particle."""
     text = F.lower(text_or_empty(F.col(TEXT)))
     stems = F.regexp_extract_all(text, F.lit(f"({SYLLABLE}{{2,}}){SYLLABLE}"), 1)
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
+    hasher = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True
+    )
     with_terms = spread(reviews).withColumn("terms", F.concat(tokens(text), stems))
     return hasher.transform(with_terms).select("line_id", "data_split", "target", "features")
 

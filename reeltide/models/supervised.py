@@ -21,7 +21,7 @@ TEST = "test"
 class Task:
     """One thing to predict.
 
-    ``examples`` makes the examples from the input tables, and ``fit`` a model from the training ones.
+    ``examples`` makes them from the input tables, and ``fit`` makes a model from the training ones.
     ``present`` turns the model's output into the result, and ``evaluate`` into test figures.
     """
 
@@ -49,7 +49,7 @@ def training_rows(examples: DataFrame) -> DataFrame:
 def fit_ridge(
     training: DataFrame, penalty: float, default: float, iterations: int = 30
 ) -> LinearRegressionModel:
-    """Least squares plus ``penalty`` times the squared weights; without data, always ``default``."""
+    """Least squares plus ``penalty`` × the squared weights. Without data it gives ``default``."""
     size, deviation = training.select(F.count("*"), F.stddev_pop("target")).first()
     if not size:
         training = blank_examples(training, [default])

@@ -27,7 +27,8 @@ def timing_adjusted_ratings(
     week = clamp(week, _WEEKS[0], _WEEKS[-1])
 
     def per_week(name: str) -> Column:
-        return F.array(*[F.sum(F.when(F.col("week") == w, F.col(name)).otherwise(0)) for w in _WEEKS])
+        shares = (F.when(F.col("week") == number, F.col(name)).otherwise(0) for number in _WEEKS)
+        return F.array(*map(F.sum, shares))
 
     titles = materialize(
         slot_tallies(reviews)

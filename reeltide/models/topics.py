@@ -5,6 +5,8 @@ reviews on one side of its release. Its counts are damped and its vocabulary is
 bounds the document of even the most reviewed film.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -25,15 +27,14 @@ _RESULT = "movie_title string, period string, topic_id int, top_words string, sh
 # A theme's words are shared by several films, which rules out names, but not by nearly all.
 _MIN_FILMS = 3
 _MAX_FILM_SHARE = 0.25
-_DOCUMENTS_PER_STEP = 4_000
 
 
 def discover_topics(
     reviews: DataFrame,
     catalog: DataFrame,
     topics: int = 10,
-    vocabulary_size: int = 2_000,
-    steps: int = 20,
+    vocabulary_size: int = 1_000,
+    steps: int = 15,
     top_words: int = 8,
 ) -> DataFrame:
     """Per dated title and period, ``before`` or ``after``, the ``share`` of each LDA topic."""
@@ -42,25 +43,23 @@ def discover_topics(
     if not vocabulary:
         return reviews.sparkSession.createDataFrame([], _RESULT)
 
-    damped = F.array_repeat("word", F.ceil(F.log2(F.col("uses") + 1)).cast("int"))
-    terms = F.flatten(F.collect_list(F.when(F.col("word").isin(vocabulary), damped)))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    documents = uses.groupBy(*_DOCUMENT).agg(terms.alias("terms"))
-    documents = materialize(spread(counter.transform(documents).drop("terms")))
-
+    films = materialize(spread(_documents(uses, ["movie_title"], vocabulary)))
+    # Every step sees all films, so next to nothing of the step before needs to be kept.
     model = LDA(
         k=topics,
         maxIter=steps,
-        subsamplingRate=min(1.0, _DOCUMENTS_PER_STEP / documents.count()),
+        subsamplingRate=1.0,
         learningOffset=1.0,
+        learningDecay=0.01,
+        topicConcentration=1.0,
         optimizeDocConcentration=False,
         seed=0,
-    ).fit(documents)
+    ).fit(films)
     described = sorted(model.describeTopics(top_words).collect())
     names = [" ".join(vocabulary[term] for term in topic["termIndices"]) for topic in described]
     shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_id", "share")
     return (
-        model.transform(documents)
+        model.transform(_documents(uses, _DOCUMENT, vocabulary))
         .select(*_DOCUMENT, shares)
         .select(*_DOCUMENT, "topic_id", F.get(F.lit(names), "topic_id").alias("top_words"), "share")
     )
@@ -78,11 +77,22 @@ def _word_uses(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _vocabulary(uses: DataFrame, size: int) -> list[str]:
+    """The words that most films come back to, as opposed to mentioning them once."""
     all_films = uses.select(F.count_distinct("movie_title")).scalar()
     most_films = F.greatest(_MAX_FILM_SHARE * all_films, F.lit(_MIN_FILMS))
     telling = (
-        uses.groupBy("word")
-        .agg(F.count_distinct("movie_title").alias("films"))
+        uses.groupBy("word", "movie_title")
+        .agg((F.sum("uses") > 1).alias("recurs"))
+        .groupBy("word")
+        .agg(F.count("*").alias("films"), F.count_if("recurs").alias("recurrences"))
         .where(F.col("films").between(_MIN_FILMS, most_films))
+        .orderBy(F.desc("recurrences"), F.desc("films"), "word")
     )
-    return [row["word"] for row in telling.orderBy(F.desc("films"), "word").take(size)]
+    return [row["word"] for row in telling.take(size)]
+
+
+def _documents(uses: DataFrame, keys: Sequence[str], vocabulary: list[str]) -> DataFrame:
+    damped = F.array_repeat("word", F.ceil(F.log2(F.col("uses") + 1)).cast("int"))
+    terms = F.flatten(F.collect_list(F.when(F.col("word").isin(vocabulary), damped)))
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    return counter.transform(uses.groupBy(*keys).agg(terms.alias("terms"))).drop("terms")

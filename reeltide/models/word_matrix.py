@@ -35,10 +35,12 @@ def word_matrix(reviews: DataFrame) -> Iterator[DataFrame]:
         matrix.unpersist()
 
 
-def pass_through_reviews(matrix: DataFrame, words: DataFrame, value: str, result: Column) -> DataFrame:
+def pass_through_reviews(
+    matrix: DataFrame, words: DataFrame, value: str, result: Column
+) -> DataFrame:
     """Sum a column of the ``words`` table within each review, and hand the sums back to the words.
 
-    ``result`` aggregates the ``review_sum`` of the reviews that hold a word. It is added to the table.
+    The table gains ``result``, an aggregate over the ``review_sum`` of the reviews holding a word.
     """
     valued = lookup_join(matrix, words.select("word", value), ["word"])
     summed = valued.withColumn("review_sum", F.sum(value).over(Window.partitionBy("line_id")))

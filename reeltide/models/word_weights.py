@@ -15,6 +15,10 @@ from reeltide.sources.scratch import materialize
 
 _ROUNDING_NOISE = 1e-9
 
+# Per word: its reviews, what its equation still lacks, where its weight moves next, and how much a
+# unit step of all weights in that direction changes its equation.
+_SOLVER_COLUMNS = ("reviews", "residual", "direction", "response")
+
 
 def propagate_weights(
     reviews: DataFrame, lexicon: DataFrame, iterations: int = 10, min_reviews: int = 3
@@ -50,12 +54,12 @@ def regress_weights(
     """How far each word moves a review's rating: ridge regression with a free intercept.
 
     Centring the data removes the intercept. The normal equations are then solved by conjugate
-    gradients, scaled by their diagonal, at one pass over the reviews per iteration. The loss exceeds
-    its minimum by at most |residual|² / penalty, which proves when it is within ``tolerance``.
+    gradients, scaled by their diagonal, at one pass over the reviews per iteration. The loss is
+    at most |residual|² / penalty above its minimum, which proves when it is within ``tolerance``.
     """
     rated = reviews.select("line_id", "rating", TEXT).where(F.col("rating").isNotNull())
     size, mean, variance = rated.select(F.count("*"), F.avg("rating"), F.var_pop("rating")).first()
-    held, residual, direction, response = map(F.col, ["reviews", "residual", "direction", "response"])
+    held, residual, direction, response = map(F.col, _SOLVER_COLUMNS)
     diagonal = held * (1 - held / size) + penalty
     loss, step, last_alignment = size * (variance or 0.0), 0.0, float("inf")
 
@@ -100,7 +104,7 @@ def _store_with_sums(words: DataFrame, diagonal: Column) -> tuple[DataFrame, dic
     Some are sums over ``residual - step * response``, and the step follows only from ``curvature``.
     So each is returned as a polynomial in the step.
     """
-    held, r, p, q = map(F.col, ["reviews", "residual", "direction", "response"])
+    held, r, p, q = map(F.col, _SOLVER_COLUMNS)
     square = [r * r, -2 * r * q, q * q]
     coefficients = {
         "curvature": [p * q],

@@ -48,5 +48,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _forms_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent takes part in no other link."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    roles = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
+    roles = ends.groupBy("end").agg(
+        F.max("is_child").alias("is_child"), F.count("*").alias("links")
+    )
     return roles.where((F.col("is_child") == 1) & (F.col("links") > 1)).isEmpty()

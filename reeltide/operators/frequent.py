@@ -17,7 +17,7 @@ def frequent_values(values: DataFrame, share: float, error: float) -> DataFrame:
     """For one text column of N non-null values: all that occur ``share`` × N times or more.
 
     Tasks count their rows chunk by chunk and pass on only counts above ``error`` times the chunk's
-    size, so at most 1 / ``error`` per chunk. ``occurrences`` therefore falls short of the true count
+    size, so at most 1 / ``error`` per chunk. ``occurrences`` thus falls short of the true count
     by at most ``error`` × N, and no value rarer than (``share`` - ``error``) × N is listed.
     """
     (name,) = values.columns

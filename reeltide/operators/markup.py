@@ -12,7 +12,9 @@ from itertools import accumulate, chain
 from typing import NamedTuple
 
 # The HTML elements that have no content and no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
 # Within a tag, ">" and "/" lose their meaning only inside an attribute's value.
 _VALUE = r"""=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""

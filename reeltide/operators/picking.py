@@ -16,13 +16,10 @@ def latest_per_key(
     Columns named in ``aggregates`` are aggregated over all the key's rows instead. Every task
     reduces its own rows first, so one row per key and task is shuffled.
     """
-    recency = F.struct(*order)
-    values = [
-        aggregates.get(name, F.max_by(name, recency)).alias(name)
-        for name in rows.columns
-        if name not in keys
-    ]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+    picked = F.struct(*rows.drop(*keys, *aggregates).columns)
+    combined = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    latest = rows.groupBy(*keys).agg(F.max_by(picked, F.struct(*order)).alias("_row"), *combined)
+    return latest.select("*", "_row.*").select(*rows.columns)
 
 
 def latest_group_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -47,8 +44,8 @@ def top_per_key(
 def keep_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """``rows.where(condition)`` for a condition on columns that are costly to compute.
 
-    Spark moves a filter towards the scan by copying the columns' whole expressions into it, and then
-    computes them several times. A generator that yields one row or none stays where it is.
+    Spark moves a filter towards the scan by copying the columns' whole expressions into it, and
+    then computes them several times. A generator that yields one row or none stays where it is.
     """
     verdict = F.explode(F.when(condition, F.array(F.lit(True))))
     return rows.withColumn("_kept", verdict).drop("_kept")

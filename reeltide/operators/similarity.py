@@ -1,7 +1,7 @@
 """An exact cosine similarity join of sparse vectors that compares very few of the possible pairs.
 
-It uses the prefix bound of Anastasiu and Karypis, "L2AP", ICDE 2014. Order each unit vector from its
-rarest feature to its commonest, and call the length of the part from a feature onwards that
+It uses the prefix bound of Anastasiu and Karypis, "L2AP", ICDE 2014. Order each unit vector from
+its rarest feature to its commonest, and call the length of the part from a feature onwards that
 feature's reach. What two vectors gain from a shared feature and all later ones is at most the
 product of their reaches. So they need to meet only on rare features, where that product is large.
 """
@@ -75,9 +75,8 @@ def _candidates(vectors: DataFrame, threshold: float) -> DataFrame:
     blocks = F.ceil(F.col("holders") / _BLOCK_SIZE)
     indexed = vectors.where(F.col("reach") >= unseen)
     entry = F.struct("item", "weight", "reach", "length")
-    hosts = indexed.select(
-        "feature", band.alias("band"), F.pmod(F.hash("item"), blocks).alias("block"), entry.alias("b")
-    )
+    block = F.pmod(F.hash("item"), blocks)
+    hosts = indexed.select("feature", band.alias("band"), block.alias("block"), entry.alias("b"))
     guests = (
         indexed.withColumn("band", F.explode(F.sequence(F.lit(0), _REACH_BANDS - band)))
         .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))

@@ -39,7 +39,7 @@ def validate(spark: SparkSession, *, reviews: str, catalog: str, quarantine: str
 
 
 def set_aside_rejects(records: DataFrame, quarantine: str) -> tuple[DataFrame, int]:
-    """Parse deliveries once, write the rejects and return the sound records and the reject count."""
+    """Write the rejects to a quarantine; return the sound records and the number of rejects."""
     records = materialize(records)
     return accepted(records), write_table(rejected(records), quarantine).size
 

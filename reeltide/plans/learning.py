@@ -32,7 +32,9 @@ def train(spark: SparkSession, *, target: str, data_dir: str, model: str) -> Job
     return finish(f"train {target}", task.present(predicted), **task.evaluate(predicted))
 
 
-def predict(spark: SparkSession, *, target: str, data_dir: str, model: str, output: str) -> JobResult:
+def predict(
+    spark: SparkSession, *, target: str, data_dir: str, model: str, output: str
+) -> JobResult:
     """Apply a model saved by ``train`` to the tables of a data folder and store the predictions."""
     task, examples = _examples(spark, target, data_dir)
     stored = write_table(task.present(task.load(model).transform(examples)), output)

@@ -74,7 +74,8 @@ def gather_reviews(files: DataFrame, fetches: DataFrame, output: str, country: s
     visits = materialize(collection.visit_links(links, index))
 
     failures = index.failures.withColumnRenamed("outcome", "reason")
-    skips = failures.unionByName(collection.skipped_visits(visits, country), allowMissingColumns=True)
+    passed_over = collection.skipped_visits(visits, country)
+    skips = failures.unionByName(passed_over, allowMissingColumns=True)
     skipped = count_by(write_table(skips, f"{output}/skipped_pages").rows, "reason")
     reviews = collection.collected_reviews(visits, country)
     return JobResult(reviews, {"skipped_pages": skipped, "rejected_titles": rejects})

@@ -74,7 +74,9 @@ class FeatureStore:
     lexicon and the catalog's dates must stay the same for the life of a store.
     """
 
-    def __init__(self, spark: SparkSession, path: str, lexicon: Lexicon, catalog: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, lexicon: Lexicon, catalog: DataFrame
+    ) -> None:
         self._reviews = Ledger(spark, f"{path}/reviews", "review_id", "crawled_at", latest=True)
         self._sums = UpsertTable(spark, f"{path}/features", merge_period_sums)
         self._lexicon = lexicon

@@ -58,7 +58,7 @@ def refresh_features(
 def merge_catalog(spark: SparkSession, *, catalog: str, files: str, store: str) -> JobResult:
     """Apply delivered files to the stored catalog, which starts out as ``catalog``.
 
-    Every run adds a version under ``versions``; it becomes the current one only once it is complete.
+    Every run adds a version under ``versions``; it becomes current only once it is complete.
     """
     versions = LoadLog(spark, f"{store}/versions")
     current = versions.loads()[-1:]
@@ -71,7 +71,9 @@ def merge_catalog(spark: SparkSession, *, catalog: str, files: str, store: str)
     return finish("merge-catalog", after, titles=titles, rejected=rejects)
 
 
-def relabel(spark: SparkSession, *, reviews: str, lexicon: str, edits: str, store: str) -> JobResult:
+def relabel(
+    spark: SparkSession, *, reviews: str, lexicon: str, edits: str, store: str
+) -> JobResult:
     """Edit the lexicon, update the stored labels and return the sightings whose label changed.
 
     ``labelled`` is filled from the review log on the first run; after that only rows whose score

@@ -26,7 +26,9 @@ def normalize_reviews(
     return keep(type_reviews(read_table(spark, data_dir, "labelled_reviews"), crawl_time), store)
 
 
-def review_edit_history(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+def review_edit_history(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """The versions of each review's text and rating, kept as a table in ``store``."""
     return keep(edit_history(read_table(spark, data_dir, "raw_reviews")), store)
 

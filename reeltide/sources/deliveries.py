@@ -23,7 +23,7 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files at a path as rows. The id comes from the name, the delivery from the file's time."""
+    """The files at a path as rows. A file's id comes from its path, its delivery from its time."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select(
         F.xxhash64("path").alias("file_id"),
@@ -59,7 +59,9 @@ def decode_detected(files: DataFrame, fallback: str = "cp949") -> DataFrame:
     return decoded.select("*", "_decoded.*").drop("content", "_decoded")
 
 
-def split_records(files: DataFrame, columns: Mapping[str, str], required: Sequence[str]) -> DataFrame:
+def split_records(
+    files: DataFrame, columns: Mapping[str, str], required: Sequence[str]
+) -> DataFrame:
     """One row per record of the decoded files, numbered in ``record_no``, with its fields as text.
 
     ``columns`` maps headings to column names, and a file must fill the ``required`` columns.
@@ -70,7 +72,8 @@ def split_records(files: DataFrame, columns: Mapping[str, str], required: Sequen
     carried = files.drop("text").columns
     names = list(dict.fromkeys(columns.values()))
     renaming = F.map_from_arrays(F.lit(list(columns)), F.lit(list(columns.values())))
-    header = F.transform(_fields(F.get("records", 0)), lambda text: F.try_element_at(renaming, text))
+    first_record = _fields(F.get("records", 0))
+    header = F.transform(first_record, lambda heading: F.try_element_at(renaming, heading))
     file_reason = (
         F.when(F.col("records").isNull(), "undecodable")
         .when(F.size("records") == 0, "empty")

@@ -33,8 +33,11 @@ def read_csv(spark: SparkSession, path: str, types: Schema) -> DataFrame:
         enforceSchema=False,
         mode="FAILFAST",
     )
-    values = {name: null_if_missing(named(name)) for name in text.columns}
-    return text.select([v.cast(types.get(name, "string")).alias(name) for name, v in values.items()])
+    typed = [
+        null_if_missing(named(name)).cast(types.get(name, "string")).alias(name)
+        for name in text.columns
+    ]
+    return text.select(*typed)
 
 
 def read_reviews(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.crawl import batches, collection, site
-from reeltide.crawl.snapshots import failed_fetches, film_pages, newest_per_url, search_pages, usable
+from reeltide.crawl.snapshots import (
+    failed_fetches,
+    film_pages,
+    newest_per_url,
+    search_pages,
+    usable,
+)
 from reeltide.films.catalog import listed_titles
 from reeltide.functions.links import absolute_url, review_page_url
 from reeltide.functions.text import strip_text

@@ -1,6 +1,7 @@
 """Streams of stored fetches. Each job keeps its tables in ``store`` and returns the main one."""
 
 from datetime import timedelta
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,6 @@ def fetch_health_stream(
 
     The state is 192 rows per day of crawling whatever the volume, so Spark can keep all of it.
     """
-    key = ["window_start", "page_kind"]
     failures = [F.count_if(F.col("outcome") == reason).alias(reason) for reason in FAILURES]
     fetches, failed = F.col("fetches"), sum(map(F.col, FAILURES))
     health = (
@@ -70,14 +70,17 @@ def fetch_health_stream(
         .select(F.col("window.start").alias("window_start"), "page_kind", "fetches", *FAILURES)
         .withColumn("alert", (fetches >= min_fetches) & (failed > max_failure_share * fetches))
     )
-    windows = UpsertTable(spark, f"{store}/health", lambda rows: latest_per_key(rows, key, ["fetches"]))
+    fullest = partial(latest_per_key, keys=["window_start", "page_kind"], order=["fetches"])
+    windows = UpsertTable(spark, f"{store}/health", fullest)
     # A repeated batch must be computed again to restore Spark's state, so it gets a new load id.
     # Storing it twice is harmless: counts only grow, and the greatest wins.
-    feed.run(health, store, lambda _, changed: windows.upsert(uuid4().hex, changed))
+    feed.run(health, store, lambda _, changed: windows.add_merged(uuid4().hex, changed))
     return windows.read()
 
 
-def fetch_delay_stream(spark: SparkSession, *, feed: Feed, store: str, hours: int = 24) -> DataFrame:
+def fetch_delay_stream(
+    spark: SparkSession, *, feed: Feed, store: str, hours: int = 24
+) -> DataFrame:
     """Match each link that a search found with the first fetch of its page within ``hours``.
 
     Either may arrive first. A batch matches anew only its own links, around its own span of time.
@@ -91,7 +94,7 @@ def fetch_delay_stream(spark: SparkSession, *, feed: Feed, store: str, hours: in
         events.append(load_id, link_events(usable(batch)), span)
         links = events.log.read(events.log.loads()[-1:]).select("link").distinct()
         near = events.during(Span(span.start - patience, span.end + patience))
-        matches.upsert(load_id, match_fetches(lookup_join(near, links, ["link"]), patience))
+        matches.add_merged(load_id, match_fetches(lookup_join(near, links, ["link"]), patience))
 
     feed.run(feed.read(spark, "page_snapshots"), store, match)
     delay = F.floor(seconds_between(F.col("searched_at"), F.col("film_fetched_at")))

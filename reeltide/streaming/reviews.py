@@ -1,5 +1,7 @@
 """Streams of reviews. Each job keeps its tables in ``store`` and returns the main one."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +36,22 @@ def label_stream(spark: SparkSession, *, feed: Feed, lexicon: str, store: str) -
 
 
 def feature_stream(
-    spark: SparkSession, *, feed: Feed, catalog: str, store: str, crawl_time: str = EXPORT_CRAWL_TIME
+    spark: SparkSession,
+    *,
+    feed: Feed,
+    catalog: str,
+    store: str,
+    crawl_time: str = EXPORT_CRAWL_TIME,
 ) -> DataFrame:
     """Keep the release features of every reviewed title current as labelled reviews arrive."""
     releases = read_catalog(spark, catalog)
     sums = UpsertTable(spark, f"{store}/features", merge_period_sums)
+
+    def upsert_titles(load_id: str, batch: DataFrame) -> None:
+        sums.add_merged(load_id, period_sums(batch, releases))
+
     reviews = type_reviews(feed.read(spark, "labelled_reviews"), crawl_time).drop(TEXT)
-    feed.run(reviews, store, lambda load_id, batch: sums.upsert(load_id, period_sums(batch, releases)))
+    feed.run(reviews, store, upsert_titles)
     return title_features(sums.read())
 
 
@@ -57,7 +68,7 @@ def daily_sentiment_stream(
     day = ["movie_title", "review_date"]
     daily = UpsertTable(spark, f"{store}/daily", lambda rows: rows.groupBy(*day).agg(*add_up()))
     late = late_reviews(spark, store)
-    is_late = F.col("crawled_at") > F.col("review_time") + F.make_dt_interval(F.lit(late_after_days))
+    is_late = F.col("crawled_at") > F.col("review_time") + F.lit(timedelta(late_after_days))
 
     def daily_changes(changes: DataFrame) -> DataFrame:
         in_time = titled(changes).where(~is_late)
@@ -71,8 +82,8 @@ def daily_sentiment_stream(
         first_sightings.post(late, lambda changes: titled(changes).where(is_late))
 
     feed.run(feed.read(spark, "raw_reviews"), store, update)
-    reviewed = daily.read().where(F.col("reviews") > 0)
-    return reviewed.select(*day, "reviews", "positive", "negative", mean_rating().alias("mean_rating"))
+    reviewed = daily.read().where(F.col("reviews") > 0).withColumn("mean_rating", mean_rating())
+    return reviewed.select(*day, "reviews", "positive", "negative", "mean_rating")
 
 
 def late_reviews(spark: SparkSession, store: str) -> UpsertTable:

@@ -84,7 +84,7 @@ def latest_catalog_records(data_dir: str) -> list[tuple]:
     age = {file["file_id"]: (file["delivered_at"], file["file_id"]) for file in files}
     records = sorted(catalog_records(data_dir), key=lambda record: age[record[0]])
     latest = {record[1]: record[0] for record in records}
-    return [record for record in records if record[1] is not None and latest[record[1]] == record[0]]
+    return [row for row in records if row[1] is not None and latest[row[1]] == row[0]]
 
 
 class Node:

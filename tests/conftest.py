@@ -14,10 +14,10 @@ from tests.support import SPLIT_EVERYTHING, settings
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        help="run the whole-table tests on this folder of TEST_DATA_DIR, or on the 'built' odd rows",
+        help="run whole-table tests on this folder of TEST_DATA_DIR, or on the 'built' odd rows",
     )
     parser.addoption(
-        "--split-everything", action="store_true", help="always take the plans meant for huge inputs"
+        "--split-everything", action="store_true", help="take the plans meant for huge inputs"
     )
 
 

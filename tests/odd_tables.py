@@ -16,7 +16,8 @@ WORDS = (
     "ÉLAN élan zero huge 연기가good 영화 배우 음악 3D İ ß × don't've NA"
 ).split()
 SPACES = [" ", " ", " ", "", "\t", "\r\n", "\xa0", "\N{IDEOGRAPHIC SPACE}", ", ", '"', "\\"]
-RATINGS = [*map(str, range(11)), "7.5", "7.3", " 8\n", "+3", "-1", "11", "8.", "1e1", "NaN", "", None]
+ODD_RATINGS = ["7.5", "7.3", " 8\n", "+3", "-1", "11", "8.", "1e1", "NaN", "", None]
+RATINGS = [*map(str, range(11)), *ODD_RATINGS]
 ODD_TIMES = [
     *("3시간전", " 200 시간전 (수정됨)", "0시간전", "1234567시간전", "-1시간전", "3시간 전", "5분전"),
     *("2023. 02. 30. 10:00", "2023-03-12 24:00", "2023-03-12 10:00:60", "2023-3-12", "0000-01-01"),
@@ -173,8 +174,9 @@ def _search_page(random: Random, title: str) -> str:
 def _film_page(random: Random, number: int) -> str:
     def item() -> str:
         _, _, rating, shown = _review(random)
+        stars = random.choice([rating, 9])
         parts = [
-            f"<div class=ratings_avg>1</div><div class='x ratings'>{random.choice([rating, 9])}</div>",
+            f"<div class=ratings_avg>1</div><div class='x ratings'>{stars}</div>",
             f"<p class=desc_txt>{random.choice(['good<br>&amp;<!-- x -->', '', 'not good'])}</p>",
             f"<span class=txt_date>{shown}</span>",
             random.choice(["", "</div>", "<ul><li id=reply><p class=desc_txt>ㅋㅋ</ul>"]),
@@ -213,7 +215,9 @@ def _batches(random: Random) -> list[tuple]:
         entries = [random.choice([_review(random)] * 5 + [None, (None,) * 4]) for _ in range(5)]
         return random.choice([entries, entries, entries * 2, [], None])
 
-    rows = [(n, f"link{n % 11}", START + timedelta(random.randrange(2)), reviews()) for n in range(40)]
+    rows = [
+        (n, f"link{n % 11}", START + timedelta(random.randrange(2)), reviews()) for n in range(40)
+    ]
     return [*rows, (40, "dead", START, None), (41, "dead", START, None)]
 
 
@@ -221,7 +225,7 @@ def _other_pages() -> list[tuple]:
     pages = [
         None,
         "",
-        "<h1>outside</h1><NAV><ul><li><a href='/a?x=1&amp;y'> A&lt; </a><li><a>B</a><li>C</ul></nav>",
+        "<h1>top</h1><NAV><ul><li><a href='/a?x=1&amp;y'> A&lt; </a><li><a>B</a><li>C</ul></nav>",
         "<article></article><article><h1>T<style>p{}</style></h1><nav><nav><li><a href=/b/>cut",
     ]
     return [(n, "https://other.example", html) for n, html in enumerate(pages)]

@@ -112,12 +112,12 @@ def test_repeated_and_older_deliveries_leave_the_catalog_alone(spark, tmp_path):
 
 def test_features_from_exports(spark, odd_dir):
     crawl_time = datetime(2023, 11, 25, 16)
-    reviews = enumerate(brute_force.review_records(odd_dir))
+    log = [(n, *row[1:], crawl_time) for n, row in enumerate(brute_force.review_records(odd_dir))]
     listings = enumerate(brute_force.latest_catalog_records(odd_dir))
     expected = run_plain_sql(
         "refresh_release_features",
         odd_dir,
-        raw_reviews=standard_table("raw_reviews", [(n, *row[1:], crawl_time) for n, row in reviews]),
+        raw_reviews=standard_table("raw_reviews", log),
         film_catalog=standard_table("film_catalog", [(n, *row[1:]) for n, row in listings]),
     )
     features = queries.csv_exports_to_features(spark, odd_dir)

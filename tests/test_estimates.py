@@ -71,7 +71,7 @@ def test_frequent_phrases(spark, odd_dir):
     true = Counter(" ".join(pair) for text in texts for pair in pairwise(text))
     found, slack = dict(as_tuples(approx_frequent_phrases(spark, odd_dir))), 0.0001 * true.total()
     assert {phrase for phrase, count in true.items() if count >= 2 * slack} <= found.keys()
-    assert all(abs(count - true[phrase]) <= slack <= true[phrase] for phrase, count in found.items())
+    assert all(abs(found[phrase] - true[phrase]) <= slack <= true[phrase] for phrase in found)
 
 
 def test_rating_intervals(spark, odd_dir, reviews):

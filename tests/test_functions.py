@@ -59,8 +59,8 @@ def test_counts(spark):
 
 def test_stripping_covers_unicode_spaces_only(spark):
     joiner = "\N{ZERO WIDTH SPACE}"
-    cases = {"\N{IDEOGRAPHIC SPACE}\n a b\xa0\t": "a b", f"{joiner}a\x1f": f"{joiner}a\x1f", " ": ""}
-    check(spark, text.strip_text(F.col("x")), {**cases, None: None})
+    cases = {"\N{IDEOGRAPHIC SPACE}\n a b\xa0\t": "a b", f"{joiner}a\x1f": f"{joiner}a\x1f"}
+    check(spark, text.strip_text(F.col("x")), {**cases, " ": "", None: None})
 
 
 def test_anything_but_text_counts_as_empty(spark):

@@ -32,7 +32,8 @@ def test_label_and_summarise_from_csv_on_the_command_line(spark, built_dir, tmp_
     (tmp_path / "catalog.csv").write_text("등급,영화명,개봉일\n12세,똠방각하,20230301\n", "cp949")
     lexicon = table_path(built_dir, "sentiment_lexicon")
 
-    cli.main(["label", f"--reviews={tmp_path}/reviews.csv", f"--lexicon={lexicon}", f"--output={tmp_path}/labelled"])
+    inputs = [f"--reviews={tmp_path}/reviews.csv", f"--lexicon={lexicon}"]
+    cli.main(["label", *inputs, f"--output={tmp_path}/labelled"])
     assert json.loads(capsys.readouterr().out) == {"written": 3}
     labelled = {row["user.name"]: row for row in csv_records(tmp_path / "labelled")}
     assert [labelled[name]["sentiment"] for name in "abc"] == ["긍정적", "중립적", "부정적"]
@@ -56,8 +57,9 @@ def test_every_job_has_a_command():
 
 def test_awkward_text_survives_an_export_and_a_second_one_replaces_it(spark, tmp_path):
     # Made-up texts that trip CSV writers and readers.
-    texts = ['"', '""', 'a"b', "\\", '\\"', "\r", "a\r\nb", "\n", " a ", "#a", ",", "a\0b", "\t", "'"]
-    rows = [(text, n) for n, text in enumerate([*texts, "\N{ZERO WIDTH NO-BREAK SPACE}a", None])]
+    texts = ['"', '""', 'a"b', "\\", '\\"', "\r", "a\r\nb", "\n", " a ", "#a", ","]
+    texts += ["a\0b", "\t", "'", "\N{ZERO WIDTH NO-BREAK SPACE}a", None]
+    rows = [(text, n) for n, text in enumerate(texts)]
     frame(spark, "text string, n int", rows).write.parquet(str(tmp_path / "table"))
     for _ in range(2):
         exported = stages.export(spark, table=str(tmp_path / "table"), output=str(tmp_path / "out"))

@@ -14,7 +14,14 @@ from reeltide.models import queries
 from reeltide.models.reception import cluster_reception
 from reeltide.plans import learning
 from tests.brute_force import words
-from tests.support import as_tuples, assert_same_rows, frame, run_plain_sql, table_rows, write_tables
+from tests.support import (
+    as_tuples,
+    assert_same_rows,
+    frame,
+    run_plain_sql,
+    table_rows,
+    write_tables,
+)
 
 GENRES = 6
 
@@ -111,7 +118,8 @@ def test_timing_adjusted_ratings(spark, odd_dir, reviews):
 def test_reception_clusters(spark, odd_dir):
     table = run_plain_sql("stream_release_features", odd_dir).drop_null()
     features = {row[0]: row[2:] for row in as_tuples(table)}
-    titles, ids, distances = zip(*as_tuples(queries.cluster_film_reception(spark, odd_dir)), strict=True)
+    clustered = as_tuples(queries.cluster_film_reception(spark, odd_dir))
+    titles, ids, distances = zip(*clustered, strict=True)
     assert sorted(titles) == sorted(features)
 
     points, ids = np.array([features[title] for title in titles]), np.array(ids)
@@ -126,7 +134,8 @@ def test_reception_clusters(spark, odd_dir):
 
 def test_fewer_distinct_films_than_clusters(spark):
     columns = ", ".join(f"{name} double" for name in FEATURES)
-    rows = [(title, 0.1, *[value] * 7) for title, value in zip("abcd", [9.0, 1.0, 1.0, None], strict=True)]
+    levels = {"a": 9.0, "b": 1.0, "c": 1.0, "d": None}
+    rows = [(title, 0.1, *[level] * 7) for title, level in levels.items()]
     clustered = cluster_reception(frame(spark, f"movie_title string, {columns}", rows))
     expected = [("a", 1, 0.0), ("b", 0, 0.0), ("c", 0, 0.0)]
     assert_same_rows(clustered.select("movie_title", "cluster_id", "distance"), expected)
@@ -179,6 +188,7 @@ def test_particles_are_learned_and_let_the_lexicon_match(spark, tmp_path):
 
     expected = [(s + (p or ""), s, p, 1, None, None) for s in stems for p in [None, *particles]]
     expected += [("최고에서", "최고", "에서", 1, "valence", 3.0), ("전문가", "전문가", None, 1, None, None)]
-    assert_same_rows(segment_morphemes(spark, data_dir), [*expected, ("가", "가", None, 1, None, None)])
+    expected += [("가", "가", None, 1, None, None)]
+    assert_same_rows(segment_morphemes(spark, data_dir), expected)
     labels = dict(as_tuples(label_reviews_by_stem(spark, data_dir)["review_contents", "sentiment"]))
     assert labels == dict.fromkeys(texts, "중립적") | {"최고에서": "긍정적"}

@@ -55,14 +55,18 @@ def test_features_catch_up_after_a_stop_between_their_two_writes(
     spark, built_dir, tmp_path, monkeypatch
 ):
     def sightings(*rows):
-        full = [(n, title, "good", rating, None, datetime(2023, 3, day)) for n, title, rating, day in rows]
+        full = [
+            (review_id, title, "good", rating, None, datetime(2023, 3, day))
+            for review_id, title, rating, day in rows
+        ]
         return frame(spark, "raw_reviews", full)
 
     def stop(*_):
         raise InterruptedError
 
     lexicon = Lexicon(read_table(spark, built_dir, "sentiment_lexicon"))
-    store = FeatureStore(spark, str(tmp_path), lexicon, read_table(spark, built_dir, "film_catalog"))
+    catalog = read_table(spark, built_dir, "film_catalog")
+    store = FeatureStore(spark, str(tmp_path), lexicon, catalog)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Ledger, "post", stop)
         store.load("a", sightings((1, "옛 제목", "2", 1), (2, "가", "6", 5)))

@@ -14,7 +14,8 @@ from reeltide.named_queries import named_queries
 from reeltide.plans import end_to_end, ingest, learning, stages, upkeep
 from reeltide.plans.result import JobResult, finish
 from reeltide.session import build_session
-from reeltide.sources.outputs import write_table
+from reeltide.sources.outputs import require_apart, write_table
+from reeltide.sources.tables import table_paths
 from reeltide.streaming import pages, reviews
 from reeltide.streaming.feed import Feed
 
@@ -23,6 +24,7 @@ def run_query(
     spark: SparkSession, *, name: str, data_dir: str, output: str, store: str | None = None
 ) -> JobResult:
     """Store the result of a named query. One that keeps a table of its own takes a ``store``."""
+    require_apart(spark, output, *table_paths(data_dir))
     query = named_queries()[name]
     if store and "store" not in inspect.signature(query).parameters:
         raise ValueError(f"{name} keeps no table of its own")
@@ -65,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, spark = JOBS[options.pop("job")], build_session()
     if "loads" in options:
-        options["loads"] = {path: spark.read.parquet(path) for path in options["loads"]}
+        options["loads"] = upkeep.loads_at(spark, options["loads"])
     if "feed" in options:
         pace = options.pop("files_per_batch"), options.pop("interval")
         options["feed"] = Feed(options["feed"], *pace)

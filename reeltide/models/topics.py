@@ -18,6 +18,7 @@ from reeltide.functions.text import distinct_words
 from reeltide.functions.times import before_release
 from reeltide.language.scoring import TEXT
 from reeltide.operators.joins import lookup_join
+from reeltide.operators.picking import keep_computed
 from reeltide.operators.sizing import spread
 from reeltide.sources.scratch import materialize
 
@@ -67,9 +68,10 @@ def discover_topics(
 
 def _word_uses(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     early = before_release(F.col("review_time"), F.col("release_date"))
-    dated = lookup_join(reviews, first_releases(catalog), ["movie_title"]).where(early.isNotNull())
+    dated = lookup_join(reviews, first_releases(catalog), ["movie_title"])
+    placed = keep_computed(dated.withColumn("early", early), F.col("early").isNotNull())
     return (
-        spread(dated.withColumn("period", F.when(early, "before").otherwise("after")))
+        spread(placed.withColumn("period", F.when(F.col("early"), "before").otherwise("after")))
         .select(*_DOCUMENT, F.explode(distinct_words(F.col(TEXT))).alias("word"))
         .groupBy(*_DOCUMENT, "word")
         .agg(F.count("*").alias("uses"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.text import distinct_words
 from reeltide.language.scoring import TEXT
 from reeltide.operators.joins import lookup_join
+from reeltide.operators.sizing import useful_tasks
 
 
 @contextmanager
@@ -18,9 +19,9 @@ def word_matrix(reviews: DataFrame) -> Iterator[DataFrame]:
     It is cached grouped by review, so no iteration shuffles it while word tables can be broadcast.
     A lost executor's part is rebuilt from the reviews.
     """
-    tasks = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     matrix = (
-        reviews.repartition(tasks, "line_id")
+        reviews.repartition(useful_tasks(reviews, partitions), "line_id")
         .withColumn("words", distinct_words(F.col(TEXT)))
         .withColumn("length", F.size("words"))
         .withColumn("word", F.explode_outer("words"))

@@ -1,11 +1,12 @@
 """Joining many rows to a lookup table that may itself be too large to broadcast."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.operators.sizing import fits_broadcast, fits_one_task, rows_per_task
+from reeltide.sources.scratch import materialize
 
 # Any key beyond the most frequent 10,000 holds under 0.01% of the rows and is joined unsplit.
 _MAX_HOT_KEYS = 10_000
@@ -45,7 +46,21 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not fits_one_task(rows) and not _hot_keys(rows, keys).isEmpty()
 
 
+def hot_keys_apart(
+    rows: DataFrame, keys: Sequence[str], transform: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Unite ``transform(part, is_hot)`` of the hot keys' rows, if any, and of all other rows."""
+    if fits_one_task(rows) or (hot_keys := materialize(_hot_keys(rows, keys))).isEmpty():
+        return transform(rows, False)
+    hot, others = (
+        rows.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_hot_key"), how)
+        for how in ("left_semi", "left_anti")
+    )
+    return transform(others, False).unionByName(transform(hot, True))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hot keys with the tasks that each needs: few enough rows to broadcast."""
     tasks_needed = F.ceil(F.col("_rows") / rows_per_task(rows.sparkSession))
     return (
         rows.groupBy(*keys)

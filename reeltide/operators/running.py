@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltide.operators.joins import has_hot_key, lookup_join
+from reeltide.operators.joins import hot_keys_apart, lookup_join
 from reeltide.operators.sizing import fits_one_task
 from reeltide.sources.scratch import materialize
 
@@ -60,12 +60,15 @@ def with_running(
 ) -> DataFrame:
     """Add a column per measure. Keys must not be null, and ``order`` must be unique in a group.
 
-    ``sliced`` says whether any group is too large for a task. A caller that can find this out
-    cheaply passes it; otherwise a large input is stored and its groups are counted.
+    Unless the caller says whether these groups must be ``sliced``, a large input is stored, its
+    groups are counted, and those too large for a task are sliced.
     """
     if sliced is None:
-        rows = rows if fits_one_task(rows) else materialize(rows)
-        sliced = has_hot_key(rows, keys)
+        return hot_keys_apart(
+            rows if fits_one_task(rows) else materialize(rows),
+            keys,
+            lambda part, is_hot: with_running(part, keys, order, measures, is_hot),
+        )
     columns, carried = rows.columns, dict.fromkeys(measures, F.lit(None))
     if sliced:
         rows, keys = _sliced_with_carry(rows, keys, order, measures), [*keys, "_slice"]

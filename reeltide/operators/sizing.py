@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 ROWS_PER_TASK_SETTING = "spark.reeltide.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 500_000
 _STORED_BYTES_PER_ROW = 32
+_LEAST_BYTES_PER_TASK = 100_000
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -32,13 +33,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def useful_tasks(rows: DataFrame, available: int) -> int:
+    """How many of the available tasks the input can give more work than they cost to start."""
+    return min(available, input_bytes(rows) // _LEAST_BYTES_PER_TASK + 1)
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among all cores before costly work on each row.
+    """Share a small input among the cores before costly work on each row.
 
     A small file is read by a single task. Larger inputs already fill the cores and aren't moved.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _tasks_filled(rows) <= cores / 2 else rows
+    tasks = useful_tasks(rows, cores)
+    return rows.repartition(tasks) if tasks > 1 and _tasks_filled(rows) <= cores / 2 else rows
 
 
 def _tasks_filled(rows: DataFrame) -> float:

@@ -7,7 +7,7 @@ from reeltide.plans.result import JobResult, count_by, finish
 from reeltide.reviews.validation import defective_rows, list_defects
 from reeltide.sources.ingest import accepted, catalog_records, rejected, review_records
 from reeltide.sources.inputs import read_catalog, read_deliveries
-from reeltide.sources.outputs import write_table
+from reeltide.sources.outputs import require_apart, write_table
 from reeltide.sources.scratch import materialize
 from reeltide.sources.tables import read_as
 
@@ -33,6 +33,7 @@ def ingest_reviews(spark: SparkSession, *, files: str, output: str) -> JobResult
 
 def validate(spark: SparkSession, *, reviews: str, catalog: str, quarantine: str) -> JobResult:
     """Check the review log and copy its unsound rows, with their defects, to a quarantine."""
+    require_apart(spark, quarantine, reviews, catalog)
     unsound = defective_rows(read_as(spark, reviews, "raw_reviews"), read_catalog(spark, catalog))
     defects = list_defects(write_table(unsound, quarantine).rows)
     return finish("validate", defects, defects=count_by(defects, "defect"))

@@ -6,9 +6,9 @@ from reeltide.models.film_models import AUDIENCE, LATER_RATING
 from reeltide.models.review_models import RATING, SENTIMENT
 from reeltide.models.supervised import Task, training_rows
 from reeltide.plans.result import JobResult, finish
-from reeltide.sources.outputs import write_table
+from reeltide.sources.outputs import require_apart, write_table
 from reeltide.sources.scratch import materialize
-from reeltide.sources.tables import read_table
+from reeltide.sources.tables import read_table, table_paths
 
 # What can be predicted, with the tables that the examples are made from.
 TARGETS = {
@@ -36,6 +36,7 @@ def predict(
     spark: SparkSession, *, target: str, data_dir: str, model: str, output: str
 ) -> JobResult:
     """Apply a model saved by ``train`` to the tables of a data folder and store the predictions."""
+    require_apart(spark, output, *table_paths(data_dir))
     task, examples = _examples(spark, target, data_dir)
     stored = write_table(task.present(task.load(model).transform(examples)), output)
     return finish(f"predict {target}", stored.rows, written=stored.size)

@@ -15,7 +15,7 @@ from reeltide.plans.result import JobResult, count_by, finish
 from reeltide.reviews.typed import type_reviews
 from reeltide.sources.ingest import catalog_records
 from reeltide.sources.inputs import read_catalog, read_csv, read_deliveries, read_reviews
-from reeltide.sources.outputs import write_csv, write_table
+from reeltide.sources.outputs import require_apart, write_csv, write_table
 from reeltide.sources.scratch import materialize
 from reeltide.sources.tables import read_as
 
@@ -37,6 +37,7 @@ def collect(
 
 def label(spark: SparkSession, *, reviews: str, lexicon: str, output: str) -> JobResult:
     """Label every review of a table or of CSV files, and write them all as CSV."""
+    require_apart(spark, output, reviews, lexicon)
     unlabelled = read_reviews(spark, reviews, required=[scoring.TEXT])
     labelled = scoring.label(unlabelled, Lexicon.read(spark, lexicon))
     return finish("label", labelled, written=write_csv(labelled, output))
@@ -50,6 +51,7 @@ def summarise(
     Relative times count back from ``crawl_time``. Without one they count from the reviews' own
     ``crawled_at`` if they have that column, and else from the time of the standard export.
     """
+    require_apart(spark, output, reviews, catalog)
     labelled = read_reviews(spark, reviews, required=_SUMMARISED)
     own_time = F.col("crawled_at") if "crawled_at" in labelled.columns else EXPORT_CRAWL_TIME
     typed = type_reviews(labelled, crawl_time or own_time)
@@ -59,6 +61,7 @@ def summarise(
 
 def export(spark: SparkSession, *, table: str, output: str) -> JobResult:
     """Hand a Parquet table on as CSV. The rows returned are those that a reader will get."""
+    require_apart(spark, output, table)
     rows = spark.read.parquet(table)
     written = write_csv(rows, output)
     return finish("export", read_csv(spark, output, dict(rows.dtypes)), written=written)

@@ -1,11 +1,7 @@
-"""Jobs that bring a stored table up to date.
+"""Jobs that bring a stored table up to date. Their ``loads`` are DataFrames by load id."""
 
-Their ``loads`` are DataFrames by load id. On the command line, a load is a Parquet location, which
-serves as its id too.
-"""
-
-from collections.abc import Mapping
-from uuid import uuid4
+from collections.abc import Iterable, Mapping
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +14,7 @@ from reeltide.plans.ingest import set_aside_rejects
 from reeltide.plans.result import JobResult, count_by, finish
 from reeltide.plans.stores import BatchStore, FeatureStore, PageStore, ReviewStore
 from reeltide.reviews.typed import SIGHTING
+from reeltide.sources.filesystem import full_path
 from reeltide.sources.ingest import catalog_records
 from reeltide.sources.inputs import read_catalog, read_deliveries
 from reeltide.sources.outputs import write_table
@@ -28,6 +25,13 @@ Loads = Mapping[str, DataFrame]
 Store = PageStore | ReviewStore | BatchStore | FeatureStore
 
 
+def loads_at(spark: SparkSession, paths: Iterable[str]) -> Loads:
+    """One load per Parquet location. The location decides the id, so each is applied only once."""
+    return {
+        uuid5(NAMESPACE_URL, full_path(spark, path)).hex: spark.read.parquet(path) for path in paths
+    }
+
+
 def upsert_pages(spark: SparkSession, *, loads: Loads, store: str) -> JobResult:
     """Merge loads of fetches into the store of current pages."""
     return _apply("upsert-pages", PageStore(spark, store), loads, "page_snapshots")

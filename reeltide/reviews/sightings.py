@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.operators.joins import has_hot_key
+from reeltide.operators.joins import hot_keys_apart
 from reeltide.operators.picking import latest_per_key
 from reeltide.operators.running import max_before, min_after, sum_after, sum_before, with_running
 from reeltide.reviews.typed import SIGHTING
@@ -26,10 +26,14 @@ def edit_history(log: DataFrame) -> DataFrame:
     """One row per version of a review's text and rating, with the span in which it was current.
 
     A version starts wherever either differs from the sighting before, even on a return to earlier
-    values. Its sightings are those left from its start on, less those left from the next start on.
+    values.
     """
+    return hot_keys_apart(log, ["review_id"], _versions)
+
+
+def _versions(log: DataFrame, sliced: bool) -> DataFrame:
+    """A version's sightings are those left after its start, less those left after the next one."""
     key, order, one = ["review_id"], ["crawled_at"], F.lit(1)
-    sliced = has_hot_key(log, key)
     sightings = log.select(*SIGHTING, *_VERSIONED).distinct()
 
     content = F.struct(*_VERSIONED)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.markers import MISSING_VALUES
+from reeltide.operators.sizing import spread
 
 BYTE_ORDER_MARK = codecs.BOM_UTF8.decode()
 
@@ -68,6 +69,9 @@ def split_records(
     ``reason`` is null for a sound record. One that doesn't fit its header has ``field_count`` and
     keeps its raw ``record``. A file that yields nothing has a single row, with the reason
     ``undecodable``, ``empty``, ``missing_column`` or ``no_records``.
+
+    Only finding the records needs a file in one task. Where a single file could be much of the
+    input, its records are shared among the cores before they are cut into fields.
     """
     carried = files.drop("text").columns
     names = list(dict.fromkeys(columns.values()))
@@ -97,6 +101,7 @@ def split_records(
         .withColumn("header", header)
         .withColumns(layout)
         .select(*carried, *layout, F.posexplode_outer(body).alias("number", "record"))
+        .transform(spread)
         .withColumn("fields", _fields(F.col("record")))
         .withColumn("reason", F.coalesce("reason", misfit))
         .select(

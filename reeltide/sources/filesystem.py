@@ -25,7 +25,7 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of some file at or below the path that is neither hidden nor a marker."""
     filesystem, location = _locate(spark, path)
     if not filesystem.exists(location):
-        raise FileNotFoundError(f"{path} does not exist")
+        return None
     files = filesystem.listFiles(location, True)
     while files.hasNext():
         name = files.next().getPath().getName()

@@ -3,10 +3,10 @@
 import re
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reeltide.sources.filesystem import list_names
+from reeltide.sources.filesystem import full_path, list_names
 from reeltide.sources.scratch import materialize
 
 # What Spark leaves in an output folder: part files, markers, work folders and their checksums.
@@ -46,6 +46,14 @@ def write_csv(rows: DataFrame, path: str) -> int:
     return written.get["rows"]
 
 
+def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Stop a job whose output would replace one of its inputs."""
+    folder = f"{full_path(spark, output)}/"
+    for path in inputs:
+        if f"{full_path(spark, path)}/".startswith(folder):
+            raise ValueError(f"the output {output} would replace the input {path}")
+
+
 def _counting_writer(rows: DataFrame, path: str) -> tuple[DataFrameWriter, Observation]:
     """Overwriting clears the folder, so one that holds anything but Spark's files is refused."""
     names = list_names(rows.sparkSession, path)

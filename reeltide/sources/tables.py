@@ -10,6 +10,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_paths(data_dir: str) -> list[str]:
+    """Where all the standard tables lie in a data folder."""
+    return [table_path(data_dir, name) for name in TABLES]
+
+
 def conform(rows: DataFrame, name: str, source: str) -> DataFrame:
     """Just the columns of the standard table ``name``, which the rows must have."""
     schema = TABLES[name]

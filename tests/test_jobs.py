@@ -7,6 +7,7 @@ import pytest
 
 from reeltide import cli
 from reeltide.plans import end_to_end, ingest, stages
+from reeltide.plans.stores import ReviewStore
 from reeltide.schemas import SchemaError
 from reeltide.sources.outputs import write_csv
 from reeltide.sources.tables import read_table, table_path
@@ -79,6 +80,28 @@ def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_job_never_replaces_its_own_input(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/table")
+    with pytest.raises(ValueError, match="would replace"):
+        stages.export(spark, table=f"{tmp_path}/table", output=f"file:{tmp_path}/table/")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 3
+
+
+def test_loads_feeds_and_queries_on_the_command_line(spark, built_dir, tmp_path):
+    log, store = table_path(built_dir, "raw_reviews"), f"{tmp_path}/reviews"
+    cli.main(["upsert-reviews", "--loads", log, log, f"--store={store}"])
+    current = run_plain_sql("upsert_recrawled_reviews", built_dir)
+    assert_same_rows(ReviewStore(spark, store).read(), current)
+
+    read_table(spark, built_dir, "labelled_reviews").write.parquet(f"{tmp_path}/inbox")
+    cli.main(["stream-waves", f"--feed={tmp_path}/inbox", f"--store={tmp_path}", "--min-reviews=2"])
+    assert len(list((tmp_path / "waves/loads/applied").glob("0*"))) == 1
+
+    name, output = "normalize_catalog", f"{tmp_path}/catalog"
+    cli.main(["query", f"--name={name}", f"--data-dir={built_dir}", f"--output={output}"])
+    assert_same_rows(spark.read.parquet(output), run_plain_sql(name, built_dir))
+
+
 def test_missing_and_mistyped_columns_are_named(spark, built_dir, tmp_path):
     catalog, output = table_path(built_dir, "film_catalog"), str(tmp_path / "out")
     with pytest.raises(SchemaError, match="review_contents"):

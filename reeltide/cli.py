@@ -21,14 +21,24 @@ from reeltide.streaming.feed import Feed
 
 
 def run_query(
-    spark: SparkSession, *, name: str, data_dir: str, output: str, store: str | None = None
+    spark: SparkSession,
+    *,
+    name: str,
+    data_dir: str,
+    output: str,
+    store: str | None = None,
+    crawl_time: str | None = None,
 ) -> JobResult:
-    """Store the result of a named query. One that keeps a table of its own takes a ``store``."""
+    """Store the result of a named query.
+
+    ``store`` and ``crawl_time`` are passed on to the queries that take them.
+    """
     require_apart(spark, output, *table_paths(data_dir))
     query = named_queries()[name]
-    if store and "store" not in inspect.signature(query).parameters:
-        raise ValueError(f"{name} keeps no table of its own")
-    rows = query(spark, data_dir, store=store) if store else query(spark, data_dir)
+    given = {key: value for key, value in [("store", store), ("crawl_time", crawl_time)] if value}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise ValueError(f"{name} doesn't take {sorted(unknown)}")
+    rows = query(spark, data_dir, **given)
     stored = write_table(rows, output)
     return finish(name, stored.rows, written=stored.size)
 

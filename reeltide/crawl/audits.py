@@ -15,25 +15,9 @@ def title_outcomes(titles: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per wanted title: how far collection got, with its reviews and its failed fetches."""
     index = FetchIndex(snapshots)
     links = materialize(choose_links(candidate_links(titles, index)).drop("candidates"))
-    failures = index.failures.groupBy("search_query", F.col("url").alias("link")).count()
-    query = F.col("search_query")
-    # A failure that is both the title's search and its link counts once, as a search.
-    link_failures = lookup_join(failures, links, ["link"]).where(
-        ~query.eqNullSafe(F.col("movie_title"))
-    )
-    findings = [
-        index.current.select(query.alias("movie_title"), F.lit(True).alias("searched")),
-        _with_details(links, index),
-        failures.select(query.alias("movie_title"), "count"),
-        link_failures.select("movie_title", "count"),
-    ]
-    facts = titles.withColumn("wanted", F.lit(True))
-    for finding in findings:
-        facts = facts.unionByName(finding, allowMissingColumns=True)
-
-    single = ["wanted", "searched", "link", "country", "review_items"]
+    searches = index.current.groupBy(F.col("search_query").alias("movie_title")).count()
     outcome = (
-        F.when(F.col("link").isNull() & F.col("searched"), "no_match")
+        F.when(F.col("link").isNull() & (F.col("count") > 0), "no_match")
         .when(F.col("link").isNull(), "no_search_page")
         .when(F.col("country").isNull(), "no_film_page")
         .when(F.col("country") != KOREA, "not_korean")
@@ -42,15 +26,15 @@ def title_outcomes(titles: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     reviews = F.when(F.col("country") == KOREA, F.col("review_items")).otherwise(0)
     return (
-        facts.groupBy("movie_title")
-        .agg(*[F.max(name).alias(name) for name in single], F.sum("count").alias("failures"))
-        .where("wanted")
+        titles.join(searches, "movie_title", "left")
+        .join(_with_details(links, index), "movie_title", "left")
+        .join(_failures_per_title(links, index), "movie_title", "left")
         .select(
             "movie_title",
             "link",
             outcome.alias("outcome"),
             reviews.alias("reviews"),
-            F.zeroifnull("failures").alias("failed_fetches"),
+            F.zeroifnull("failed_fetches").alias("failed_fetches"),
         )
     )
 
@@ -107,6 +91,14 @@ def extraction_health(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _failures_per_title(links: DataFrame, index: FetchIndex) -> DataFrame:
+    """Failed fetches of a title's search or of its link. One that is both counts once."""
+    failures = lookup_join(index.failures, links.withColumnRenamed("link", "url"), ["url"], "left")
+    concerned = F.array_distinct(F.array_compact(F.array("search_query", "movie_title")))
+    titles = failures.select(F.explode(concerned).alias("movie_title"))
+    return titles.groupBy("movie_title").agg(F.count("*").alias("failed_fetches"))
+
+
 def _with_details(links: DataFrame, index: FetchIndex) -> DataFrame:
     details = film_details(linked_pages(links, index)).select("link", "country", "review_items")
     return lookup_join(links, details, ["link"], "left")

@@ -3,6 +3,8 @@
 from datetime import date, datetime
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reeltide.functions import links, numbers, sentiment, text, times
@@ -81,6 +83,13 @@ def test_tokens_and_words(spark):
     check(spark, text.words(F.col("x")), {**words, **outside_latin})
 
 
+@given(st.lists(st.text(), min_size=50))
+@settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+def test_tokenising_rejoined_tokens_changes_nothing(spark, texts):
+    tokens = text.tokens(F.col("x"))
+    assert all(evaluate(spark, text.tokens(F.array_join(tokens, " ")) == tokens, texts))
+
+
 def test_links(spark):
     link = links.review_page_url(links.absolute_url(F.col("x"), "https://a.example"))
     cases = {"/main?id=1&from=main?q": "https://a.example/grade?id=1&from=grade?q", None: None}

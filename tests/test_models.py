@@ -11,6 +11,7 @@ import pytest
 from reeltide.films.features import FEATURES
 from reeltide.language.queries import label_reviews_by_stem, segment_morphemes
 from reeltide.models import queries
+from reeltide.models.film_models import AUDIENCE, LATER_RATING
 from reeltide.models.reception import cluster_reception
 from reeltide.plans import learning
 from tests.brute_force import words
@@ -153,15 +154,66 @@ def test_a_model_beats_its_baseline_and_can_be_applied_later(spark, planted_dir,
     assert_same_rows(learning.predict(spark, **arguments, output=f"{tmp_path}/out").rows, rows)
 
 
-@pytest.mark.parametrize("target", ["sentiment", "rating"])
-def test_test_rows_teach_a_model_nothing(spark, tmp_path, target):
+def test_review_models_learn_nothing_from_test_rows(spark, tmp_path):
     verdicts = [("good", "10", "2023-07-01", "긍정적"), ("bad", "0", None, "부정적")] * 10
     rows = [(n, "가", *verdict) for n, verdict in enumerate([*verdicts, (None,) * 4])]
     data_dir = write_tables(tmp_path, labelled_reviews=rows)
-    result = learning.train(spark, target=target, data_dir=data_dir, model=f"{tmp_path}/model")
-    prediction = "predicted" if target == "sentiment" else "predicted_rating"
-    ((only,),) = set(as_tuples(result.rows.select(prediction)))
-    assert only is not None
+
+    labels = as_tuples(queries.learn_sentiment_classifier(spark, data_dir))
+    assert Counter(row[1] for row in labels) == {"test": 20, "unlabelled": 1}
+    assert [row[3] for row in labels] == pytest.approx([1 / 3] * 21)
+    ratings = as_tuples(queries.impute_missing_ratings(spark, data_dir))
+    assert Counter(row[1:] for row in ratings) == {
+        ("test", 10.0, 5.0, 10.0): 10,
+        ("test", 0.0, 5.0, 0.0): 10,
+        ("missing", None, 5.0, 5.0): 1,
+    }
+
+
+@pytest.mark.parametrize(
+    ("task", "cutoff"), [(AUDIENCE, "2023-03-15"), (LATER_RATING, "2023-03-08")]
+)
+def test_film_models_see_no_later_or_undated_reviews(spark, task, cutoff):
+    times = {"plain": [], "later": [f"{cutoff} 00:01", None], "on the cutoff": [cutoff]}
+    shown = [(title, time) for title, extra in times.items() for time in ["2023-03-02", *extra]]
+    reviews = [(n, title, "", "9", time, "긍정적") for n, (title, time) in enumerate(shown)]
+    catalog = [(n, title, "20230301", None, None, None, n) for n, title in enumerate(times)]
+    examples = task.examples(
+        frame(spark, "labelled_reviews", reviews), frame(spark, "film_catalog", catalog)
+    )
+    features = {row[0]: row["features"] for row in examples.collect()}
+    plain, later, on_the_cutoff = (features[key] for key in (range(3) if 0 in features else times))
+    assert later == plain != on_the_cutoff
+
+
+def test_every_dated_film_gets_an_audience(spark, odd_dir):
+    def split(release, audience):
+        if audience is None or audience < 0:
+            return "unknown"
+        return "train" if release < date(2023, 5, 1) else "test"
+
+    catalog = as_tuples(run_plain_sql("dated_catalog", odd_dir))
+    found = as_tuples(queries.predict_three_week_audience(spark, odd_dir))
+    expected = [(row[0], split(row[2], row[6]), row[6]) for row in catalog if row[2]]
+    assert_same_rows([row[:3] for row in found], expected)
+    assert all(0 <= row[3] < math.inf for row in found)
+
+
+def test_every_film_rated_in_its_first_week_gets_a_forecast(spark, odd_dir, reviews):
+    votes, expected = defaultdict(list), []
+    for review in reviews:
+        if None not in (review["review_time"], review["rating"]):
+            votes[review["movie_title"]].append((review["review_time"], review["rating"]))
+    for title, _, release, midnight, *_ in as_tuples(run_plain_sql("lead_entries", odd_dir)):
+        later = [rating for time, rating in votes[title] if time > midnight + timedelta(weeks=1)]
+        if len(later) < len(votes[title]):
+            split = "train" if release < date(2023, 5, 1) else "test"
+            known = len(later) >= 3
+            expected.append((title, split, np.mean(later)) if known else (title, "unknown", None))
+
+    found = as_tuples(queries.forecast_post_release_rating(spark, odd_dir))
+    assert_same_rows([row[:3] for row in found], expected)
+    assert all(0 <= row[3] <= 10 for row in found)
 
 
 def test_topics_recover_the_planted_genres(spark, planted_dir):

@@ -79,7 +79,8 @@ def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
     assert_same_rows(connected_components(frame(spark, "a int, b int", edges * 2)), expected)
 
 
-def test_similar_pairs_are_exactly_those_of_the_full_product(spark):
+def test_similar_pairs_are_exactly_those_of_the_full_product(spark, monkeypatch):
+    monkeypatch.setattr("reeltide.operators.similarity._BLOCK_SIZE", 5)
     random = np.random.default_rng(3)
     vectors = random.random((60, 80)) ** 3 * (random.random((60, 80)) < np.linspace(0.01, 0.3, 80))
     vectors[:3], vectors[3], vectors[4] = 1.0, 0.0, vectors[5]

@@ -4,7 +4,7 @@ Reviews are tallied per title and day before they meet the catalog, and the cata
 distinct release dates. However popular a film is, the calendar bounds what one task sees of it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltide.films.catalog import listed_titles, released, with_release_dates
@@ -27,13 +27,13 @@ def release_features(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     return beside_catalog(title_features(period_sums(reviews, catalog)), catalog)
 
 
-def slot_tallies(reviews: DataFrame, weight: Column | int = 1) -> DataFrame:
+def slot_tallies(reviews: DataFrame, signed: bool = False) -> DataFrame:
     """Tallies per title and day. ``review_time`` holds the day's slot, null for undated reviews."""
     slot = day_slot(F.col("review_time")).alias("review_time")
-    return titled(reviews).groupBy("movie_title", slot).agg(*tally(weight))
+    return titled(reviews).groupBy("movie_title", slot).agg(*tally(signed))
 
 
-def period_sums(reviews: DataFrame, catalog: DataFrame, weight: Column | int = 1) -> DataFrame:
+def period_sums(reviews: DataFrame, catalog: DataFrame, signed: bool = False) -> DataFrame:
     """Per reviewed title and period, the sums behind the features. Those of several loads add up.
 
     Where the catalog repeats a title, a review counts once per catalog row whose cutoff it passes.
@@ -54,15 +54,16 @@ def period_sums(reviews: DataFrame, catalog: DataFrame, weight: Column | int = 1
         F.when(through_day(time, release, TWO_WEEKS), listings).otherwise(0),
     ]
     sums = [
-        F.sum(F.col(name) * times).alias(f"{name}_{period}")
-        for period, times in zip(PERIODS, times_counted, strict=True)
+        F.expr(f"sum({name} * {period}) AS {name}_{period}")
+        for period in PERIODS
         for parts in _MEASURES.values()
         for name in parts
     ]
     return (
-        slot_tallies(reviews, weight)
+        slot_tallies(reviews, signed)
         .withColumn("net", F.col("positive") - F.col("negative"))
         .join(releases, "movie_title", "left")
+        .withColumns(dict(zip(PERIODS, times_counted, strict=True)))
         .groupBy("movie_title")
         .agg(*sums)
     )
@@ -76,12 +77,12 @@ def merge_period_sums(sums: DataFrame) -> DataFrame:
 def title_features(sums: DataFrame) -> DataFrame:
     """The number of ``reviews`` and the eight features of each title that has reviews."""
     means = [
-        F.try_divide(f"{total}_{period}", f"{count}_{period}").alias(f"{measure}_{period}")
+        f"try_divide({total}_{period}, {count}_{period}) AS {measure}_{period}"
         for measure, (total, count) in _MEASURES.items()
         for period in PERIODS
     ]
-    reviews = F.col("reviews_total")
-    return sums.where(reviews > 0).select("movie_title", reviews.alias("reviews"), *means)
+    reviewed = sums.where("reviews_total > 0")
+    return reviewed.selectExpr("movie_title", "reviews_total AS reviews", *means)
 
 
 def beside_catalog(features: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -9,25 +9,26 @@ from collections.abc import Iterable
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-TALLIES = ("reviews", "rated", "rating_sum", "positive", "negative")
+# What one typed review adds to each tally.
+_SHARES = {
+    "reviews": "1",
+    "rated": "int(rating IS NOT NULL)",
+    "rating_sum": "coalesce(rating, 0)",
+    "positive": "int(polarity = 1)",
+    "negative": "int(polarity = -1)",
+}
+TALLIES = tuple(_SHARES)
 
 
-def tally(weight: Column | int = 1) -> list[Column]:
-    """Aggregates over typed reviews, each counted ``weight`` times; -1 withdraws a review."""
-    rating, polarity = F.col("rating"), F.col("polarity")
-    shares = {
-        "reviews": F.lit(1),
-        "rated": rating.isNotNull().cast("int"),
-        "rating_sum": F.coalesce(rating, F.lit(0.0)),
-        "positive": (polarity == 1).cast("int"),
-        "negative": (polarity == -1).cast("int"),
-    }
-    return [F.sum(share * weight).alias(name) for name, share in shares.items()]
+def tally(signed: bool = False) -> list[Column]:
+    """Aggregates over typed reviews. If ``signed``, a review whose ``sign`` is -1 is withdrawn."""
+    weight = "sign" if signed else "1"
+    return [F.expr(f"sum({weight} * {share}) AS {name}") for name, share in _SHARES.items()]
 
 
 def add_up(names: Iterable[str] = TALLIES) -> list[Column]:
     """Aggregates that add tallies up under their own names."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def added_over(window: WindowSpec) -> Column:

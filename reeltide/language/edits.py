@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.functions.sentiment import sentiment_label
 from reeltide.language.lexicon import Lexicon
-from reeltide.language.scoring import score
+from reeltide.language.scoring import score_and_label
 from reeltide.operators.picking import keep_computed, latest_per_key
 
 
@@ -16,13 +15,8 @@ def apply_edits(lexicon: DataFrame, edits: DataFrame) -> DataFrame:
     return untouched.unionByName(latest.where(F.col("kind").isNotNull()))
 
 
-def with_verdict(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add or replace both ``compound`` and ``sentiment``."""
-    scored = score(reviews, lexicon).drop("all_tokens", "valence_tokens")
-    return scored.withColumn("sentiment", sentiment_label(F.col("compound")))
-
-
 def rescore(scored: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Rows that this lexicon scores differently, with ``old_compound`` and ``old_sentiment``."""
     before = scored.withColumnsRenamed({"compound": "old_compound", "sentiment": "old_sentiment"})
-    return keep_computed(with_verdict(before, lexicon), F.col("compound") != F.col("old_compound"))
+    after = score_and_label(before, lexicon)
+    return keep_computed(after, F.col("compound") != F.col("old_compound"))

@@ -1,10 +1,12 @@
 """Tokenising, scoring and labelling tables of reviews. Every row and column is kept."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.sentiment import compound_score, sentiment_label, token_values
-from reeltide.functions.text import text_or_empty, tokens
+from reeltide.functions.text import tokens
 from reeltide.language.lexicon import Lexicon
 from reeltide.operators.sizing import spread
 from reeltide.schemas import require_columns
@@ -26,9 +28,8 @@ def with_token_values(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
         .withColumn("_as_written", tokens(F.col(TEXT)))
         .withColumn("_tokens", F.transform("_as_written", lambda token: F.lower(token)))
     )
-    values = token_values(F.col(TEXT), F.col("_as_written"), F.col("_tokens"), F.col("_entries"))
     found = lexicon.look_up(split, "_tokens", into="_entries")
-    return found.withColumn("_values", values).drop("_as_written", "_entries")
+    return found.withColumn("_values", _values()).drop("_as_written", "_entries")
 
 
 def score(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -36,13 +37,29 @@ def score(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     results = {
         "all_tokens": F.size("_values").cast("bigint"),
         "valence_tokens": F.size(F.array_compact("_values")).cast("bigint"),
-        "compound": compound_score(text_or_empty(F.col(TEXT)), F.col("_values")),
+        "compound": _compound(),
     }
     return with_token_values(reviews, lexicon).withColumns(results).drop("_tokens", "_values")
 
 
 def label(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add or replace ``sentiment``. A review without text or known words is neutral."""
-    sentiment = sentiment_label(compound_score(text_or_empty(F.col(TEXT)), F.col("_values")))
     valued = with_token_values(reviews, lexicon)
-    return valued.withColumn("sentiment", sentiment).drop("_tokens", "_values")
+    return valued.withColumn("sentiment", sentiment_label(_compound())).drop("_tokens", "_values")
+
+
+def score_and_label(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add or replace both ``compound`` and ``sentiment``."""
+    scored = score(reviews, lexicon).drop("all_tokens", "valence_tokens")
+    return scored.withColumn("sentiment", sentiment_label(F.col("compound")))
+
+
+# Building the rules takes about a thousand calls to the JVM, too many to repeat for every batch.
+@cache
+def _values() -> Column:
+    return token_values(F.col(TEXT), F.col("_as_written"), F.col("_tokens"), F.col("_entries"))
+
+
+@cache
+def _compound() -> Column:
+    return compound_score(F.col(TEXT), F.col("_values"))

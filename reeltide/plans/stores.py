@@ -87,7 +87,7 @@ class FeatureStore:
         typed = type_reviews(label(sightings, self._lexicon), F.col("crawled_at"))
         self._reviews.record(load_id, typed.drop(TEXT))
         self._reviews.post(
-            self._sums, lambda changes: period_sums(changes, self._catalog, F.col("sign"))
+            self._sums, lambda changes: period_sums(changes, self._catalog, signed=True)
         )
 
     def read(self) -> DataFrame:

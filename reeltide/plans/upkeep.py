@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.films.deliveries import apply_deliveries, title_changes
-from reeltide.language.edits import apply_edits, rescore, with_verdict
+from reeltide.language.edits import apply_edits, rescore
 from reeltide.language.lexicon import Lexicon
+from reeltide.language.scoring import score_and_label
 from reeltide.operators.picking import latest_per_key
 from reeltide.plans.ingest import set_aside_rejects
 from reeltide.plans.result import JobResult, count_by, finish
@@ -87,16 +88,17 @@ def relabel(
     edited = apply_edits(entries, read_as(spark, edits, "lexicon_edits"))
     labelled = stored_labels(spark, store)
     if not labelled.log.loads():
-        first_labels = with_verdict(read_as(spark, reviews, "raw_reviews"), Lexicon(entries))
+        first_labels = score_and_label(read_as(spark, reviews, "raw_reviews"), Lexicon(entries))
         labelled.upsert("0", first_labels.withColumn("revision", F.lit(0)))
 
     revision, stored = len(labelled.log.loads()), labelled.read()
     new_lexicon = Lexicon(write_table(edited, f"{store}/lexicon-{revision}").rows)
     changes = write_table(rescore(stored, new_lexicon), f"{store}/changes-{revision}")
     revised = changes.rows.withColumn("revision", F.lit(revision))
-    labelled.upsert(str(revision), revised.select(*stored.columns))
+    labelled.add_merged(str(revision), revised.select(*stored.columns))
     relabelled = changes.rows.where(F.col("sentiment") != F.col("old_sentiment"))
-    return finish("relabel", relabelled, revision=revision, rescored=changes.size)
+    counts = {"rescored": changes.size, "relabelled": relabelled.count()}
+    return finish("relabel", relabelled, revision=revision, **counts)
 
 
 def stored_labels(spark: SparkSession, store: str) -> UpsertTable:

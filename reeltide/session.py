@@ -1,6 +1,7 @@
-"""Session for the command line. The library itself works with any session it is given."""
+"""Sessions and their settings. The library works with any classic session that it is given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,3 +16,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; master and resources come from ``spark-submit`` or from ``settings``."""
     builder = SparkSession.builder.appName("reeltide")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

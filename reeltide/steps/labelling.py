@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.functions.text import text_or_empty
-from reeltide.language.edits import with_verdict
 from reeltide.language.lexicon import Lexicon
-from reeltide.language.scoring import TEXT
+from reeltide.language.scoring import TEXT, score_and_label
 from reeltide.sources.ingest import accepted, review_records
 from reeltide.sources.tables import read_table
 
@@ -25,5 +24,5 @@ def texts_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def labels_of_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled review's score beside the label that follows from it."""
     lexicon = Lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
-    judged = with_verdict(read_table(spark, data_dir, "labelled_reviews"), lexicon)
+    judged = score_and_label(read_table(spark, data_dir, "labelled_reviews"), lexicon)
     return judged.select("line_id", "compound", "sentiment")

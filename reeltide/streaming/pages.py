@@ -72,9 +72,13 @@ def fetch_health_stream(
     )
     fullest = partial(latest_per_key, keys=["window_start", "page_kind"], order=["fetches"])
     windows = UpsertTable(spark, f"{store}/health", fullest)
-    # A repeated batch must be computed again to restore Spark's state, so it gets a new load id.
-    # Storing it twice is harmless: counts only grow, and the greatest wins.
-    feed.run(health, store, lambda _, changed: windows.add_merged(uuid4().hex, changed))
+
+    def upsert_windows(_: str, changed: DataFrame) -> None:
+        # A repeated batch must be computed again to restore Spark's state, so it gets a new load
+        # id. Storing it twice is harmless: counts only grow, and the greatest wins.
+        windows.add_merged(uuid4().hex, changed)
+
+    feed.run(health, store, upsert_windows, small_state=True)
     return windows.read()
 
 

@@ -73,7 +73,7 @@ def daily_sentiment_stream(
     def daily_changes(changes: DataFrame) -> DataFrame:
         in_time = titled(changes).where(~is_late)
         dated = in_time.withColumn("review_date", F.col("review_time").cast("date"))
-        return dated.groupBy(*day).agg(*tally(F.col("sign")))
+        return dated.groupBy(*day).agg(*tally(signed=True))
 
     def update(load_id: str, batch: DataFrame) -> None:
         typed = type_reviews(label(batch, known_words), F.col("crawled_at"))

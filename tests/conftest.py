@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from reeltide.session import build_session
+from reeltide.session import build_session, settings
 from tests.odd_tables import write_odd_tables
-from tests.support import SPLIT_EVERYTHING, settings
+from tests.support import SPLIT_EVERYTHING
 
 
 def pytest_addoption(parser):

@@ -14,7 +14,8 @@ from reeltide.operators.frequent import frequent_values
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.picking import top_per_key
 from reeltide.operators.similarity import similar_pairs
-from tests.support import as_tuples, assert_same_rows, frame, physical_plan, settings
+from reeltide.session import settings
+from tests.support import as_tuples, assert_same_rows, frame, physical_plan
 
 
 @pytest.fixture(scope="module")

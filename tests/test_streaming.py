@@ -15,12 +15,12 @@ from tests.support import as_tuples, assert_same_rows, standard_table
 class FailingFeed(Feed):
     """Fails when a batch is fully stored but Spark doesn't know that yet."""
 
-    def run(self, stream, store, handle):
+    def run(self, stream, store, handle, **options):
         def handle_then_fail(load_id, rows):
             handle(load_id, rows)
             raise InterruptedError("made-up failure")
 
-        super().run(stream, store, handle_then_fail)
+        super().run(stream, store, handle_then_fail, **options)
 
 
 @pytest.fixture

@@ -5,6 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from reeltide.functions.columns import once
 from reeltide.functions.numbers import finite_or_zero
 from reeltide.operators.joins import lookup_join
 from reeltide.schemas import TABLES, require_columns
@@ -37,11 +38,11 @@ class Lexicon:
         """Add the array ``into``: ``(kind, weight)`` or null for each of the lower-case tokens."""
         if self._buckets is None:
             return self._join(rows, tokens, into)
-        return rows.withColumn(into, F.transform(tokens, self._inline_entry))
 
-    def _inline_entry(self, token: Column) -> Column:
-        bucket = F.get(self._buckets, F.pmod(F.hash(token), F.size(self._buckets)))
-        return F.try_element_at(bucket, token)
+        def entries(buckets: Column) -> Column:
+            return F.transform(tokens, lambda token: _bucket_entry(buckets, token))
+
+        return rows.withColumn(into, once(self._buckets, entries))
 
     def _join(self, rows: DataFrame, tokens: str, into: str) -> DataFrame:
         """Look up each distinct text once. Only one text's tokens are ever gathered together."""
@@ -67,3 +68,7 @@ def _bucket_constant(listed: list[Row]) -> Column:
         buckets[row["hash"] % len(buckets)][row["token"]] = row["entry"].asDict()
     layout = "array<map<string, struct<kind: string, weight: double>>>"
     return F.from_json(F.lit(json.dumps(buckets, ensure_ascii=False)), layout)
+
+
+def _bucket_entry(buckets: Column, token: Column) -> Column:
+    return F.try_element_at(F.get(buckets, F.pmod(F.hash(token), F.size(buckets))), token)

@@ -64,13 +64,19 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder in ``parent`` that lasts until the application ends."""
-    path = f"{parent}/{prefix}-{uuid4().hex}"
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent`` that lasts at most until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/reeltide-{uuid4().hex}"
+        self._filesystem, self._created = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._created)
+        self._filesystem.deleteOnExit(self._created)
+
+    def discard(self) -> None:
+        """Remove the folder that this object created, and nothing else."""
+        self._filesystem.delete(self._created, True)
+        self._filesystem.cancelDeleteOnExit(self._created)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

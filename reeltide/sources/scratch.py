@@ -1,17 +1,33 @@
 """Working space for intermediate tables, in storage that outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltide.sources.filesystem import create_temporary_folder
+from reeltide.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder under ``spark.checkpoint.dir``, removed when the application ends."""
-    return create_temporary_folder(spark, _shared_folder(spark), "reeltide")
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if clean_up := _CLEAN_UP.get():
+        clean_up.callback(folder.discard)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, for jobs that never finish."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_CLEAN_UP.reset, _CLEAN_UP.set(clean_up))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

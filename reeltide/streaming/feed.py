@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltide.schemas import TABLES, ddl
 from reeltide.session import settings
+from reeltide.sources.scratch import short_lived_scratch
 
 
 @dataclass(frozen=True)
@@ -38,10 +39,15 @@ class Feed:
         After a stop, Spark repeats the unfinished batch under the same id, and tables that already
         hold that load skip it. The checkpoint lies beside those tables and must stay with them.
         """
+
+        def handle_batch(rows: DataFrame, number: int) -> None:
+            with short_lived_scratch():
+                handle(f"batch-{number}", rows)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode("update")
-            .foreachBatch(lambda rows, number: handle(f"batch-{number}", rows))
+            .foreachBatch(handle_batch)
             .option("checkpointLocation", f"{store}/checkpoint")
             .trigger(**trigger)
         )

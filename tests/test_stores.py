@@ -1,6 +1,7 @@
 """Stored tables under repeated, reordered and interrupted loads."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,7 @@ from reeltide.plans import upkeep
 from reeltide.plans.stores import FeatureStore
 from reeltide.sources.ledger import Ledger
 from reeltide.sources.replay import table_loads
-from reeltide.sources.scratch import scratch_folder
+from reeltide.sources.scratch import scratch_folder, short_lived_scratch
 from reeltide.sources.store import UpsertTable
 from reeltide.sources.tables import read_table
 from tests.support import as_tuples, assert_same_rows, frame
@@ -104,6 +105,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_short_lived_scratch_is_removed_early(spark):
+    before = scratch_folder(spark)
+    with short_lived_scratch():
+        within = scratch_folder(spark)
+    folders = [before, within, scratch_folder(spark)]
+    assert [Path(folder).exists() for folder in folders] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

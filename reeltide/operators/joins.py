@@ -18,8 +18,8 @@ def lookup_join(
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for inner and left joins, safe when ``rows`` has hot keys.
 
-    A lookup whose size passes the session's broadcast threshold is broadcast. Otherwise both sides
-    are shuffled, and each hot key, null included, is salted over as many tasks as it needs.
+    A lookup within the session's broadcast threshold is broadcast. Beyond it both sides are
+    shuffled, and each hot key, null included, is salted over as many tasks as it needs.
     """
     keys = list(keys)
     if fits_broadcast(lookup):

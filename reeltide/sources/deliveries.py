@@ -46,7 +46,7 @@ def decode_utf8(files: DataFrame) -> DataFrame:
 def decode_detected(files: DataFrame, fallback: str = "cp949") -> DataFrame:
     """Like ``decode_utf8``, going by a byte-order mark, then valid UTF-8, then the fallback.
 
-    Python decodes because Spark has no Korean character set and no way to try one and fail.
+    Python decodes because Spark's ``decode`` offers no Korean encoding and no way to try one.
     """
     codecs.lookup(fallback)
 

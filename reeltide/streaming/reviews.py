@@ -25,7 +25,7 @@ def label_stream(spark: SparkSession, *, feed: Feed, lexicon: str, store: str) -
     labelled = TimedLog(spark, f"{store}/labelled", "crawled_at")
 
     def append(load_id: str, batch: DataFrame) -> None:
-        unseen, span = batch.distinct(), labelled.span_of(batch)
+        unseen, span = batch.dropDuplicates(list(SIGHTING)), labelled.span_of(batch)
         # A copy has the crawl time of its original, so only that span of the table is read.
         if (stored := labelled.during(span)) is not None:
             unseen = unseen.join(stored, list(SIGHTING), "left_anti").select(*batch.columns)

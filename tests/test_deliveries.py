@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from random import Random
 
 import pytest
 
@@ -44,6 +45,15 @@ def test_review_records(spark, odd_dir):
     assert_same_rows(numbered.select("file_id", *SCRAPED_FIELDS), expected)
 
 
+def test_any_jumble_of_quotes_and_line_breaks(spark, tmp_path):
+    random, scraps = Random(8), ["가", "NA", ",", ",", ",", '"', '""', "\\", "\r", "\n", "\r\n"]
+    bodies = ["".join(random.choices(scraps, k=random.randrange(40))) for _ in range(2_000)]
+    files = [(n, "jumble.csv", f"{HEADER}\n{body}".encode()) for n, body in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, review_files=files)
+    records = review_file_records(spark, data_dir).select("file_id", *SCRAPED_FIELDS)
+    assert_same_rows(records, brute_force.review_records(data_dir))
+
+
 def test_a_folder_of_catalogs_in_every_encoding(spark, inbox, tmp_path):
     encodings = ["utf-8", "utf-8-sig", "utf-16", "cp949"]
     for encoding in encodings:

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from itertools import product
 
 import pytest
 
@@ -60,8 +61,9 @@ def test_awkward_text_survives_an_export_and_a_second_one_replaces_it(spark, tmp
     # Made-up texts that trip CSV writers and readers.
     texts = ['"', '""', 'a"b', "\\", '\\"', "\r", "a\r\nb", "\n", " a ", "#a", ","]
     texts += ["a\0b", "\t", "'", "\N{ZERO WIDTH NO-BREAK SPACE}a", None]
-    rows = [(text, n) for n, text in enumerate(texts)]
-    frame(spark, "text string, n int", rows).write.parquet(str(tmp_path / "table"))
+    texts += map("".join, product('a,"\\\r\n ', repeat=3))
+    rows = [(text, n, text) for n, text in enumerate(texts)]
+    frame(spark, "first string, n int, last string", rows).write.parquet(f"{tmp_path}/table")
     for _ in range(2):
         exported = stages.export(spark, table=str(tmp_path / "table"), output=str(tmp_path / "out"))
     assert_same_rows(exported.rows, rows)

@@ -103,5 +103,8 @@ def beside_catalog(features: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def in_title_order(rows: DataFrame) -> DataFrame:
-    """Sort by title, by code point, with untitled rows last."""
-    return rows.orderBy(F.asc_nulls_last("movie_title"))
+    """Sort by title, by code point, with untitled rows last.
+
+    The other columns break ties, which also lets a title of many rows span several tasks.
+    """
+    return rows.orderBy(F.asc_nulls_last("movie_title"), *map(named, rows.columns))

@@ -9,7 +9,7 @@ from reeltide.functions.columns import once
 from reeltide.functions.numbers import finite_or_zero
 from reeltide.operators.joins import lookup_join
 from reeltide.schemas import TABLES, require_columns
-from reeltide.sources.tables import read_as
+from reeltide.sources.inputs import read_table_or_csv
 
 INLINE_LIMIT = 20_000
 _ENTRIES_PER_BUCKET = 2
@@ -31,8 +31,8 @@ class Lexicon:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Lexicon":
-        """The lexicon stored as Parquet at ``path``."""
-        return cls(read_as(spark, path, "sentiment_lexicon"))
+        """The lexicon stored as a table or as UTF-8 CSV at ``path``."""
+        return cls(read_table_or_csv(spark, path, TABLES["sentiment_lexicon"]))
 
     def look_up(self, rows: DataFrame, tokens: str, into: str) -> DataFrame:
         """Add the array ``into``: ``(kind, weight)`` or null for each of the lower-case tokens."""

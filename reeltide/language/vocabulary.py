@@ -12,6 +12,7 @@ from reeltide.language.scoring import TEXT
 from reeltide.operators.frequent import frequent_values
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.sizing import spread
+from reeltide.sources.scratch import materialize
 
 
 def vocabulary(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -66,23 +67,24 @@ def vocabulary_shift(reviews: DataFrame, catalog: DataFrame, min_reviews: int =
     """Per word, the smoothed odds ratio of its use before a film's release to its use after."""
     early = before_release(F.col("review_time"), F.col("release_date")).alias("early")
     dated = lookup_join(reviews, first_releases(catalog), ["movie_title"]).select(early, TEXT)
-    counts = [
-        F.count_if("early").alias("early_reviews"),
-        F.count_if(~F.col("early")).alias("late_reviews"),
-    ]
-    totals = dated.select(F.struct(*counts)).scalar()
+    # Every review also counts under the null word, so the totals come out of the same pass.
+    word = F.explode(F.array_append(distinct_words(F.col(TEXT)), F.lit(None).cast("string")))
+    counts = materialize(
+        spread(dated)
+        .select("early", word.alias("word"))
+        .groupBy("word")
+        .agg(
+            F.count_if("early").alias("early_reviews"),
+            F.count_if(~F.col("early")).alias("late_reviews"),
+        )
+    )
+    totals = counts.where(F.col("word").isNull()).select(F.struct("*")).scalar()
 
     def odds(side: str) -> Column:
         return (F.col(side) + 0.5) / (totals[side] - F.col(side) + 0.5)
 
-    return (
-        spread(dated)
-        .select("early", F.explode(distinct_words(F.col(TEXT))).alias("word"))
-        .groupBy("word")
-        .agg(*counts)
-        .where(F.col("early_reviews") + F.col("late_reviews") >= min_reviews)
-        .withColumn("odds_ratio", odds("early_reviews") / odds("late_reviews"))
-    )
+    common = counts.dropna().where(F.col("early_reviews") + F.col("late_reviews") >= min_reviews)
+    return common.withColumn("odds_ratio", odds("early_reviews") / odds("late_reviews"))
 
 
 def frequent_phrases(reviews: DataFrame, share: float = 0.0002) -> DataFrame:

@@ -72,7 +72,7 @@ def pages_to_features(
     """
     files = read_deliveries(spark, catalog_files, "catalog_files")
     fetches = read_as(spark, snapshots, "page_snapshots")
-    entries = read_as(spark, lexicon, "sentiment_lexicon")
+    known_words = Lexicon.read(spark, lexicon)
     releases = read_catalog(spark, catalog)
     inputs = [full_path(spark, path) for path in (catalog_files, snapshots, lexicon, catalog)]
     run = _Run(spark, output, [*inputs, country])
@@ -84,7 +84,7 @@ def pages_to_features(
 
     def label_stage() -> JobResult:
         read = run.report["collected"]["written"]
-        return JobResult(label(collected, Lexicon(entries)), {"read": read, "skipped": 0})
+        return JobResult(label(collected, known_words), {"read": read, "skipped": 0})
 
     def summarise_stage() -> JobResult:
         features = release_features(type_reviews(labelled, F.col("crawled_at")), releases)

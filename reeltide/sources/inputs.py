@@ -40,11 +40,14 @@ def read_csv(spark: SparkSession, path: str, types: Schema) -> DataFrame:
     return text.select(*typed)
 
 
+def read_table_or_csv(spark: SparkSession, path: str, types: Schema) -> DataFrame:
+    """A Parquet table as it is, or UTF-8 CSV with the given column types."""
+    return spark.read.parquet(path) if _holds_table(spark, path) else read_csv(spark, path, types)
+
+
 def read_reviews(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
     """Reviews from a table or from UTF-8 CSV, with whatever further columns they have."""
-    is_table = _holds_table(spark, path)
-    reviews = spark.read.parquet(path) if is_table else read_csv(spark, path, _REVIEW_TYPES)
-    return require_columns(reviews, required, path)
+    return require_columns(read_table_or_csv(spark, path, _REVIEW_TYPES), required, path)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:

@@ -106,6 +106,11 @@ class UpsertTable:
         loads_covered = len(self.log.loads())
         self._snapshots.append(str(loads_covered), self.read())
 
+    def superseded(self) -> list[str]:
+        """The folders that the last snapshot made needless, for a retention job to remove."""
+        unused = {*self._snapshots.loads(), *self.log.loads()} - {*self._live_parts()}
+        return sorted(load.folder for load in unused)
+
     def _live_parts(self) -> list[Load]:
         newest = self._snapshots.loads()[-1:]
         loads_covered = int(newest[0].id) if newest else 0

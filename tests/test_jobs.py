@@ -24,7 +24,7 @@ def csv_records(folder):
     return records
 
 
-def test_label_and_summarise_from_csv_on_the_command_line(spark, built_dir, tmp_path, capsys):
+def test_label_and_summarise_from_csv_on_the_command_line(spark, tmp_path, capsys):
     (tmp_path / "reviews.csv").write_text(
         "movie_title,user.name,review_contents,review_rating,review_timestamp\r\n"
         '똠방각하,a,"good,\n""fun""",9,30시간전\r\n똠방각하,b,NA,4,1시간전\r\n가,c,bad,,\r\n',
@@ -32,7 +32,8 @@ def test_label_and_summarise_from_csv_on_the_command_line(spark, built_dir, tmp_
         newline="",
     )
     (tmp_path / "catalog.csv").write_text("등급,영화명,개봉일\n12세,똠방각하,20230301\n", "cp949")
-    lexicon = table_path(built_dir, "sentiment_lexicon")
+    lexicon = tmp_path / "lexicon.csv"
+    lexicon.write_text("token,kind,weight\ngood,valence,2\nbad,valence,-2\nnot,negator,\n")
 
     inputs = [f"--reviews={tmp_path}/reviews.csv", f"--lexicon={lexicon}"]
     cli.main(["label", *inputs, f"--output={tmp_path}/labelled"])

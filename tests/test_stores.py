@@ -38,6 +38,8 @@ def test_a_load_counts_once_even_after_a_snapshot(spark, tmp_path):
     reopened = totals(spark, tmp_path).read()
     assert as_tuples(reopened) == [("x", 4)]
     assert len(reopened.inputFiles()) == 2
+    assert len(table.superseded()) == 3
+    assert not any(old in path for old in table.superseded() for path in reopened.inputFiles())
 
 
 def test_a_load_that_fails_midway_leaves_no_trace(spark, tmp_path):

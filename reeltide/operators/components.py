@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.operators.joins import lookup_join
-from reeltide.sources.scratch import materialize
+from reeltide.sources.scratch import RollingTable, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,8 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest(*edges.columns), F.least(*edges.columns))
     declared = materialize(ordered.toDF("node", "parent").distinct())
     links = declared.where(F.col("node") != F.col("parent"))
+    state = RollingTable()
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = state.store(_small_star(_large_star(links)))
     themselves = declared.select(F.explode(F.array("node", "parent")).alias("node"))
     choices = links.unionByName(themselves.withColumn("parent", F.col("node")))
     return choices.groupBy("node").agg(F.min("parent").alias("root"))

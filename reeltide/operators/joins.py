@@ -2,43 +2,35 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, LongType
 
+from reeltide.functions.columns import named
 from reeltide.operators.sizing import fits_broadcast, fits_one_task, rows_per_task
 from reeltide.sources.scratch import materialize
 
-# Any key beyond the most frequent 10,000 holds under 0.01% of the rows and is joined unsplit.
-_MAX_HOT_KEYS = 10_000
-_MAX_SALTS = 10_000
+_MOST_BROADCAST_KEYS = 100_000
+_KEY_LIST_COPIES = 1_000
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """``rows.join(lookup, keys, how)`` for inner and left joins, safe when ``rows`` has hot keys.
+    """``rows.join(lookup, keys, how)`` for inner and left joins, safe when keys are hot.
 
-    A lookup within the session's broadcast threshold is broadcast. Beyond it both sides are
-    shuffled, and each hot key, null included, is salted over as many tasks as it needs.
+    Only a lookup whose size is known is broadcast; beside many rows, any other is stored and
+    measured first. Beyond the session's threshold both sides are shuffled, and a key with too many
+    rows on either side, or too many pairs, is spread over as many tasks as it needs.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    if fits_one_task(rows):
-        return rows.join(lookup, keys, how)
-
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
-    is_hot = F.struct(*keys) == F.col("_hot_key")
-    salts = F.coalesce("_salts", F.lit(1))
-    # Unlike a random number, the partition's id gives a row the same salt when its task is retried;
-    # unlike a hash of the row, it separates exact copies.
-    one_salt = F.pmod(F.spark_partition_id(), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    left, right = (
-        side.join(hot_keys, is_hot, "left").withColumn("_salt", salt).drop("_hot_key", "_salts")
-        for side, salt in ((rows, one_salt), (lookup, every_salt))
-    )
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    if not fits_broadcast(lookup):
+        if fits_one_task(rows) and fits_one_task(lookup):
+            return rows.join(lookup, keys, how)
+        lookup = materialize(lookup)
+        if not fits_broadcast(lookup):
+            return _grid_join(rows, lookup, keys, how)
+    return rows.join(F.broadcast(lookup), keys, how)
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -50,26 +42,90 @@ def hot_keys_apart(
     rows: DataFrame, keys: Sequence[str], transform: Callable[[DataFrame, bool], DataFrame]
 ) -> DataFrame:
     """Unite ``transform(part, is_hot)`` of the hot keys' rows, if any, and of all other rows."""
-    if fits_one_task(rows) or (hot_keys := materialize(_hot_keys(rows, keys))).isEmpty():
+    if fits_one_task(rows):
         return transform(rows, False)
-    hot, others = (
-        rows.join(F.broadcast(hot_keys), F.struct(*keys) == F.col("_hot_key"), how)
-        for how in ("left_semi", "left_anti")
-    )
+    hot_keys = materialize(_hot_keys(rows, keys))
+    if not (count := hot_keys.count()):
+        return transform(rows, False)
+    marked, is_hot = _beside_hot_keys(rows, keys, hot_keys, count), F.col("_rows").isNotNull()
+    hot, others = (marked.where(part).drop("_rows") for part in (is_hot, ~is_hot))
     return transform(others, False).unionByName(transform(hot, True))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hot keys with the tasks that each needs: few enough rows to broadcast."""
-    tasks_needed = F.ceil(F.col("_rows") / rows_per_task(rows.sparkSession))
+def _grid_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Cut each hot key's rows and lookup rows into parts, and join every two parts on their own."""
+    grids = materialize(_grids(rows, lookup, keys))
+    if not (count := grids.count()):
+        return rows.join(lookup, keys, how)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        own_parts, other_parts = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
+        return (
+            _beside_hot_keys(side, keys, grids, count)
+            .withColumn(own, F.pmod(_row_hash(side, keys), own_parts))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1)))
+        )
+
+    left = dealt(rows, "_row_part", "_lookup_part").drop("_row_parts")
+    right = dealt(lookup, "_lookup_part", "_row_part").drop("_lookup_parts")
+    joined = left.join(right, [*keys, "_row_part", "_lookup_part"], how)
+    # A key whose lookup rows were cut has matches, even if one of the parts came out empty.
+    is_real = (F.coalesce("_lookup_parts", F.lit(1)) == 1) | F.col("_row_parts").isNotNull()
+    return joined.where(is_real).drop("_row_part", "_row_parts", "_lookup_part", "_lookup_parts")
+
+
+def _grids(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with too many pairs for a task, and into how many parts to cut each side."""
+    matches = _key_counts(lookup, keys).withColumnRenamed("_rows", "_matches")
+    height, width = F.col("_rows").cast("double"), F.coalesce("_matches", F.lit(1))
+    tasks = F.ceil(height * width / rows_per_task(rows.sparkSession))
+    # Square cells copy the fewest rows.
+    lookup_parts = F.least(F.ceil(F.sqrt(tasks * width / height)), tasks, width)
+    matchable = matches.dropna(subset=[f"_hot_key.{key}" for key in keys])
     return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(tasks_needed > 1)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(_MAX_HOT_KEYS)
+        _key_counts(rows, keys)
+        .join(matchable, "_hot_key", "left")
+        .where(tasks > 1)
         .select(
-            F.struct(*keys).alias("_hot_key"),
-            F.least(tasks_needed, F.lit(_MAX_SALTS)).cast("int").alias("_salts"),
+            "_hot_key",
+            F.ceil(tasks / lookup_parts).alias("_row_parts"),
+            lookup_parts.alias("_lookup_parts"),
         )
     )
+
+
+def _key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return counts.select(F.struct(*keys).alias("_hot_key"), "_rows")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _key_counts(rows, keys).where(F.col("_rows") > rows_per_task(rows.sparkSession))
+
+
+def _beside_hot_keys(
+    rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame, count: int
+) -> DataFrame:
+    """Add the other columns of the ``count`` hot keys to their rows. Null is a key like any other.
+
+    A list too long to broadcast is still tiny beside the rows, and is copied to spread them evenly.
+    """
+    is_hot = F.struct(*keys) == F.col("_hot_key")
+    if count <= _MOST_BROADCAST_KEYS:
+        return rows.join(F.broadcast(hot_keys), is_hot, "left").drop("_hot_key")
+    numbers = F.sequence(F.lit(0), F.lit(_KEY_LIST_COPIES - 1))
+    copies = hot_keys.withColumn("_copy", F.explode(numbers))
+    salted = rows.withColumn("_salt", F.pmod(_row_hash(rows, keys), F.lit(_KEY_LIST_COPIES)))
+    joined = salted.join(copies, is_hot & (F.col("_salt") == F.col("_copy")), "left")
+    return joined.drop("_hot_key", "_salt", "_copy")
+
+
+def _row_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that differs between a key's rows and stays the same when a task is retried.
+
+    Ids are preferred, so that unused texts needn't be read. The partition separates exact copies.
+    """
+    others = [field for field in rows.schema if field.name not in keys]
+    ids = [f for f in others if isinstance(f.dataType, LongType) and f.name.endswith("_id")]
+    plain = [field for field in others if isinstance(field.dataType, AtomicType)]
+    return F.xxhash64(F.spark_partition_id(), *(named(field.name) for field in ids or plain))

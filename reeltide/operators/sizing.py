@@ -6,6 +6,7 @@ ROWS_PER_TASK_SETTING = "spark.reeltide.rowsPerTask"
 _DEFAULT_ROWS_PER_TASK = 500_000
 _STORED_BYTES_PER_ROW = 32
 _LEAST_BYTES_PER_TASK = 100_000
+_GROWING_STEPS = ("GENERATE", "JOIN", "PYTHON_UDF")
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -28,9 +29,16 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the input is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    """Whether the rows are known to be within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Their input's size bounds them only if no step on the way can multiply rows.
+    """
+    return input_bytes(rows) <= broadcast_threshold(rows.sparkSession) and not _may_grow(rows)
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's limit on a broadcast table in bytes, negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def useful_tasks(rows: DataFrame, available: int) -> int:
@@ -48,5 +56,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and _tasks_filled(rows) <= cores / 2 else rows
 
 
+def _may_grow(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().analyzed()
+    kinds = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return any(plan.containsPattern(getattr(kinds, kind)()) for kind in _GROWING_STEPS)
+
+
 def _tasks_filled(rows: DataFrame) -> float:
     return input_bytes(rows) / (rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW)

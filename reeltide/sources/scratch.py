@@ -16,15 +16,12 @@ _CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder under ``spark.checkpoint.dir``, removed when the application ends."""
-    folder = TemporaryFolder(spark, _shared_folder(spark))
-    if clean_up := _CLEAN_UP.get():
-        clean_up.callback(folder.discard)
-    return folder.path
+    return _new_folder(spark, _CLEAN_UP.get()).path
 
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove the scratch folders made within the block at its end, for jobs that never finish."""
+    """Remove the scratch folders made within the block at its end, for long jobs."""
     with ExitStack() as clean_up:
         clean_up.callback(_CLEAN_UP.reset, _CLEAN_UP.set(clean_up))
         yield
@@ -35,10 +32,39 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+class RollingTable:
+    """The state of an iteration, of which only the latest version takes up scratch space.
+
+    That version lives as long as a scratch folder made together with this object would.
+    """
+
+    def __init__(self) -> None:
+        self._clean_up = _CLEAN_UP.get()
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the version stored before can no longer be read afterwards."""
+        folder = _new_folder(rows.sparkSession, self._clean_up)
+        stored = _stored(rows, folder.path)
+        if self._folder:
+            self._folder.discard()
+        self._folder = folder
+        return stored
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _new_folder(spark: SparkSession, clean_up: ExitStack | None) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    if clean_up:
+        clean_up.callback(folder.discard)
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:

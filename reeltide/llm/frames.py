@@ -26,10 +26,10 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns of ``row`` followed by the results, which replace any of the same name."""
     taken = {name.lower() for name in results}
     own = [name for name in rows.schema["row"].dataType.names if name.lower() not in taken]
-    return rows.select(
-        *[F.col("row")[name].alias(name) for name in own],
-        *[column.alias(name) for name, column in results.items()],
-    )
+    # In a single select, a name within a result could resolve to one of the row's own columns.
+    found = F.struct(*[column.alias(name) for name, column in results.items()])
+    both = rows.select("row", found.alias("found"))
+    return both.select(*[both["row"][name].alias(name) for name in own], "found.*")
 
 
 def row_text(field: str = "text") -> Column:

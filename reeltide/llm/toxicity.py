@@ -34,8 +34,9 @@ _STEM_LENGTHS = range(4, 8)
 _LEAST_STEM_FORMS = 3
 # The weight of a match with 0, 1 or 2 edits about which the labels say nothing.
 _PRIOR_WEIGHTS = np.array([1.0, 0.8, 0.6])
-# The intercept and the slopes of amount and density, before any label is seen.
-_PRIOR_CURVE = np.array([-4.5, 2.5, 2.0])
+# The intercept and the slopes of amount and density, before any label is seen. One insult, even
+# misspelt, then takes a short remark past a score of 0.3, and a page of text needs two or three.
+_PRIOR_CURVE = np.array([-4.0, 2.5, 2.0])
 _HITS = "array<struct<term: string, start: int, end: int, edits: int, weight: double>>"
 
 

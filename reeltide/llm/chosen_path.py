@@ -149,7 +149,8 @@ def _descend(members: DataFrame, search: ChosenPath) -> DataFrame:
         if large.isEmpty():
             small.append(accompanied)
             break
-        verdicts = materialize(_densities(lookup_join(members, large, ["bucket"]), search))
+        accompanied = materialize(accompanied)
+        verdicts = materialize(_densities(lookup_join(accompanied, large, ["bucket"]), search))
         judged = lookup_join(accompanied, verdicts, ["bucket"], "left")
         small.append(judged.where("is_dense is null").select(members.columns))
         dense.append(judged.where("is_dense").withColumnRenamed("bucket", "cluster"))

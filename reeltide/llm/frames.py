@@ -32,6 +32,15 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return both.select(*[both["row"][name].alias(name) for name in own], "found.*")
 
 
+def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column behind a generator, so that it is computed exactly once per row.
+
+    A caller's filter would otherwise be pushed down with copies of the whole expression, even into
+    array lambdas, where it would be computed again for every element.
+    """
+    return rows.select(F.inline(F.array(F.struct("*", value.alias(name)))))
+
+
 def row_text(field: str = "text") -> Column:
     """A text field of the packed row, empty where it is null."""
     return F.coalesce(F.col("row")[field].cast("string"), F.lit(""))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.llm import spans
-from reeltide.llm.frames import ROW_KEY, keyed, row_text, unpacked, with_findings
+from reeltide.llm.frames import ROW_KEY, keyed, row_text, unpacked, with_findings, with_pinned
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.sizing import spread
 from reeltide.sources.scratch import RollingTable, materialize
@@ -73,7 +73,7 @@ def find_personal_data(
     formed = F.transform(spans.well_formed(row_text()), spans.as_span)
     all_spans = F.concat(formed, F.coalesce("discovered", F.array()))
     return unpacked(
-        with_findings(keyed(spread(docs)), findings).withColumn("spans", all_spans),
+        with_pinned(with_findings(keyed(spread(docs)), findings), "spans", all_spans),
         spans=F.col("spans"),
         redacted_text=spans.redact(F.col("row.text").cast("string"), F.col("spans")),
     )

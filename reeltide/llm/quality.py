@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.columns import once
 from reeltide.llm.arrays import covered
-from reeltide.llm.frames import packed, row_text, unpacked
+from reeltide.llm.frames import packed, row_text, unpacked, with_pinned
 from reeltide.llm.words import WORD, words_of
 from reeltide.operators.sizing import spread
 
@@ -168,13 +168,13 @@ def apply_cascade(
     """
     reasons = [F.when(_rejects(step.rule), step.rule.__name__) for step in steps]
     first_reason = F.coalesce(*reasons, F.lit(None).cast("string"))
-    judged = _with_words(spread(docs)).withColumn("reason", first_reason)
+    judged = with_pinned(_with_words(spread(docs)), "reason", first_reason)
     figures = {name: of(row_text(), F.col("words")) for name, of in (measures or {}).items()}
     return unpacked(judged, **figures, kept=F.col("reason").isNull(), rejected_by=F.col("reason"))
 
 
 def _with_words(docs: DataFrame) -> DataFrame:
-    return packed(docs).withColumn("words", words_of(row_text()))
+    return with_pinned(packed(docs), "words", words_of(row_text()))
 
 
 def _rejects(rule: Expression) -> Column:

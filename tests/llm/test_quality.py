@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reeltide.llm import quality
 from reeltide.llm.quality import Step, apply_cascade, greedy_order, plan_cascade
 from tests.llm.corpus import assert_native, assert_results, corpus, prose, text, with_odd_rows, words
+from tests.support import physical_plan
 
 MEASURES = "n_words word_chars n_symbols n_dup_lines n_repeat_words"
 IN_GIVEN_ORDER = [Step(rule, 1, 0) for rule in quality.RULES]
@@ -53,6 +54,12 @@ def test_each_rule_rejects_its_own_junk_and_prose_stays(spark):
     assert_native(found)
 
 
+def test_filtering_on_the_verdict_splits_each_text_once(spark):
+    docs = corpus(spark, [(1, text(1))]).repartition(2)
+    kept = apply_cascade(docs, IN_GIVEN_ORDER[:2]).where("kept")
+    assert physical_plan(kept).count("regexp_extract_all") == 1
+
+
 def test_a_rejected_document_meets_no_later_rule(spark):
     def fails_on_short_texts(_, split):
         return F.when(F.size(split) < 20, F.raise_error("evaluated")).otherwise(False)

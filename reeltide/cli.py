@@ -11,9 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltide.named_queries import named_queries
-from reeltide.plans import end_to_end, ingest, learning, stages, upkeep
+from reeltide.plans import crawling, end_to_end, ingest, learning, stages, upkeep
 from reeltide.plans.result import JobResult, finish
 from reeltide.session import build_session
+from reeltide.sources.deliveries import CsvSettings
 from reeltide.sources.outputs import require_apart, write_table
 from reeltide.sources.tables import table_paths
 from reeltide.streaming import pages, reviews
@@ -51,11 +52,14 @@ JOBS: dict[str, Callable[..., JobResult | DataFrame]] = {
     "exports-to-features": end_to_end.exports_to_features,
     "ingest-catalogs": ingest.ingest_catalogs,
     "ingest-reviews": ingest.ingest_reviews,
+    "audit-deliveries": ingest.audit_deliveries,
+    "plan-crawl": crawling.plan_crawl,
     "validate": ingest.validate,
     "export": stages.export,
     "upsert-pages": upkeep.upsert_pages,
     "upsert-reviews": upkeep.upsert_reviews,
     "replace-batches": upkeep.replace_batches,
+    "merge-crawls": upkeep.merge_crawls,
     "refresh-features": upkeep.refresh_features,
     "merge-catalog": upkeep.merge_catalog,
     "relabel": upkeep.relabel,
@@ -81,6 +85,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "feed" in options:
         pace = options.pop("files_per_batch"), options.pop("interval")
         options["feed"] = Feed(options["feed"], *pace)
+    if "encodings" in options:
+        options["csv"] = CsvSettings(options.pop("encodings"), options.pop("missing_values"))
     result = job(spark, **options)
     if isinstance(result, JobResult):
         print(json.dumps(result.report, ensure_ascii=False))
@@ -110,6 +116,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, required=True, help="folder into which Parquet files arrive")
         command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
         command.add_argument("--interval", help="keep watching at this pace, e.g. '5 minutes'")
+    elif parameter.name == "csv":
+        command.add_argument("--encodings", nargs="+", help="what to try after UTF-8, in order")
+        tokens = parameter.default.missing_values
+        command.add_argument("--missing-values", nargs="*", default=tokens, help="fields read as null")
+    elif parameter.annotation is bool:
+        command.add_argument(flag, action="store_true")
     else:
         required = parameter.default is parameter.empty
         kind = parameter.annotation if parameter.annotation in (int, float) else str

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.crawl.collection import candidate_links, choose_links, linked_pages
+from reeltide.crawl.collection import candidate_links, choose_links, read_linked_pages
 from reeltide.crawl.site import PLACEHOLDERS, film_details, read_films
 from reeltide.crawl.snapshots import FetchIndex, film_pages, usable
 from reeltide.markers import KOREA
@@ -100,5 +100,5 @@ def _failures_per_title(links: DataFrame, index: FetchIndex) -> DataFrame:
 
 
 def _with_details(links: DataFrame, index: FetchIndex) -> DataFrame:
-    details = film_details(linked_pages(links, index)).select("link", "country", "review_items")
-    return lookup_join(links, details, ["link"], "left")
+    details = read_linked_pages(links, index, film_details)
+    return lookup_join(links, details["link", "country", "review_items"], ["link"], "left")

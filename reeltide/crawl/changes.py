@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.crawl.site import read_films, review_items
-from reeltide.crawl.snapshots import FETCH_ORDER, film_pages, usable
+from reeltide.crawl.snapshots import FETCH_ORDER, film_pages, read_chosen, usable
 from reeltide.operators.running import min_after, sum_before, with_running
+from reeltide.sources.scratch import materialize
 
 
 def review_changes(snapshots: DataFrame) -> DataFrame:
@@ -20,9 +21,9 @@ def review_changes(snapshots: DataFrame) -> DataFrame:
     comparisons = (
         with_running(pages.select("url", *FETCH_ORDER), ["url"], FETCH_ORDER, around)
         .where(F.coalesce(own, following).isNotNull())
-        .select("snapshot_id", F.array(own, following).alias("comparisons"))
+        .select("snapshot_id", "url", F.array(own, following).alias("comparisons"))
     )
-    compared = pages.join(comparisons, "snapshot_id").select("url", "comparisons", "html")
+    compared = read_chosen(pages, materialize(comparisons), read_films)
 
     def shown(side: int) -> Column:
         on_side = F.when(F.col("side") == side, F.col("position"))
@@ -31,7 +32,7 @@ def review_changes(snapshots: DataFrame) -> DataFrame:
     new, old = F.col("new"), F.col("old")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("edited")
     return (
-        review_items(read_films(compared))
+        review_items(compared)
         .select("*", F.posexplode("comparisons").alias("side", "snapshot_id"))
         .where(F.col("snapshot_id").isNotNull())
         .groupBy("snapshot_id", "item_id", "url")

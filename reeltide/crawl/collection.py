@@ -1,15 +1,15 @@
 """From wanted titles through search results and film pages to reviews.
 
-Pages are narrowed down by joins before they are read, since reading them is the costly part.
+Pages are narrowed down before they are read, since reading them is the costly part.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltide.crawl.site import from_country, read_films, review_items, search_hits
-from reeltide.crawl.snapshots import FetchIndex
-from reeltide.functions.links import review_page_url
-from reeltide.markers import KOREA
+from reeltide.crawl.site import from_country, read_films, relative_hits, review_items
+from reeltide.crawl.snapshots import FetchIndex, Reader
+from reeltide.functions.links import absolute_url, origin_of, review_page_url
+from reeltide.markers import KOREA, SITE_ORIGIN
 from reeltide.operators.joins import lookup_join
 from reeltide.schemas import SCRAPED_FIELDS
 
@@ -23,16 +23,19 @@ def distinct_links(hits: DataFrame) -> DataFrame:
     return pairs.where(F.col("link").isNotNull()).distinct()
 
 
-def candidate_links(titles: DataFrame, index: FetchIndex) -> DataFrame:
+def candidate_links(
+    titles: DataFrame, index: FetchIndex, origin: str | None = SITE_ORIGIN
+) -> DataFrame:
     """The review pages that searches offer for each of the distinct wanted ``titles``.
 
     Only current search pages are read. A hit counts under its own title, whichever wanted title
-    was searched for.
+    was searched for. Links start with ``origin``, or without one with that of their search page.
     """
     queries = titles.withColumnRenamed("movie_title", "search_query")
-    searches = index.with_search_html(lookup_join(index.current, queries, ["search_query"]))
-    hits = distinct_links(search_hits(searches.select("html")))
-    return lookup_join(hits, titles, ["movie_title"])
+    searches = lookup_join(index.current, queries, ["search_query"]).select("snapshot_id", "url")
+    link = absolute_url(F.col("href"), origin_of(F.col("url")) if origin is None else origin)
+    hits = index.read_searches(searches, relative_hits).withColumn("link", link)
+    return lookup_join(distinct_links(hits), titles, ["movie_title"])
 
 
 def choose_links(candidates: DataFrame) -> DataFrame:
@@ -42,17 +45,17 @@ def choose_links(candidates: DataFrame) -> DataFrame:
     )
 
 
-def linked_pages(links: DataFrame, index: FetchIndex) -> DataFrame:
-    """The current film pages that the links point to, each once however many links there are."""
+def read_linked_pages(links: DataFrame, index: FetchIndex, read: Reader) -> DataFrame:
+    """Read the current film pages that the links point to, each once however many links it has."""
     current = index.current.withColumnRenamed("url", "link")
     linked = current.join(links.select("link").distinct(), "link", "left_semi")
-    return index.with_film_html(linked).select("link", "fetched_at", "html")
+    return index.read_films(linked.select("snapshot_id", "link", "fetched_at"), read)
 
 
 def visit_links(links: DataFrame, index: FetchIndex) -> DataFrame:
     """Each ``wanted_title`` and link beside what its film page shows; nulls without such a page."""
     wanted = links.select(F.col("movie_title").alias("wanted_title"), "link")
-    return lookup_join(wanted, read_films(linked_pages(links, index)), ["link"], "left")
+    return lookup_join(wanted, read_linked_pages(links, index, read_films), ["link"], "left")
 
 
 def collected_reviews(visits: DataFrame, country: str = KOREA) -> DataFrame:

@@ -13,9 +13,10 @@ from reeltide.operators.joins import lookup_join
 def title_families(snapshots: DataFrame) -> DataFrame:
     """Every searched or found title with the least title of its family and the family's size."""
     index = FetchIndex(snapshots)
-    searches = index.with_search_html(index.current).select("search_query", "html")
+    current = index.current.select("snapshot_id", "search_query")
+    searches = index.read_searches(current, lambda pages: extract(pages, SEARCH_PAGE))
     found = F.filter("items", lambda hit: hit["href"].isNotNull())["title"]
-    ties = extract(searches, SEARCH_PAGE).select(
+    ties = searches.select(
         "search_query", F.explode(F.array_append(found, F.col("search_query"))).alias("title")
     )
     members = connected_components(ties).toDF("title", "family_title")

@@ -58,10 +58,14 @@ def with_placeholders(rows: DataFrame) -> DataFrame:
     return rows.fillna({name: PLACEHOLDERS[name] for name in rows.columns if name in PLACEHOLDERS})
 
 
+def relative_hits(pages: DataFrame) -> DataFrame:
+    """One row per hit of the search pages: ``position``, ``title`` and its ``href`` as written."""
+    return with_placeholders(item_rows(extract(pages, SEARCH_PAGE)))
+
+
 def search_hits(pages: DataFrame, origin: str = markers.SITE_ORIGIN) -> DataFrame:
     """One row per hit of the search pages: ``position``, ``title`` and a ``link`` if it has one."""
-    hits = with_placeholders(item_rows(extract(pages, SEARCH_PAGE)))
-    return hits.withColumn("link", absolute_url(F.col("href"), origin)).drop("href")
+    return relative_hits(pages).withColumn("link", absolute_url(F.col("href"), origin)).drop("href")
 
 
 def read_films(pages: DataFrame) -> DataFrame:

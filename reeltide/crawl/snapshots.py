@@ -1,10 +1,13 @@
 """Stored fetches: which can be used, and which is current for its url."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.markers import FILM_LINK
 from reeltide.operators.picking import latest_per_key
+from reeltide.operators.thinning import split_by_keys
 from reeltide.sources.scratch import materialize
 
 USABLE = "usable"
@@ -13,11 +16,14 @@ FAILURES = ("no_response", "http_error", "no_results")
 # Fetches of one url, from the oldest to the newest.
 FETCH_ORDER = ("fetched_at", "snapshot_id")
 
+# Replaces the ``html`` of pages by what it finds there, and carries their other columns along.
+Reader = Callable[[DataFrame], DataFrame]
+
 
 class FetchIndex:
     """All fetches without their html, judged in one scan.
 
-    Choosing pages works on these narrow rows. Only the html of the chosen ones is then moved.
+    Choosing pages works on these narrow rows. The chosen ones are then read where they lie.
     """
 
     def __init__(self, snapshots: DataFrame) -> None:
@@ -27,13 +33,22 @@ class FetchIndex:
         self.failures = fetches.where(~is_usable)
         self.current = newest_per_url(fetches.where(is_usable))
 
-    def with_search_html(self, chosen: DataFrame) -> DataFrame:
-        """Those of the chosen fetches that are searches, with their ``html``."""
-        return chosen.join(search_pages(self._snapshots)["snapshot_id", "html"], "snapshot_id")
+    def read_searches(self, chosen: DataFrame, read: Reader) -> DataFrame:
+        """Those of the chosen fetches that are searches, with what ``read`` finds on them."""
+        return read_chosen(search_pages(self._snapshots), chosen, read)
+
+    def read_films(self, chosen: DataFrame, read: Reader) -> DataFrame:
+        """Those of the chosen fetches that are film pages, with what ``read`` finds on them."""
+        return read_chosen(film_pages(self._snapshots), chosen, read)
 
-    def with_film_html(self, chosen: DataFrame) -> DataFrame:
-        """Those of the chosen fetches that are film pages, with their ``html``."""
-        return chosen.join(film_pages(self._snapshots)["snapshot_id", "html"], "snapshot_id")
+
+def read_chosen(pages: DataFrame, chosen: DataFrame, read: Reader) -> DataFrame:
+    """Join narrow rows, by ``snapshot_id``, to what ``read`` finds on their pages.
+
+    No html enters the join: a bounded filter of the ids thins the scan, and only findings move.
+    """
+    likely, _ = split_by_keys(pages.select("snapshot_id", "html"), chosen, ["snapshot_id"])
+    return read(likely).join(chosen, "snapshot_id").drop("snapshot_id")
 
 
 def triage(snapshots: DataFrame) -> DataFrame:

@@ -30,14 +30,14 @@ def release_features(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
 def slot_tallies(reviews: DataFrame, signed: bool = False) -> DataFrame:
     """Tallies per title and day. ``review_time`` holds the day's slot, null for undated reviews."""
     slot = day_slot(F.col("review_time")).alias("review_time")
-    return titled(reviews).groupBy("movie_title", slot).agg(*tally(signed))
+    return titled(reviews).groupBy(*_sum_keys(signed), slot).agg(*tally(signed))
 
 
 def period_sums(reviews: DataFrame, catalog: DataFrame, signed: bool = False) -> DataFrame:
     """Per reviewed title and period, the sums behind the features. Those of several loads add up.
 
     Where the catalog repeats a title, a review counts once per catalog row whose cutoff it passes.
-    The total counts it once.
+    The total counts it once. ``signed`` sums are kept per rating, for ``pool_ratings``.
     """
     date_order = Window.partitionBy("movie_title").orderBy("release_date")
     releases = (
@@ -64,14 +64,15 @@ def period_sums(reviews: DataFrame, catalog: DataFrame, signed: bool = False) ->
         .withColumn("net", F.col("positive") - F.col("negative"))
         .join(releases, "movie_title", "left")
         .withColumns(dict(zip(PERIODS, times_counted, strict=True)))
-        .groupBy("movie_title")
+        .groupBy(*_sum_keys(signed))
         .agg(*sums)
     )
 
 
 def merge_period_sums(sums: DataFrame) -> DataFrame:
     """Add up the ``period_sums`` of several loads."""
-    return sums.groupBy("movie_title").agg(*add_up(sums.drop("movie_title").columns))
+    keys = _sum_keys(signed="rating" in sums.columns)
+    return sums.groupBy(*keys).agg(*add_up(sums.drop(*keys).columns))
 
 
 def title_features(sums: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def beside_catalog(features: DataFrame, catalog: DataFrame) -> DataFrame:
     Spark can't split a key of a full outer join. If one title, or the null title, fills too many
     catalog rows for a task, the join is made in two halves that can be split.
     """
-    dated = with_release_dates(catalog)
+    dated, features = with_release_dates(catalog), features.select("movie_title", *FEATURES)
     if not has_hot_key(catalog, ["movie_title"]):
         joined = dated.join(features, "movie_title", "full")
     else:
@@ -108,3 +109,7 @@ def in_title_order(rows: DataFrame) -> DataFrame:
     The other columns break ties, which also lets a title of many rows span several tasks.
     """
     return rows.orderBy(F.asc_nulls_last("movie_title"), *map(named, rows.columns))
+
+
+def _sum_keys(signed: bool) -> list[str]:
+    return ["movie_title", "rating"] if signed else ["movie_title"]

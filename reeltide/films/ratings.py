@@ -19,9 +19,6 @@ _QUARTILES = {"q1_rating": 0.25, "median_rating": 0.5, "q3_rating": 0.75}
 _LOW_VOTE = 1
 _HIGH_VOTE = 10
 
-# Resampling pools ratings that agree to about 0.1%, which bounds the size of any film's histogram.
-_LEVELS_PER_UNIT = 1_000
-
 
 def rating_profile(reviews: DataFrame) -> DataFrame:
     """Per title: exact quartiles, the shares of extreme votes, and how labels go with ratings.
@@ -89,12 +86,17 @@ def top_films(
 
 
 def rating_intervals(
-    reviews: DataFrame, min_ratings: int = 10, resamples: int = 1_000, confidence: float = 0.95
+    reviews: DataFrame,
+    min_ratings: int = 10,
+    resamples: int = 1_000,
+    confidence: float = 0.95,
+    resolution: float = 0.001,
 ) -> DataFrame:
     """A bootstrap interval around each title's mean rating.
 
     Drawing n ratings with replacement is one multinomial draw over the title's histogram, so the
     cost doesn't grow with n. The draws are seeded by the title and repeat from run to run.
+    Ratings within a relative ``resolution`` are pooled, which bounds any film's histogram.
     """
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
@@ -104,7 +106,7 @@ def rating_intervals(
         bounds = [_resampled_quantiles(*title, resamples, tails) for title in titles]
         return pa.array(bounds, pa.list_(pa.float64()))
 
-    level = F.rint(F.asinh("rating") * _LEVELS_PER_UNIT)
+    level = F.rint(F.asinh("rating") / resolution)
     bar = F.struct(mean_rating().alias("rating"), F.col("rated").alias("votes"))
     histograms = (
         titled(reviews)

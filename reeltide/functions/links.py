@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltide.markers import SITE_ORIGIN
 
 
-def absolute_url(href: Column, origin: str = SITE_ORIGIN) -> Column:
+def absolute_url(href: Column, origin: str | Column = SITE_ORIGIN) -> Column:
     """The site's origin followed by the ``href``; null without one."""
     return F.concat(F.lit(origin), href)
 
@@ -14,3 +14,8 @@ def absolute_url(href: Column, origin: str = SITE_ORIGIN) -> Column:
 def review_page_url(link: Column) -> Column:
     """Turn a link to a film's main tab into the link to its reviews tab."""
     return F.replace(link, F.lit("main?"), F.lit("grade?"))
+
+
+def origin_of(url: Column) -> Column:
+    """A URL up to the end of its host, or all of it if it names no scheme."""
+    return F.regexp_extract(url, r"(?s)\A(?:.*?://[^/?#]*|.*)", 0)

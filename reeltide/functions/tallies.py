@@ -4,9 +4,9 @@ Unlike means, tallies add up. They can be taken early, per film and day, and the
 stored and even withdrawn without going back to the reviews.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 # What one typed review adds to each tally.
@@ -31,6 +31,23 @@ def add_up(names: Iterable[str] = TALLIES) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
+def pool_ratings(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up tallies that were kept per ``rating``, forming the ratings' sums from their counts.
+
+    Tallies that allow withdrawals are stored that way. Counts cancel exactly, whereas a huge
+    rating would wipe out the others' digits in a sum, and taking it back wouldn't restore them.
+    """
+
+    def total(name: str) -> Column:
+        if not name.startswith("rating_sum"):
+            return F.sum(name)
+        rated = F.col(name.replace("rating_sum", "rated"))
+        return F.sum(F.when(rated != 0, rated * F.col("rating")).otherwise(0.0))
+
+    names = tallies.drop(*keys, "rating").columns
+    return tallies.groupBy(*keys).agg(*[total(name).alias(name) for name in names])
+
+
 def added_over(window: WindowSpec) -> Column:
     """The tallies added over a window, as a struct for the two means below."""
     return F.struct(*[F.sum(name).over(window).alias(name) for name in TALLIES])

@@ -1,10 +1,12 @@
 """Applying edits to the lexicon, and finding the labels that they change."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.language.lexicon import Lexicon
-from reeltide.language.scoring import score_and_label
+from reeltide.language.scoring import score_and_label, with_entries
 from reeltide.operators.picking import keep_computed, latest_per_key
 
 
@@ -15,6 +17,18 @@ def apply_edits(lexicon: DataFrame, edits: DataFrame) -> DataFrame:
     return untouched.unionByName(latest.where(F.col("kind").isNotNull()))
 
 
+def differing_entries(lexicon: DataFrame, *others: DataFrame) -> DataFrame:
+    """One entry for each token that isn't the same in all the lexicons."""
+    versions = reduce(DataFrame.unionByName, others, lexicon).groupBy(*lexicon.columns).count()
+    return versions.where(F.col("count") <= len(others)).drop("count").dropDuplicates(["token"])
+
+
+def holding_any(reviews: DataFrame, tokens: Lexicon) -> DataFrame:
+    """The reviews that hold one of the tokens. Finding them is much cheaper than scoring."""
+    holds = F.exists("_entries", lambda entry: entry.isNotNull())
+    return keep_computed(with_entries(reviews, tokens), holds).select(*reviews.columns)
+
+
 def rescore(scored: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Rows that this lexicon scores differently, with ``old_compound`` and ``old_sentiment``."""
     before = scored.withColumnsRenamed({"compound": "old_compound", "sentiment": "old_sentiment"})

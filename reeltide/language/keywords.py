@@ -1,6 +1,6 @@
 """The words that characterise each film."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltide.films.catalog import listed_titles
@@ -15,6 +15,7 @@ from reeltide.reviews.typed import titled
 from reeltide.sources.scratch import materialize
 
 _NO_CONTRIBUTION = 1e-6
+_TIE = 1e-9
 
 
 def word_uses(reviews: DataFrame) -> DataFrame:
@@ -51,9 +52,14 @@ def strongest_tokens(reviews: DataFrame, lexicon: Lexicon, count: int = 3) -> Da
         .groupBy("movie_title", F.lower("token").alias("token"))
         .agg(F.count("*").alias("uses"), F.sum("value").alias("contribution"))
         .where(F.abs(contribution) > _NO_CONTRIBUTION)
-        .withColumns({"side": side, "strength": F.round(F.abs(contribution), 9)})
+        .withColumn("side", side)
     )
-    strongest = top_per_key(pulls, ["movie_title", "side"], [F.desc("strength"), "token"], count)
+    # A window holds at most one row per lexicon token, however many reviews the title has.
+    strength, sides = F.abs(contribution), ["movie_title", "side"]
+    by_strength = Window.partitionBy(*sides).orderBy(strength.desc(), "token")
+    stepped = pulls.withColumn("falls", F.lag(strength).over(by_strength) - strength > _TIE)
+    tiered = stepped.withColumn("tier", F.count_if("falls").over(by_strength))
+    strongest = top_per_key(tiered, sides, ["tier", "token"], count)
     return strongest.select("movie_title", "side", "place", "token", "uses", "contribution")
 
 

@@ -24,6 +24,7 @@ class Lexicon:
 
     def __init__(self, table: DataFrame, inline_limit: int = INLINE_LIMIT) -> None:
         require_columns(table, TABLES["sentiment_lexicon"], "the lexicon")
+        self.table = table.select(*TABLES["sentiment_lexicon"])
         entry = F.struct("kind", finite_or_zero(F.col("weight").cast("double")).alias("weight"))
         self._entries = table.select("token", entry.alias("entry"))
         listed = self._entries.withColumn("hash", F.hash("token")).take(inline_limit + 1)

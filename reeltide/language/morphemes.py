@@ -9,24 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.functions.text import SYLLABLE, words
+from reeltide.language.lexicon import Lexicon
 from reeltide.language.scoring import TEXT
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.sizing import spread
 from reeltide.sources.scratch import materialize
 
-_MAX_PARTICLE = 3
-_MIN_STEM = 2
 
-
-def segment_words(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+def segment_words(
+    reviews: DataFrame, lexicon: DataFrame, min_stem: int = 2, max_particle: int = 3
+) -> DataFrame:
     """Every Hangul word with its ``stem``, its ``particle`` if any, and the stem's lexicon entry.
 
     A word is split only if its stem also occurs bare, with another particle or in the lexicon. Of
-    several such splits, the one whose stem is best attested wins. Listed words stay whole.
+    several such splits, the one whose stem is best attested wins. Listed words stay whole. A
+    particle has at most ``max_particle`` syllables, and a stem at least ``min_stem``: nearly every
+    single syllable is a word, so shorter stems mostly split by chance.
     """
     known = materialize(_known_words(reviews, lexicon))
-    particles = materialize(_particles(known))
-    splits = lookup_join(_splits(known), particles.select("particle"), ["particle"])
+    cuts = _splits(known, min_stem, max_particle)
+    particles = materialize(_particles(known, cuts))
+    splits = lookup_join(cuts, particles.select("particle"), ["particle"])
     forms = splits.unionByName(known.withColumn("stem", F.col("word")), allowMissingColumns=True)
     stems = forms.groupBy("stem").agg(
         F.count("*").alias("forms"), F.sum("occurrences").alias("stem_occurrences")
@@ -52,6 +55,12 @@ def inflected_lexicon(lexicon: DataFrame, segments: DataFrame) -> DataFrame:
     return lexicon.unionByName(inflected.select(F.col("word").alias("token"), "kind", "weight"))
 
 
+def with_inflections(lexicon: Lexicon, reviews: DataFrame) -> Lexicon:
+    """The lexicon for labelling these reviews by their stems."""
+    segments = segment_words(reviews, lexicon.table)
+    return Lexicon(materialize(inflected_lexicon(lexicon.table, segments)))
+
+
 def _known_words(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     used = spread(reviews).select(F.explode(words(F.col(TEXT))), F.lit(1), F.lit(False))
     listed = lexicon.select("token", F.lit(0), F.lit(True))
@@ -64,24 +73,28 @@ def _known_words(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _splits(known: DataFrame) -> DataFrame:
+def _splits(known: DataFrame, min_stem: int, max_particle: int) -> DataFrame:
     """Every way to cut an ending off a word."""
     stem_length = F.length("word") - F.col("cut")
     return (
-        known.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_MAX_PARTICLE))))
-        .where(stem_length >= _MIN_STEM)
+        known.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(max_particle))))
+        .where(stem_length >= min_stem)
         .withColumns({"stem": F.left("word", stem_length), "particle": F.right("word", "cut")})
         .drop("cut")
     )
 
 
 def _particles(
-    known: DataFrame, min_stems: int = 5, min_share: float = 0.005, min_precision: float = 0.1
+    known: DataFrame,
+    cuts: DataFrame,
+    min_stems: int = 5,
+    min_share: float = 0.005,
+    min_precision: float = 0.1,
 ) -> DataFrame:
     """Endings that follow many known words, and follow one in a fair share of all their uses."""
     bare = known.select(F.col("word").alias("stem"), F.lit(True).alias("attested"))
     endings = (
-        lookup_join(_splits(known), bare, ["stem"], "left")
+        lookup_join(cuts, bare, ["stem"], "left")
         .groupBy("particle")
         .agg(F.count("attested").alias("stems"), F.count("*").alias("words"))
     )

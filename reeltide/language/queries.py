@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltide.language import audits, keywords, morphemes, scoring, vocabulary
 from reeltide.language.lexicon import Lexicon
 from reeltide.reviews.typed import read_reviews_and_catalog, read_typed_reviews
-from reeltide.sources.scratch import materialize
 from reeltide.sources.tables import read_table
 
 
@@ -79,9 +78,8 @@ def segment_morphemes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_reviews_by_stem(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review log, labelled so that lexicon words also count with a particle attached."""
-    log, entries = _log(spark, data_dir), _entries(spark, data_dir)
-    inflected = morphemes.inflected_lexicon(entries, morphemes.segment_words(log, entries))
-    return scoring.label(log, Lexicon(materialize(inflected)))
+    log, lexicon = _log(spark, data_dir), Lexicon(_entries(spark, data_dir))
+    return scoring.label(log, morphemes.with_inflections(lexicon, log))
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,14 +22,19 @@ def tokenize(reviews: DataFrame) -> DataFrame:
 
 def with_token_values(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``_tokens``, in lower case, and their ``_values``. Only valence tokens have a value."""
+    found = with_entries(reviews, lexicon)
+    return found.withColumn("_values", _values()).drop("_as_written", "_entries")
+
+
+def with_entries(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add the tokens ``_as_written`` and in lower case, as ``_tokens``, and their ``_entries``."""
     require_columns(reviews, [TEXT], "the review table")
     split = (
         spread(reviews)
         .withColumn("_as_written", tokens(F.col(TEXT)))
         .withColumn("_tokens", F.transform("_as_written", lambda token: F.lower(token)))
     )
-    found = lexicon.look_up(split, "_tokens", into="_entries")
-    return found.withColumn("_values", _values()).drop("_as_written", "_entries")
+    return lexicon.look_up(split, "_tokens", into="_entries")
 
 
 def score(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:

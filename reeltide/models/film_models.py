@@ -18,8 +18,11 @@ from reeltide.reviews.typed import type_reviews
 from reeltide.reviews.validation import HIGHEST_RATING, LOWEST_RATING
 
 TEST_FROM = "2023-05-01"
-_HASHED_CATEGORIES = 256
-_LOG_AUDIENCE_LIMIT = 44.0
+
+# Genres, distributors and months share this many weights.
+CATEGORY_SLOTS = 256
+# Just above the logarithm of the largest audience that the catalog can hold.
+LOG_AUDIENCE_LIMIT = 44.0
 
 # Means of few reviews are pulled towards a typical film by this many imagined reviews.
 _PRIOR_REVIEWS = 3
@@ -27,7 +30,9 @@ _TYPICAL_RATING = 6.5
 _TYPICAL_LOG_SCREENS = 4.5
 
 
-def _audience_examples(labelled: DataFrame, catalog: DataFrame) -> DataFrame:
+def _audience_examples(
+    labelled: DataFrame, catalog: DataFrame, slots: int = CATEGORY_SLOTS
+) -> DataFrame:
     """Each dated catalog row, described by its title's reviews up to two weeks after that date."""
     key = ["movie_title", "release_date"]
     in_time = through_day(F.col("review_time"), F.col("release_date"), TWO_WEEKS)
@@ -45,18 +50,20 @@ def _audience_examples(labelled: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("data_split", split_by_time(F.col("release_date"), TEST_FROM, "unknown"))
         .withColumn("month", F.month("release_date").cast("string"))
     )
-    described = _with_features(films, ["genre", "distributor", "month"], _reception("early"))
+    described = _with_features(films, ["genre", "distributor", "month"], _reception("early"), slots)
     return described.select("entry_id", "audience_3weeks", "data_split", "target", "features")
 
 
-def _present_audiences(predicted: DataFrame) -> DataFrame:
-    audience = F.expm1(clamp(F.col("prediction"), 0.0, _LOG_AUDIENCE_LIMIT))
+def _present_audiences(predicted: DataFrame, log_limit: float = LOG_AUDIENCE_LIMIT) -> DataFrame:
+    audience = F.expm1(clamp(F.col("prediction"), 0.0, log_limit))
     return predicted.select(
         "entry_id", "data_split", "audience_3weeks", audience.alias("predicted_audience")
     )
 
 
-def _later_rating_examples(labelled: DataFrame, catalog: DataFrame) -> DataFrame:
+def _later_rating_examples(
+    labelled: DataFrame, catalog: DataFrame, slots: int = CATEGORY_SLOTS
+) -> DataFrame:
     """Each title rated by the end of its first week; the target needs three ratings after that."""
     time, release = F.col("review_time"), F.col("release_date")
     in_time = through_day(time, release, ONE_WEEK)
@@ -76,7 +83,7 @@ def _later_rating_examples(labelled: DataFrame, catalog: DataFrame) -> DataFrame
     )
     advance_share = F.zeroifnull("advance.rated") / (F.col("early.rated") + _PRIOR_REVIEWS)
     numbers = {**_reception("early"), "advance_share": advance_share}
-    described = _with_features(films, ["genre", "distributor"], numbers)
+    described = _with_features(films, ["genre", "distributor"], numbers, slots)
     return described.select("movie_title", "data_split", "target", "features")
 
 
@@ -102,7 +109,7 @@ def _reception(tallies: str) -> dict[str, Column]:
 
 
 def _with_features(
-    films: DataFrame, categories: list[str], numbers: dict[str, Column]
+    films: DataFrame, categories: list[str], numbers: dict[str, Column], slots: int
 ) -> DataFrame:
     screens = F.when(F.col("screens") > 0, F.log("screens"))
     numbers = {
@@ -110,7 +117,7 @@ def _with_features(
         "log_screens": F.zeroifnull(screens - _TYPICAL_LOG_SCREENS),
         "screens_unknown": screens.isNull().cast("double"),
     }
-    hasher = FeatureHasher(inputCols=categories, outputCol="hashed", numFeatures=_HASHED_CATEGORIES)
+    hasher = FeatureHasher(inputCols=categories, outputCol="hashed", numFeatures=slots)
     assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
     return assembler.transform(hasher.transform(films.withColumns(numbers)))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltide.films.features import period_sums, title_features
-from reeltide.models import reception, timing, topics, word_weights
+from reeltide.models import backtest, reception, timing, topics, word_weights
 from reeltide.plans.learning import train
 from reeltide.reviews.typed import read_reviews_and_catalog, read_typed_reviews
 from reeltide.sources.outputs import keep
@@ -70,6 +70,11 @@ def forecast_post_release_rating(spark: SparkSession, data_dir: str) -> DataFram
     return _predictions(spark, data_dir, "later-rating")
 
 
+def backtest_audience_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how well the reviews up to each release period foretold admissions."""
+    return backtest.backtest_horizons(*read_reviews_and_catalog(spark, data_dir))
+
+
 def _predictions(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     model = f"{scratch_folder(spark)}/model"
     return train(spark, target=target, data_dir=data_dir, model=model).rows

@@ -11,15 +11,13 @@ from reeltide.films.features import FEATURES
 from reeltide.functions.numbers import deviation
 from reeltide.sources.scratch import materialize
 
-# Now and then k-means leaves a cluster empty, and is started again from other centres.
-_ATTEMPTS = 5
 
-
-def cluster_reception(features: DataFrame, clusters: int = 5) -> DataFrame:
+def cluster_reception(features: DataFrame, clusters: int = 5, attempts: int = 20) -> DataFrame:
     """Add ``cluster_id`` and ``distance`` to the titles that have all features, by k-means.
 
     Features are standardised first. Clusters are numbered from the worst rated to the best, and
-    ``distance`` is that to the cluster's mean.
+    ``distance`` is that to the cluster's mean. A fit that leaves a cluster empty is started again
+    from other centres, and it is an error if all ``attempts`` do.
     """
     films = materialize(features.select("movie_title", *FEATURES).dropna())
     moments = [F.struct(F.avg(name), deviation(F.col(name))) for name in FEATURES]
@@ -32,7 +30,7 @@ def cluster_reception(features: DataFrame, clusters: int = 5) -> DataFrame:
         ]
 
     point = standardised(F.col)
-    assigned = _assign(films.withColumn("point", F.array(*point)), clusters)
+    assigned = _assign(films.withColumn("point", F.array(*point)), clusters, attempts)
     centres = assigned.groupBy("prediction").agg(*_averages()).collect()
     centres.sort(key=lambda centre: (centre["rating_total"], centre["prediction"]))
 
@@ -52,18 +50,18 @@ def describe_clusters(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("cluster_id").agg(F.count("*").alias("films"), *_averages())
 
 
-def _assign(films: DataFrame, clusters: int) -> DataFrame:
+def _assign(films: DataFrame, clusters: int, attempts: int) -> DataFrame:
     """Add each film's cluster as ``prediction``. Spark fails on fewer points than clusters."""
     clusters = len(films.select("point").distinct().take(clusters))
     if clusters < 2:
         return films.withColumn("prediction", F.lit(0))
     points = films.withColumn("features", array_to_vector(F.col("point")))
     means = KMeans(k=clusters, initSteps=clusters - 1, maxIter=100, tol=0.01)
-    for seed in range(_ATTEMPTS):
+    for seed in range(attempts):
         model = means.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
-            break
-    return model.transform(points)
+            return model.transform(points)
+    raise ArithmeticError(f"k-means left one of {clusters} clusters empty in {attempts} attempts")
 
 
 def _averages() -> list[Column]:

@@ -52,7 +52,7 @@ def _label_examples(labelled: DataFrame) -> DataFrame:
     return _examples(labelled, F.when(place > 0, place - 1.0), "unlabelled")
 
 
-def _fit_classifier(training: DataFrame) -> LogisticRegressionModel:
+def _fit_classifier(training: DataFrame, iterations: int = 20) -> LogisticRegressionModel:
     """Softmax regression. One blank example per label keeps all three labels in the model."""
     blanks = blank_examples(training, range(len(LABELS)))
     classifier = LogisticRegression(
@@ -60,7 +60,7 @@ def _fit_classifier(training: DataFrame) -> LogisticRegressionModel:
         family="multinomial",
         regParam=_CLASSIFIER_PENALTY / (training.count() + len(LABELS)),
         standardization=False,
-        maxIter=20,
+        maxIter=iterations,
     )
     return classifier.fit(training.union(blanks))
 

@@ -21,12 +21,13 @@ TEST = "test"
 class Task:
     """One thing to predict.
 
-    ``examples`` makes them from the input tables, and ``fit`` makes a model from the training ones.
-    ``present`` turns the model's output into the result, and ``evaluate`` into test figures.
+    ``examples`` makes them from the input tables, and ``fit`` makes a model from the training ones,
+    in at most ``iterations`` steps if given. ``present`` turns the model's output into the result,
+    and ``evaluate`` into test figures.
     """
 
     examples: Callable[..., DataFrame]
-    fit: Callable[[DataFrame], Model]
+    fit: Callable[..., Model]
     load: Callable[[str], Model]
     present: Callable[[DataFrame], DataFrame]
     evaluate: Callable[[DataFrame], dict]
@@ -61,6 +62,12 @@ def fit_ridge(
     return ridge.fit(training)
 
 
+def convergence(model: Model) -> dict:
+    """How many ``iterations`` a fit took, and whether it ``converged`` before they ran out."""
+    iterations = model.summary.totalIterations
+    return {"iterations": iterations, "converged": iterations < model.getMaxIter()}
+
+
 def blank_examples(like: DataFrame, targets: Iterable[float]) -> DataFrame:
     """One example without any feature for each target."""
     width = like.schema["features"].metadata["ml_attr"]["num_attrs"]

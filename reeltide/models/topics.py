@@ -1,14 +1,17 @@
 """The themes that reviews are about, and each film's mix of them before and after release.
 
 A review of a few words says too little about its theme, so a document here is all of a film's
-reviews on one side of its release. Its counts are damped and its vocabulary is fixed in size, which
-bounds the document of even the most reviewed film.
+reviews on one side of its release. Every word takes part. Words are hashed into a fixed number of
+buckets and their counts are damped, which bounds both the model and the document of even the most
+reviewed film.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,33 +21,36 @@ from reeltide.functions.text import distinct_words
 from reeltide.functions.times import before_release
 from reeltide.language.scoring import TEXT
 from reeltide.operators.joins import lookup_join
-from reeltide.operators.picking import keep_computed
+from reeltide.operators.picking import keep_computed, top_per_key
 from reeltide.operators.sizing import spread
 from reeltide.sources.scratch import materialize
 
 _DOCUMENT = ("movie_title", "period")
 _RESULT = "movie_title string, period string, topic_id int, top_words string, share double"
 
-# A theme's words are shared by several films, which rules out names, but not by nearly all.
-_MIN_FILMS = 3
-_MAX_FILM_SHARE = 0.25
+# Counts are whole and at least 1, so the most telling words count this many times the least.
+_WEIGHT_LEVELS = 30
 
 
 def discover_topics(
     reviews: DataFrame,
     catalog: DataFrame,
     topics: int = 10,
-    vocabulary_size: int = 1_000,
+    buckets: int = 2**15,
     steps: int = 15,
     top_words: int = 8,
 ) -> DataFrame:
-    """Per dated title and period, ``before`` or ``after``, the ``share`` of each LDA topic."""
+    """Per dated title and period, ``before`` or ``after``, the ``share`` of each LDA topic.
+
+    The shares add up to 1, and a period without any word has no rows. The model takes exactly
+    ``steps`` passes over the films.
+    """
     uses = materialize(_word_uses(reviews, catalog))
-    vocabulary = _vocabulary(uses, vocabulary_size)
-    if not vocabulary:
+    if uses.isEmpty():
         return reviews.sparkSession.createDataFrame([], _RESULT)
+    weighted = materialize(_weighted(uses, buckets))
 
-    films = materialize(spread(_documents(uses, ["movie_title"], vocabulary)))
+    films = materialize(spread(_documents(weighted, ["movie_title"], buckets)))
     # Every step sees all films, so next to nothing of the step before needs to be kept.
     model = LDA(
         k=topics,
@@ -56,11 +62,10 @@ def discover_topics(
         optimizeDocConcentration=False,
         seed=0,
     ).fit(films)
-    described = sorted(model.describeTopics(top_words).collect())
-    names = [" ".join(vocabulary[term] for term in topic["termIndices"]) for topic in described]
+    names = _names(model, weighted, top_words)
     shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_id", "share")
     return (
-        model.transform(_documents(uses, _DOCUMENT, vocabulary))
+        model.transform(spread(_documents(weighted, _DOCUMENT, buckets)))
         .select(*_DOCUMENT, shares)
         .select(*_DOCUMENT, "topic_id", F.get(F.lit(names), "topic_id").alias("top_words"), "share")
     )
@@ -78,23 +83,53 @@ def _word_uses(reviews: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary(uses: DataFrame, size: int) -> list[str]:
-    """The words that most films come back to, as opposed to mentioning them once."""
+def _weighted(uses: DataFrame, buckets: int) -> DataFrame:
+    """Give each use a positive ``weight``, and its word a numeric ``term`` and that one's bucket.
+
+    A theme's words are those that several films come back to, but that not all films share. Names,
+    passing mentions and common words weigh little.
+    """
     all_films = uses.select(F.count_distinct("movie_title")).scalar()
-    most_films = F.greatest(_MAX_FILM_SHARE * all_films, F.lit(_MIN_FILMS))
-    telling = (
+    films, recurrences = F.col("films"), F.col("recurrences")
+    rarity = F.log((all_films + 1) / films) / F.log(all_films + 1)
+    loyalty = (F.greatest(recurrences - 1, F.lit(0)) + 0.1) / (films + 5)
+    words = (
         uses.groupBy("word", "movie_title")
         .agg((F.sum("uses") > 1).alias("recurs"))
         .groupBy("word")
         .agg(F.count("*").alias("films"), F.count_if("recurs").alias("recurrences"))
-        .where(F.col("films").between(_MIN_FILMS, most_films))
-        .orderBy(F.desc("recurrences"), F.desc("films"), "word")
+        .select("word", (rarity * loyalty).alias("merit"))
+    )
+    merit = F.col("merit") / words.select(F.max("merit")).scalar()
+    term = F.hash("word")
+    return lookup_join(uses, words, ["word"]).select(
+        *_DOCUMENT,
+        "word",
+        term.alias("term"),
+        # HashingTF hashes an integer as this function does.
+        F.pmod(F.hash(term), F.lit(buckets)).alias("bucket"),
+        (F.log2(F.col("uses") + 1) * merit).alias("weight"),
     )
-    return [row["word"] for row in telling.take(size)]
 
 
-def _documents(uses: DataFrame, keys: Sequence[str], vocabulary: list[str]) -> DataFrame:
-    damped = F.array_repeat("word", F.ceil(F.log2(F.col("uses") + 1)).cast("int"))
-    terms = F.flatten(F.collect_list(F.when(F.col("word").isin(vocabulary), damped)))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    return counter.transform(uses.groupBy(*keys).agg(terms.alias("terms"))).drop("terms")
+def _documents(weighted: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    count = F.ceil(F.log2(F.sum("weight") + 1) * _WEIGHT_LEVELS).cast("int")
+    filled = weighted.groupBy(*keys, "bucket").agg(F.array_repeat(F.min("term"), count).alias("terms"))
+    documents = filled.groupBy(*keys).agg(F.flatten(F.collect_list("terms")).alias("terms"))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets)
+    return hashing.transform(documents).drop("terms")
+
+
+def _names(model: LDAModel, weighted: DataFrame, top_words: int) -> list[str]:
+    """Each topic's top words: a word's weight is split among the topics as its bucket's is."""
+    matrix = model.topicsMatrix().toArray()
+    splits = {"bucket": np.arange(len(matrix)), "split": list(matrix / matrix.sum(axis=1)[:, None])}
+    scores = (
+        weighted.groupBy("word", "bucket")
+        .agg(F.sum("weight").alias("weight"))
+        .join(F.broadcast(weighted.sparkSession.createDataFrame(pa.table(splits))), "bucket")
+        .select("word", "weight", F.posexplode("split").alias("topic_id", "part"))
+    )
+    order = [(F.col("weight") * F.col("part")).desc(), "word"]
+    best = top_per_key(scores, ["topic_id"], order, top_words)["topic_id", "place", "word"].collect()
+    return [" ".join(w for t, _, w in sorted(best) if t == topic) for topic in range(model.getK())]

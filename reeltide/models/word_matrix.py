@@ -8,19 +8,54 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.text import distinct_words
 from reeltide.language.scoring import TEXT
-from reeltide.operators.joins import lookup_join
-from reeltide.operators.sizing import useful_tasks
+from reeltide.operators.sizing import rows_per_task, useful_tasks
+from reeltide.sources.scratch import materialize
 
+_MOST_FREQUENT_WORDS = 200_000
+_LONGEST_FREQUENT_WORD = 100
 
-@contextmanager
-def word_matrix(reviews: DataFrame) -> Iterator[DataFrame]:
-    """One row per review and distinct ``word``, with the review's number of them in ``length``.
 
-    It is cached grouped by review, so no iteration shuffles it while word tables can be broadcast.
-    A lost executor's part is rebuilt from the reviews.
+class WordMatrix:
+    """``entries`` has a row per review and distinct ``word``, with their number in ``length``.
+
+    They stay where they are, grouped by review. The values of a bounded number of frequent words
+    are broadcast to them, and only the entries of the rare words are shuffled to meet theirs.
     """
+
+    def __init__(self, entries: DataFrame) -> None:
+        self.entries = entries
+        self._frequent = self._rare_entries = None
+        most = min(rows_per_task(entries.sparkSession), _MOST_FREQUENT_WORDS)
+        counts = entries.groupBy("word").count()
+        words, letters = counts.select(F.count("*"), F.sum(F.length("word"))).first()
+        if words > most or (letters or 0) > most * _LONGEST_FREQUENT_WORD:
+            short = counts.where(F.length("word") <= _LONGEST_FREQUENT_WORD)
+            self._frequent = materialize(short.orderBy(F.desc("count"), "word").limit(most))
+            rare = entries.join(F.broadcast(self._frequent), "word", "left_anti")
+            self._rare_entries = materialize(rare.select("word", "line_id"))
+
+    def pass_through_reviews(self, words: DataFrame, value: str, result: Column) -> DataFrame:
+        """Sum a column of ``words`` within each review, and hand the sums back to the words.
+
+        The table gains ``result``, an aggregate over the ``review_sum`` of a word's reviews.
+        """
+        values, rows, rare_sum = words.select("word", value), self.entries, F.lit(0.0)
+        if self._frequent is not None:
+            rare = self._rare_entries.join(values, "word").groupBy("line_id")
+            rows = rows.join(rare.agg(F.sum(value).alias("rare_sum")), "line_id", "left")
+            rare_sum = F.zeroifnull("rare_sum")
+            values = values.join(F.broadcast(self._frequent), "word", "left_semi")
+        frequent_sum = F.zeroifnull(F.sum(value).over(Window.partitionBy("line_id")))
+        valued = rows.join(F.broadcast(values), "word", "left")
+        summed = valued.withColumn("review_sum", frequent_sum + rare_sum)
+        return summed.groupBy("word").agg(result).join(words, "word")
+
+
+@contextmanager
+def word_matrix(reviews: DataFrame) -> Iterator[WordMatrix]:
+    """The reviews' matrix, cached. A lost executor's part is rebuilt from the reviews."""
     partitions = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    matrix = (
+    entries = (
         reviews.repartition(useful_tasks(reviews, partitions), "line_id")
         .withColumn("words", distinct_words(F.col(TEXT)))
         .withColumn("length", F.size("words"))
@@ -31,18 +66,6 @@ def word_matrix(reviews: DataFrame) -> Iterator[DataFrame]:
         .persist()
     )
     try:
-        yield matrix
+        yield WordMatrix(entries)
     finally:
-        matrix.unpersist()
-
-
-def pass_through_reviews(
-    matrix: DataFrame, words: DataFrame, value: str, result: Column
-) -> DataFrame:
-    """Sum a column of the ``words`` table within each review, and hand the sums back to the words.
-
-    The table gains ``result``, an aggregate over the ``review_sum`` of the reviews holding a word.
-    """
-    valued = lookup_join(matrix, words.select("word", value), ["word"])
-    summed = valued.withColumn("review_sum", F.sum(value).over(Window.partitionBy("line_id")))
-    return summed.groupBy("word").agg(result).join(words, "word")
+        entries.unpersist()

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reeltide.functions.numbers import finite_or_zero
 from reeltide.functions.sentiment import VALENCE
 from reeltide.language.scoring import TEXT
-from reeltide.models.word_matrix import pass_through_reviews, word_matrix
-from reeltide.sources.scratch import materialize
+from reeltide.models.word_matrix import word_matrix
+from reeltide.sources.scratch import RollingTable
 
 _ROUNDING_NOISE = 1e-9
 
@@ -30,16 +30,17 @@ def propagate_weights(
     """
     weight, is_seed = F.col("weight"), F.col("kind") == VALENCE
     review_mean = F.avg(F.col("review_sum") / F.col("length")).alias("review_mean")
+    state = RollingTable()
     with word_matrix(reviews.select("line_id", TEXT)) as matrix:
-        words = materialize(
-            matrix.groupBy("word")
+        words = state.store(
+            matrix.entries.groupBy("word")
             .agg(F.count("*").alias("reviews"))
             .join(lexicon.withColumnRenamed("token", "word"), "word", "left")
             .withColumn("weight", finite_or_zero(F.when(is_seed, weight)))
         )
         for _ in range(iterations):
-            words = materialize(
-                pass_through_reviews(matrix, words, "weight", review_mean)
+            words = state.store(
+                matrix.pass_through_reviews(words, "weight", review_mean)
                 .withColumn("weight", F.when(is_seed, weight).otherwise(F.col("review_mean")))
                 .drop("review_mean")
             )
@@ -63,13 +64,15 @@ def regress_weights(
     diagonal = held * (1 - held / size) + penalty
     loss, step, last_alignment = size * (variance or 0.0), 0.0, float("inf")
 
+    state = RollingTable()
     with word_matrix(rated) as matrix:
         words, sums = _store_with_sums(
-            matrix.groupBy("word")
+            matrix.entries.groupBy("word")
             .agg(F.count("*").alias("reviews"), F.sum(F.col("rating") - mean).alias("residual"))
             .where(held >= min_reviews)
             .withColumns(dict.fromkeys(["weight", "direction", "response"], F.lit(0.0))),
             diagonal,
+            state,
         )
         while True:
             weight = F.col("weight") + step * direction
@@ -84,10 +87,11 @@ def regress_weights(
             words = words.withColumn("direction", residual / diagonal + inertia * direction)
             product = F.sum(F.col("review_sum") - mean_sum).alias("product")
             words, sums = _store_with_sums(
-                pass_through_reviews(matrix, words, "direction", product)
+                matrix.pass_through_reviews(words, "direction", product)
                 .withColumn("response", F.col("product") + penalty * direction)
                 .drop("product"),
                 diagonal,
+                state,
             )
             step = alignment / sums["curvature"](step)
             loss, last_alignment = loss - step * alignment, alignment
@@ -98,7 +102,9 @@ def as_lexicon(weights: DataFrame) -> DataFrame:
     return weights.select(F.col("word").alias("token"), F.lit(VALENCE).alias("kind"), "weight")
 
 
-def _store_with_sums(words: DataFrame, diagonal: Column) -> tuple[DataFrame, dict[str, Polynomial]]:
+def _store_with_sums(
+    words: DataFrame, diagonal: Column, state: RollingTable
+) -> tuple[DataFrame, dict[str, Polynomial]]:
     """Store the solver's table, taking in the same pass all sums that its next iteration needs.
 
     Some are sums over ``residual - step * response``, and the step follows only from ``curvature``.
@@ -118,5 +124,5 @@ def _store_with_sums(words: DataFrame, diagonal: Column) -> tuple[DataFrame, dic
         for name, terms in coefficients.items()
     ]
     observed = Observation()
-    stored = materialize(words.observe(observed, *totals))
+    stored = state.store(words.observe(observed, *totals))
     return stored, {name: Polynomial(list(values)) for name, values in observed.get.items()}

@@ -2,6 +2,7 @@
 
 Tag and attribute names ignore case and quotes are optional. Comments, scripts and styles hold
 nothing, stray end tags are ignored, and an unclosed element ends with its parent or the page.
+A tag that the end of the page cuts off is no tag.
 """
 
 import re
@@ -24,7 +25,8 @@ _HIDDEN = "|".join(
     rf"{tag}(?=[\s>]){_ATTRIBUTES}>.*?(?:</{tag}\s*>|\Z)" for tag in ("script", "style")
 )
 _MARKUP = re.compile(
-    rf"<(?:(?i:{_HIDDEN})|(/?[A-Za-z][^\s/>]*+)({_ATTRIBUTES})>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
+    rf"<(?:(?i:{_HIDDEN})|(/?[A-Za-z][^\s/>]*+)({_ATTRIBUTES})>|/?[A-Za-z].*"
+    r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
     re.ASCII | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)

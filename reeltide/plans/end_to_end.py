@@ -1,7 +1,8 @@
 """Runs that go from deliveries to the feature table in one call."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 from reeltide.films.deliveries import latest_deliveries
 from reeltide.films.features import in_title_order, release_features
 from reeltide.language.lexicon import Lexicon
+from reeltide.language.morphemes import with_inflections
 from reeltide.language.scoring import label
-from reeltide.markers import EXPORT_CRAWL_TIME, KOREA
+from reeltide.markers import EXPORT_CRAWL_TIME, KOREA, SITE_ORIGIN
 from reeltide.plans.ingest import set_aside_rejects
 from reeltide.plans.result import JobResult, finish
 from reeltide.plans.stages import gather_reviews
 from reeltide.reviews.typed import type_reviews
 from reeltide.schemas import CATALOG_FIELDS, SCRAPED_FIELDS
-from reeltide.sources.filesystem import full_path, read_note, write_note
+from reeltide.sources.deliveries import CsvSettings, fingerprint
+from reeltide.sources.filesystem import full_path, list_names, read_note, write_note
 from reeltide.sources.ingest import catalog_records, review_records
 from reeltide.sources.inputs import read_catalog, read_deliveries
 from reeltide.sources.outputs import write_csv, write_table
@@ -32,18 +35,21 @@ def exports_to_features(
     lexicon: str,
     output: str,
     crawl_time: str = EXPORT_CRAWL_TIME,
+    by_stem: bool = False,
+    csv: CsvSettings = CsvSettings(),
 ) -> JobResult:
     """Label review exports and summarise them against each title's latest catalog delivery.
 
     Writes ``labelled`` and ``features`` as CSV, and ``rejected_reviews`` and ``rejected_titles``.
     """
-    exports = review_records(read_deliveries(spark, review_files, "review_files"))
-    listings = catalog_records(read_deliveries(spark, catalog_files, "catalog_files"))
+    exports = review_records(read_deliveries(spark, review_files, "review_files"), csv)
+    listings = catalog_records(read_deliveries(spark, catalog_files, "catalog_files"), csv=csv)
     known_words = Lexicon.read(spark, lexicon)
 
     reviews, rejected_reviews = set_aside_rejects(exports, f"{output}/rejected_reviews")
     titles, rejected_titles = set_aside_rejects(listings, f"{output}/rejected_titles")
-    labelled = materialize(label(reviews.select(*SCRAPED_FIELDS), known_words))
+    forms = with_inflections(known_words, reviews) if by_stem else known_words
+    labelled = materialize(label(reviews.select(*SCRAPED_FIELDS), forms))
     catalog = latest_deliveries(titles).select(*CATALOG_FIELDS)
     features = materialize(release_features(type_reviews(labelled, crawl_time), catalog))
     return finish(
@@ -65,59 +71,74 @@ def pages_to_features(
     catalog: str,
     output: str,
     country: str = KOREA,
+    origin: str = SITE_ORIGIN,
+    by_stem: bool = False,
+    csv: CsvSettings = CsvSettings(),
 ) -> JobResult:
     """Collect, label and summarise into the tables ``collected``, ``labelled`` and ``features``.
 
-    Started again with the same arguments, it continues after the last stage that finished.
+    Started again with the same arguments, it continues after the last stage that finished. A stage
+    whose input files have changed since is done again, and so are the stages after it.
     """
     files = read_deliveries(spark, catalog_files, "catalog_files")
     fetches = read_as(spark, snapshots, "page_snapshots")
     known_words = Lexicon.read(spark, lexicon)
-    releases = read_catalog(spark, catalog)
+    releases = read_catalog(spark, catalog, csv)
     inputs = [full_path(spark, path) for path in (catalog_files, snapshots, lexicon, catalog)]
-    run = _Run(spark, output, [*inputs, country])
+    run = _Run(spark, output, [*inputs, country, origin, by_stem, csv])
 
     def collect_stage() -> JobResult:
-        reviews, report = gather_reviews(files, fetches, output, country)
+        reviews, report = gather_reviews(files, fetches, output, country, origin, csv)
         skipped = sum(report["skipped_pages"].values())
         return JobResult(reviews, {"read": fetches.count(), "skipped": skipped})
 
     def label_stage() -> JobResult:
         read = run.report["collected"]["written"]
-        return JobResult(label(collected, known_words), {"read": read, "skipped": 0})
+        forms = with_inflections(known_words, collected) if by_stem else known_words
+        return JobResult(label(collected, forms), {"read": read, "skipped": 0})
 
     def summarise_stage() -> JobResult:
         features = release_features(type_reviews(labelled, F.col("crawled_at")), releases)
         return JobResult(features, {"read": run.report["labelled"]["written"], "skipped": 0})
 
-    collected = run.stage("collected", collect_stage)
-    labelled = run.stage("labelled", label_stage)
-    return finish("pages-to-features", run.stage("features", summarise_stage), **run.report)
+    collected = run.stage("collected", collect_stage, [catalog_files, snapshots])
+    labelled = run.stage("labelled", label_stage, [lexicon])
+    features = run.stage("features", summarise_stage, [catalog])
+    return finish("pages-to-features", features, **run.report)
 
 
 class _Run:
-    """Stages that count as finished only by a receipt, written after their table is complete."""
+    """Stages that count as finished only by a receipt, written after their table is complete.
 
-    def __init__(self, spark: SparkSession, folder: str, arguments: list[str]) -> None:
+    A receipt names what the table was made from: its input files and the previous stage's table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, arguments: list) -> None:
         self._spark = spark
         self._folder = folder
-        self._arguments = arguments
+        self._arguments = json.dumps(arguments)
+        self._previous_version: str | None = None
         self.report: dict[str, dict] = {}
 
-    def stage(self, name: str, work: Callable[[], JobResult]) -> DataFrame:
-        """The stage's stored table, made by ``work`` unless an earlier start finished it."""
-        table, receipt_path = f"{self._folder}/{name}", f"{self._folder}/receipts/{name}.json"
-        note = read_note(self._spark, receipt_path)
-        if note is not None:
-            receipt = json.loads(note)
-            if receipt["arguments"] != self._arguments:
-                raise ValueError(f"{self._folder} holds a run on other inputs; use a new folder")
-            self.report[name] = {**receipt["counts"], "reused": True}
-            return self._spark.read.parquet(table)
-
-        rows, counts = work()
-        stored, counts["written"] = write_table(rows, table)
-        receipt = {"arguments": self._arguments, "counts": counts}
-        write_note(self._spark, receipt_path, json.dumps(receipt))
-        self.report[name] = {**counts, "reused": False}
+    def stage(self, name: str, work: Callable[[], JobResult], paths: Sequence[str]) -> DataFrame:
+        """The stage's stored table, made by ``work`` unless it was made from these very inputs."""
+        table, receipts = f"{self._folder}/{name}", f"{self._folder}/receipts/{name}"
+        inputs = [self._previous_version, *(fingerprint(self._spark, path) for path in paths)]
+        notes = [note for note in list_names(self._spark, receipts) if note.endswith(".json")]
+        receipt = json.loads(read_note(self._spark, f"{receipts}/{notes[-1]}")) if notes else {}
+        if receipt and receipt["arguments"] != self._arguments:
+            raise ValueError(f"{self._folder} holds a run on other inputs; use a new folder")
+
+        if reused := receipt.get("inputs") == inputs:
+            stored = self._spark.read.parquet(table)
+        else:
+            # The old receipt is voided before its table is touched.
+            receipt = {"arguments": self._arguments}
+            write_note(self._spark, f"{receipts}/{len(notes):06d}.json", json.dumps(receipt))
+            rows, counts = work()
+            stored, counts["written"] = write_table(rows, table)
+            receipt |= {"inputs": inputs, "counts": counts, "version": uuid4().hex}
+            write_note(self._spark, f"{receipts}/{len(notes) + 1:06d}.json", json.dumps(receipt))
+        self._previous_version = receipt["version"]
+        self.report[name] = {**receipt["counts"], "reused": reused}
         return stored

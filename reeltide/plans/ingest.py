@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from reeltide.plans.result import JobResult, count_by, finish
 from reeltide.reviews.validation import defective_rows, list_defects
+from reeltide.sources.audit import audit_files
+from reeltide.sources.deliveries import CsvSettings
 from reeltide.sources.ingest import accepted, catalog_records, rejected, review_records
 from reeltide.sources.inputs import read_catalog, read_deliveries
 from reeltide.sources.outputs import require_apart, write_table
@@ -12,12 +14,14 @@ from reeltide.sources.scratch import materialize
 from reeltide.sources.tables import read_as
 
 
-def ingest_catalogs(spark: SparkSession, *, files: str, output: str) -> JobResult:
+def ingest_catalogs(
+    spark: SparkSession, *, files: str, output: str, csv: CsvSettings = CsvSettings()
+) -> JobResult:
     """Load catalog CSV files of mixed encodings and headers.
 
     Writes ``accepted``, ``rejected`` and, with each file's detected encoding, ``files``.
     """
-    records = materialize(catalog_records(read_deliveries(spark, files, "catalog_files")))
+    records = materialize(catalog_records(read_deliveries(spark, files, "catalog_files"), csv=csv))
     per_file = records.groupBy("file_id", "file_name", "encoding").agg(
         F.count_if(F.col("reason").isNull()).alias("accepted")
     )
@@ -25,16 +29,42 @@ def ingest_catalogs(spark: SparkSession, *, files: str, output: str) -> JobResul
     return _store_records("ingest-catalogs", records, output)
 
 
-def ingest_reviews(spark: SparkSession, *, files: str, output: str) -> JobResult:
-    """Load UTF-8 review exports. Writes ``accepted`` and ``rejected``."""
-    records = materialize(review_records(read_deliveries(spark, files, "review_files")))
+def ingest_reviews(
+    spark: SparkSession, *, files: str, output: str, csv: CsvSettings = CsvSettings()
+) -> JobResult:
+    """Load review exports, by default in UTF-8. Writes ``accepted`` and ``rejected``."""
+    records = materialize(review_records(read_deliveries(spark, files, "review_files"), csv))
     return _store_records("ingest-reviews", records, output)
 
 
-def validate(spark: SparkSession, *, reviews: str, catalog: str, quarantine: str) -> JobResult:
+def audit_deliveries(
+    spark: SparkSession,
+    *,
+    catalog_files: str,
+    review_files: str,
+    output: str,
+    csv: CsvSettings = CsvSettings(),
+) -> JobResult:
+    """Write a table of how every delivered file decodes, what it yields and what it repeats."""
+    require_apart(spark, output, catalog_files, review_files)
+    catalogs = read_deliveries(spark, catalog_files, "catalog_files")
+    reviews = read_deliveries(spark, review_files, "review_files")
+    audit = write_table(audit_files(catalogs, reviews, csv), output).rows
+    return finish("audit-deliveries", audit, files=count_by(audit, "outcome"))
+
+
+def validate(
+    spark: SparkSession,
+    *,
+    reviews: str,
+    catalog: str,
+    quarantine: str,
+    csv: CsvSettings = CsvSettings(),
+) -> JobResult:
     """Check the review log and copy its unsound rows, with their defects, to a quarantine."""
     require_apart(spark, quarantine, reviews, catalog)
-    unsound = defective_rows(read_as(spark, reviews, "raw_reviews"), read_catalog(spark, catalog))
+    releases = read_catalog(spark, catalog, csv)
+    unsound = defective_rows(read_as(spark, reviews, "raw_reviews"), releases)
     defects = list_defects(write_table(unsound, quarantine).rows)
     return finish("validate", defects, defects=count_by(defects, "defect"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltide.models.film_models import AUDIENCE, LATER_RATING
 from reeltide.models.review_models import RATING, SENTIMENT
-from reeltide.models.supervised import Task, training_rows
+from reeltide.models.supervised import Task, convergence, training_rows
 from reeltide.plans.result import JobResult, finish
 from reeltide.sources.outputs import require_apart, write_table
 from reeltide.sources.scratch import materialize
@@ -19,17 +19,21 @@ TARGETS = {
 }
 
 
-def train(spark: SparkSession, *, target: str, data_dir: str, model: str) -> JobResult:
+def train(
+    spark: SparkSession, *, target: str, data_dir: str, model: str, iterations: int = 0
+) -> JobResult:
     """Learn to predict sentiment, rating, audience or later-rating, and save the model.
 
-    The report sets the model's result on the later, unseen examples beside a baseline's.
+    The report sets the model's result on the later, unseen examples beside a baseline's, and says
+    whether the fit converged. ``iterations``, unless 0, replaces the model's own limit on steps.
     """
     task, examples = _examples(spark, target, data_dir)
     examples = materialize(examples)
-    fitted = task.fit(training_rows(examples))
+    fitted = task.fit(training_rows(examples), **({"iterations": iterations} if iterations else {}))
     fitted.save(model)
     predicted = fitted.transform(examples)
-    return finish(f"train {target}", task.present(predicted), **task.evaluate(predicted))
+    report = {**task.evaluate(predicted), **convergence(fitted)}
+    return finish(f"train {target}", task.present(predicted), **report)
 
 
 def predict(

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.crawl.collection import COLLECTED_COLUMNS
-from reeltide.plans import end_to_end, ingest, stages, upkeep
+from reeltide.plans import crawling, end_to_end, ingest, stages, upkeep
 from reeltide.reviews.typed import SIGHTING
 from reeltide.schemas import CATALOG_FIELDS, SCRAPED_FIELDS
+from reeltide.sources.audit import THOROUGH
 from reeltide.sources.replay import table_loads
 from reeltide.sources.scratch import scratch_folder
 from reeltide.sources.tables import table_path
@@ -153,3 +154,30 @@ def relabel_after_lexicon_edits(spark: SparkSession, data_dir: str) -> DataFrame
         "old_sentiment",
         F.col("sentiment").alias("new_sentiment"),
     )
+
+
+def merge_unkeyed_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review that the crawl batches ever held, once, with its best known time."""
+    loads = table_loads(spark, data_dir, "review_batches")
+    return upkeep.merge_crawls(spark, loads=loads, store=scratch_folder(spark)).rows
+
+
+def plan_next_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film pages, of any host, that the next crawl should fetch, and why."""
+    return crawling.plan_crawl(
+        spark,
+        catalog=table_path(data_dir, "film_catalog"),
+        snapshots=table_path(data_dir, "page_snapshots"),
+        output=scratch_folder(spark),
+    ).rows
+
+
+def audit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every delivered CSV file decodes, what it yields and whether it was sent before."""
+    return ingest.audit_deliveries(
+        spark,
+        catalog_files=table_path(data_dir, "catalog_files"),
+        review_files=table_path(data_dir, "review_files"),
+        output=scratch_folder(spark),
+        csv=THOROUGH,
+    ).rows

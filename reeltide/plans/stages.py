@@ -9,12 +9,14 @@ from reeltide.films.catalog import listed_titles
 from reeltide.films.features import in_title_order, release_features
 from reeltide.language import scoring
 from reeltide.language.lexicon import Lexicon
-from reeltide.markers import EXPORT_CRAWL_TIME, KOREA
+from reeltide.language.morphemes import with_inflections
+from reeltide.markers import EXPORT_CRAWL_TIME, KOREA, SITE_ORIGIN
 from reeltide.plans.ingest import set_aside_rejects
 from reeltide.plans.result import JobResult, count_by, finish
 from reeltide.reviews.typed import type_reviews
+from reeltide.sources import inputs
+from reeltide.sources.deliveries import CsvSettings
 from reeltide.sources.ingest import catalog_records
-from reeltide.sources.inputs import read_catalog, read_csv, read_deliveries, read_reviews
 from reeltide.sources.outputs import require_apart, write_csv, write_table
 from reeltide.sources.scratch import materialize
 from reeltide.sources.tables import read_as
@@ -23,40 +25,75 @@ _SUMMARISED = ("movie_title", "review_rating", "review_timestamp", "sentiment")
 
 
 def collect(
-    spark: SparkSession, *, catalog_files: str, snapshots: str, output: str, country: str = KOREA
+    spark: SparkSession,
+    *,
+    catalog_files: str,
+    snapshots: str,
+    output: str,
+    country: str = KOREA,
+    origin: str = SITE_ORIGIN,
+    csv: CsvSettings = CsvSettings(),
 ) -> JobResult:
     """Collect from stored pages the reviews of one country's films that the catalog files name.
 
-    Writes ``reviews`` as CSV, and the tables ``skipped_pages`` and ``rejected_titles``.
+    ``origin`` is the site's scheme and host. Writes ``reviews`` as CSV, and the tables
+    ``skipped_pages`` and ``rejected_titles``.
     """
-    files = read_deliveries(spark, catalog_files, "catalog_files")
+    files = inputs.read_deliveries(spark, catalog_files, "catalog_files")
     fetches = read_as(spark, snapshots, "page_snapshots")
-    reviews, report = gather_reviews(files, fetches, output, country)
+    reviews, report = gather_reviews(files, fetches, output, country, origin, csv)
     return finish("collect", reviews, written=write_csv(reviews, f"{output}/reviews"), **report)
 
 
-def label(spark: SparkSession, *, reviews: str, lexicon: str, output: str) -> JobResult:
-    """Label every review of a table or of CSV files, and write them all as CSV."""
+def label(
+    spark: SparkSession,
+    *,
+    reviews: str,
+    lexicon: str,
+    output: str,
+    by_stem: bool = False,
+    csv: CsvSettings = CsvSettings(),
+) -> JobResult:
+    """Label every review of a table or of CSV files, and write them all as CSV.
+
+    ``by_stem`` learns the reviews' particles first, so that lexicon words also count inflected.
+    """
     require_apart(spark, output, reviews, lexicon)
-    unlabelled = read_reviews(spark, reviews, required=[scoring.TEXT])
-    labelled = scoring.label(unlabelled, Lexicon.read(spark, lexicon))
+    unlabelled = inputs.read_reviews(spark, reviews, [scoring.TEXT], csv)
+    known_words = Lexicon.read(spark, lexicon)
+    forms = with_inflections(known_words, unlabelled) if by_stem else known_words
+    labelled = materialize(scoring.label(unlabelled, forms))
     return finish("label", labelled, written=write_csv(labelled, output))
 
 
 def summarise(
-    spark: SparkSession, *, reviews: str, catalog: str, output: str, crawl_time: str | None = None
+    spark: SparkSession,
+    *,
+    reviews: str,
+    catalog: str,
+    output: str,
+    crawl_time: str | None = None,
+    quarantine: str | None = None,
+    csv: CsvSettings = CsvSettings(),
 ) -> JobResult:
     """Write the feature table of labelled reviews as CSV, in title order.
 
     Relative times count back from ``crawl_time``. Without one they count from the reviews' own
     ``crawled_at`` if they have that column, and else from the time of the standard export.
+    Bad records of a CSV catalog go to ``quarantine``, by default ``OUTPUT-rejected``.
     """
     require_apart(spark, output, reviews, catalog)
-    labelled = read_reviews(spark, reviews, required=_SUMMARISED)
+    labelled = inputs.read_reviews(spark, reviews, _SUMMARISED, csv)
     own_time = F.col("crawled_at") if "crawled_at" in labelled.columns else EXPORT_CRAWL_TIME
     typed = type_reviews(labelled, crawl_time or own_time)
-    features = materialize(release_features(typed, read_catalog(spark, catalog)))
-    return finish("summarise", features, written=write_csv(in_title_order(features), output))
+    releases, rejects = inputs.read_catalog_and_rejects(spark, catalog, csv)
+    features = materialize(release_features(typed, releases))
+    written, rejected = write_csv(in_title_order(features), output), 0
+    if rejects is not None:
+        quarantine = quarantine or f"{output.rstrip('/')}-rejected"
+        require_apart(spark, quarantine, reviews, catalog, output)
+        rejected = write_table(rejects, quarantine).size
+    return finish("summarise", features, written=written, rejected_titles=rejected)
 
 
 def export(spark: SparkSession, *, table: str, output: str) -> JobResult:
@@ -64,16 +101,18 @@ def export(spark: SparkSession, *, table: str, output: str) -> JobResult:
     require_apart(spark, output, table)
     rows = spark.read.parquet(table)
     written = write_csv(rows, output)
-    return finish("export", read_csv(spark, output, dict(rows.dtypes)), written=written)
+    return finish("export", inputs.read_csv(spark, output, dict(rows.dtypes)), written=written)
 
 
-def gather_reviews(files: DataFrame, fetches: DataFrame, output: str, country: str) -> JobResult:
+def gather_reviews(
+    files: DataFrame, fetches: DataFrame, output: str, country: str, origin: str, csv: CsvSettings
+) -> JobResult:
     """The work of ``collect`` short of storing the reviews. What is skipped goes to ``output``."""
-    titles, rejects = set_aside_rejects(catalog_records(files), f"{output}/rejected_titles")
+    records = catalog_records(files, csv=csv)
+    titles, rejects = set_aside_rejects(records, f"{output}/rejected_titles")
     index = FetchIndex(fetches)
-    links = materialize(
-        collection.choose_links(collection.candidate_links(listed_titles(titles), index))
-    )
+    candidates = collection.candidate_links(listed_titles(titles), index, origin)
+    links = materialize(collection.choose_links(candidates))
     visits = materialize(collection.visit_links(links, index))
 
     failures = index.failures.withColumnRenamed("outcome", "reason")

@@ -7,15 +7,17 @@ that stops midway leaves the table as it was.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltide.crawl import unkeyed
 from reeltide.crawl.batches import flatten, latest_visits
 from reeltide.crawl.snapshots import newest_per_url, usable
 from reeltide.films.features import beside_catalog, merge_period_sums, period_sums, title_features
+from reeltide.functions.tallies import pool_ratings
 from reeltide.language.lexicon import Lexicon
 from reeltide.language.scoring import TEXT, label
 from reeltide.reviews.sightings import as_seen_once, merge_reviews
 from reeltide.reviews.typed import type_reviews
 from reeltide.sources.ledger import Ledger
-from reeltide.sources.store import UpsertTable
+from reeltide.sources.store import LoadLog, UpsertTable
 
 
 class PageStore:
@@ -67,6 +69,27 @@ class BatchStore:
         return self._table.read().where(F.col("reviews").isNull()).select("link", "crawled_at")
 
 
+class UnkeyedReviewStore:
+    """Every review that any crawl batch ever held, once, although reviews carry no id."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = UpsertTable(spark, f"{path}/reviews", unkeyed.merge_sightings)
+        self._batch_ids = LoadLog(spark, f"{path}/batch_ids")
+
+    def load(self, load_id: str, batches: DataFrame) -> None:
+        """Merge whole batches in. One that came with an earlier load isn't counted again."""
+        merged = {load.id for load in self._table.log.loads()}
+        earlier = [load for load in self._batch_ids.loads() if load.id in merged]
+        self._batch_ids.append(load_id, batches.select("batch_id"))
+        if earlier:
+            batches = batches.join(self._batch_ids.read(earlier), "batch_id", "left_anti")
+        self._table.upsert(load_id, unkeyed.sightings(batches))
+
+    def read(self) -> DataFrame:
+        """Each review with its latest title, its best known time and when it was seen."""
+        return unkeyed.best_known(self._table.read())
+
+
 class FeatureStore:
     """The feature table over each review's latest sighting.
 
@@ -92,4 +115,5 @@ class FeatureStore:
 
     def read(self) -> DataFrame:
         """The feature table."""
-        return beside_catalog(title_features(self._sums.read()), self._catalog)
+        sums = pool_ratings(self._sums.read(), ["movie_title"])
+        return beside_catalog(title_features(sums), self._catalog)

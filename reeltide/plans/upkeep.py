@@ -7,14 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltide.films.deliveries import apply_deliveries, title_changes
-from reeltide.language.edits import apply_edits, rescore
+from reeltide.language.edits import apply_edits, differing_entries, holding_any, rescore
 from reeltide.language.lexicon import Lexicon
 from reeltide.language.scoring import score_and_label
 from reeltide.operators.picking import latest_per_key
 from reeltide.plans.ingest import set_aside_rejects
 from reeltide.plans.result import JobResult, count_by, finish
-from reeltide.plans.stores import BatchStore, FeatureStore, PageStore, ReviewStore
+from reeltide.plans.stores import (
+    BatchStore,
+    FeatureStore,
+    PageStore,
+    ReviewStore,
+    UnkeyedReviewStore,
+)
 from reeltide.reviews.typed import SIGHTING
+from reeltide.sources.deliveries import CsvSettings, fingerprint
 from reeltide.sources.filesystem import full_path
 from reeltide.sources.ingest import catalog_records
 from reeltide.sources.inputs import read_catalog, read_deliveries
@@ -23,14 +30,16 @@ from reeltide.sources.store import LoadLog, UpsertTable
 from reeltide.sources.tables import conform, read_as
 
 Loads = Mapping[str, DataFrame]
-Store = PageStore | ReviewStore | BatchStore | FeatureStore
+Store = PageStore | ReviewStore | BatchStore | UnkeyedReviewStore | FeatureStore
 
 
 def loads_at(spark: SparkSession, paths: Iterable[str]) -> Loads:
-    """One load per Parquet location. The location decides the id, so each is applied only once."""
-    return {
-        uuid5(NAMESPACE_URL, full_path(spark, path)).hex: spark.read.parquet(path) for path in paths
-    }
+    """One load per Parquet location. It is applied again only once its files have changed."""
+
+    def load_id(path: str) -> str:
+        return uuid5(NAMESPACE_URL, f"{full_path(spark, path)}#{fingerprint(spark, path)}").hex
+
+    return {load_id(path): spark.read.parquet(path) for path in paths}
 
 
 def upsert_pages(spark: SparkSession, *, loads: Loads, store: str) -> JobResult:
@@ -51,24 +60,37 @@ def replace_batches(spark: SparkSession, *, loads: Loads, store: str) -> JobResu
     return finish("replace-batches", batches.read(), loads=len(loads), failed_links=failed.size)
 
 
+def merge_crawls(spark: SparkSession, *, loads: Loads, store: str) -> JobResult:
+    """Merge loads of crawl batches, whose reviews have no id, into one lasting review table."""
+    return _apply("merge-crawls", UnkeyedReviewStore(spark, store), loads, "review_batches")
+
+
 def refresh_features(
-    spark: SparkSession, *, loads: Loads, lexicon: str, catalog: str, store: str
+    spark: SparkSession,
+    *,
+    loads: Loads,
+    lexicon: str,
+    catalog: str,
+    store: str,
+    csv: CsvSettings = CsvSettings(),
 ) -> JobResult:
     """Update the stored feature table with loads of the review log."""
     known_words = Lexicon.read(spark, lexicon)
-    features = FeatureStore(spark, store, known_words, read_catalog(spark, catalog))
+    features = FeatureStore(spark, store, known_words, read_catalog(spark, catalog, csv))
     return _apply("refresh-features", features, loads, "raw_reviews")
 
 
-def merge_catalog(spark: SparkSession, *, catalog: str, files: str, store: str) -> JobResult:
+def merge_catalog(
+    spark: SparkSession, *, catalog: str, files: str, store: str, csv: CsvSettings = CsvSettings()
+) -> JobResult:
     """Apply delivered files to the stored catalog, which starts out as ``catalog``.
 
     Every run adds a version under ``versions``; it becomes current only once it is complete.
     """
     versions = LoadLog(spark, f"{store}/versions")
     current = versions.loads()[-1:]
-    before = versions.read(current) if current else read_catalog(spark, catalog)
-    deliveries = catalog_records(read_deliveries(spark, files, "catalog_files"))
+    before = versions.read(current) if current else read_catalog(spark, catalog, csv)
+    deliveries = catalog_records(read_deliveries(spark, files, "catalog_files"), csv=csv)
     records, rejects = set_aside_rejects(deliveries, f"{store}/rejected")
     versions.append(uuid4().hex, apply_deliveries(before, records))
     after = versions.read(versions.loads()[-1:])
@@ -81,19 +103,25 @@ def relabel(
 ) -> JobResult:
     """Edit the lexicon, update the stored labels and return the sightings whose label changed.
 
-    ``labelled`` is filled from the review log on the first run; after that only rows whose score
-    changes are written. Run N leaves the edited ``lexicon-N`` and its ``changes-N``.
+    Sightings that ``labelled`` lacks are first added with the labels of the unedited lexicon. Only
+    texts that hold a changed token are then scored again, and only changed scores are written. Run
+    N leaves the edited ``lexicon-N`` and its ``changes-N``.
     """
     entries = read_as(spark, lexicon, "sentiment_lexicon")
     edited = apply_edits(entries, read_as(spark, edits, "lexicon_edits"))
-    labelled = stored_labels(spark, store)
-    if not labelled.log.loads():
-        first_labels = score_and_label(read_as(spark, reviews, "raw_reviews"), Lexicon(entries))
-        labelled.upsert("0", first_labels.withColumn("revision", F.lit(0)))
-
-    revision, stored = len(labelled.log.loads()), labelled.read()
-    new_lexicon = Lexicon(write_table(edited, f"{store}/lexicon-{revision}").rows)
-    changes = write_table(rescore(stored, new_lexicon), f"{store}/changes-{revision}")
+    labelled, unseen = stored_labels(spark, store), read_as(spark, reviews, "raw_reviews")
+    loads = labelled.log.loads()
+    if loads:
+        unseen = unseen.join(labelled.read_unmerged(), list(SIGHTING), "left_anti")
+    first_labels = score_and_label(unseen, Lexicon(entries))
+    labelled.upsert(f"new-{uuid4().hex}", first_labels.withColumn("revision", F.lit(0)))
+
+    last = max((int(load.id) for load in loads if load.id.isdigit()), default=0)
+    revision, stored = last + 1, labelled.read()
+    edited = write_table(edited, f"{store}/lexicon-{revision}").rows
+    in_use = [entries, spark.read.parquet(f"{store}/lexicon-{last}")] if last else [entries]
+    affected = holding_any(stored, Lexicon(differing_entries(edited, *in_use)))
+    changes = write_table(rescore(affected, Lexicon(edited)), f"{store}/changes-{revision}")
     revised = changes.rows.withColumn("revision", F.lit(revision))
     labelled.add_merged(str(revision), revised.select(*stored.columns))
     relabelled = changes.rows.where(F.col("sentiment") != F.col("old_sentiment"))

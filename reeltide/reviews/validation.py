@@ -8,6 +8,7 @@ from reeltide.functions.times import parse_review_time
 from reeltide.markers import NO_TEXT, NO_TITLE
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.picking import keep_computed
+from reeltide.operators.thinning import split_by_keys
 from reeltide.reviews.typed import SIGHTING
 
 LOWEST_RATING = 0.0
@@ -17,7 +18,6 @@ HIGHEST_RATING = 10.0
 def defective_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """The log's unsound rows, unchanged, with their ``defects`` and their number of ``copies``."""
     listed = catalog.select("movie_title").distinct().withColumn("_listed", F.lit(True))
-    sightings = log.groupBy(*log.columns).agg(F.count("*").alias("copies"))
     title, text = F.col("movie_title"), F.col("review_contents")
     rating = parse_rating(F.col("review_rating"))
     untitled = title.isNull() | (title == NO_TITLE)
@@ -31,7 +31,7 @@ def defective_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
         "repeated": F.col("copies") > 1,
     }
     defects = F.array_compact(F.array(*[F.when(found, name) for name, found in checks.items()]))
-    matched = lookup_join(sightings, listed, ["movie_title"], "left")
+    matched = lookup_join(_with_copies(log), listed, ["movie_title"], "left")
     checked = matched.select(*log.columns, "copies", defects.alias("defects"))
     return keep_computed(checked, F.size("defects") > 0)
 
@@ -39,3 +39,11 @@ def defective_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
 def list_defects(defective: DataFrame) -> DataFrame:
     """One row per sighting and defect."""
     return defective.select(*SIGHTING, F.explode("defects").alias("defect"), "copies")
+
+
+def _with_copies(log: DataFrame) -> DataFrame:
+    """Each sighting once. Repeats are found by their keys, so that other rows' texts don't move."""
+    repeated = log.groupBy(*SIGHTING).count().where(F.col("count") > 1)
+    likely, single = split_by_keys(log, repeated, SIGHTING)
+    counted = likely.groupBy(*log.columns).agg(F.count("*").alias("copies"))
+    return counted.unionByName(single.withColumn("copies", F.lit(1)))

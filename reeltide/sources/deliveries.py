@@ -6,6 +6,7 @@ or record it gave up on. Deliveries differ file by file, so each is judged on it
 
 import codecs
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,17 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
+class CsvSettings(NamedTuple):
+    """How to read CSV files: what to try after UTF-8, and which fields mean "no value".
+
+    Without ``encodings``, catalog files fall back on CP949 and review files must be UTF-8. An empty
+    field is always missing.
+    """
+
+    encodings: Sequence[str] | None = None
+    missing_values: Sequence[str] = MISSING_VALUES
+
+
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at a path as rows. A file's id comes from its path, its delivery from its time."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
@@ -34,6 +46,13 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files at a path. None of them is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "{}:{}".format(*files.select(F.count("*"), digest).first())
+
+
 def decode_utf8(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``encoding`` and ``text``, both null unless it is valid UTF-8."""
     text = F.col("content").cast("string")
@@ -43,17 +62,19 @@ def decode_utf8(files: DataFrame) -> DataFrame:
     return files.withColumns(decoded).drop("content")
 
 
-def decode_detected(files: DataFrame, fallback: str = "cp949") -> DataFrame:
-    """Like ``decode_utf8``, going by a byte-order mark, then valid UTF-8, then the fallback.
+def decode_detected(files: DataFrame, csv: CsvSettings = CsvSettings()) -> DataFrame:
+    """Like ``decode_utf8``, going by a byte-order mark, then valid UTF-8, then the fallbacks.
 
     Python decodes because Spark's ``decode`` offers no Korean encoding and no way to try one.
     """
-    codecs.lookup(fallback)
+    fallbacks = ["cp949"] if csv.encodings is None else list(csv.encodings)
+    for name in fallbacks:
+        codecs.lookup(name)
 
     @F.arrow_udf("encoding string, text string")
     def decode(contents: pa.Array) -> pa.Array:
         layout = pa.struct({"encoding": pa.string(), "text": pa.string()})
-        return pa.array([_decode(content, fallback) for content in contents.to_pylist()], layout)
+        return pa.array([_decode(content, fallbacks) for content in contents.to_pylist()], layout)
 
     # Marked non-deterministic so that later filters don't get copies of the call.
     decoded = files.withColumn("_decoded", decode.asNondeterministic()("content"))
@@ -61,9 +82,23 @@ def decode_detected(files: DataFrame, fallback: str = "cp949") -> DataFrame:
 
 
 def split_records(
-    files: DataFrame, columns: Mapping[str, str], required: Sequence[str]
+    files: DataFrame,
+    columns: Mapping[str, str],
+    required: Sequence[str],
+    csv: CsvSettings = CsvSettings(),
 ) -> DataFrame:
-    """One row per record of the decoded files, numbered in ``record_no``, with its fields as text.
+    """Like ``cut_records``, but with a text column for each wanted field of the sound records."""
+    fields = F.when(F.col("reason").isNull(), F.col("fields"))
+    values = [
+        null_if_missing(F.get(fields, F.col("places")[number]), csv).alias(name)
+        for number, name in enumerate(dict.fromkeys(columns.values()))
+    ]
+    records = cut_records(files, columns, required)
+    return records.select(*records.drop("fields", "places").columns, *values)
+
+
+def cut_records(files: DataFrame, columns: Mapping[str, str], required: Sequence[str]) -> DataFrame:
+    """One row per record of the decoded files: ``record_no``, ``fields`` and the columns' ``places``.
 
     ``columns`` maps headings to column names, and a file must fill the ``required`` columns.
     ``reason`` is null for a sound record. One that doesn't fit its header has ``field_count`` and
@@ -92,10 +127,6 @@ def split_records(
     sound = F.col("reason").isNull()
     body = F.when(sound, F.slice("records", 2, F.size("records")))
     misfit = F.when(F.size("fields") != F.col("width"), "field_count")
-    values = [
-        F.when(sound, null_if_missing(F.get("fields", F.col("places")[number]))).alias(name)
-        for number, name in enumerate(names)
-    ]
     return (
         files.withColumn("records", _records(F.col("text")))
         .withColumn("header", header)
@@ -109,7 +140,8 @@ def split_records(
             (F.col("number") + 1).alias("record_no"),
             "reason",
             F.when(~sound, F.col("record")).alias("record"),
-            *values,
+            "fields",
+            "places",
         )
     )
 
@@ -119,9 +151,9 @@ def headings(text: Column) -> Column:
     return _fields(F.get(_records(text), 0))
 
 
-def null_if_missing(field: Column) -> Column:
+def null_if_missing(field: Column, csv: CsvSettings) -> Column:
     """Null for an empty field or a missing-value token such as ``NA``."""
-    return F.when(~field.isin(*MISSING_VALUES), field)
+    return F.when(~field.isin("", *csv.missing_values), field)
 
 
 def _records(text: Column) -> Column:
@@ -139,13 +171,13 @@ def _fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(led_by_comma, F.lit(f",({_FIELD})"), 1), unquote)
 
 
-def _decode(content: bytes, fallback: str) -> tuple[str | None, str | None]:
+def _decode(content: bytes, fallbacks: list[str]) -> tuple[str | None, str | None]:
     if content.startswith(codecs.BOM_UTF8):
         candidates = ["utf-8-sig"]
     elif content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         candidates = ["utf-16"]
     else:
-        candidates = ["utf-8", fallback]
+        candidates = ["utf-8", *fallbacks]
     for encoding in candidates:
         try:
             return encoding, content.decode(encoding)

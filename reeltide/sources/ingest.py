@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.numbers import parse_count
 from reeltide.operators.sizing import spread
 from reeltide.schemas import SCRAPED_FIELDS, TABLES
-from reeltide.sources.deliveries import decode_detected, decode_utf8, split_records
+from reeltide.sources.deliveries import CsvSettings, decode_detected, decode_utf8, split_records
 
 # The headings of catalog files and the columns that they fill.
 CATALOG_HEADINGS = {
@@ -21,9 +21,13 @@ CATALOG_HEADINGS = {
 }
 
 
-def catalog_records(files: DataFrame, columns: Mapping[str, str] = CATALOG_HEADINGS) -> DataFrame:
+def catalog_records(
+    files: DataFrame,
+    columns: Mapping[str, str] = CATALOG_HEADINGS,
+    csv: CsvSettings = CsvSettings(),
+) -> DataFrame:
     """Every record of catalog files in any supported encoding, sound or not, in catalog columns."""
-    records = split_records(decode_detected(files), columns, required=["movie_title"])
+    records = split_records(decode_detected(files, csv), columns, ["movie_title"], csv)
     numbers = {
         name: parse_count(F.col(name), kind)
         for name, kind in TABLES["film_catalog"].items()
@@ -32,10 +36,12 @@ def catalog_records(files: DataFrame, columns: Mapping[str, str] = CATALOG_HEADI
     return records.withColumns(numbers)
 
 
-def review_records(files: DataFrame) -> DataFrame:
-    """Every record of UTF-8 review exports, sound or not, in the four scraped columns."""
+def review_records(files: DataFrame, csv: CsvSettings = CsvSettings()) -> DataFrame:
+    """Every record of review exports, sound or not, in the four scraped columns."""
     columns = {name: name for name in SCRAPED_FIELDS}
-    return split_records(decode_utf8(spread(files)), columns, required=SCRAPED_FIELDS)
+    files = spread(files)
+    decoded = decode_utf8(files) if csv.encodings is None else decode_detected(files, csv)
+    return split_records(decoded, columns, SCRAPED_FIELDS, csv)
 
 
 def accepted(records: DataFrame) -> DataFrame:

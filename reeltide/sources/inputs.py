@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.columns import named
 from reeltide.schemas import TABLES, Schema, SchemaError, require_columns
-from reeltide.sources.deliveries import decode_detected, headings, null_if_missing, read_files
+from reeltide.sources.deliveries import (
+    CsvSettings,
+    decode_detected,
+    headings,
+    null_if_missing,
+    read_files,
+    split_records,
+)
 from reeltide.sources.filesystem import first_data_file
 from reeltide.sources.ingest import CATALOG_HEADINGS, accepted, catalog_records, rejected
 from reeltide.sources.scratch import materialize
@@ -19,47 +26,70 @@ _REVIEW_TYPES = {**TABLES["raw_reviews"], **TABLES["labelled_reviews"]}
 _MAX_HEADINGS = 1_000
 
 
-def read_csv(spark: SparkSession, path: str, types: Schema) -> DataFrame:
-    """Read UTF-8 CSV files of any size that share one header, as ``write_csv`` leaves them.
+def read_csv(
+    spark: SparkSession, path: str, types: Schema, csv: CsvSettings = CsvSettings()
+) -> DataFrame:
+    """Read CSV files that share one header, as ``write_csv`` leaves them.
 
     Columns named in ``types`` get that type and all others stay text; nothing is inferred. A file
-    with another header, or a record that doesn't fit, stops the job.
+    with another header, or a record that doesn't fit, stops the job. UTF-8 files may be of any
+    size. With other ``csv.encodings``, each file is decoded as a whole and must be under 2 GB.
     """
-    text = spark.read.csv(
-        path,
-        header=True,
-        multiLine=True,
-        escape='"',
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
+    if csv.encodings is None:
+        text = spark.read.csv(
+            path, header=True, multiLine=True, escape='"', enforceSchema=False, mode="FAILFAST"
+        )
+    else:
+        text = _decoded_csv(decode_detected(read_files(spark, path), csv), path, csv)
     typed = [
-        null_if_missing(named(name)).cast(types.get(name, "string")).alias(name)
+        null_if_missing(named(name), csv).cast(types.get(name, "string")).alias(name)
         for name in text.columns
     ]
     return text.select(*typed)
 
 
-def read_table_or_csv(spark: SparkSession, path: str, types: Schema) -> DataFrame:
-    """A Parquet table as it is, or UTF-8 CSV with the given column types."""
-    return spark.read.parquet(path) if _holds_table(spark, path) else read_csv(spark, path, types)
+def read_table_or_csv(
+    spark: SparkSession, path: str, types: Schema, csv: CsvSettings = CsvSettings()
+) -> DataFrame:
+    """A Parquet table as it is, or CSV with the given column types."""
+    if _holds_table(spark, path):
+        return spark.read.parquet(path)
+    return read_csv(spark, path, types, csv)
 
 
-def read_reviews(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
-    """Reviews from a table or from UTF-8 CSV, with whatever further columns they have."""
-    return require_columns(read_table_or_csv(spark, path, _REVIEW_TYPES), required, path)
+def read_reviews(
+    spark: SparkSession, path: str, required: Sequence[str], csv: CsvSettings = CsvSettings()
+) -> DataFrame:
+    """Reviews from a table or from CSV, with whatever further columns they have."""
+    return require_columns(read_table_or_csv(spark, path, _REVIEW_TYPES, csv), required, path)
 
 
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog(spark: SparkSession, path: str, csv: CsvSettings = CsvSettings()) -> DataFrame:
     """A release catalog from a table or from CSV in any supported encoding, all columns kept.
 
     Its columns may carry the Korean headings of deliveries or the names of the standard table.
     """
+    catalog, rejects = read_catalog_and_rejects(spark, path, csv)
+    if rejects is not None and (skipped := rejects.count()):
+        _LOG.warning("%s: skipped %d records or files; ingest-catalogs lists them", path, skipped)
+    return catalog
+
+
+def read_catalog_and_rejects(
+    spark: SparkSession, path: str, csv: CsvSettings
+) -> tuple[DataFrame, DataFrame | None]:
+    """``read_catalog``, and the records and files that it leaves out; None for a table."""
     if _holds_table(spark, path):
-        catalog = spark.read.parquet(path).withColumnsRenamed(CATALOG_HEADINGS)
+        catalog, rejects = spark.read.parquet(path).withColumnsRenamed(CATALOG_HEADINGS), None
     else:
-        catalog = _catalog_from_csv(read_files(spark, path), path)
-    return require_columns(catalog, ["movie_title", "release_date"], path)
+        files = read_files(spark, path)
+        titles = [text for text, name in CATALOG_HEADINGS.items() if name == "movie_title"]
+        found = _headings(decode_detected(files, csv), path, one_of=["movie_title", *titles])
+        columns = {text: CATALOG_HEADINGS.get(text, text) for text in found}
+        records = materialize(catalog_records(files, columns, csv))
+        catalog = accepted(records).select(*map(named, dict.fromkeys(columns.values())))
+        rejects = rejected(records)
+    return require_columns(catalog, ["movie_title", "release_date"], path), rejects
 
 
 def read_deliveries(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -71,21 +101,19 @@ def _holds_table(spark: SparkSession, path: str) -> bool:
     return path.endswith(".parquet") or (first_data_file(spark, path) or "").endswith(".parquet")
 
 
-def _catalog_from_csv(files: DataFrame, path: str) -> DataFrame:
-    columns = {text: CATALOG_HEADINGS.get(text, text) for text in _catalog_headings(files, path)}
-    records = materialize(catalog_records(files, columns))
-    if skipped := rejected(records).count():
-        _LOG.warning("%s: skipped %d records or files; ingest-catalogs lists them", path, skipped)
-    return accepted(records).select(*map(named, dict.fromkeys(columns.values())))
+def _decoded_csv(decoded: DataFrame, path: str, csv: CsvSettings) -> DataFrame:
+    names = _headings(decoded, path)
+    records = materialize(split_records(decoded, {name: name for name in names}, names, csv))
+    if bad := rejected(records).where(F.col("reason") != "no_records").first():
+        raise SchemaError(f"{bad.file_name} in {path} can't be read: {bad.reason}")
+    return accepted(records).select(*map(named, names))
 
 
-def _catalog_headings(files: DataFrame, path: str) -> list[str]:
-    """The headings, from left to right, of the files that have a title column."""
-    titles = [text for text, name in CATALOG_HEADINGS.items() if name == "movie_title"]
+def _headings(decoded: DataFrame, path: str, one_of: Sequence[str] = ()) -> list[str]:
+    """The headings, from left to right, of the files that have ``one_of`` these, if any is given."""
+    headers = decoded.select(headings(F.col("text")).alias("header"))
     found = (
-        decode_detected(files)
-        .select(headings(F.col("text")).alias("header"))
-        .where(F.arrays_overlap("header", F.lit([*titles, "movie_title"])))
+        (headers.where(F.arrays_overlap("header", F.lit(list(one_of)))) if one_of else headers)
         .select(F.posexplode("header").alias("place", "heading"))
         .groupBy("heading")
         .agg(F.min("place").alias("place"))
@@ -93,7 +121,8 @@ def _catalog_headings(files: DataFrame, path: str) -> list[str]:
         .take(_MAX_HEADINGS + 1)
     )
     if not found:
-        raise SchemaError(f"{path} has no readable file with the column movie_title or {titles[0]}")
+        wanted = f"the column {' or '.join(one_of)}" if one_of else "a header"
+        raise SchemaError(f"{path} has no readable file with {wanted}")
     if len(found) > _MAX_HEADINGS:
         raise SchemaError(f"{path} has more than {_MAX_HEADINGS} different column names")
     return [row["heading"] for row in found if row["heading"]]

@@ -1,21 +1,22 @@
 """A stored record of which row counts for each key, kept as additions and withdrawals."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reeltide.sources.store import UpsertTable
+from reeltide.sources.filesystem import list_names
+from reeltide.sources.store import Load, LoadLog, UpsertTable
+
+_RANGE = "key_range"
+_MOST_RANGES = 256
 
 
 def signed_table(spark: SparkSession, path: str) -> UpsertTable:
     """A table in which a row with ``sign`` -1 cancels the same row with ``sign`` 1."""
-
-    def cancel_out(rows: DataFrame) -> DataFrame:
-        balances = rows.groupBy(*rows.drop("sign").columns).agg(F.sum("sign").alias("sign"))
-        return balances.where(F.col("sign") != 0)
-
-    return UpsertTable(spark, path, cancel_out)
+    return UpsertTable(spark, path, _cancel_out)
 
 
 class Ledger:
@@ -23,32 +24,81 @@ class Ledger:
 
     A load is stored as the changes that it causes: ``sign`` 1 for a row that now counts and -1 for
     the row it displaces. Sums over the counted rows are then kept current from the changes alone.
+
+    The integer keys are laid out in ranges of ``range_width``, which wrap around so that scattered
+    keys make only so many folders. A load reads only the ranges that it touches, and compacts only
+    those of them that have come to lie in more than ``most_parts`` folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order: str, latest: bool) -> None:
-        self._table = signed_table(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        order: str,
+        latest: bool,
+        range_width: int = 2**24,
+        most_parts: int = 32,
+    ) -> None:
+        self._spark = spark
+        self._log = LoadLog(spark, f"{path}/loads")
+        self._compactions = LoadLog(spark, f"{path}/compactions")
         self._key = key
         self._order = order
         self._latest = latest
+        self._range = F.expr(f"pmod({key} div {range_width}, {_MOST_RANGES})")
+        self._most_parts = most_parts
+        self._listings: dict[Load, list[str]] = {}
+        self._schema: StructType | None = None
 
     def record(self, load_id: str, rows: DataFrame) -> None:
         """Store the changes that the rows cause. Rows that were seen before cause none."""
-        self._table.add_merged(load_id, self._changes(rows))
+        self._schema = rows.withColumn("sign", F.lit(1).cast("bigint")).schema
+        parts = self._live_parts()
+        ranges = rows.select(self._range).distinct().collect() if parts else []
+        touched = [parts[f"{_RANGE}={number}"] for (number,) in ranges]
+        if crowded := [folders for folders in touched if len(folders) > self._most_parts]:
+            counted = _cancel_out(self._read(crowded)).withColumn(_RANGE, self._range)
+            self._compactions.append(str(len(self._log.loads())), counted, [_RANGE])
+        changes = self._changes(rows, self._read(touched) if any(touched) else None)
+        self._log.append(load_id, changes.withColumn(_RANGE, self._range), [_RANGE])
 
     def post(self, table: UpsertTable, summarise: Callable[[DataFrame], DataFrame]) -> None:
-        """Add each load's summarised changes, one row per key, to a table that lacks that load.
+        """After ``record``, add each load's summarised changes to a table that lacks that load.
 
         A run that stopped between recording and posting is thereby completed by the next one.
         """
         posted = {load.id for load in table.log.loads()}
-        for load in self._table.log.loads():
+        for load in self._log.loads():
             if load.id not in posted:
-                table.add_merged(load.id, summarise(self._table.log.read([load])))
-
-    def _changes(self, rows: DataFrame) -> DataFrame:
+                table.add_merged(load.id, summarise(self._read([[load.folder]]).drop(_RANGE)))
+
+    def _live_parts(self) -> dict[str, list[str]]:
+        """Per range, the folders of its last compaction and of the loads since."""
+        compactions = {int(load.id): load for load in self._compactions.loads()}
+        parts = defaultdict(list)
+        for number, load in enumerate(self._log.loads()):
+            if done := compactions.get(number):
+                parts |= {name: [f"{done.folder}/{name}"] for name in self._ranges_of(done)}
+            for name in self._ranges_of(load):
+                parts[name].append(f"{load.folder}/{name}")
+        return parts
+
+    def _ranges_of(self, load: Load) -> list[str]:
+        if load not in self._listings:
+            self._listings[load] = list_names(self._spark, load.folder)
+        if any(name.startswith("part-") for name in self._listings[load]):
+            raise ValueError(f"{load.folder} isn't laid out by key range; load into a new store")
+        return [name for name in self._listings[load] if name.startswith(_RANGE)]
+
+    def _read(self, parts: Iterable[list[str]]) -> DataFrame:
+        folders = [folder for some in parts for folder in some]
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _changes(self, rows: DataFrame, stored: DataFrame | None) -> DataFrame:
         contenders = rows.withColumn("_is_new", F.lit(True))
-        if self._table.log.loads():
-            added = self._table.read_unmerged().where(F.col("sign") == 1).drop("sign")
+        if stored is not None:
+            added = stored.where(F.col("sign") == 1).drop("sign")
             touched = added.join(rows.select(self._key).distinct(), self._key, "left_semi")
             contenders = contenders.unionByName(touched.withColumn("_is_new", F.lit(False)))
 
@@ -66,3 +116,8 @@ class Ledger:
             .where(held.isNull() | wins)
             .select(F.inline(F.array_compact(F.array(new, held))))
         )
+
+
+def _cancel_out(rows: DataFrame) -> DataFrame:
+    balances = rows.groupBy(*rows.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+    return balances.where(F.col("sign") != 0)

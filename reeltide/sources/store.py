@@ -40,13 +40,13 @@ class LoadLog:
         parts = (marker.split("_", 2) for marker in self._markers)
         return [Load(unquote(load_id), f"{self._path}/{folder}") for _, folder, load_id in parts]
 
-    def append(self, load_id: str, rows: DataFrame) -> None:
+    def append(self, load_id: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store the rows as one load, unless a load of that id is stored already."""
         applied = [load.id for load in self.loads()]
         if load_id in applied:
             return
         folder = uuid4().hex
-        rows.write.parquet(f"{self._path}/{folder}")
+        rows.write.partitionBy(list(partition_by)).parquet(f"{self._path}/{folder}")
         marker = f"{len(applied):010d}_{folder}_{quote(load_id, safe='')}"
         create_marker(self._spark, f"{self._path}/applied/{marker}")
         self._markers.append(marker)
@@ -98,7 +98,7 @@ class UpsertTable:
         return rows if len(parts) == 1 else self._merge(rows)
 
     def read_unmerged(self) -> DataFrame:
-        """Rows whose merge gives the current ones, for a reader that needs only a few keys."""
+        """Rows whose merge gives the current ones, for a reader that needs only their keys."""
         return self.log.read(self._live_parts())
 
     def snapshot(self) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltide.crawl import batches, collection, site
 from reeltide.crawl.snapshots import (
+    FetchIndex,
     failed_fetches,
     film_pages,
     newest_per_url,
@@ -39,7 +40,8 @@ def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog title with its current search pages; null where it has none."""
     title = F.col("search_query").alias("movie_title")
-    pages = _current_pages(spark, data_dir).select(title, "url", "snapshot_id")
+    current = newest_per_url(usable(_snapshots(spark, data_dir)).drop("html"))
+    pages = current.select(title, "url", "snapshot_id")
     titles = _titles(spark, data_dir)
     unsearched = titles.join(pages.select("movie_title").distinct(), "movie_title", "left_anti")
     searched = lookup_join(pages, titles, ["movie_title"])
@@ -91,8 +93,9 @@ def korean_film_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_page_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews on the current page of every film, whatever its country."""
-    pages = film_pages(_current_pages(spark, data_dir)).select("url", "html")
-    return site.review_items(site.read_films(pages)).select("url", "position", *SCRAPED_FIELDS)
+    index = FetchIndex(_snapshots(spark, data_dir))
+    films = index.read_films(index.current.select("snapshot_id", "url"), site.read_films)
+    return site.review_items(films).select("url", "position", *SCRAPED_FIELDS)
 
 
 def all_batch_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +123,6 @@ def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_snapshots")
 
 
-def _current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return newest_per_url(usable(_snapshots(spark, data_dir)))
-
-
 def _search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_pages(usable(_snapshots(spark, data_dir))).select("snapshot_id", "html")
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from reeltide.films.catalog import with_release_dates
 from reeltide.films.features import in_title_order, period_sums, release_features, title_features
+from reeltide.functions.tallies import mean_rating, positive_ratio, tally
 from reeltide.functions.times import ONE_WEEK, TWO_WEEKS, before_release, cutoff, through_day
 from reeltide.operators.joins import lookup_join
-from reeltide.reviews.typed import read_reviews_and_catalog, read_typed_reviews
+from reeltide.reviews.typed import read_reviews_and_catalog, read_typed_reviews, titled
 from reeltide.sources.inputs import read_csv
 from reeltide.sources.outputs import write_csv
 from reeltide.sources.scratch import scratch_folder
@@ -69,7 +70,7 @@ def reviews_through_day(spark: SparkSession, data_dir: str, days: int = ONE_WEEK
 
 def rating_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's mean rating over all its reviews."""
-    return _feature(spark, data_dir, "rating_total")
+    return _total(spark, data_dir, mean_rating().alias("rating_total"))
 
 
 def rating_before_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def rating_two_week_after_release(spark: SparkSession, data_dir: str) -> DataFra
 
 def positive_ratio_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's net sentiment over all its reviews."""
-    return _feature(spark, data_dir, "positive_ratio_total")
+    return _total(spark, data_dir, positive_ratio().alias("positive_ratio_total"))
 
 
 def positive_ratio_before_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +130,11 @@ def _pairs_where(spark: SparkSession, data_dir: str, in_period: Column) -> DataF
     return pairs.select("line_id", "entry_id", "movie_title", "review_time", "release_date")
 
 
+def _total(spark: SparkSession, data_dir: str, mean: Column) -> DataFrame:
+    tallies = titled(read_typed_reviews(spark, data_dir)).groupBy("movie_title").agg(*tally())
+    return tallies.select("movie_title", mean)
+
+
 def _feature(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     sums = period_sums(*read_reviews_and_catalog(spark, data_dir))
     return title_features(sums).select("movie_title", name)

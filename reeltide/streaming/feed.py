@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltide.schemas import TABLES, ddl
-from reeltide.session import settings
 from reeltide.sources.scratch import short_lived_scratch
 
 
@@ -27,13 +26,7 @@ class Feed:
         reader = spark.readStream.schema(ddl(TABLES[table]))
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
-    def run(
-        self,
-        stream: DataFrame,
-        store: str,
-        handle: Callable[[str, DataFrame], None],
-        small_state: bool = False,
-    ) -> None:
+    def run(self, stream: DataFrame, store: str, handle: Callable[[str, DataFrame], None]) -> None:
         """Call ``handle`` with a load id and the rows of each batch.
 
         After a stop, Spark repeats the unfinished batch under the same id, and tables that already
@@ -45,16 +38,13 @@ class Feed:
                 handle(f"batch-{number}", rows)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = (
+        query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(handle_batch)
             .option("checkpointLocation", f"{store}/checkpoint")
             .trigger(**trigger)
+            .start()
         )
-        # A stream keeps the settings it starts with, and opens a state store per shuffle partition.
-        overrides = {"spark.sql.shuffle.partitions": "1"} if small_state else {}
-        with settings(stream.sparkSession, overrides):
-            query = writer.start()
         try:
             query.awaitTermination()
         finally:

@@ -78,7 +78,7 @@ def fetch_health_stream(
         # id. Storing it twice is harmless: counts only grow, and the greatest wins.
         windows.add_merged(uuid4().hex, changed)
 
-    feed.run(health, store, upsert_windows, small_state=True)
+    feed.run(health, store, upsert_windows)
     return windows.read()
 
 

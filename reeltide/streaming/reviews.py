@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from reeltide.films.features import merge_period_sums, period_sums, title_features
 from reeltide.films.waves import short_waves, unite_waves
-from reeltide.functions.tallies import add_up, figures, mean_rating, tally
+from reeltide.functions.tallies import add_up, figures, mean_rating, pool_ratings, tally
 from reeltide.language.lexicon import Lexicon
 from reeltide.language.scoring import TEXT, label
 from reeltide.markers import EXPORT_CRAWL_TIME
 from reeltide.reviews.typed import SIGHTING, titled, type_reviews
+from reeltide.sources.deliveries import CsvSettings
 from reeltide.sources.inputs import read_catalog
 from reeltide.sources.ledger import Ledger, signed_table
 from reeltide.sources.store import UpsertTable
@@ -42,9 +43,10 @@ def feature_stream(
     catalog: str,
     store: str,
     crawl_time: str = EXPORT_CRAWL_TIME,
+    csv: CsvSettings = CsvSettings(),
 ) -> DataFrame:
     """Keep the release features of every reviewed title current as labelled reviews arrive."""
-    releases = read_catalog(spark, catalog)
+    releases = read_catalog(spark, catalog, csv)
     sums = UpsertTable(spark, f"{store}/features", merge_period_sums)
 
     def upsert_titles(load_id: str, batch: DataFrame) -> None:
@@ -66,14 +68,15 @@ def daily_sentiment_stream(
     known_words = Lexicon.read(spark, lexicon)
     first_sightings = Ledger(spark, f"{store}/reviews", "review_id", "crawled_at", latest=False)
     day = ["movie_title", "review_date"]
-    daily = UpsertTable(spark, f"{store}/daily", lambda rows: rows.groupBy(*day).agg(*add_up()))
+    key = [*day, "rating"]
+    daily = UpsertTable(spark, f"{store}/daily", lambda rows: rows.groupBy(*key).agg(*add_up()))
     late = late_reviews(spark, store)
     is_late = F.col("crawled_at") > F.col("review_time") + F.lit(timedelta(late_after_days))
 
     def daily_changes(changes: DataFrame) -> DataFrame:
         in_time = titled(changes).where(~is_late)
         dated = in_time.withColumn("review_date", F.col("review_time").cast("date"))
-        return dated.groupBy(*day).agg(*tally(signed=True))
+        return dated.groupBy(*key).agg(*tally(signed=True))
 
     def update(load_id: str, batch: DataFrame) -> None:
         typed = type_reviews(label(batch, known_words), F.col("crawled_at"))
@@ -82,8 +85,9 @@ def daily_sentiment_stream(
         first_sightings.post(late, lambda changes: titled(changes).where(is_late))
 
     feed.run(feed.read(spark, "raw_reviews"), store, update)
-    reviewed = daily.read().where(F.col("reviews") > 0).withColumn("mean_rating", mean_rating())
-    return reviewed.select(*day, "reviews", "positive", "negative", "mean_rating")
+    reviewed = pool_ratings(daily.read(), day).where(F.col("reviews") > 0)
+    counts = "reviews", "positive", "negative"
+    return reviewed.select(*day, *counts, mean_rating().alias("mean_rating"))
 
 
 def late_reviews(spark: SparkSession, store: str) -> UpsertTable:

@@ -61,9 +61,9 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def run_plain_sql(name: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
-    """The result of a plain statement on a data folder, some of whose tables may be replaced."""
+    """The result of a plain statement on a data folder, some of whose tables may be given."""
     with duckdb.connect(config={"threads": 2}) as database:
-        for table in TABLES:
+        for table in {*TABLES, *replaced}:
             if table not in replaced:
                 replaced[table] = pq.read_table(table_path(data_dir, table))
             database.register(table, replaced[table])

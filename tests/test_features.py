@@ -53,3 +53,10 @@ def test_reviews_are_scanned_once_without_their_text(spark, built_dir):
     assert len(scans) == 1
     assert "review_contents" not in plan
     assert "Python" not in plan
+
+
+def test_a_catalog_column_named_reviews_passes_through(spark):
+    catalog = frame(spark, "movie_title string, release_date string, reviews int", [("가", None, 7)])
+    labelled = frame(spark, "labelled_reviews", [(1, "가", None, "9", None, None)])
+    features = release_features(type_reviews(labelled), catalog)
+    assert as_tuples(features.select("reviews", "rating_total")) == [(7, 9.0)]

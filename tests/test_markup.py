@@ -33,6 +33,15 @@ def test_a_page_cut_off_inside_markup_keeps_the_text_before():
         assert [page.text(n) for n in page.find(Element("p"))] == ["kept"]
 
 
+def test_no_cut_invents_an_item():
+    tags = ['<li id="c1" title="a > b">', "<LI id=c2>", "<li id='c3'/>"]
+    html = "가</li>".join(tags)
+    for cut in range(len(html) + 1):
+        page = Page(html[:cut])
+        found = [page.value(n, "id") for n in page.find(Element("li"))]
+        assert found == [f"c{n}" for n, tag in enumerate(tags, 1) if tag in html[:cut]]
+
+
 def test_nesting_depth_is_no_limit():
     page = Page("<div>" * 50_000 + "<p>deep" + "</b>" * 50_000)
     assert [page.text(n) for n in page.find(Element("p", inside=Element("div")))] == ["deep"]

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -154,6 +155,38 @@ def test_a_model_beats_its_baseline_and_can_be_applied_later(spark, planted_dir,
     assert_same_rows(learning.predict(spark, **arguments, output=f"{tmp_path}/out").rows, rows)
 
 
+@pytest.mark.parametrize(
+    ("target", "bound"), [("sentiment", 0.12), ("rating", 0.95), ("audience", 0.7), ("later-rating", 0.95)]
+)
+def test_a_model_beats_its_baseline_on_ordinary_tables(spark, sample_dir, tmp_path, target, bound):
+    _, report = learning.train(spark, target=target, data_dir=sample_dir, model=f"{tmp_path}/model")
+    assert {"iterations", "converged"} <= report.keys()
+    if target == "sentiment":
+        assert report["test_accuracy"] >= report["baseline_accuracy"] + bound
+    else:
+        assert report["test_rmse"] <= bound * report["baseline_rmse"]
+
+
+def test_the_backtest_equals_one_ridge_fit_per_month(spark, planted_dir):
+    films = run_plain_sql("release_features", planted_dir).to_pandas()
+    films = films.dropna(subset=["release_date", "screens", "audience_3weeks"])
+    y, months = np.log1p(films.audience_3weeks), films.release_date.map(lambda d: d.replace(day=1))
+    expected = []
+    for horizon in ("no_reviews", "before_release", "one_week", "two_week"):
+        known = films.filter(like=horizon)
+        x = np.column_stack([np.ones(len(y)), np.log1p(films.screens), known.fillna(0), known.isna()])
+        for month in set(months):
+            train, test = films.release_date <= month - timedelta(days=21), months == month
+            if train.sum() >= 10:
+                ridge = np.diag([0] + [1] * (x.shape[1] - 1))
+                weights = np.linalg.solve(x[train].T @ x[train] + ridge, x[train].T @ y[train])
+                errors = [y[test] - guess for guess in (x[test] @ weights, y[train].mean())]
+                roots = [math.sqrt(np.mean(error**2)) for error in errors]
+                expected.append((horizon, month, train.sum(), test.sum(), *roots))
+    assert len(expected) > 40
+    assert_same_rows(queries.backtest_audience_horizons(spark, planted_dir), expected)
+
+
 def test_review_models_learn_nothing_from_test_rows(spark, tmp_path):
     verdicts = [("good", "10", "2023-07-01", "긍정적"), ("bad", "0", None, "부정적")] * 10
     rows = [(n, "가", *verdict) for n, verdict in enumerate([*verdicts, (None,) * 4])]
@@ -231,6 +264,28 @@ def test_topics_recover_the_planted_genres(spark, planted_dir):
     assert np.mean(own_theme) > 0.9
 
 
+def test_a_theme_of_rare_words_is_found_among_over_a_thousand(spark, tmp_path):
+    random, endings = Random(7), ["".join(pair) for pair in product("abcdefghijklmnopqrstuvwx", repeat=2)]
+    themes = {"a": (endings, 30, 400), "b": (endings, 30, 400), "r": (endings[:150], 6, 100)}
+    catalog, rows = [], []
+    for theme, (pool, films, used) in themes.items():
+        for film in range(films):
+            catalog.append((len(catalog), f"{theme}{film}", "20230301", *[None] * 4))
+            text = " ".join(theme + ending for ending in random.sample(pool, used))
+            rows += [(f"{theme}{film}", text, None, day, None) for day in ("2023-02-01", "2023-04-01")]
+    catalog.append((-1, "once", "20230301", *[None] * 4))
+    rows += [("once", "unique", None, "2023-02-01", None), ("once", "!", None, "2023-04-01", None)]
+    reviews = [(n, *row) for n, row in enumerate(rows)]
+    data_dir = write_tables(tmp_path, film_catalog=catalog, labelled_reviews=reviews)
+
+    mixes = queries.discover_review_topics(spark, data_dir).toPandas()
+    periods = mixes.groupby(["movie_title", "period"]).share
+    assert list(periods.sum()) == pytest.approx([1] * (2 * 66 + 1))
+    main = mixes.loc[periods.idxmax()]
+    named = main[main.movie_title.str.startswith("r")].top_words
+    assert all(word.startswith("r") for name in named for word in name.split())
+
+
 def test_particles_are_learned_and_let_the_lexicon_match(spark, tmp_path):
     stems, particles = "영화 배우 음악 감독 장면 이야기 마지막".split(), ["는", "가", "에서"]
     texts = [" ".join(stem + particle for particle in ["", *particles]) for stem in stems]

@@ -14,6 +14,7 @@ from reeltide.operators.frequent import frequent_values
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.picking import top_per_key
 from reeltide.operators.similarity import similar_pairs
+from reeltide.operators.thinning import split_by_keys
 from reeltide.session import settings
 from tests.support import as_tuples, assert_same_rows, frame, physical_plan
 
@@ -21,13 +22,14 @@ from tests.support import as_tuples, assert_same_rows, frame, physical_plan
 @pytest.fixture(scope="module")
 def skewed(spark):
     rows = [(key, n) for n, key in enumerate(["hot"] * 40 + [None] * 20 + list("abcd"))]
-    return frame(spark, "key string, n bigint", rows).repartition(8, "n")
+    return frame(spark, "key string, n bigint", rows).coalesce(1)
 
 
 @pytest.fixture(scope="module")
 def lookup(spark):
-    rows = [("hot", 1), ("hot", 2), ("a", 3), ("z", 4), (None, 5)]
-    return frame(spark, "key string, value int", rows)
+    rows = [("hot", 1), ("hot", 2), ("z", 4), *[(key, 3) for key in ["a", None] * 30]]
+    rows += [("b", n) for n in range(30)]
+    return frame(spark, "key string, value int", rows).coalesce(1)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -35,17 +37,32 @@ def test_a_salted_join_equals_a_plain_one(skewed, lookup, split_everything, how)
     assert_same_rows(lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_the_hot_key(spark, skewed, lookup, split_everything):
+def test_any_number_of_hot_keys_is_split(skewed, lookup, split_everything, monkeypatch):
+    monkeypatch.setattr("reeltide.operators.joins._MOST_BROADCAST_KEYS", 1)
+    joined = lookup_join(skewed, lookup, ["key"], "left")
+    assert "Broadcast" not in physical_plan(joined)
+    assert_same_rows(joined, skewed.join(lookup, "key", "left"))
+
+
+def test_a_key_that_is_hot_on_either_side_is_spread(spark, skewed, lookup, split_everything):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = lookup_join(skewed, lookup, ["key"])
         placed = as_tuples(joined.select("key", F.spark_partition_id()))
-    assert len({task for key, task in placed if key == "hot"}) > 1
+    for hot_key in ("hot", "b"):
+        assert len({task for key, task in placed if key == hot_key}) == 3
 
 
 def test_a_small_lookup_is_broadcast(skewed, lookup):
     plan = physical_plan(lookup_join(skewed, lookup, ["key"]))
     assert "BroadcastHashJoin" in plan
-    assert "_salt" not in plan
+    assert "_row_part" not in plan
+
+
+def test_thinning_keeps_every_match_and_few_other_rows(spark):
+    likely, others = split_by_keys(spark.range(50_000), spark.range(0, 50_000, 10), ["id"])
+    passed = {number for (number,) in as_tuples(likely)}
+    assert set(range(0, 50_000, 10)) <= passed
+    assert 50_000 - others.count() == len(passed) < 5_050
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed):

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reeltide.sources.store import LoadLog
 from reeltide.sources.tables import table_path
 from reeltide.streaming import pages, reviews
 from reeltide.streaming.feed import Feed
@@ -15,12 +16,12 @@ from tests.support import as_tuples, assert_same_rows, standard_table
 class FailingFeed(Feed):
     """Fails when a batch is fully stored but Spark doesn't know that yet."""
 
-    def run(self, stream, store, handle, **options):
+    def run(self, stream, store, handle):
         def handle_then_fail(load_id, rows):
             handle(load_id, rows)
             raise InterruptedError("made-up failure")
 
-        super().run(stream, store, handle_then_fail, **options)
+        super().run(stream, store, handle_then_fail)
 
 
 @pytest.fixture
@@ -37,8 +38,8 @@ def restarted(spark, tmp_path):
     return run
 
 
-def sighting(review_id, day, text="good"):
-    return review_id, "가", text, "8", "2023-03-01", datetime(2023, 3, day)
+def sighting(review_id, day, text="good", rating="8"):
+    return review_id, "가", text, rating, "2023-03-01", datetime(2023, 3, day)
 
 
 def review(line_id, shown):
@@ -69,6 +70,26 @@ def test_an_earlier_sighting_brings_a_late_review_back(spark, restarted, built_d
     assert as_tuples(late.select("review_id", "review_contents")) == [(2, "good")]
 
 
+def test_a_withdrawn_huge_rating_leaves_no_trace(restarted, built_dir):
+    first = [sighting(1, 3, rating="7"), sighting(2, 3, rating="9" * 20)]
+    second, lexicon = [sighting(2, 2, rating="9")], table_path(built_dir, "sentiment_lexicon")
+    daily = restarted(reviews.daily_sentiment_stream, "raw_reviews", first, second, lexicon=lexicon)
+    assert as_tuples(daily.select("reviews", "mean_rating")) == [(2, 8.0)]
+
+
+def test_page_reviews_and_failed_fetches_survive_a_restart(spark, restarted, tmp_path):
+    def fetch(day, text, status=200):
+        html = f"<dt>국가</dt><dd>한국</dd><li id=c1><p class=desc_txt>{text}"
+        return day, "url", None, status, html, datetime(2023, 3, day)
+
+    first, second = [fetch(2, "new"), fetch(3, "lost", 500)], [fetch(1, "old")]
+    stored = restarted(pages.page_review_stream, "page_snapshots", first, second)
+    span = datetime(2023, 3, 1), datetime(2023, 3, 2)
+    assert as_tuples(stored.select("review_contents", "first_seen", "last_seen")) == [("new", *span)]
+    failed = LoadLog(spark, f"{tmp_path}/store/failed_fetches").read()
+    assert as_tuples(failed.select("snapshot_id", "outcome")) == [(3, "http_error")]
+
+
 def test_a_late_review_unites_two_waves(restarted):
     first = [review(1, "2023-03-01 01:00"), review(2, "2023-03-01 13:00")]
     second = [review(3, "2023-03-01 07:00"), review(4, "2023-03-01 19:00:01")]

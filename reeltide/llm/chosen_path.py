@@ -21,6 +21,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from reeltide.llm.frames import text_slices
 from reeltide.llm.shingles import Shingles, component_labels
@@ -139,7 +141,8 @@ def _descend(members: DataFrame, search: ChosenPath) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, children = search.split(batch["bucket"].to_numpy(), _matrix(batch["samples"]))
-            yield batch.drop_columns("bucket").take(rows).append_column("bucket", pa.array(children))
+            going_on = batch.drop_columns("bucket").take(rows)
+            yield going_on.append_column("bucket", pa.array(children))
 
     small, dense = [], []
     while True:
@@ -178,8 +181,7 @@ def _densities(members: DataFrame, search: ChosenPath) -> DataFrame:
 
 def _finish_in_tasks(members: DataFrame, search: ChosenPath) -> DataFrame:
     """The clusters of buckets that fit a task, and rows without a digest for the depths reached."""
-    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.binary()]
-    row_type = pa.struct(zip((column.split()[0] for column in _CLUSTERS.split(",")), kinds))
+    row_type = to_arrow_type(StructType.fromDDL(_CLUSTERS))
 
     def clusters_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         digests, samples = batch["members"].flatten().flatten()

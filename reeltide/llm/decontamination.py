@@ -27,11 +27,11 @@ fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty s
 ninety hundred thousand million billion dozen""".split()
 
 # Units of length, mass, volume, time, speed, money and proportion.
-UNITS = """mm cm m km meter meters metre metres kilometer kilometers kilometre kilometres inch inches
-ft foot feet yard yards mile miles mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound
-pounds ton tons ml liter liters litre litres cup cups gallon gallons second seconds minute minutes
-hour hours day days week weeks month months year years mph kph cent cents dollar dollars euro euros
-yen percent degree degrees""".split()
+UNITS = """mm cm m km meter meters metre metres kilometer kilometers kilometre kilometres inch
+inches ft foot feet yard yards mile miles mg g kg gram grams kilogram kilograms oz ounce ounces lb
+lbs pound pounds ton tons ml liter liters litre litres cup cups gallon gallons second seconds minute
+minutes hour hours day days week weeks month months year years mph kph cent cents dollar dollars
+euro euros yen percent degree degrees""".split()
 
 # A number with its separators, capitalised words in a row, or any other word.
 _TOKEN = (
@@ -121,7 +121,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         found = F.lower(F.col("found")[slot["offset"]])
         return F.struct(slot["value"].alias("asked"), found.alias("found"))
 
-    matches = lookup_join(windows, index, ["window"]).select(
+    matches = lookup_join(materialize(windows), index, ["window"]).select(
         *ROW_KEY,
         "item_id",
         "reading",
@@ -149,8 +149,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The items' windows with the values of their slots. A short item is one window."""
-    # A copy in a single case has no names, so each item is also read in lower and in upper case.
-    readings = F.array_distinct(F.array(row_text(), F.lower(row_text()), F.lower(F.upper(row_text()))))
+    # A copy in a single case has no names, so each item is also read as such a copy would be.
+    text = row_text()
+    readings = F.array_distinct(F.array(text, F.lower(text), F.lower(F.upper(text))))
     items = packed(benchmark).select("row.item_id", F.explode(readings).alias("text")).distinct()
     templates = _templates(items.withColumn("reading", F.xxhash64("text")))
     widths = list(range(min(_LEAST_WINDOW, window), window + 1))

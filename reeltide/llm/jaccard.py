@@ -150,7 +150,7 @@ def _in_blocks(
 
 
 def _core_links(placed: DataFrame) -> DataFrame:
-    """Jaccard distance is a metric: texts within half the limit of a pivot all link to each other."""
+    """Jaccard distance is a metric, so texts within half the limit of a pivot are all linked."""
     cores = placed.dropna(subset="pivot").select("digest", "pivot", "copies")
     sizes = cores.groupBy("pivot").agg(F.sum("copies").alias("rows"))
     links = (F.col("rows") - F.col("copies")).alias("links")

@@ -42,7 +42,7 @@ _SOURCES = pa.schema(
 
 @dataclass
 class _Source:
-    """A source's constraint and the search for its dual, which lies between ``low`` and ``high``."""
+    """A source's constraint and the search for its dual, between ``low`` and ``high``."""
 
     name: str | None
     rows: int

@@ -8,6 +8,8 @@ further patterns reliable. The graph covers the whole corpus and is scored by jo
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +22,18 @@ from reeltide.sources.scratch import RollingTable, materialize
 
 DISCOVERED = "identifier"
 
+# The published forms of cloud access keys and code-hosting tokens, by their prefixes.
+_KEY_FORMS = {"AKIA": "[A-Z0-9]{16}", "ghp_": "[A-Za-z0-9]{36}"}
+_ISSUED_KEY = "|".join(prefix + rest for prefix, rest in _KEY_FORMS.items())
 # Letters and digits with single inner separators, and at least one digit.
-_CANDIDATE = (
-    r"(?<![\p{L}0-9._/-])(?=[A-Za-z._/-]*+[0-9])[A-Za-z0-9]++(?:[._/-][A-Za-z0-9]++)*+(?!\p{L})"
-)
+_CODE = r"(?=[A-Za-z._/-]*+[0-9])[A-Za-z0-9]++(?:[._/-][A-Za-z0-9]++)*+"
+_CANDIDATE = rf"(?<![\p{{L}}0-9._/-])(?:{_ISSUED_KEY}|{_CODE})(?![\p{{L}}0-9])"
 # Decimals, versions, dates and ranges of years, which identify nobody.
 _ORDINARY = r"^(?:v?\d++(?:\.\d++)++|\d{1,4}[/-]\d\d?[/-]\d{1,4}|\d{4}[/-]\d\d(?:\d\d)?)$"
 # Whatever is assigned to one of these names is a credential.
-_CREDENTIAL = r"(?i)(?:password|passwd|pwd|secret|token|(?:api|access)[ _-]?key)[\"']?\s*[=:][\s\"']*$"
+_CREDENTIAL = (
+    r"(?i)(?:password|passwd|pwd|secret|token|(?:api|access)[ _-]?key)[\"']?\s*[=:][\s\"']*$"
+)
 _LEAST_LENGTH = 6
 
 
@@ -110,12 +116,15 @@ def _mentions(rows: DataFrame) -> DataFrame:
     text = row_text()
     candidates = spans.mentions(text, DISCOVERED, _CANDIDATE, could_identify)
     entries = spans.with_reach(F.concat(spans.well_formed(text), candidates))
-    listed = rows.where(spans.has_digit(text) | text.contains("@")).select(*ROW_KEY, F.inline(entries))
+    signs = map(text.contains, ["@", *_KEY_FORMS])
+    promising = rows.where(reduce(or_, signs, spans.has_digit(text)))
+    listed = promising.select(*ROW_KEY, F.inline(entries))
     before = F.col("span.before")
+    is_credential = before.rlike(_CREDENTIAL) | F.col("span.value").rlike(f"^(?:{_ISSUED_KEY})$")
     return listed.where(F.col("span.end") > F.col("reach")).select(
         *ROW_KEY,
         "span.value",
-        ((F.col("span.kind") != DISCOVERED) | before.rlike(_CREDENTIAL)).alias("is_seed"),
+        ((F.col("span.kind") != DISCOVERED) | is_credential).alias("is_seed"),
         _patterns(before).alias("patterns"),
         spans.as_span(F.col("span")).alias("span"),
     )

@@ -50,7 +50,8 @@ class PrefixCounter:
         prefixes = sorted({text[:n] for text in ids for n in range(len(text) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
         # The trie of pieces: a node's number is the place of its parent and letter in this index.
-        self._trie = pd.Index([nodes[p[:-1]] << _LETTER_BITS | ord(p[-1]) if p else -1 for p in nodes])
+        edges = [nodes[prefix[:-1]] << _LETTER_BITS | ord(prefix[-1]) for prefix in prefixes[1:]]
+        self._trie = pd.Index([-1, *edges])
         self._node_pieces = np.array([ids.get(prefix, -1) for prefix in nodes])
         self._pairs: dict[int, bool] = {}
         self._fence_tokens = len(library.encode(_FENCE))

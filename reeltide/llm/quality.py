@@ -112,7 +112,7 @@ RULES = (
 
 
 class Step(NamedTuple):
-    """A rule, its ``cost`` in nanoseconds per document, and the share it rejects of those it sees."""
+    """A rule, its ``cost`` in nanoseconds per document, and the share of its input it rejects."""
 
     rule: Expression
     cost: float

@@ -22,7 +22,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = materialize(mixing.with_word_counts(docs).drop("text"))
     mixed = mixing.mix_sources(sized, stages.source_weights(sized))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+    details = "source", "rate", "copies"
+    return mixed.select("doc_id", "size", "source_size", "target", taken, *details)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Spans of well-formed personal data in a text, and their redaction, in Spark's own expressions.
 
-A span has a ``kind``, a ``start`` and an exclusive ``end``, counted in code points. The patterns are
-possessive and start only where a run of their characters starts. That changes none of their matches
-but keeps them linear, and off the stack, on endless runs of letters or digits.
+A span has a ``kind``, a ``start`` and an exclusive ``end``, counted in code points. The patterns
+are possessive and start only where a run of their characters starts. That changes none of their
+matches but keeps them linear, and off the stack, on endless runs of letters or digits.
 """
 
 from collections.abc import Callable
@@ -87,7 +87,7 @@ def with_reach(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with a tag such as ``[EMAIL]`` for each span; overlapping spans share the first's."""
+    """The text with a tag such as ``[EMAIL]`` for each span; overlapping spans share one."""
 
     def rewrite(characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

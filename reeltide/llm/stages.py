@@ -64,7 +64,8 @@ def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     row = F.col("row").withField("text", F.col("redacted_text"))
     if "n_chars" in docs.columns:
         length = F.length("redacted_text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.size("spans") > 0, length).otherwise(F.col("row.n_chars")))
+        updated = F.when(F.size("spans") > 0, length).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", updated)
     return unpacked(found.select(row.alias("row")))
 
 

@@ -100,7 +100,7 @@ def _word_term(word: str) -> Term:
 
 
 def _vocabulary(examples: DataFrame) -> DataFrame:
-    """Per ``word``, between how many different neighbours it starts in ``toxic`` and ``clean`` texts.
+    """Per ``word``, the different neighbours of its first use in ``toxic`` and ``clean`` texts.
 
     Counting neighbours instead of documents keeps near copies of one toxic text from turning all
     its rare words into terms.
@@ -139,7 +139,9 @@ def _telling_terms(vocabulary: DataFrame, usual_share: float, words: int) -> lis
     ]
     entries = vocabulary.select(toxic, clean, F.inline(F.array_compact(F.array(whole, *stems))))
     tallies = entries.groupBy("word", "stem").agg(
-        F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), F.count_if(toxic > 0).alias("forms")
+        F.sum(toxic).alias("toxic"),
+        F.sum(clean).alias("clean"),
+        F.count_if(toxic > 0).alias("forms"),
     )
     share = toxic / (toxic + clean)
     clean_part = F.when(clean > 0, clean * F.log((1 - share) / (1 - usual_share))).otherwise(0)
@@ -162,7 +164,8 @@ def _weighted(terms: list[Term], vocabulary: DataFrame, usual_share: float) -> L
             spelling = Spelling.of(batch["word"].to_pylist())
             words, numbers, edits = automaton.match(*spelling[:3])
             found = batch.take(spelling.owners(spelling.starts[words]))
-            yield pa.record_batch([*found.columns, numbers, edits], [*found.schema.names, "term", "edits"])
+            names = [*found.schema.names, "term", "edits"]
+            yield pa.record_batch([*found.columns, numbers, edits], names)
 
     def weight(toxic: int, clean: int, edits: int) -> float:
         lean = (toxic - usual_share * (toxic + clean)) / (1 - usual_share)

@@ -112,6 +112,6 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 def _grams(part: str) -> Column:
     """The n-grams of a part of the URL, tagged with its name. Digits and separators look alike."""
-    plain = F.translate(F.lower(F.concat(F.lit("."), part, F.lit("."))), "-_/123456789", "...000000000")
+    plain = F.translate(F.format_string(".%s.", F.lower(part)), "-_/123456789", "...000000000")
     grams = [F.regexp_extract_all(plain, F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in _GRAM_LENGTHS]
     return F.transform(F.concat(*grams), lambda gram: F.concat(F.lit(f"{part}:"), gram))

@@ -3,8 +3,8 @@
 The same pages always give the same files, byte for byte, however the input is partitioned. Shards
 are ranges of ``page_id`` whose borders come from a hashed sample, records are sorted within them,
 and ids, digests and headers are made from the content. A file gets its name only once it is whole,
-so a retried or speculative task replaces it by an equal one. The manifest is written last and
-commits the archive: readers see only the files that it lists.
+so a retried or speculative task replaces it by an equal one. The manifest is written last, and a
+note that names it commits the archive: readers see only the files that it lists.
 
 Executors reach the folder through ``pyarrow.fs``, so it may be a shared mount, HDFS, S3 or GCS.
 """
@@ -30,9 +30,10 @@ from reeltide.llm import warc_records as records
 from reeltide.llm.frames import packed, row_text
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.thinning import split_by_keys
-from reeltide.sources.filesystem import full_path, list_names
+from reeltide.sources.filesystem import full_path, read_note, write_note
 from reeltide.sources.scratch import materialize
 
+_COMMIT_NOTE = "COMMITTED"
 _MANIFEST = "file string, shard int, records bigint, bytes bigint, sha256 string"
 _PAGES = (
     "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, "
@@ -69,7 +70,7 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
     ignored. An empty table gives an empty manifest. A committed archive is never written again.
     """
     spark = pages.sparkSession
-    if _is_committed(spark, folder):
+    if read_note(spark, f"{folder}/{_COMMIT_NOTE}"):
         raise FileExistsError(f"{folder} already holds an archive")
     uri, manifest_schema = full_path(spark, folder), _arrow_schema(_MANIFEST)
     captures = _captures(pages)
@@ -89,15 +90,17 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
             files = _write_shard(uri, shard, _encoded(own, layout.date), layout)
             yield pa.RecordBatch.from_pylist(list(files), manifest_schema)
 
-    ordered.mapInArrow(write, _MANIFEST).write.mode("append").json(f"{folder}/manifest")
+    manifest = f"manifest-{uuid4().hex}"
+    ordered.mapInArrow(write, _MANIFEST).write.json(f"{folder}/{manifest}")
+    write_note(spark, f"{folder}/{_COMMIT_NOTE}", manifest)
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """A committed archive's files, each with its shard, records, bytes and SHA-256."""
-    if not _is_committed(spark, folder):
+    if not (manifest := read_note(spark, f"{folder}/{_COMMIT_NOTE}")):
         raise FileNotFoundError(f"{folder} holds no committed archive")
-    return spark.read.schema(_MANIFEST).json(f"{folder}/manifest").distinct()
+    return spark.read.schema(_MANIFEST).json(f"{folder}/{manifest}")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,10 +119,6 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, _PAGES)
 
 
-def _is_committed(spark: SparkSession, folder: str) -> bool:
-    return "_SUCCESS" in list_names(spark, f"{folder}/manifest")
-
-
 def _arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 

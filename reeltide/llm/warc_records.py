@@ -117,7 +117,7 @@ def _http_head(payload_bytes: int) -> bytes:
     return f"{head}Content-Length: {payload_bytes}".encode() + _BLANK_LINE
 
 
-def _record(kind: str, identity: tuple, date: str, own: Mapping[str, object], block: bytes) -> bytes:
+def _record(kind: str, identity: tuple, date: str, own: dict[str, object], block: bytes) -> bytes:
     headers = {
         "WARC-Type": kind,
         "WARC-Record-ID": _record_id(identity, date),
@@ -126,8 +126,8 @@ def _record(kind: str, identity: tuple, date: str, own: Mapping[str, object], bl
         "WARC-Block-Digest": _labelled(_sha1(block)),
         "Content-Length": len(block),
     }
-    lines = [_VERSION, *(f"{name}: {value}" for name, value in headers.items() if value is not None)]
-    record = "\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE
+    lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
+    record = "\r\n".join([_VERSION, *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
     return gzip.compress(record, compresslevel=6, mtime=0)
 
 

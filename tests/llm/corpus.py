@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import as_tuples, assert_same_rows, frame, physical_plan
 
 # Names that the operators use for results or along the way.
-CLASHING = """row id_hash text_hash digest words tokens spans score Kept count start value rate copies
-features prediction class_id n_words coverage prefix_tokens shard _code _salt a.b""".split()
+CLASHING = """row id_hash text_hash digest words tokens spans score Kept count start value rate
+copies features prediction class_id n_words coverage prefix_tokens shard _code _salt a.b""".split()
 
 
 def prose(seed: int, count: int) -> list[str]:

@@ -6,8 +6,9 @@ from reeltide.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import ODD_ROWS, assert_native, assert_results, corpus, text, with_odd_rows
 from tests.support import frame
 
-WALK = "{} walks {} to see {}, and then {} walks back with {} while {} counts the steps of {} aloud."
+WALK = "{} walks {} to see {}, and then {} walks back with {} while {} counts the steps of {} too."
 ASKED = WALK.format("Ann", "3 km", "Bob", "Ann", "Bob", "Ann", "Bob")
+VARIANT = WALK.format("Mei Li", "12.5 miles", "Raj", "Mei Li", "Raj", "Mei Li", "Raj")
 SHORT = "which river flows through Paris?"
 ITEMS = [(1, ASKED), (1, ASKED), (2, SHORT), (3, SHORT), (4, text(4, 40)), (None, text(5, 20))]
 UNUSABLE = [(6, None), (7, ""), (8, "yes or no"), (9, "1 2 3 4 5 6 7 8 9 10 11 12 13 14")]
@@ -16,7 +17,7 @@ CLEAN = False, [], 0.0, False
 CASES = {
     f"{text(10)} {ASKED} {text(11)}": (True, [1], 1.0, False),
     ASKED.upper().replace(" ", "!! "): (True, [1], 1.0, False),
-    WALK.format("Mei Li", "12.5 miles", "Raj", "Mei Li", "Raj", "Mei Li", "Raj"): (True, [1], 1.0, True),
+    VARIANT: (True, [1], 1.0, True),
     WALK.format("Mei", "twelve feet", "Raj", "Kim", "Lea", "Max", "Ida"): CLEAN,
     "so which river flows through Rome, he asked": (True, [2, 3], 1.0, True),
     f"{text(12, 20_000)} {text(4, 20)}": (True, [4], 0.5, False),

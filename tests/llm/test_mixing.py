@@ -62,4 +62,5 @@ def test_sizes_and_the_order_of_sources(spark):
 
 
 def test_an_empty_table(spark):
-    assert results(mix_sources(with_clashing_columns(frame(spark, COLUMNS, [])), {}), *RESULTS) == []
+    empty = with_clashing_columns(frame(spark, COLUMNS, []))
+    assert results(mix_sources(empty, {}), *RESULTS) == []

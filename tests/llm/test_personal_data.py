@@ -63,6 +63,7 @@ def test_trust_spreads_from_seeds_through_reliable_patterns_only(spark):
         **{f"model 10.0.0.{n}": "model [IP]" for n in range(3)},
         **{f"model XK-900{n}": f"model XK-900{n}" for n in range(9)},
         'password = "made-up-123"; alias 2023-11-25': 'password = "[IDENTIFIER]"; alias 2023-11-25',
+        f"with AKIA{'X' * 16}, not AKIAKIA": "with [IDENTIFIER], not AKIAKIA",
         "to root@10.0.0.1 or +1 555 0100 10.1.1.1.": "to [EMAIL] or [PHONE].",
     }
     rows = [*with_odd_rows(redacted), *[(None, "model 10.0.0.1")] * 50]

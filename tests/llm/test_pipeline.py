@@ -21,7 +21,7 @@ PRIVATE = 5, f"{text(5)} me@mail.example"
 
 def data_folder(spark, folder, rows):
     source = F.when(F.col("doc_id") < 20, "a").when(F.col("doc_id") < 9000, "b")
-    docs = corpus(spark, rows).select("*", source.alias("source"), F.length("text").alias("n_chars"))
+    docs = corpus(spark, rows).withColumns({"source": source, "n_chars": F.length("text")})
     tables = {
         "documents": docs,
         "labels": frame(spark, "doc_id bigint, toxic int", []),
@@ -50,7 +50,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     mixed = results(stages.mix(spark, docs, data_dir), "doc_id", "text", "copy", "source")
     small_sources = [row for row in expected[-1] if row[0] and row[0] < 9000]
-    assert {row[:3] for row in mixed if row[3]} == {(*r, n) for r in small_sources for n in (1, 2, 3)}
+    thrice = {(*row, copy) for row in small_sources for copy in (1, 2, 3)}
+    assert {row[:3] for row in mixed if row[3]} == thrice
     assert all(words(content) for _, content, *_ in mixed)
 
 

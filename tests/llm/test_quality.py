@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from reeltide.llm import quality
 from reeltide.llm.quality import Step, apply_cascade, greedy_order, plan_cascade
-from tests.llm.corpus import assert_native, assert_results, corpus, prose, text, with_odd_rows, words
+from tests.llm.corpus import (
+    assert_native,
+    assert_results,
+    corpus,
+    prose,
+    text,
+    with_odd_rows,
+    words,
+)
 from tests.support import physical_plan
 
 MEASURES = "n_words word_chars n_symbols n_dup_lines n_repeat_words"
@@ -50,7 +58,8 @@ def test_each_rule_rejects_its_own_junk_and_prose_stays(spark):
         " ".join(map(str, range(1000, 1030))): "lacks_letters",
     }
     found = apply_cascade(corpus(spark, enumerate(reasons)), IN_GIVEN_ORDER)
-    assert_results(found, "text kept rejected_by", [(t, not why, why) for t, why in reasons.items()])
+    expected = [(content, not reason, reason) for content, reason in reasons.items()]
+    assert_results(found, "text kept rejected_by", expected)
     assert_native(found)
 
 
@@ -79,7 +88,8 @@ def test_rules_go_by_new_rejections_per_cost():
 def test_the_sample_shows_cost_and_selectivity(spark):
     texts = [text(n, 5_000) for n in range(12)]
     rows = enumerate([*texts[:9], *map(str.upper, texts[9:])])
-    steps = plan_cascade(corpus(spark, rows), [quality.repeats_itself, quality.too_short, quality.shouts])
+    rules = [quality.repeats_itself, quality.too_short, quality.shouts]
+    steps = plan_cascade(corpus(spark, rows), rules)
     assert [(step.rule, step.rejection) for step in steps] == [
         (quality.shouts, 0.25),
         (quality.too_short, 0),

@@ -30,7 +30,8 @@ def brute_force(rows, width):
 )
 def test_equals_counting_every_window(spark, options):
     random = Random(1)
-    shared = [f"{text(n, n)} {text(size, size)} {text(-n, 3)}" for n, size in enumerate([34, 35] * 2)]
+    sizes = enumerate([34, 35] * 2)
+    shared = [f"{text(n, n)} {text(size, size)} {text(-n, 3)}" for n, size in sizes]
     rows = with_odd_rows(
         [
             *shared,

@@ -14,7 +14,8 @@ from reeltide.llm import tokens
 from reeltide.llm.prefix_counts import PrefixCounter
 from tests.llm.corpus import assert_results, corpus, with_odd_rows
 
-SCRAPS = [*"aeinst  \n\r\t\0▁é한😀🜁1", "     ", "inter", "nation", "al", "<s>", "<0x0A>", "====", ");"]
+SCRAPS = [*"aeinst  \n\r\t\0▁é한😀🜁1", "     ", "inter", "nation", "al"]
+SCRAPS += ["<s>", "<0x0A>", "====", ");"]
 TEXTS = st.lists(st.sampled_from(SCRAPS), max_size=60).map("".join) | st.text(max_size=20)
 
 

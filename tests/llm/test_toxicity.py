@@ -12,6 +12,7 @@ from tests.support import frame
 
 LABELS = "doc_id bigint, toxic int"
 WORDS = st.text("abcé", min_size=1, max_size=6)
+TERMS = st.builds(Term, WORDS, st.integers(0, 2), st.booleans())
 
 
 def distance(term, word):
@@ -23,7 +24,7 @@ def distance(term, word):
     return min(row) if term.is_stem else row[-1]
 
 
-@given(st.lists(st.builds(Term, WORDS, st.integers(0, 2), st.booleans()), max_size=4), st.lists(WORDS))
+@given(st.lists(TERMS, max_size=4), st.lists(WORDS))
 @settings(max_examples=150, deadline=None, database=None)
 def test_the_automaton_finds_each_words_nearest_term(terms, words):
     matches = zip(*Automaton(terms).match(*Spelling.of(words)[:3]), strict=True)

@@ -25,7 +25,7 @@ def pages(spark, urls):
 def test_the_longest_fitting_rule_decides(spark):
     long_path = "/" + "p" * 100_000
     expected = [
-        ("http://WWW.Example.org/en/12?a#b", "www.example.org", "/en/12", "example.org/en/1", BLOCK),
+        ("http://M.Example.org/en/12?a#b", "m.example.org", "/en/12", "example.org/en/1", BLOCK),
         ("http://example.org/EN/12", "example.org", "/EN/12", "org/", ALLOW),
         ("http://anexample.org/en/12", "anexample.org", "/en/12", "org/", ALLOW),
         ("http://example.org?next=ftp://b.org/", "example.org", "", None, ALLOW),

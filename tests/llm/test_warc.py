@@ -22,7 +22,8 @@ RESPONSES = [
     *[(1, None, None), (2, "", ""), (3, "http://a.test/", FORGED), (4, "u", text(4, 20_000))],
     *[(5, "u", SMALL), (5, "u", SMALL), (None, "u", SMALL), (6, "u", TWICE), (99, "b", SHARED)],
 ]
-REVISITS = [(7, "u", SHARED, 99), (None, None, SHARED, 99), (99, "a", SHARED, 99), (6, "u", TWICE, 6)]
+REVISITS = [(7, "u", SHARED, 99), (None, None, SHARED, 99), (99, "a", SHARED, 99)]
+REVISITS += [(6, "u", TWICE, 6)]
 
 
 def pages(spark, rows):
@@ -46,7 +47,9 @@ def test_pages_read_back(spark, archive):
         content = (html or "").encode()
         return len(content), hashlib.sha1(content).hexdigest()
 
-    expected = [(n, url, *payload(html), "response", None, html or "") for n, url, html in RESPONSES]
+    expected = [
+        (n, url, *payload(html), "response", None, html or "") for n, url, html in RESPONSES
+    ]
     expected += [(n, url, *payload(html), "revisit", to, None) for n, url, html, to in REVISITS]
     assert_same_rows(read_warc(spark, archive).drop("file"), expected)
 
@@ -75,7 +78,8 @@ def test_a_second_attempt_gives_the_same_bytes_and_damage_shows(spark, archive,
     with pytest.raises(FileExistsError):
         write_warc(pages(spark, []), str(tmp_path))
 
-    first.write_bytes(gzip.compress(gzip.decompress(first.read_bytes()).replace(b"200 OK", b"200 NO")))
+    damaged = gzip.decompress(first.read_bytes()).replace(b"200 OK", b"200 NO")
+    first.write_bytes(gzip.compress(damaged))
     with pytest.raises(PythonException, match="damaged record"):
         read_warc(spark, str(tmp_path)).collect()
 

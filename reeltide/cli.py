@@ -119,7 +119,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name == "csv":
         command.add_argument("--encodings", nargs="+", help="what to try after UTF-8, in order")
         tokens = parameter.default.missing_values
-        command.add_argument("--missing-values", nargs="*", default=tokens, help="fields read as null")
+        command.add_argument("--missing-values", nargs="*", default=tokens, help="read as null")
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
     else:

@@ -64,7 +64,11 @@ def strongest_tokens(reviews: DataFrame, lexicon: Lexicon, count: int = 3) -> Da
 
 
 def similar_films(
-    reviews: DataFrame, catalog: DataFrame, min_cosine: float = 0.2, min_words: int = 100
+    reviews: DataFrame,
+    catalog: DataFrame,
+    min_cosine: float = 0.2,
+    min_words: int = 100,
+    recall: float = 0.97,
 ) -> DataFrame:
     """Pairs of listed, sufficiently reviewed titles whose word scores point the same way."""
     uses = materialize(word_uses(reviews))
@@ -76,5 +80,5 @@ def similar_films(
         .select("movie_title")
     )
     scored = with_word_scores(lookup_join(uses, talked_about, ["movie_title"]))
-    pairs = similar_pairs(scored.select("movie_title", "word", "score"), min_cosine)
+    pairs = similar_pairs(scored.select("movie_title", "word", "score"), min_cosine, recall)
     return pairs.toDF("title_a", "title_b", "cosine")

@@ -114,7 +114,8 @@ def _weighted(uses: DataFrame, buckets: int) -> DataFrame:
 
 def _documents(weighted: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     count = F.ceil(F.log2(F.sum("weight") + 1) * _WEIGHT_LEVELS).cast("int")
-    filled = weighted.groupBy(*keys, "bucket").agg(F.array_repeat(F.min("term"), count).alias("terms"))
+    terms = F.array_repeat(F.min("term"), count).alias("terms")
+    filled = weighted.groupBy(*keys, "bucket").agg(terms)
     documents = filled.groupBy(*keys).agg(F.flatten(F.collect_list("terms")).alias("terms"))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets)
     return hashing.transform(documents).drop("terms")
@@ -131,5 +132,6 @@ def _names(model: LDAModel, weighted: DataFrame, top_words: int) -> list[str]:
         .select("word", "weight", F.posexplode("split").alias("topic_id", "part"))
     )
     order = [(F.col("weight") * F.col("part")).desc(), "word"]
-    best = top_per_key(scores, ["topic_id"], order, top_words)["topic_id", "place", "word"].collect()
-    return [" ".join(w for t, _, w in sorted(best) if t == topic) for topic in range(model.getK())]
+    best = top_per_key(scores, ["topic_id"], order, top_words)
+    ranked = sorted(best.select("topic_id", "place", "word").collect())
+    return [" ".join(w for t, _, w in ranked if t == topic) for topic in range(model.getK())]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reeltide.functions.text import distinct_words
 from reeltide.language.scoring import TEXT
 from reeltide.operators.sizing import rows_per_task, useful_tasks
+from reeltide.session import settings
 from reeltide.sources.scratch import materialize
 
 _MOST_FREQUENT_WORDS = 200_000
@@ -22,8 +23,9 @@ class WordMatrix:
     are broadcast to them, and only the entries of the rare words are shuffled to meet theirs.
     """
 
-    def __init__(self, entries: DataFrame) -> None:
+    def __init__(self, entries: DataFrame, partitions: int) -> None:
         self.entries = entries
+        self._partitions = partitions
         self._frequent = self._rare_entries = None
         most = min(rows_per_task(entries.sparkSession), _MOST_FREQUENT_WORDS)
         counts = entries.groupBy("word").count()
@@ -41,9 +43,9 @@ class WordMatrix:
         """
         values, rows, rare_sum = words.select("word", value), self.entries, F.lit(0.0)
         if self._frequent is not None:
-            rare = self._rare_entries.join(values, "word").groupBy("line_id")
-            rows = rows.join(rare.agg(F.sum(value).alias("rare_sum")), "line_id", "left")
-            rare_sum = F.zeroifnull("rare_sum")
+            rare = self._rare_entries.join(values, "word").repartition(self._partitions, "line_id")
+            rare_sums = rare.groupBy("line_id").agg(F.sum(value).alias("rare_sum"))
+            rows, rare_sum = rows.join(rare_sums, "line_id", "left"), F.zeroifnull("rare_sum")
             values = values.join(F.broadcast(self._frequent), "word", "left_semi")
         frequent_sum = F.zeroifnull(F.sum(value).over(Window.partitionBy("line_id")))
         valued = rows.join(F.broadcast(values), "word", "left")
@@ -54,18 +56,22 @@ class WordMatrix:
 @contextmanager
 def word_matrix(reviews: DataFrame) -> Iterator[WordMatrix]:
     """The reviews' matrix, cached. A lost executor's part is rebuilt from the reviews."""
-    partitions = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    available = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark never lines the other side of a join up with a single partition.
+    partitions = max(useful_tasks(reviews, available), 2)
     entries = (
-        reviews.repartition(useful_tasks(reviews, partitions), "line_id")
+        reviews.repartition(partitions, "line_id")
         .withColumn("words", distinct_words(F.col(TEXT)))
         .withColumn("length", F.size("words"))
         .withColumn("word", F.explode_outer("words"))
         .where(F.col("word").isNotNull())
         .drop(TEXT, "words")
         .sortWithinPartitions("line_id")
-        .persist()
     )
+    # A plan that is cached with adaptive execution forgets how its rows are partitioned.
+    with settings(reviews.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        entries.persist()
     try:
-        yield WordMatrix(entries)
+        yield WordMatrix(entries, partitions)
     finally:
         entries.unpersist()

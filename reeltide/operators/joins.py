@@ -1,13 +1,13 @@
 """Joining many rows to a lookup table that may itself be too large to broadcast."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, LongType
+from pyspark.sql.types import AtomicType, LongType, StructField, StructType
 
 from reeltide.functions.columns import named
-from reeltide.operators.sizing import fits_broadcast, fits_one_task, rows_per_task
+from reeltide.operators.sizing import fits_broadcast, fits_one_task, is_stored, rows_per_task
 from reeltide.sources.scratch import materialize
 
 _MOST_BROADCAST_KEYS = 100_000
@@ -27,7 +27,7 @@ def lookup_join(
     if not fits_broadcast(lookup):
         if fits_one_task(rows) and fits_one_task(lookup):
             return rows.join(lookup, keys, how)
-        lookup = materialize(lookup)
+        lookup = lookup if is_stored(lookup) else materialize(lookup)
         if not fits_broadcast(lookup):
             return _grid_join(rows, lookup, keys, how)
     return rows.join(F.broadcast(lookup), keys, how)
@@ -125,7 +125,19 @@ def _row_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
 
     Ids are preferred, so that unused texts needn't be read. The partition separates exact copies.
     """
-    others = [field for field in rows.schema if field.name not in keys]
-    ids = [f for f in others if isinstance(f.dataType, LongType) and f.name.endswith("_id")]
-    plain = [field for field in others if isinstance(field.dataType, AtomicType)]
-    return F.xxhash64(F.spark_partition_id(), *(named(field.name) for field in ids or plain))
+    plain = [
+        found
+        for field in rows.schema
+        if field.name not in keys
+        for found in _plain_fields(field, named(field.name))
+    ]
+    ids = [c for field, c in plain if field.dataType == LongType() and field.name.endswith("_id")]
+    return F.xxhash64(F.spark_partition_id(), *(ids or (column for _, column in plain)))
+
+
+def _plain_fields(field: StructField, column: Column) -> Iterator[tuple[StructField, Column]]:
+    if isinstance(field.dataType, StructType):
+        for inner in field.dataType:
+            yield from _plain_fields(inner, column[inner.name])
+    elif isinstance(field.dataType, AtomicType):
+        yield field, column

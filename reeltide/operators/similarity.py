@@ -1,14 +1,18 @@
-"""An exact cosine similarity join of sparse vectors that compares very few of the possible pairs.
+"""A cosine similarity join of sparse vectors that compares very few of the possible pairs.
 
 It uses the prefix bound of Anastasiu and Karypis, "L2AP", ICDE 2014. Order each unit vector from
 its rarest feature to its commonest, and call the length of the part from a feature onwards that
 feature's reach. What two vectors gain from a shared feature and all later ones is at most the
 product of their reaches. So they need to meet only on rare features, where that product is large.
+
+These exact meetings still grow faster than the items. Where some loss is allowed, items meet only
+on a feature that alone gives them a tenth of the threshold, as most similar pairs share one. A
+bounded sample of items is joined exactly to measure the loss, and if it is too great, all are.
 """
 
 from math import log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltide.operators.joins import lookup_join
@@ -17,19 +21,43 @@ from reeltide.sources.scratch import materialize
 
 # The share of the threshold that a pair may owe to features on which it doesn't meet.
 _UNSEEN_SHARE = 0.75
-_REACH_BANDS = 4
+_STRONG_SHARE = 0.1
+_BANDS = 4
 _BLOCK_SIZE = 1_000
 
 
-def similar_pairs(entries: DataFrame, threshold: float) -> DataFrame:
+def similar_pairs(
+    entries: DataFrame, threshold: float, recall: float = 1.0, probes: int = 500
+) -> DataFrame:
     """From ``(item, feature, weight)`` rows, every ``(first, second, cosine)`` at the threshold.
 
-    Weights must not be negative, and the threshold must lie above 0 and at most at 1.
+    Weights must not be negative, and the threshold must lie above 0 and at most at 1. Cosines are
+    exact. With a ``recall`` below 1, the pairs of ``probes`` sampled items must reach that recall.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     vectors = _unit_vectors(entries.toDF("item", "feature", "weight").where(F.col("weight") > 0))
-    candidates = materialize(_candidates(vectors, threshold))
+    if recall < 1:
+        sample = vectors.select("item").distinct().orderBy(F.xxhash64("item")).take(probes)
+        items = [item for (item,) in sample]
+        probed = _candidates(vectors, threshold, vectors.where(F.col("item").isin(items)))
+        strong = _meetings(vectors, None, "weight", _STRONG_SHARE * threshold)
+        strong = materialize(strong.drop("seen"))
+        found = materialize(_verified(vectors, strong.unionByName(probed).distinct(), threshold))
+        sampled = found.where(F.col("first").isin(items) | F.col("second").isin(items))
+        missed = sampled.join(strong.select(*_in_order()), ["first", "second"], "left_anti")
+        if missed.count() <= (1 - recall) * sampled.count():
+            return found
+    return _verified(vectors, _candidates(vectors, threshold), threshold)
+
+
+def _in_order() -> list[Column]:
+    ends = "shorter", "longer"
+    return [F.least(*ends).alias("first"), F.greatest(*ends).alias("second")]
+
+
+def _verified(vectors: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+    candidates = materialize(candidates)
     shorter, longer = (
         vectors.select(F.col("item").alias(side), "feature", F.col("weight").alias(f"in_{side}"))
         for side in ("shorter", "longer")
@@ -37,10 +65,7 @@ def similar_pairs(entries: DataFrame, threshold: float) -> DataFrame:
     wanted = lookup_join(shorter, candidates, ["shorter"])
     return (
         lookup_join(wanted, longer, ["longer", "feature"])
-        .groupBy(
-            F.least("shorter", "longer").alias("first"),
-            F.greatest("shorter", "longer").alias("second"),
-        )
+        .groupBy(*_in_order())
         .agg(F.least(F.sum(F.col("in_shorter") * F.col("in_longer")), F.lit(1.0)).alias("cosine"))
         .where(F.round("cosine", 12) >= threshold)
     )
@@ -50,7 +75,12 @@ def _unit_vectors(entries: DataFrame) -> DataFrame:
     """Unit weights and reaches. Features of a single item count in its length and are left out."""
     holders = entries.groupBy("feature").agg(F.count("*").alias("holders"))
     square = F.col("weight") * F.col("weight")
-    around = {"rarer": sum_before(square), "commoner": sum_after(square)}
+    around = {
+        "rarer": sum_before(square),
+        "commoner": sum_after(square),
+        "before": sum_before(F.lit(1)),
+        "after": sum_after(F.lit(1)),
+    }
     placed = with_running(
         lookup_join(entries, holders, ["feature"]), ["item"], ["holders", "feature"], around
     )
@@ -58,42 +88,51 @@ def _unit_vectors(entries: DataFrame) -> DataFrame:
     scaled = {
         "weight": F.col("weight") / length,
         "reach": F.sqrt(square + F.col("commoner")) / length,
-        "length": length,
+        "features": F.col("before") + 1 + F.col("after"),
     }
     shared = placed.withColumns(scaled).where(F.col("holders") > 1)
-    return materialize(shared.drop("rarer", "commoner"))
+    return materialize(shared.drop(*around))
 
 
-def _candidates(vectors: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that gain enough where they meet to reach the threshold with the unseen rest.
+def _candidates(vectors: DataFrame, threshold: float, guests: DataFrame | None = None) -> DataFrame:
+    """The pairs that gain enough where they meet to reach the threshold with the unseen rest."""
+    unseen = _UNSEEN_SHARE * threshold
+    met = _meetings(vectors, guests, "reach", unseen)
+    return met.where(F.col("seen") >= threshold - unseen).drop("seen")
+
+
+def _meetings(vectors: DataFrame, guests: DataFrame | None, by: str, least: float) -> DataFrame:
+    """What pairs have ``seen`` on the features where the product of a column reaches ``least``.
 
-    Items meet by feature and band of reach, so those of short reach never meet each other. A
-    feature of many items is also cut into blocks, which spreads it over tasks.
+    These are all such pairs, or those with one of the ``guests``. Items meet by feature and band of
+    that column, so those with small values never meet each other. A feature of many items is also
+    cut into blocks, which spreads it over tasks.
     """
-    unseen = _UNSEEN_SHARE * threshold
-    band = F.floor(_REACH_BANDS * F.log(F.least("reach", F.lit(1.0))) / log(unseen))
+    band = F.floor(_BANDS * F.log(F.least(by, F.lit(1.0))) / log(least))
     blocks = F.ceil(F.col("holders") / _BLOCK_SIZE)
-    indexed = vectors.where(F.col("reach") >= unseen)
-    entry = F.struct("item", "weight", "reach", "length")
+    entry = F.struct("item", "weight", "reach", "features")
     block = F.pmod(F.hash("item"), blocks)
-    hosts = indexed.select("feature", band.alias("band"), block.alias("block"), entry.alias("b"))
-    guests = (
-        indexed.withColumn("band", F.explode(F.sequence(F.lit(0), _REACH_BANDS - band)))
+    hosts = vectors.where(F.col(by) >= least).select(
+        "feature", band.alias("band"), block.alias("block"), entry.alias("b")
+    )
+    visits = (
+        (vectors if guests is None else guests)
+        .where(F.col(by) >= least)
+        .withColumn("band", F.explode(F.sequence(F.lit(0), _BANDS - band)))
         .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("feature", "band", "block", entry.alias("a"))
     )
     a, b = F.col("a"), F.col("b")
+    is_pair = a["item"] < b["item"] if guests is None else a["item"] != b["item"]
+    ends = [F.struct(end["features"].alias("size"), end["item"].alias("item")) for end in (a, b)]
     return (
-        guests.join(hosts, ["feature", "band", "block"])
-        .where((a["item"] < b["item"]) & (a["reach"] * b["reach"] >= unseen))
-        .groupBy(F.array(a["item"], b["item"]).alias("pair"))
-        .agg(
-            F.sum(a["weight"] * b["weight"]).alias("seen"),
-            F.max(a["length"] > b["length"]).cast("int").alias("shorter"),
-        )
-        .where(F.col("seen") >= threshold - unseen)
+        visits.join(hosts, ["feature", "band", "block"])
+        .where(is_pair & (a[by] * b[by] >= least))
+        .groupBy(F.array(*ends).alias("ends"))
+        .agg(F.sum(a["weight"] * b["weight"]).alias("seen"))
         .select(
-            F.get("pair", "shorter").alias("shorter"),
-            F.get("pair", 1 - F.col("shorter")).alias("longer"),
+            F.array_min("ends")["item"].alias("shorter"),
+            F.array_max("ends")["item"].alias("longer"),
+            "seen",
         )
     )

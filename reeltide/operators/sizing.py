@@ -33,12 +33,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     Their input's size bounds them only if no step on the way can multiply rows.
     """
-    return input_bytes(rows) <= broadcast_threshold(rows.sparkSession) and not _may_grow(rows)
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(rows) <= settings.autoBroadcastJoinThreshold() and not _may_grow(rows)
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The session's limit on a broadcast table in bytes, negative if broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def is_stored(rows: DataFrame) -> bool:
+    """Whether the rows are files read as they are, so that storing them again gains nothing."""
+    return rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
 
 
 def useful_tasks(rows: DataFrame, available: int) -> int:

@@ -98,7 +98,7 @@ def split_records(
 
 
 def cut_records(files: DataFrame, columns: Mapping[str, str], required: Sequence[str]) -> DataFrame:
-    """One row per record of the decoded files: ``record_no``, ``fields`` and the columns' ``places``.
+    """Per record of the decoded files: ``record_no``, ``fields`` and the columns' ``places``.
 
     ``columns`` maps headings to column names, and a file must fill the ``required`` columns.
     ``reason`` is null for a sound record. One that doesn't fit its header has ``field_count`` and

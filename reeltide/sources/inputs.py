@@ -110,7 +110,7 @@ def _decoded_csv(decoded: DataFrame, path: str, csv: CsvSettings) -> DataFrame:
 
 
 def _headings(decoded: DataFrame, path: str, one_of: Sequence[str] = ()) -> list[str]:
-    """The headings, from left to right, of the files that have ``one_of`` these, if any is given."""
+    """The headings, from left to right, of all files or of those that have ``one_of`` these."""
     headers = decoded.select(headings(F.col("text")).alias("header"))
     found = (
         (headers.where(F.arrays_overlap("header", F.lit(list(one_of)))) if one_of else headers)

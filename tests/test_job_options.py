@@ -58,8 +58,9 @@ def test_collecting_from_another_host(spark, command, tmp_path):
 def test_labelling_by_stem(spark, command, lexicon, tmp_path):
     texts = [f"{stem} {stem}에서" for stem in "영화 배우 음악 감독 장면".split()]
     (tmp_path / "in.csv").write_text("\n".join(["review_contents", *texts, "최고에서"]), "utf-8")
-    command("label", "--by-stem", reviews=tmp_path / "in.csv", lexicon=lexicon, output=tmp_path / "o")
-    assert dict(as_tuples(read_csv(spark, f"{tmp_path}/o", {})))["최고에서"] == POSITIVE
+    output = f"{tmp_path}/out"
+    command("label", "--by-stem", reviews=tmp_path / "in.csv", lexicon=lexicon, output=output)
+    assert dict(as_tuples(read_csv(spark, output, {})))["최고에서"] == POSITIVE
 
 
 def test_labelling_scores_once(spark, built_dir, lexicon, tmp_path):

@@ -23,11 +23,19 @@ CRAWL_QUERIES = [
     "title_crawl_outcomes",
     "title_search_pages",
 ]
+# Other queries with a plan for large inputs that no SQL statement checks.
+UNSTATED_QUERIES = [
+    "approx_review_age_quantiles",
+    "predict_three_week_audience",
+    "propagate_lexicon_weights",
+    "segment_morphemes",
+]
 
 
 def exchanged(rows):
     """The columns that enter each shuffle or broadcast of the plan."""
-    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
     return re.findall(r"\) \w*Exchange\nInput \[\d+\]: (.*)", plan)
 
 
@@ -49,6 +57,13 @@ def test_html_is_read_where_it_lies(spark, built_dir, monkeypatch, name):
     assert not [columns for columns in moved if "html" in columns]
 
 
+@pytest.mark.parametrize("name", UNSTATED_QUERIES)
+def test_the_large_plan_gives_the_same_rows(spark, built_dir, name):
+    usual = as_tuples(named_queries()[name](spark, built_dir))
+    with settings(spark, SPLIT_EVERYTHING):
+        assert_same_rows(named_queries()[name](spark, built_dir), usual)
+
+
 def test_an_iteration_shuffles_only_the_rare_words(spark, built_dir, split_everything):
     reviews = read_table(spark, built_dir, "labelled_reviews")["line_id", "review_contents"]
     with word_matrix(reviews) as matrix:

@@ -156,7 +156,8 @@ def test_a_model_beats_its_baseline_and_can_be_applied_later(spark, planted_dir,
 
 
 @pytest.mark.parametrize(
-    ("target", "bound"), [("sentiment", 0.12), ("rating", 0.95), ("audience", 0.7), ("later-rating", 0.95)]
+    ("target", "bound"),
+    [("sentiment", 0.12), ("rating", 0.95), ("audience", 0.7), ("later-rating", 0.95)],
 )
 def test_a_model_beats_its_baseline_on_ordinary_tables(spark, sample_dir, tmp_path, target, bound):
     _, report = learning.train(spark, target=target, data_dir=sample_dir, model=f"{tmp_path}/model")
@@ -173,8 +174,8 @@ def test_the_backtest_equals_one_ridge_fit_per_month(spark, planted_dir):
     y, months = np.log1p(films.audience_3weeks), films.release_date.map(lambda d: d.replace(day=1))
     expected = []
     for horizon in ("no_reviews", "before_release", "one_week", "two_week"):
-        known = films.filter(like=horizon)
-        x = np.column_stack([np.ones(len(y)), np.log1p(films.screens), known.fillna(0), known.isna()])
+        screens, known = np.log1p(films.screens), films.filter(like=horizon)
+        x = np.column_stack([np.ones(len(y)), screens, known.fillna(0), known.isna()])
         for month in set(months):
             train, test = films.release_date <= month - timedelta(days=21), months == month
             if train.sum() >= 10:
@@ -265,14 +266,15 @@ def test_topics_recover_the_planted_genres(spark, planted_dir):
 
 
 def test_a_theme_of_rare_words_is_found_among_over_a_thousand(spark, tmp_path):
-    random, endings = Random(7), ["".join(pair) for pair in product("abcdefghijklmnopqrstuvwx", repeat=2)]
+    random = Random(7)
+    endings = ["".join(pair) for pair in product("abcdefghijklmnopqrstuvwx", repeat=2)]
     themes = {"a": (endings, 30, 400), "b": (endings, 30, 400), "r": (endings[:150], 6, 100)}
     catalog, rows = [], []
     for theme, (pool, films, used) in themes.items():
         for film in range(films):
             catalog.append((len(catalog), f"{theme}{film}", "20230301", *[None] * 4))
             text = " ".join(theme + ending for ending in random.sample(pool, used))
-            rows += [(f"{theme}{film}", text, None, day, None) for day in ("2023-02-01", "2023-04-01")]
+            rows += [(f"{theme}{film}", text, None, f"2023-0{month}-01", None) for month in (2, 4)]
     catalog.append((-1, "once", "20230301", *[None] * 4))
     rows += [("once", "unique", None, "2023-02-01", None), ("once", "!", None, "2023-04-01", None)]
     reviews = [(n, *row) for n, row in enumerate(rows)]

@@ -66,7 +66,7 @@ def test_thinning_keeps_every_match_and_few_other_rows(spark):
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed):
-    plan = physical_plan(top_per_key(skewed, ["key"], ["n"], 2))
+    plan = physical_plan(top_per_key(skewed.repartition(8, "n"), ["key"], ["n"], 2))
     below_shuffle = plan[plan.index("Exchange hashpartitioning(key") :]
     assert "WindowGroupLimit" in below_shuffle
 
@@ -110,6 +110,19 @@ def test_similar_pairs_are_exactly_those_of_the_full_product(spark, monkeypatch)
     assert_same_rows(found, [pair for pair in cosines if pair[2] >= 0.3])
 
 
+@pytest.mark.parametrize("shared_features", [1, 60])
+def test_pruning_keeps_its_recall_even_where_no_feature_stands_out(spark, shared_features):
+    entries = [
+        (item, f"{owner} {n}", 1.0)
+        for item in range(40)
+        for owner in (f"pair {item // 2}", f"item {item}")
+        for n in range(shared_features)
+    ]
+    table = frame(spark, "item int, feature string, weight double", entries)
+    found = similar_pairs(table, 0.2, recall=0.9, probes=5)
+    assert_same_rows(found, [(item, item + 1, 0.5) for item in range(0, 40, 2)])
+
+
 def test_frequent_values_keep_their_bounds(spark):
     values = [str(n) for n in np.random.default_rng(4).zipf(1.3, 30_000)]
     table = frame(spark, "value string", [(value,) for value in [*values, None]])

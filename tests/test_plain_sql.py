@@ -24,7 +24,23 @@ DELICATE = [
 ]
 
 # Where huge inputs take a plan of their own.
-SPLITTABLE = ["catalog_with_features", "normalize_catalog", "review_edit_history"]
+SPLITTABLE = [
+    "catalog_with_features",
+    "feature_audience_correlations",
+    "film_keywords",
+    "film_rating_profile",
+    "match_unlisted_titles",
+    "normalize_catalog",
+    "opening_share_of_voice",
+    "release_period_stats",
+    "release_vocabulary_shift",
+    "review_edit_history",
+    "review_release_periods",
+    "reviews_with_catalog",
+    "similar_films",
+    "title_search_pages",
+    "validate_reviews",
+]
 
 
 def check(spark, name, data_dir):

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from reeltide.language import edits
 from reeltide.markers import NEGATIVE, NEUTRAL, POSITIVE
@@ -24,7 +23,7 @@ def sighting(review_id, text="good", rating="8", day=1):
     return review_id, "가", text, rating, "2023-03-01", march(day)
 
 
-def test_relabelling_takes_in_new_reviews_and_scores_only_edited_texts(spark, tmp_path, monkeypatch):
+def test_relabelling_adds_new_reviews_and_scores_only_edited_texts(spark, tmp_path, monkeypatch):
     rescored, store = [], str(tmp_path / "store")
 
     def watched_rescore(rows, lexicon):
@@ -38,7 +37,7 @@ def test_relabelling_takes_in_new_reviews_and_scores_only_edited_texts(spark, tm
             sentiment_lexicon=LEXICON,
             lexicon_edits=[(1, deleted, None, None, march(1))],
         )
-        tables = {"reviews": "raw_reviews", "lexicon": "sentiment_lexicon", "edits": "lexicon_edits"}
+        tables = dict(reviews="raw_reviews", lexicon="sentiment_lexicon", edits="lexicon_edits")
         paths = {option: table_path(data_dir, table) for option, table in tables.items()}
         return upkeep.relabel(spark, **paths, store=store).rows.select("review_id", "sentiment")
 
@@ -50,7 +49,8 @@ def test_relabelling_takes_in_new_reviews_and_scores_only_edited_texts(spark, tm
     stored = upkeep.stored_labels(spark, store).read().select("review_id", "sentiment")
     assert_same_rows(stored, [(0, POSITIVE), (1, NEUTRAL), (2, NEUTRAL)])
     assert_same_rows(spark.read.parquet(f"{store}/lexicon-2"), LEXICON[:1])
-    assert spark.read.parquet(f"{store}/changes-2").where(F.col("old_sentiment") == NEGATIVE).count()
+    before = spark.read.parquet(f"{store}/changes-2").select("review_id", "old_sentiment")
+    assert_same_rows(before, [(0, NEUTRAL), (2, NEGATIVE)])
 
 
 def test_files_added_to_a_loaded_folder_are_loaded(spark, tmp_path):
@@ -60,7 +60,8 @@ def test_files_added_to_a_loaded_folder_are_loaded(spark, tmp_path):
         rows = standard_table("raw_reviews", [sighting(review_id)])
         pq.write_table(rows, inbox / f"{review_id}.parquet")
         loads = upkeep.loads_at(spark, [str(inbox)])
-        seen.append(upkeep.upsert_reviews(spark, loads=loads, store=f"{tmp_path}/store").rows.count())
+        stored = upkeep.upsert_reviews(spark, loads=loads, store=f"{tmp_path}/store")
+        seen.append(stored.rows.count())
     assert seen == [1, 2]
     assert upkeep.loads_at(spark, [str(inbox)]).keys() == loads.keys()
 
@@ -89,8 +90,9 @@ def test_a_changed_input_redoes_its_stage_and_the_later_ones(spark, tmp_path):
 
 def test_a_withdrawn_huge_rating_leaves_no_trace(spark, tmp_path):
     data_dir = write_tables(tmp_path / "tables")
+    first = [sighting(1, rating="7"), sighting(2, rating="9" * 20)]
     loads = {
-        "first": frame(spark, "raw_reviews", [sighting(1, rating="7"), sighting(2, rating="9" * 20)]),
+        "first": frame(spark, "raw_reviews", first),
         "none": frame(spark, "raw_reviews", []),
         "fixed": frame(spark, "raw_reviews", [sighting(2, rating="9", day=2)]),
     }
@@ -109,7 +111,8 @@ def test_a_small_load_reads_and_compacts_only_its_own_range(spark, tmp_path, mon
         return find_changes(ledger, rows, stored)
 
     monkeypatch.setattr(Ledger, "_changes", watched_changes)
-    loads = [[(key, 0) for key in range(0, 40, 5)], [(25, 1)], [(25, 2)], [(25, 3)], [(25, 2), (20, 1)]]
+    backfill = [(key, 0) for key in range(0, 40, 5)]
+    loads = [backfill, [(25, 1)], [(25, 2)], [(25, 3)], [(25, 2), (20, 1)]]
     for number, rows in enumerate(loads):
         ledger = Ledger(spark, f"{tmp_path}/ledger", "key", "version", True, 10, most_parts=2)
         ledger.record(str(number), frame(spark, "key bigint, version int", rows))
@@ -129,7 +132,8 @@ def test_reviews_without_ids_count_once_however_their_batches_arrive(spark, tmp_
     second = 2, "u", march(4), [(*twin, "어제"), (None, *twin[1:], "2023-02-27"), (*other, "1시간전")]
     failed = 3, "u", march(5), None
     store = UnkeyedReviewStore(spark, str(tmp_path))
-    for load_id, batches in [("b", [second]), ("a", [first, failed]), ("b", []), ("again", [first])]:
+    loads = [("b", [second]), ("a", [first, failed]), ("b", [second]), ("again", [first])]
+    for load_id, batches in loads:
         store.load(load_id, frame(spark, "review_batches", batches))
     expected = [
         ("u", "good", "9", 1, None, datetime(2023, 2, 27), 2, march(2), march(4)),

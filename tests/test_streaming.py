@@ -85,7 +85,7 @@ def test_page_reviews_and_failed_fetches_survive_a_restart(spark, restarted, tmp
     first, second = [fetch(2, "new"), fetch(3, "lost", 500)], [fetch(1, "old")]
     stored = restarted(pages.page_review_stream, "page_snapshots", first, second)
     span = datetime(2023, 3, 1), datetime(2023, 3, 2)
-    assert as_tuples(stored.select("review_contents", "first_seen", "last_seen")) == [("new", *span)]
+    assert as_tuples(stored["review_contents", "first_seen", "last_seen"]) == [("new", *span)]
     failed = LoadLog(spark, f"{tmp_path}/store/failed_fetches").read()
     assert as_tuples(failed.select("snapshot_id", "outcome")) == [(3, "http_error")]
 

@@ -98,8 +98,9 @@ def test_correlations_with_tied_ranks(check):
     reviews = [review(title, None, n) for title, n in zip("abcd", (1, 1, 4, 9), strict=True)]
     periods = "before_release", "one_week_after_release", "two_week_after_release"
     expected = [(f"{m}_{p}", 0, None, None) for m in ("rating", "positive_ratio") for p in periods]
-    # Ratings 1, 1, 4 against logarithms in proportion 0, 1, 3, and ranks 1.5, 1.5, 3 against 1, 2, 3.
-    expected += [("rating_total", 3, 5 / sqrt(28), sqrt(3) / 2), ("positive_ratio_total", 3, None, None)]
+    # Ratings 1, 1, 4 against logarithms like 0, 1, 3, and ranks 1.5, 1.5, 3 against 1, 2, 3.
+    expected += [("rating_total", 3, 5 / sqrt(28), sqrt(3) / 2)]
+    expected += [("positive_ratio_total", 3, None, None)]
     check("feature_audience_correlations", expected, reviews, films)
 
 
@@ -138,7 +139,8 @@ def test_subtotals_by_review_and_by_film(check):
 
 
 def test_label_agreement_bands(check):
-    rows = [(7, POSITIVE, "good")] * 2 + [(4, POSITIVE, "bad"), (3.9, POSITIVE, None), (None, "x", "")]
+    rows = [(7, POSITIVE, "good")] * 2
+    rows += [(4, POSITIVE, "bad"), (3.9, POSITIVE, None), (None, "x", "")]
     expected = [
         (POSITIVE, POSITIVE, "high", 2, 0.5),
         (POSITIVE, NEGATIVE, "middle", 1, 0.25),
@@ -221,7 +223,8 @@ def test_preview_goes_by_link_batch_and_position(check):
     def entries(*texts):
         return [text and (text[0], text, None, None) for text in texts]
 
-    batches = [(1, "y", march(1), entries("a1", "b1")), (2, "x", march(1), entries(None, "a2", "a3"))]
+    batches = [(1, "y", march(1), entries("a1", "b1"))]
+    batches += [(2, "x", march(1), entries(None, "a2", "a3"))]
     expected = [("a", 1, "x", "a2"), ("a", 2, "x", "a3"), ("b", 1, "y", "b1")]
     check("preview_reviews", [(*row, None, None) for row in expected], review_batches=batches)
 
@@ -234,7 +237,8 @@ def test_the_latest_edit_of_a_token_relabels(check):
         (3, "meh", "valence", -2.0, march(1)),
         (4, "bad", "valence", -3.0, march(1)),
     ]
-    log_rows = [sighting(n, march(1), text=t) for n, t in enumerate(["Good", "meh", "bad", "x"])] * 2
+    texts = ["Good", "meh", "bad", "x"]
+    log_rows = [sighting(n, march(1), text=text) for n, text in enumerate(texts)] * 2
     expected = [
         (0, march(1), "a", GOOD, 0.0, POSITIVE, NEUTRAL),
         (1, march(1), "a", 0.0, -GOOD, NEUTRAL, NEGATIVE),
@@ -243,7 +247,8 @@ def test_the_latest_edit_of_a_token_relabels(check):
 
 
 def test_curves_rise_at_midnight(check):
-    reviews = [review("a", "02-28", 4, POSITIVE), review("a", "03-08 00:01", 8), review("a", None, 0)]
+    reviews = [review("a", "02-28", 4, POSITIVE), review("a", "03-08 00:01", 8)]
+    reviews += [review("a", None, 0)]
     expected = [("a", day, 0, None, None) for day in range(-7, -1)]
     expected += [("a", day, 1, 4.0, 1.0) for day in range(-1, 8)]
     expected += [("a", day, 2, 6.0, 0.5) for day in range(8, 29)]
@@ -271,7 +276,8 @@ def test_period_statistics(check):
 
 def test_vocabulary_shift_counts_wordless_reviews_too(check):
     reviews = [review("a", "02-28", text="soon soon rare")] * 9 + [review("a", "02-28")]
-    reviews += [review("a", "03-01", text="soon"), *[review("a", "03-01")] * 4, review("a", text="rare")]
+    reviews += [review("a", "03-01", text="soon"), *[review("a", "03-01")] * 4]
+    reviews += [review("a", text="rare")]
     check("release_vocabulary_shift", [("soon", 9, 1, 19.0)], reviews, [film("a")] * 2)
 
 
@@ -298,7 +304,8 @@ def test_a_return_to_earlier_values_is_a_new_version(check):
 
 
 def test_reviews_meet_every_catalog_row_of_their_title(check):
-    reviews = [review("a", "02-28 23:59"), review("b", "03-08"), review("b", "03-08 00:01"), review("c")]
+    reviews = [review("a", "02-28 23:59"), review("b", "03-08"), review("b", "03-08 00:01")]
+    reviews += [review("c")]
     expected = [
         (0, 0, "a", -1, True, True, True),
         (0, 1, "a", *[None] * 4),
@@ -349,7 +356,8 @@ def test_failed_and_older_fetches_replace_no_page(check):
 
 
 def test_a_late_sighting_moves_only_first_seen(check):
-    log_rows = [sighting(1, march(2)), sighting(1, march(3), text=None), sighting(1, march(1), "old")]
+    log_rows = [sighting(1, march(2)), sighting(1, march(3), text=None)]
+    log_rows += [sighting(1, march(1), "old")]
     expected = [(1, "a", None, "8", "2023-02-01", march(1), march(3))]
     check("upsert_recrawled_reviews", expected, raw_reviews=log_rows)
 
@@ -404,7 +412,10 @@ def test_the_next_crawl_has_a_reason_for_each_link(check):
     korean, more = "<dt>국가</dt><dd>한국</dd>", "<button class='link_fold #more'>"
     pages = [(2, None, 1), (2, None, 2), (3, korean + more, 20), (4, korean, 15), (4, None, 20)]
     pages += [(5, korean, 16), (6, more, 1)]
-    fetches = [(n, link(film_no), None, 200, html, march(day)) for n, (film_no, html, day) in enumerate(pages)]
+    fetches = [
+        (n, link(number), None, 200, html, march(day))
+        for n, (number, html, day) in enumerate(pages)
+    ]
     fetches.append((99, "http://b.test:81?q=a/b", "a", 200, search, march(1)))
     expected = [
         (link(1), "a", "never_fetched", 0, None),

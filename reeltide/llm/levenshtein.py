@@ -85,9 +85,10 @@ def _trie(terms: Sequence[Term]) -> _Node:
             node = node.children.setdefault(letter, _Node())
             node.budget = max(node.budget, term.max_edits)
         if term.is_stem:
-            node.ending = node.ending or _Node(budget=node.budget)
+            node.ending = node.ending or _Node()
             node = node.ending
             node.ending = node
+            node.budget = max(node.budget, term.max_edits)
         node.terms.append(number)
     return root
 

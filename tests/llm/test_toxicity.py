@@ -1,7 +1,7 @@
 """The automaton against the edit-distance table, and scores of insults made up for the tests."""
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from reeltide.llm.abuse import Spelling, context_factor
@@ -25,6 +25,7 @@ def distance(term, word):
 
 
 @given(st.lists(TERMS, max_size=4), st.lists(WORDS))
+@example([Term("a", 0, is_stem=True), Term("a", 1, is_stem=True)], ["b"])
 @settings(max_examples=150, deadline=None, database=None)
 def test_the_automaton_finds_each_words_nearest_term(terms, words):
     matches = zip(*Automaton(terms).match(*Spelling.of(words)[:3]), strict=True)

@@ -10,9 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +18,10 @@ from reeltide.films.catalog import first_releases
 from reeltide.functions.text import distinct_words
 from reeltide.functions.times import before_release
 from reeltide.language.scoring import TEXT
+from reeltide.models.lda import fit_topics, with_shares
 from reeltide.operators.joins import lookup_join
 from reeltide.operators.picking import keep_computed, top_per_key
-from reeltide.operators.sizing import spread
+from reeltide.operators.sizing import fits_one_task, spread
 from reeltide.sources.scratch import materialize
 
 _DOCUMENT = ("movie_title", "period")
@@ -51,21 +50,20 @@ def discover_topics(
     weighted = materialize(_weighted(uses, buckets))
 
     films = materialize(spread(_documents(weighted, ["movie_title"], buckets)))
-    # Every step sees all films, so next to nothing of the step before needs to be kept.
-    model = LDA(
-        k=topics,
-        maxIter=steps,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        learningDecay=0.01,
-        topicConcentration=1.0,
-        optimizeDocConcentration=False,
+    # Every step draws from all films, so next to nothing of the step before needs to be kept.
+    matrix = fit_topics(
+        films,
+        topics,
+        steps,
+        learning_offset=1.0,
+        learning_decay=0.01,
+        topic_concentration=1.0,
         seed=0,
-    ).fit(films)
-    names = _names(model, weighted, top_words)
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_id", "share")
+    )
+    names = _names(matrix, weighted, top_words)
+    shares = F.posexplode("shares").alias("topic_id", "share")
     return (
-        model.transform(spread(_documents(weighted, _DOCUMENT, buckets)))
+        with_shares(spread(_documents(weighted, _DOCUMENT, buckets)), matrix)
         .select(*_DOCUMENT, shares)
         .select(*_DOCUMENT, "topic_id", F.get(F.lit(names), "topic_id").alias("top_words"), "share")
     )
@@ -100,6 +98,7 @@ def _weighted(uses: DataFrame, buckets: int) -> DataFrame:
         .agg(F.count("*").alias("films"), F.count_if("recurs").alias("recurrences"))
         .select("word", (rarity * loyalty).alias("merit"))
     )
+    words = words if fits_one_task(words) else materialize(words)
     merit = F.col("merit") / words.select(F.max("merit")).scalar()
     term = F.hash("word")
     return lookup_join(uses, words, ["word"]).select(
@@ -121,9 +120,8 @@ def _documents(weighted: DataFrame, keys: Sequence[str], buckets: int) -> DataFr
     return hashing.transform(documents).drop("terms")
 
 
-def _names(model: LDAModel, weighted: DataFrame, top_words: int) -> list[str]:
+def _names(matrix: np.ndarray, weighted: DataFrame, top_words: int) -> list[str]:
     """Each topic's top words: a word's weight is split among the topics as its bucket's is."""
-    matrix = model.topicsMatrix().toArray()
     splits = {"bucket": np.arange(len(matrix)), "split": list(matrix / matrix.sum(axis=1)[:, None])}
     scores = (
         weighted.groupBy("word", "bucket")
@@ -134,4 +132,4 @@ def _names(model: LDAModel, weighted: DataFrame, top_words: int) -> list[str]:
     order = [(F.col("weight") * F.col("part")).desc(), "word"]
     best = top_per_key(scores, ["topic_id"], order, top_words)
     ranked = sorted(best.select("topic_id", "place", "word").collect())
-    return [" ".join(w for t, _, w in ranked if t == topic) for topic in range(model.getK())]
+    return [" ".join(w for t, _, w in ranked if t == topic) for topic in range(matrix.shape[1])]

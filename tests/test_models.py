@@ -8,18 +8,24 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 
 from reeltide.films.features import FEATURES
 from reeltide.language.queries import label_reviews_by_stem, segment_morphemes
 from reeltide.models import queries
 from reeltide.models.film_models import AUDIENCE, LATER_RATING
+from reeltide.models.lda import fit_topics, with_shares
 from reeltide.models.reception import cluster_reception
 from reeltide.plans import learning
+from reeltide.session import settings
+from reeltide.sources.scratch import materialize
 from tests.brute_force import words
 from tests.support import (
     as_tuples,
     assert_same_rows,
     frame,
+    physical_plan,
     run_plain_sql,
     table_rows,
     write_tables,
@@ -288,6 +294,45 @@ def test_a_theme_of_rare_words_is_found_among_over_a_thousand(spark, tmp_path):
     assert all(word.startswith("r") for name in named for word in name.split())
 
 
+@pytest.mark.parametrize("lengths", [[3], [1, 2, 5, 40, 300] * 8 + [30_000]])
+def test_batched_topics_equal_those_of_spark_ml(spark, lengths):
+    random = Random(8)
+    rows = [(n, random.choices(range(5 * size), k=size)) for n, size in enumerate(lengths)]
+    hashing = HashingTF(inputCol="uses", outputCol="features", numFeatures=2**14)
+    hashed = hashing.transform(frame(spark, "n int, uses array<int>", rows)).drop("uses")
+    documents = materialize(hashed.repartition(3))
+    model = LDA(
+        k=3,
+        maxIter=6,
+        subsamplingRate=1.0,
+        learningOffset=2.0,
+        learningDecay=0.1,
+        topicConcentration=0.5,
+        optimizeDocConcentration=False,
+        seed=5,
+    ).fit(documents)
+
+    rates = {"learning_offset": 2.0, "learning_decay": 0.1}
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        matrix = fit_topics(documents, 3, 6, **rates, topic_concentration=0.5, seed=5)
+        shares = dict(with_shares(documents, matrix).collect())
+    np.testing.assert_allclose(matrix, model.topicsMatrix().toArray(), rtol=1e-7)
+    expected = model.transform(documents)["n", "topicDistribution"].collect()
+    assert shares == {n: pytest.approx(list(mix), abs=1e-9) for n, mix in expected}
+
+
+def test_films_get_their_topics_in_batches(spark, planted_dir, monkeypatch):
+    passes, fit = [], LDA._fit
+
+    def watched_fit(self, documents):
+        passes.append(self.getMaxIter())
+        return fit(self, documents)
+
+    monkeypatch.setattr(LDA, "_fit", watched_fit)
+    assert "MapInArrow" in physical_plan(queries.discover_review_topics(spark, planted_dir))
+    assert not any(passes)
+
+
 def test_particles_are_learned_and_let_the_lexicon_match(spark, tmp_path):
     stems, particles = "영화 배우 음악 감독 장면 이야기 마지막".split(), ["는", "가", "에서"]
     texts = [" ".join(stem + particle for particle in ["", *particles]) for stem in stems]

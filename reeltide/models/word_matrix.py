@@ -8,49 +8,39 @@ from pyspark.sql import functions as F
 
 from reeltide.functions.text import distinct_words
 from reeltide.language.scoring import TEXT
-from reeltide.operators.sizing import rows_per_task, useful_tasks
+from reeltide.operators.sizing import useful_tasks
 from reeltide.session import settings
 from reeltide.sources.scratch import materialize
 
-_MOST_FREQUENT_WORDS = 200_000
-_LONGEST_FREQUENT_WORD = 100
-
 
 class WordMatrix:
     """``entries`` has a row per review and distinct ``word``, with their number in ``length``.
 
-    They stay where they are, grouped by review. The values of a bounded number of frequent words
-    are broadcast to them, and only the entries of the rare words are shuffled to meet theirs.
+    They stay where they are, in blocks of whole reviews. A shuffle hands each block the values of
+    just the words that it holds, once each, so no iteration sends any table through the driver.
     """
 
-    def __init__(self, entries: DataFrame, partitions: int) -> None:
+    def __init__(self, entries: DataFrame, blocks: int) -> None:
         self.entries = entries
-        self._partitions = partitions
-        self._frequent = self._rare_entries = None
-        most = min(rows_per_task(entries.sparkSession), _MOST_FREQUENT_WORDS)
-        counts = entries.groupBy("word").count()
-        words, letters = counts.select(F.count("*"), F.sum(F.length("word"))).first()
-        if words > most or (letters or 0) > most * _LONGEST_FREQUENT_WORD:
-            short = counts.where(F.length("word") <= _LONGEST_FREQUENT_WORD)
-            self._frequent = materialize(short.orderBy(F.desc("count"), "word").limit(most))
-            rare = entries.join(F.broadcast(self._frequent), "word", "left_anti")
-            self._rare_entries = materialize(rare.select("word", "line_id"))
+        self._blocks = blocks
+        held = entries.select("block", "word").distinct().repartition("word").groupBy("word")
+        self._routes = materialize(held.agg(F.collect_list("block").alias("blocks")))
 
     def pass_through_reviews(self, words: DataFrame, value: str, result: Column) -> DataFrame:
         """Sum a column of ``words`` within each review, and hand the sums back to the words.
 
         The table gains ``result``, an aggregate over the ``review_sum`` of a word's reviews.
         """
-        values, rows, rare_sum = words.select("word", value), self.entries, F.lit(0.0)
-        if self._frequent is not None:
-            rare = self._rare_entries.join(values, "word").repartition(self._partitions, "line_id")
-            rare_sums = rare.groupBy("line_id").agg(F.sum(value).alias("rare_sum"))
-            rows, rare_sum = rows.join(rare_sums, "line_id", "left"), F.zeroifnull("rare_sum")
-            values = values.join(F.broadcast(self._frequent), "word", "left_semi")
-        frequent_sum = F.zeroifnull(F.sum(value).over(Window.partitionBy("line_id")))
-        valued = rows.join(F.broadcast(values), "word", "left")
-        summed = valued.withColumn("review_sum", frequent_sum + rare_sum)
-        return summed.groupBy("word").agg(result).join(words, "word")
+        # Without the hints Spark would broadcast the smaller sides, anew in every iteration.
+        values = (
+            self._routes.join(words.select("word", value).hint("merge"), "word")
+            .select(F.explode("blocks").alias("block"), "word", value)
+            .repartitionById(self._blocks, "block")
+        )
+        valued = self.entries.join(values.hint("shuffle_hash"), ["block", "word"])
+        review_sum = F.zeroifnull(F.sum(value).over(Window.partitionBy("block", "line_id")))
+        summed = valued.withColumn("review_sum", review_sum)
+        return summed.groupBy("word").agg(result).join(words.hint("merge"), "word")
 
 
 @contextmanager
@@ -58,20 +48,21 @@ def word_matrix(reviews: DataFrame) -> Iterator[WordMatrix]:
     """The reviews' matrix, cached. A lost executor's part is rebuilt from the reviews."""
     available = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Spark never lines the other side of a join up with a single partition.
-    partitions = max(useful_tasks(reviews, available), 2)
+    blocks = max(useful_tasks(reviews, available), 2)
     entries = (
-        reviews.repartition(partitions, "line_id")
+        reviews.withColumn("block", F.pmod(F.hash("line_id"), F.lit(blocks)))
+        .repartitionById(blocks, "block")
         .withColumn("words", distinct_words(F.col(TEXT)))
         .withColumn("length", F.size("words"))
         .withColumn("word", F.explode_outer("words"))
         .where(F.col("word").isNotNull())
         .drop(TEXT, "words")
-        .sortWithinPartitions("line_id")
+        .sortWithinPartitions("block", "line_id")
     )
     # A plan that is cached with adaptive execution forgets how its rows are partitioned.
     with settings(reviews.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         entries.persist()
     try:
-        yield WordMatrix(entries, partitions)
+        yield WordMatrix(entries, blocks)
     finally:
         entries.unpersist()

@@ -10,7 +10,7 @@ from reeltide.named_queries import named_queries
 from reeltide.session import settings
 from reeltide.sources import scratch
 from reeltide.sources.tables import read_table
-from tests.support import SPLIT_EVERYTHING, as_tuples, assert_same_rows
+from tests.support import SPLIT_EVERYTHING, as_tuples, assert_same_rows, physical_plan
 
 CRAWL_QUERIES = [
     "collect_reviews",
@@ -74,6 +74,21 @@ def test_an_iteration_shuffles_only_the_rare_words(spark, built_dir, split_every
         assert {row["mean"] for row in passed.collect()} == {1.0}
 
 
+@pytest.mark.parametrize("name", ["learn_lexicon_weights", "propagate_lexicon_weights"])
+def test_an_iteration_sends_no_words_through_the_driver(spark, built_dir, monkeypatch, name):
+    plans, store = [], scratch.RollingTable.store
+
+    def watched_store(state, rows):
+        plans.append(physical_plan(rows))
+        return store(state, rows)
+
+    monkeypatch.setattr(scratch.RollingTable, "store", watched_store)
+    named_queries()[name](spark, built_dir)
+    iterations = plans[1:]
+    assert iterations
+    assert not [plan for plan in iterations if "BroadcastExchange" in plan]
+
+
 def test_no_broadcast_is_forced_on_exploded_titles(spark, built_dir):
     rows = named_queries()["match_unlisted_titles"](spark, built_dir)
     assert "strategy=broadcast" not in rows._jdf.queryExecution().optimizedPlan().toString()

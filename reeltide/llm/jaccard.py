@@ -7,6 +7,8 @@ belongs to one tile, however many runs found it, so tiles return only counts and
 
 A huge group of near copies would need quadratically many tiles. Its texts are first compared with
 one pivot. Those close to it, the *core*, are known to belong together and never meet in a tile.
+
+Blocks and tiles are planned on digests and lengths. A text joins in only where it is compared.
 """
 
 import numpy as np
@@ -32,7 +34,11 @@ _ROUNDING = 1e-12
 
 
 def similarity_classes(
-    docs: DataFrame, search: ChosenPath = ChosenPath(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    search: ChosenPath = ChosenPath(),
+    block_bytes: int = BLOCK_BYTES,
+    *,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add ``n_links``, the number of other similar rows, and ``class_id``.
 
@@ -42,9 +48,15 @@ def similarity_classes(
     Null, empty and blank texts are similar to nothing. A text shorter than a shingle is one
     shingle, and long texts are read whole. Repeated rows are copies and link to each other. Other
     columns pass through unless named like a result, and an empty table stays empty.
+
+    Without ``keep_text`` the result has no ``text``. That is cheaper than dropping it afterwards:
+    the other columns are stored once, and no text is read or shuffled to give a row its class.
     """
-    classes = _classes(docs, search, block_bytes, core_similarity=(1 + search.threshold) / 2)
-    likely, others = split_by_keys(_digested(docs), classes, ["digest"])
+    rows = _digested(docs)
+    if not keep_text:
+        rows = materialize(rows.withColumn("row", F.col("row").dropFields("text")))
+    classes = _classes(docs, rows, search, block_bytes, core_similarity=(1 + search.threshold) / 2)
+    likely, others = split_by_keys(rows.drop("bytes"), classes, ["digest"])
     found = lookup_join(likely, classes, ["digest"], "left")
     return unpacked(
         found.unionByName(others, allowMissingColumns=True),
@@ -61,9 +73,10 @@ def drop_near_duplicates(
     The least ``doc_id`` stays, a null id coming last. Ties, repeated rows among them, are broken by
     the rows' contents. Rows without words all stay.
     """
+    rows = _digested(docs)
     # No links are counted, so one link to the pivot is enough to put a text into the core.
-    classes = _classes(docs, search, block_bytes, core_similarity=search.threshold)
-    likely, others = split_by_keys(_digested(docs), classes, ["digest"])
+    classes = _classes(docs, rows, search, block_bytes, core_similarity=search.threshold)
+    likely, others = split_by_keys(rows.drop("bytes"), classes, ["digest"])
     judged = lookup_join(likely, classes.select("digest", "stays"), ["digest"], "left")
     order = _id_order(F.col("row.doc_id"), F.xxhash64(F.col("row").cast("string")))
     firsts = judged.where("stays").groupBy("digest").agg(F.min_by("row", order).alias("row"))
@@ -72,7 +85,9 @@ def drop_near_duplicates(
 
 
 def _digested(docs: DataFrame) -> DataFrame:
-    return packed(docs).withColumn("digest", F.unhex(F.md5(row_text())))
+    """The packed rows with each text's ``digest`` and, unless it has no words, its ``bytes``."""
+    size = F.when(row_text().rlike(WORD), F.octet_length(row_text()))
+    return packed(docs).withColumns({"digest": F.unhex(F.md5(row_text())), "bytes": size})
 
 
 def _id_order(doc_id: Column, tie_break: Column) -> Column:
@@ -80,19 +95,26 @@ def _id_order(doc_id: Column, tie_break: Column) -> Column:
 
 
 def _classes(
-    docs: DataFrame, search: ChosenPath, block_bytes: int, core_similarity: float
+    docs: DataFrame, rows: DataFrame, search: ChosenPath, block_bytes: int, core_similarity: float
 ) -> DataFrame:
-    """For each text that has copies or links: its class, its links and whether it ``stays``."""
-    rows = _digested(spread(docs.select("doc_id", "text"))).where(row_text().rlike(WORD))
-    clusters = materialize(find_clusters(rows, search).distinct())
-    texts = _involved_texts(rows, clusters)
-    placed = _in_blocks(texts.dropna(subset="home"), search, block_bytes, core_similarity)
-    found = _compare_tiles(_tiles(placed, clusters), search).unionByName(_core_links(placed))
+    """For each text that has copies or links: its class, its links and whether it ``stays``.
+
+    ``rows`` are the digested ``docs``, with or without their texts.
+    """
+    worded = _digested(spread(docs.select("text"))).dropna(subset="bytes")
+    clusters = materialize(find_clusters(worded.drop("bytes"), search).distinct())
+    involved = _involved_texts(rows.dropna(subset="bytes"), clusters)
+    clustered = involved.dropna(subset="home")
+    texts = _digested(docs.select("text")).select("digest", row_text().alias("text"))
+    likely, _ = split_by_keys(texts, clustered, ["digest"])
+    texts = materialize(likely)
+    placed = _in_blocks(clustered, texts, search, block_bytes, core_similarity)
+    found = _compare_tiles(_tiles(placed, clusters, texts), search).unionByName(_core_links(placed))
     found = materialize(found)
 
     roots = connected_components(found.select("digest", "parent")).toDF("digest", "root")
     links = found.groupBy("digest").agg(F.sum("links").alias("links"))
-    members = texts.join(roots.join(links, "digest"), "digest", "left").select(
+    members = involved.join(roots.join(links, "digest"), "digest", "left").select(
         "digest",
         _id_order(F.col("first_id"), F.col("digest")).alias("order"),
         F.coalesce("root", "digest").alias("root"),
@@ -106,32 +128,41 @@ def _classes(
 
 
 def _involved_texts(rows: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Store each copied or clustered text once. Its ``home`` is its largest cluster's leader."""
+    """List each copied or clustered text once. Its ``home`` is its largest cluster's leader."""
     homes = clusters.groupBy("digest").agg(
         F.max(F.struct("size", "leader"))["leader"].alias("home"), F.sum("size").alias("company")
     )
     counts = rows.groupBy("digest").agg(
-        F.count("*").alias("copies"), F.min("row.doc_id").alias("first_id")
+        F.count("*").alias("copies"),
+        F.min("row.doc_id").alias("first_id"),
+        F.max("bytes").alias("bytes"),
     )
-    involved = counts.join(homes, "digest", "left").where("copies > 1 or home is not null")
-    involved = materialize(involved)
-    likely, _ = split_by_keys(rows.select("digest", row_text().alias("text")), involved, ["digest"])
-    return materialize(likely.dropDuplicates(["digest"]).join(involved, "digest"))
+    return materialize(counts.join(homes, "digest", "left").where("copies > 1 or home is not null"))
+
+
+def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text`` of each row's digest. Texts that surely aren't wanted aren't shuffled."""
+    likely, _ = split_by_keys(texts, wanted, ["digest"])
+    return likely.dropDuplicates(["digest"]).join(wanted, "digest")
 
 
 def _in_blocks(
-    texts: DataFrame, search: ChosenPath, block_bytes: int, core_similarity: float
+    clustered: DataFrame,
+    texts: DataFrame,
+    search: ChosenPath,
+    block_bytes: int,
+    core_similarity: float,
 ) -> DataFrame:
     """Give each text its ``part``, its home's core or the rest, and that part's ``blocks``."""
-    load = F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_TEXT_BYTES)))
+    load = F.sum(F.greatest("bytes", F.lit(_LEAST_TEXT_BYTES)))
     blocks = F.least(F.ceil(load / block_bytes), F.count("*")).alias("blocks")
-    central = F.max_by(F.struct("digest", "text"), F.struct("company", "copies", "digest"))
-    pivots = texts.groupBy("home").agg(central.alias("central"), blocks).where("blocks > 1")
+    central = F.max(F.struct("company", "copies", "digest"))["digest"]
+    pivots = clustered.groupBy("home").agg(central.alias("pivot"), blocks).where("blocks > 1")
     pivots = materialize(pivots.drop("blocks"))
     part = F.xxhash64("home", "pivot")
     if pivots.isEmpty():
-        texts = texts.withColumn("pivot", F.lit(None).cast("binary"))
-        return texts.withColumns({"part": part, "blocks": F.lit(1).cast("bigint")})
+        clustered = clustered.withColumn("pivot", F.lit(None).cast("binary"))
+        return clustered.withColumns({"part": part, "blocks": F.lit(1).cast("bigint")})
 
     @F.arrow_udf("double")
     def similarity(texts: pa.Array, pivots: pa.Array) -> pa.Array:
@@ -139,11 +170,14 @@ def _in_blocks(
             return Shingles.of(pa.array(pair), search.shingle_words).similarities()[0, 1]
 
         pairs = zip(texts.to_pylist(), pivots.to_pylist(), strict=True)
-        return pa.array([pivot and of(text, pivot) for text, pivot in pairs], pa.float64())
-
-    in_core = similarity("text", "central.text") >= core_similarity - _ROUNDING
-    beside = lookup_join(texts, pivots, ["home"], "left")
-    parted = beside.withColumn("pivot", F.when(in_core, F.col("central.digest"))).drop("central")
+        return pa.array([of(text, pivot) for text, pivot in pairs], pa.float64())
+
+    crowded = lookup_join(clustered.select("digest", "home"), pivots, ["home"]).drop("home")
+    crowded = materialize(_with_text(crowded, texts))
+    pivot_texts = crowded.where("digest = pivot").select("pivot", F.col("text").alias("pivot_text"))
+    beside = lookup_join(crowded, materialize(pivot_texts), ["pivot"])
+    cores = beside.where(similarity("text", "pivot_text") >= core_similarity - _ROUNDING)
+    parted = clustered.join(materialize(cores.select("digest", "pivot")), "digest", "left")
     parted = materialize(parted.withColumn("part", part))
     cut = materialize(parted.groupBy("part").agg(blocks).where("blocks > 1"))
     return lookup_join(parted, cut, ["part"], "left").fillna({"blocks": 1})
@@ -159,13 +193,15 @@ def _core_links(placed: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(placed: DataFrame, clusters: DataFrame) -> DataFrame:
+def _tiles(placed: DataFrame, clusters: DataFrame, texts: DataFrame) -> DataFrame:
     """Send each text to the tiles of its own block and the blocks that its clusters touch."""
     parts = placed.select("digest", F.struct("part", "blocks").alias("other"))
     touched = clusters.join(parts, "digest").select("cluster", "other").distinct()
     partners = lookup_join(clusters, touched, ["cluster"]).select("digest", "other")
     within_core = F.col("pivot").isNotNull() & (F.col("part") == F.col("other.part"))
     meetings = placed.join(partners.repartition("digest").distinct(), "digest").where(~within_core)
+    meetings = materialize(meetings.select("digest", "copies", "part", "blocks", "other"))
+    meetings = _with_text(meetings, texts)
 
     own = F.xxhash64("part", F.pmod(F.xxhash64("digest"), "blocks"))
     numbers = F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1))

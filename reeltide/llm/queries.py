@@ -96,7 +96,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and links, at a Jaccard similarity of 0.8 on five-word shingles."""
-    return similarity_classes(_documents(spark, data_dir)).drop("text")
+    return similarity_classes(_documents(spark, data_dir), keep_text=False)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

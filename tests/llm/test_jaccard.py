@@ -9,8 +9,12 @@ import pytest
 
 from reeltide.llm.chosen_path import ChosenPath
 from reeltide.llm.jaccard import BLOCK_BYTES, drop_near_duplicates, similarity_classes
+from reeltide.llm.queries import near_duplicate_classes
 from reeltide.llm.shingles import Shingles
+from reeltide.session import settings
+from reeltide.sources import scratch
 from tests.llm.corpus import assert_results, corpus, prose, text, with_odd_rows, words
+from tests.support import assert_same_rows, frame, physical_plan, shuffled
 
 # With these, Spark has to split the buckets, and a large group takes a core and several blocks.
 CRAMPED = ChosenPath(brute_force_size=4, task_size=16, recall=0.999), 2**16
@@ -60,6 +64,42 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, rows, sizes):
     assert_results(found, "doc_id class_id n_links", expected)
 
 
+def test_classes_are_the_same_without_the_texts(spark, rows):
+    expected = [
+        (doc_id, min(rows[n][0] for n in members), links)
+        for (doc_id, _), members, links in zip(rows, *brute_force(rows), strict=True)
+    ]
+    found = similarity_classes(corpus(spark, rows), block_bytes=2**16, keep_text=False)
+    assert "text" not in found.columns
+    assert_results(found, "doc_id class_id n_links", expected)
+
+
+@pytest.fixture
+def stored(spark, monkeypatch):
+    """The tables that go to scratch space while nothing is small enough to broadcast."""
+    tables, store = [], scratch._stored
+
+    def watched_store(rows, folder):
+        tables.append(rows)
+        return store(rows, folder)
+
+    monkeypatch.setattr(scratch, "_stored", watched_store)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield tables
+
+
+def test_texts_are_shuffled_only_on_their_way_to_a_tile(spark, tmp_path, stored):
+    rows = enumerate([text(1, 104), text(1, 100), text(2), text(2), " ", " ", None, None])
+    frame(spark, "doc_id bigint, text string", rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = near_duplicate_classes(spark, str(tmp_path))
+    moved = [columns for table in (*stored, found) for columns in shuffled(table)]
+    # Once to learn their tiles, and once to get there.
+    assert sum(":string" in columns for columns in moved) == 2
+    assert "text#" not in physical_plan(found)
+    wordless = [(n, n, 0) for n in range(4, 8)]
+    assert_same_rows(found, [(0, 0, 1), (1, 0, 1), (2, 2, 1), (3, 2, 1), *wordless])
+
+
 def test_the_first_row_of_each_class_stays(spark, rows):
     rows = [*rows, (None, rows[0][1])]
     expected = [rows[n] for n, members in enumerate(brute_force(rows)[0]) if n == min(members)]
@@ -81,3 +121,8 @@ def test_pairs_at_the_threshold_survive_splits_as_often_as_promised():
 
 def test_an_empty_table(spark):
     assert_results(similarity_classes(corpus(spark, [])), "doc_id class_id n_links", [])
+
+
+def test_an_empty_table_without_the_texts(spark):
+    found = similarity_classes(corpus(spark, []), keep_text=False)
+    assert_results(found, "doc_id class_id n_links", [])

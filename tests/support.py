@@ -91,6 +91,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(rows: DataFrame) -> list[str]:
+    """The names and types of the columns that each shuffle of the plan moves."""
+    found, steps = [], [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName() == "Exchange":
+            found.append(step.schema().catalogString())
+        steps.extend(step.children().apply(n) for n in range(step.children().size()))
+    return found
+
+
 def _arrow(schema: pa.Schema, rows: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 

review_vocabulary: shuffle texts by film, not a row per word

Symptom: Counting the words of a 52 MB review log shuffled 138 MB.
Evidence: One million reviews became 4.1 million (word, title) rows of 124 MB, because a task seldom sees such a pair twice.
Fix: Reviews are gathered by title into four tasks per input split and counted there; a title with more than one task's share stays spread out and is counted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 424 -> 358 s, shuffle 1.43 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.74 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 503 -> 304 MB; at 6 GB of input CPU 2358 -> 1506 s, shuffle 8.05 -> 3.79 GB, spill 4.38 -> 0.00 GB, read 2.14 -> 4.42 GB, longest task 70 -> 16 s, peak JVM execution memory of a task 885 -> 789 MB; with hot keys, at 1 GB of input CPU 408 -> 388 s, shuffle 1.43 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.74 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 503 -> 304 MB.

@@ -1,5 +1,7 @@
 """Word statistics. Words are counted within each task first, so common ones cause no skew."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,19 +13,29 @@ from reeltide.functions.times import before_release
 from reeltide.language.scoring import TEXT
 from reeltide.operators.frequent import frequent_values
 from reeltide.operators.joins import lookup_join
-from reeltide.operators.sizing import spread
+from reeltide.operators.sizing import reading_tasks, rows_per_task, spread, useful_tasks
 from reeltide.sources.scratch import materialize
 
+# A task that counts whole films holds their partial and final counts at once, and an uneven deal
+# can double its rows. A quarter of an input split each keeps it within the memory of one split.
+_TASKS_PER_SPLIT = 4
+
 
 def vocabulary(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every word with its uses, the rows and films that use it, and its kind in the lexicon."""
     # Sorted, a review's uses of a word lie side by side, and the last of them stands for the row.
     is_last = ~F.col("following").eqNullSafe(F.col("word"))
     kinds = lexicon.select(F.col("token").alias("word"), F.col("kind").alias("lexicon_kind"))
+
+    def count_words(some: DataFrame) -> DataFrame:
+        return (
+            _successive(some, F.sort_array(words(F.col(TEXT))))
+            .groupBy("word", "movie_title")
+            .agg(F.count("*").alias("uses"), F.count_if(is_last).alias("rows"))
+        )
+
     return (
-        _successive(reviews, F.sort_array(words(F.col(TEXT))))
-        .groupBy("word", "movie_title")
-        .agg(F.count("*").alias("uses"), F.count_if(is_last).alias("rows"))
+        _film_by_film(reviews.select("movie_title", TEXT), count_words)
         .groupBy("word")
         .agg(
             F.sum("uses").alias("occurrences"),
@@ -93,11 +105,30 @@ def frequent_phrases(reviews: DataFrame, share: float = 0.0002) -> DataFrame:
     Phrases down to three quarters of that share may be listed too; see ``frequent_values``.
     """
     phrase = F.concat("word", F.lit(" "), "following").alias("phrase")
-    phrases = _successive(reviews, words(F.col(TEXT))).select(phrase)
+    phrases = _successive(spread(reviews), words(F.col(TEXT))).select(phrase)
     return frequent_values(phrases, share, error=share / 4)
 
 
+def _film_by_film(reviews: DataFrame, count_words: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``count_words``, which groups by word and title, after gathering each film's reviews.
+
+    Shuffling the texts costs much less than shuffling a row per word and title. A title with more
+    than one task's share of the reviews is hot: it isn't gathered, and its counts are shuffled.
+    """
+    spark = reviews.sparkSession
+    tasks = useful_tasks(reviews, _TASKS_PER_SPLIT * reading_tasks(reviews))
+    shares = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    titles = reviews.groupBy(F.col("movie_title").alias("title")).count()
+    share = titles.select(F.sum("count") / shares).scalar()
+    limit = F.least(share, F.lit(rows_per_task(spark)))
+    hot_titles = materialize(titles.where(F.col("count") > limit).select("title"))
+    is_hot = F.col("movie_title").eqNullSafe(F.col("title"))
+    gathered = reviews.join(hot_titles, is_hot, "left_anti").repartition(tasks, "movie_title")
+    hot = spread(reviews.join(hot_titles, is_hot, "left_semi"))
+    return count_words(gathered).unionByName(count_words(hot))
+
+
 def _successive(reviews: DataFrame, word_list: Column) -> DataFrame:
     """One row per ``word`` of each review's list, with the ``following`` one or null."""
     pairs = once(word_list, lambda held: F.arrays_zip(held, F.slice(held, 2, F.size(held))))
-    return spread(reviews).select("*", F.inline(pairs).alias("word", "following"))
+    return reviews.select("*", F.inline(pairs).alias("word", "following"))

@@ -47,6 +47,15 @@ def useful_tasks(rows: DataFrame, available: int) -> int:
     return min(available, input_bytes(rows) // _LEAST_BYTES_PER_TASK + 1)
 
 
+def reading_tasks(rows: DataFrame) -> int:
+    """About how many tasks share the input as it is read; the shuffle partitions if unknown."""
+    settings, size = rows.sparkSession._jsparkSession.sessionState().conf(), input_bytes(rows)
+    if size >= settings.defaultSizeInBytes():
+        return settings.numShufflePartitions()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(size // settings.filesMaxPartitionBytes() + 1, cores)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among the cores before costly work on each row.
 

@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -93,15 +93,26 @@ def physical_plan(rows: DataFrame) -> str:
 
 def shuffled(rows: DataFrame) -> list[str]:
     """The names and types of the columns that each shuffle of the plan moves."""
-    found, steps = [], [rows._jdf.queryExecution().executedPlan()]
+    return [step.schema().catalogString() for step in _shuffles(rows)]
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count those that the plan's shuffles moved."""
+    rows.collect()
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in _shuffles(rows))
+
+
+def _shuffles(rows: DataFrame) -> Iterator:
+    steps = [rows._jdf.queryExecution().executedPlan()]
     while steps:
         step = steps.pop()
         if step.nodeName() == "AdaptiveSparkPlan":
             steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
         elif step.nodeName() == "Exchange":
-            found.append(step.schema().catalogString())
+            yield step
         steps.extend(step.children().apply(n) for n in range(step.children().size()))
-    return found
 
 
 def _arrow(schema: pa.Schema, rows: Iterable[tuple]) -> pa.Table:

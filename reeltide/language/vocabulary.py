lexicon_candidates: shuffle rated texts by film, not a row per word

Symptom: Proposing words from 26 MB of labelled reviews shuffled 157 MB.
Evidence: The 600,000 texts were dealt out evenly (45 MB) and then moved again as 3.4 million (word, title) rows (100 MB), unrated reviews included.
Fix: Only rated reviews are shuffled, by title, and each film's words are counted where its reviews meet; a title with more than one task's share stays spread out and is counted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 305 -> 266 s, shuffle 0.85 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.42 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 403 -> 219 MB; at 6 GB of input CPU 1318 -> 824 s, shuffle 5.20 -> 2.23 GB, spill 2.58 -> 0.00 GB, read 1.25 -> 2.49 GB, longest task 59 -> 13 s, peak JVM execution memory of a task 885 -> 981 MB; with hot keys, at 1 GB of input CPU 244 -> 252 s, shuffle 0.78 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.42 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 369 -> 202 MB.

@@ -57,12 +57,17 @@ def lexicon_candidates(
         F.struct(F.avg("rating").alias("mean"), deviation(F.col("rating")).alias("deviation"))
     ).scalar()
     distance = (F.col("mean_rating") - overall["mean"]) * F.sqrt("reviews")
+
+    def count_words(some: DataFrame) -> DataFrame:
+        return (
+            some.where(F.col("rating").isNotNull())
+            .select("movie_title", "rating", F.explode(distinct_words(F.col(TEXT))).alias("word"))
+            .groupBy("word", "movie_title")
+            .agg(F.count("rating").alias("rated"), F.sum("rating").alias("rating_sum"))
+        )
+
     return (
-        spread(reviews.select("movie_title", "rating", TEXT))
-        .select("movie_title", "rating", F.explode(distinct_words(F.col(TEXT))).alias("word"))
-        .groupBy("word", "movie_title")
-        .agg(F.count("rating").alias("rated"), F.sum("rating").alias("rating_sum"))
-        .where(F.col("rated") > 0)
+        _film_by_film(reviews.select("movie_title", "rating", TEXT), count_words)
         .groupBy("word")
         .agg(
             F.sum("rated").alias("reviews"),

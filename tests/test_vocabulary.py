@@ -1,9 +1,11 @@
 """Counting words film by film. All reviews are made up for the tests."""
 
+from math import sqrt
+
 import pytest
 from pyspark.sql import functions as F
 
-from reeltide.language.queries import review_vocabulary
+from reeltide.language.queries import lexicon_candidates, review_vocabulary
 from reeltide.language.vocabulary import vocabulary
 from reeltide.markers import NO_TEXT
 from reeltide.operators.sizing import ROWS_PER_TASK_SETTING, input_bytes, reading_tasks
@@ -18,6 +20,10 @@ def sightings(titled_texts):
     return [(1, title, text, None, None, None) for title, text in titled_texts]
 
 
+def labelled(rated_texts):
+    return [(1, title, text, rating, None, None) for title, text, rating in rated_texts]
+
+
 @pytest.fixture(params=["500000", "2"], ids=["no hot title", "hot titles"])
 def any_heat(request, spark):
     with settings(spark, {ROWS_PER_TASK_SETTING: request.param}):
@@ -44,6 +50,28 @@ def test_vocabulary_shuffles_reviews_and_not_their_words(spark, tmp_path):
     assert shuffled_rows(review_vocabulary(spark, write_tables(tmp_path, raw_reviews=log))) < 200
 
 
+def test_candidates_of_null_empty_unrated_and_repeated_rows(spark, tmp_path, any_heat):
+    # Eight ratings of 10 and eight of 2 have a mean of 6 and a deviation of 4.
+    reviews = [
+        *[(title, "Neat neat good rare", "10") for title in ("a", "a", "A", "b", "c", None, None)],
+        ("", "neat good", "10"),
+        *[("a", text, "2") for text in (None, "", NO_TEXT, "!!")] * 2,
+        *[("d", "neat rare", None), ("e", "neat rare", "NaN"), (None, "neat", "9점")],
+    ]
+    data_dir = write_tables(tmp_path, labelled_reviews=labelled(reviews), sentiment_lexicon=LEXICON)
+    assert_same_rows(lexicon_candidates(spark, data_dir), [("neat", 8, 5, 10.0, sqrt(8))])
+
+
+def test_no_reviews_give_no_candidates(spark, tmp_path):
+    assert_same_rows(lexicon_candidates(spark, write_tables(tmp_path)), [])
+
+
+def test_candidates_shuffle_rated_reviews_and_not_their_words(spark, tmp_path):
+    reviews = labelled((f"film {n}", SENTENCE, str(n) if n < 100 else None) for n in range(300))
+    data_dir = write_tables(tmp_path, labelled_reviews=reviews)
+    assert shuffled_rows(lexicon_candidates(spark, data_dir)) < 200
+
+
 @pytest.mark.parametrize("title", ["a", None])
 def test_a_title_beyond_one_tasks_share_is_not_gathered(spark, title):
     titles = F.when(F.col("id") % 5 == 0, title).otherwise(F.col("id").cast("string"))

@@ -160,7 +160,7 @@ def _descend(members: DataFrame, search: ChosenPath) -> DataFrame:
         parents = judged.where("not is_dense").withColumn("depth", F.col("depth") + 1)
         parents = parents.select("digest", "samples", "run", "depth", "bucket")
         members = materialize(parents.mapInArrow(split, parents.schema))
-    found = _finish_in_tasks(reduce(DataFrame.unionByName, small), search)
+    found = _finish_in_tasks(_without_repeats(reduce(DataFrame.unionByName, small), search), search)
     return reduce(DataFrame.unionByName, (part.select(found.columns) for part in dense), found)
 
 
@@ -179,6 +179,22 @@ def _densities(members: DataFrame, search: ChosenPath) -> DataFrame:
     return buckets.select("bucket", "leader", "size", is_dense("probes").alias("is_dense"))
 
 
+def _without_repeats(members: DataFrame, search: ChosenPath) -> DataFrame:
+    """Thin out buckets that hold the same few texts as another, before their samples are shuffled.
+
+    Similar texts meet in most runs, and brute force finds the same clusters each time. Buckets
+    below the first split all stay, because their depths decide how many runs are needed.
+    """
+    buckets = members.groupBy("depth", "bucket").agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("digest")).alias("texts")
+    )
+    may_repeat = (F.col("depth") == 1) & (F.col("size") <= search.brute_force_size)
+    work = F.when(may_repeat, F.col("texts")).otherwise(F.col("bucket")).alias("work")
+    needed = buckets.where("size > 1").groupBy(work).agg(F.min("bucket").alias("bucket"))
+    likely, _ = split_by_keys(members, materialize(needed.select("bucket")), ["bucket"])
+    return likely
+
+
 def _finish_in_tasks(members: DataFrame, search: ChosenPath) -> DataFrame:
     """The clusters of buckets that fit a task, and rows without a digest for the depths reached."""
     row_type = to_arrow_type(StructType.fromDDL(_CLUSTERS))

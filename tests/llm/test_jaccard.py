@@ -6,8 +6,10 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from reeltide.llm.chosen_path import ChosenPath
+from reeltide.llm.chosen_path import ChosenPath, _without_repeats, find_clusters
+from reeltide.llm.frames import packed
 from reeltide.llm.jaccard import BLOCK_BYTES, drop_near_duplicates, similarity_classes
 from reeltide.llm.queries import near_duplicate_classes
 from reeltide.llm.shingles import Shingles
@@ -119,6 +121,26 @@ def test_pairs_at_the_threshold_survive_splits_as_often_as_promised():
     assert np.mean(survived) == pytest.approx(1 - search.loss(depth), abs=0.07)
 
 
+def test_texts_that_meet_in_every_run_are_compared_once(spark):
+    rows = packed(frame(spark, "text string", [(text(1),), (text(1),), (text(1).upper(),)]))
+    rows = rows.withColumn("digest", F.col("row.text").cast("binary"))
+    assert_same_rows(find_clusters(rows, ChosenPath()).select("size"), [(2,), (2,)])
+
+
+def test_only_small_first_buckets_count_as_repeats(spark):
+    first = {1: "ab", 2: "ba", 3: "ac", 4: "abc", 5: "abc", 6: "d"}
+    deeper = {7: "ab", 8: "ab"}
+    members = [
+        (depth, bucket, name.encode())
+        for depth, buckets in enumerate([first, deeper], 1)
+        for bucket, names in buckets.items()
+        for name in names
+    ]
+    members = frame(spark, "depth int, bucket bigint, digest binary", members)
+    kept = _without_repeats(members, ChosenPath(brute_force_size=2))
+    assert {row["bucket"] for row in kept.collect()} == {1, 3, 4, 5, 7, 8}
+
+
 def test_an_empty_table(spark):
     assert_results(similarity_classes(corpus(spark, [])), "doc_id class_id n_links", [])
 

@@ -131,10 +131,17 @@ def _first_buckets(rows: DataFrame, search: ChosenPath, runs: range) -> DataFram
             )
 
     schema = "digest binary, samples binary, paths array<struct<run: int, bucket: bigint>>"
-    texts = materialize(rows.mapInArrow(start, schema).dropDuplicates(["digest"]))
+    texts = _without_copies(materialize(rows.mapInArrow(start, schema)))
     return texts.select("digest", "samples", F.inline("paths"), F.lit(1).alias("depth"))
 
 
+def _without_copies(texts: DataFrame) -> DataFrame:
+    """One row per ``digest``. Rows that surely have no copy aren't shuffled."""
+    copied = materialize(texts.groupBy("digest").count().where("count > 1").select("digest"))
+    likely, others = split_by_keys(texts, copied, ["digest"])
+    return others.unionByName(materialize(likely.dropDuplicates(["digest"])))
+
+
 def _descend(members: DataFrame, search: ChosenPath) -> DataFrame:
     """Split buckets in Spark until each fits a task or is dense, then find the clusters."""
 

@@ -16,7 +16,7 @@ from reeltide.llm.shingles import Shingles
 from reeltide.session import settings
 from reeltide.sources import scratch
 from tests.llm.corpus import assert_results, corpus, prose, text, with_odd_rows, words
-from tests.support import assert_same_rows, frame, physical_plan, shuffled
+from tests.support import assert_same_rows, frame, physical_plan, shuffled, shuffled_rows
 
 # With these, Spark has to split the buckets, and a large group takes a core and several blocks.
 CRAMPED = ChosenPath(brute_force_size=4, task_size=16, recall=0.999), 2**16
@@ -127,6 +127,13 @@ def test_texts_that_meet_in_every_run_are_compared_once(spark):
     assert_same_rows(find_clusters(rows, ChosenPath()).select("size"), [(2,), (2,)])
 
 
+def test_only_copied_texts_are_shuffled_to_drop_the_copies(spark, stored):
+    rows = packed(frame(spark, "text string", [(text(n % 50),) for n in range(52)]))
+    rows = rows.withColumn("digest", F.col("row.text").cast("binary"))
+    assert find_clusters(rows, ChosenPath()).isEmpty()
+    assert 0 < sum(shuffled_rows(table) for table in stored if "paths" in table.columns) < 10
+
+
 def test_only_small_first_buckets_count_as_repeats(spark):
     first = {1: "ab", 2: "ba", 3: "ac", 4: "abc", 5: "abc", 6: "d"}
     deeper = {7: "ab", 8: "ab"}
